@@ -1,5 +1,6 @@
 """Writing and reading input tables without Spark."""
 
+import csv
 import datetime
 from pathlib import Path
 
@@ -71,7 +72,10 @@ def write(folder, **rows_by_table):
     for name, rows in rows_by_table.items():
         table = Path(folder, f"{name}.parquet")
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+        # Spark ignores the file until it loses its underscore, so no stream sees half of it.
+        part = f"part-{len(list(table.iterdir()))}.parquet"
+        pq.write_table(arrow(name, rows), table / f"_{part}")
+        (table / f"_{part}").rename(table / part)
     return str(folder)
 
 
@@ -80,6 +84,14 @@ def read(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
+def csv_files(folder):
+    """The rows, as dicts of text, of each CSV file under a folder."""
+    return {
+        path: list(csv.DictReader(path.read_text(encoding="utf-8").splitlines()))
+        for path in Path(folder).rglob("*.csv")
+    }
+
+
 def query(folder, sql):
     """The rows, as dicts, that DuckDB gives for `sql` over the tables of a data folder."""
     with duckdb.connect() as connection:
