@@ -6,7 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from market_series.parameters import PRICE_TOLERANCE
+from market_series.parameters import PRICE_TOLERANCE, check_days
 
 SECONDS_PER_DAY = 86_400
 
@@ -21,6 +21,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def horizon(days: int | Column) -> Column:
+    """A number of days to forecast, checked, or a column of horizons that are known to be valid."""
+    if not isinstance(days, Column):
+        check_days(days)
+    return F.lit(days).cast("int")
+
+
 def date_literal(day: datetime.date | None) -> str:
     """A constant date, or a null one."""
     return "CAST(NULL AS DATE)" if day is None else f"DATE '{day.isoformat()}'"

@@ -80,7 +80,7 @@ class Summary(NamedTuple):
         return float(scatter @ scatter + self.n * (self.mean @ weights + model.intercept) ** 2)
 
     def label_scatter(self) -> float:
-        """The sum of squared distances of the labels from their mean; exactly 0 if all are equal."""
+        """The labels' sum of squares about their mean, which is exactly 0 if all are equal."""
         return float(self.factor[:, -1] @ self.factor[:, -1])
 
 

@@ -4,10 +4,14 @@ No window can express this, so it is an Arrow function. It loops over the steps
 of a batch advance together.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from market_series.parameters import (
     AVERAGE_ROWS,
@@ -23,18 +27,35 @@ from market_series.parameters import (
 Columns = dict[str, np.ndarray]
 
 
-def future_bars(bar: Column, closes: Column, weights: Column, days: Column) -> Column:
+def series_end(values: Sequence[str]) -> Column:
+    """Aggregate: a series' last `date` and `values`, and its trailing `closes`, oldest first.
+
+    Spark does not mix built-in and Arrow aggregates in one grouping. As an Arrow aggregate, this
+    shares its pass over the bars with the fit of the model.
+    """
+    fields = {"date": pa.date32(), **dict.fromkeys(values, pa.float64())}
+    end_type = pa.struct({**fields, "closes": pa.list_(pa.float64())})
+
+    def end(*group: pa.Array) -> pa.Scalar:
+        bars = pa.record_batch(list(group), names=list(fields)).sort_by("date")[-LONGEST_FRAME:]
+        return pa.scalar({**bars[-1:].to_pylist()[0], "closes": bars["close"].to_numpy()}, end_type)
+
+    return F.arrow_udf(end, from_arrow_type(end_type))(*fields)
+
+
+def future_bars(bar: Column, closes: Column, model: Column, days: Column) -> Column:
     """The array of a series' next `days` bars, each a struct of values and indicators.
 
     `bar` is the struct of the last bar's values and `closes` the trailing closes, oldest first.
-    `weights` is a struct with the model's `intercept` and its weight for every value and indicator.
+    `model` is the struct of `features`, `coefficients` and `intercept`.
     """
     fields = ", ".join(f"{name} double" for name in ENRICHED_VALUES)
-    return F.arrow_udf(_roll_forward, f"array<struct<{fields}>>")(bar, closes, weights, days)
+    return F.arrow_udf(_roll_forward, f"array<struct<{fields}>>")(bar, closes, model, days)
 
 
-def _roll_forward(bar: pa.Array, closes: pa.Array, weights: pa.Array, days: pa.Array) -> pa.Array:
-    weight = {name: weights.field(name).to_numpy() for name in ("intercept", *ENRICHED_VALUES)}
+def _roll_forward(bar: pa.Array, closes: pa.Array, model: pa.Array, days: pa.Array) -> pa.Array:
+    weight = {name: _weight(model, name) for name in ENRICHED_VALUES}
+    intercept = model.field("intercept").to_numpy()
     horizons, lengths = days.to_numpy(), closes.value_lengths().to_numpy()
     steps = int(horizons.max(initial=0))
 
@@ -48,7 +69,7 @@ def _roll_forward(bar: pa.Array, closes: pa.Array, weights: pa.Array, days: pa.A
         row = {name: bar.field(name).to_numpy() for name in BAR_VALUES}
         row |= _indicators(prices[:, :LONGEST_FRAME], lengths)
         for step in range(steps):
-            close = weight["intercept"] + sum(weight[name] * row[name] for name in ENRICHED_VALUES)
+            close = intercept + sum(weight[name] * row[name] for name in ENRICHED_VALUES)
             prices[:, LONGEST_FRAME + step] = close
             row = _next_bar(row, close)
             row |= _indicators(prices[:, : LONGEST_FRAME + step + 1], lengths + step + 1)
@@ -60,6 +81,14 @@ def _roll_forward(bar: pa.Array, closes: pa.Array, weights: pa.Array, days: pa.A
     return pa.ListArray.from_arrays(np.append(0, horizons.cumsum()), bars)
 
 
+def _weight(model: pa.Array, feature: str) -> np.ndarray:
+    """The sum of each model's coefficients on `feature`, which it may name any number of times."""
+    names, coefficients = model.field("features"), model.field("coefficients")
+    matches = pc.equal(names.flatten(), feature)
+    owners = names.value_parent_indices().filter(matches).to_numpy()
+    return np.bincount(owners, coefficients.flatten().filter(matches).to_numpy(), len(model))
+
+
 def _next_bar(previous: Columns, close: np.ndarray) -> Columns:
     """A bar that opens at the previous close and moves straight to `close` on the same volume."""
     return {

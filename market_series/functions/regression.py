@@ -81,15 +81,17 @@ def walk_forward_errors(observations: Column, start: str, baseline: str) -> Colu
     return _table_aggregate(replay, fields, observations, start, baseline)
 
 
-def ridge_errors(observations: Column, is_train: str, exponents: Sequence[int]) -> Column:
-    """Aggregate: for each penalty 10^exponent, the squared error on the rows not trained on."""
+def holdout_errors(
+    observations: Column, is_train: str, penalties: Sequence[float] = (0.0,)
+) -> Column:
+    """Aggregate: for each ridge penalty in turn, the squared error on the rows not trained on."""
 
     def validate(rows: np.ndarray, training: np.ndarray) -> Iterator[tuple]:
         train, test = Summary.of(rows[training]), Summary.of(rows[~training])
-        for exponent in exponents:
-            yield exponent, train.n, test.n, test.squared_error(train.fit(10.0**exponent))
+        for penalty in penalties:
+            yield train.n, test.n, test.squared_error(train.fit(penalty)), test.label_scatter()
 
-    fields = "penalty_exponent int, n_train bigint, n_test bigint, sse double"
+    fields = "n_train bigint, n_test bigint, sse double, sst double"
     return _table_aggregate(validate, fields, observations, is_train)
 
 

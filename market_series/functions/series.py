@@ -10,6 +10,11 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns in which copies of a row are equal and other rows are not."""
+        return self.keys + self.order
+
     @property
     def ordered(self) -> str:
         """Window for `lag`, `lead` and `row_number`, oldest row first."""

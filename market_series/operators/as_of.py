@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from market_series.functions.series import Series
+from market_series.operators.skew import distribute
 
 # Bars and lookups in one sequence, with a lookup coming after the bar of its own day.
 _TIMELINE = Series(("symbol",), ("date", "is_lookup"))
@@ -14,7 +15,7 @@ def closes_as_of(days: DataFrame, bars: DataFrame) -> DataFrame:
     The symbol's `last_close` comes along. The days are sorted in among the bars, which costs the
     sum of their numbers where a range join would cost the product. A null date finds no close.
     """
-    lookups = days.select("symbol", "date").distinct().selectExpr("*", "true AS is_lookup")
+    lookups = distribute(days.selectExpr("symbol", "date", "true AS is_lookup").distinct())
     closes = bars.where("close IS NOT NULL").selectExpr(
         "symbol", "date", "false AS is_lookup", "close"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
 from market_series.functions.series import DAILY, Series
+from market_series.operators.skew import HotKeys, distinct_series
 from market_series.parameters import (
     BAR_VALUES,
     PERIOD_MONTHS,
@@ -41,6 +42,12 @@ def clean_bars(rows: DataFrame) -> DataFrame:
     return conform_bars(rows).dropDuplicates(["symbol", "date"])
 
 
+def clean_history(rows: DataFrame) -> DataFrame:
+    """The rows of `clean_bars`, partitioned and sorted for work on each symbol's series."""
+    conformed = conform_bars(rows)
+    return distinct_series(HotKeys.find(conformed).collapse(conformed, DAILY.identity), DAILY)
+
+
 def latest_date(bars: DataFrame) -> datetime.date | None:
     """The last date of any symbol, from which periods count back. This runs a job."""
     return bars.agg(F.max("date")).first()[0]
@@ -68,8 +75,9 @@ def every_period(bars: DataFrame, as_of: datetime.date | None) -> DataFrame:
 
 
 def wanted_periods(bars: DataFrame, wanted: DataFrame, as_of: datetime.date | None) -> DataFrame:
-    """The bars of each distinct pair of `symbol` and `period` in `wanted`, with its columns."""
-    return bars.join(wanted, "symbol").where(in_period("date", "period", as_of))
+    """The bars of each distinct pair of `symbol` and `period` in `wanted`."""
+    candidates = bars.join(wanted.select("symbol", "period"), "symbol")
+    return candidates.where(in_period("date", "period", as_of))
 
 
 def last_bar(bars: DataFrame) -> DataFrame:

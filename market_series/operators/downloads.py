@@ -47,9 +47,10 @@ def parse_files(files: DataFrame) -> DataFrame:
                       WHEN array_size(cells) != width THEN 'cell_count'
                       WHEN date IS NULL THEN 'bad_date'
                       WHEN {" OR ".join(unreadable)} THEN 'bad_number' END"""
-    return lines.selectExpr(
-        *source, "line_no", "line_text", f"{reason} AS reason", "date", *BAR_VALUES
-    )
+    # A filter on a plain column would be pushed down with all of this parsing inlined many times
+    # over. It stops at a generator.
+    verdict = f"inline(array(struct({reason} AS reason, date, {', '.join(BAR_VALUES)})))"
+    return lines.selectExpr(*source, "line_no", "line_text", verdict)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -79,7 +80,10 @@ def flatten_wide(rows: DataFrame) -> DataFrame:
         "substring(header, length(substring_index(header, '_', 1)) + 2) AS symbol",
         f"{sql.nan_to_null('get(cells, i)')} AS value",
     )
-    values = {c: f"min_by(value, i) FILTER (WHERE field = '{h}')" for h, c in PROVIDER_FIELDS.items()}
+    values = {
+        name: f"min_by(value, i) FILTER (WHERE field = '{field}')"
+        for field, name in PROVIDER_FIELDS.items()
+    }
     known = entries.where(f"field IN {tuple(PROVIDER_FIELDS)} AND symbol != ''")
     return known.groupBy("download_id", "symbol", "date").agg(*named(**values))
 

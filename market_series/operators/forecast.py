@@ -5,21 +5,19 @@ origin: one row with its last bar and trailing closes. The cost of a forecast st
 same for any length of history, and the plan is the same for any horizon.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions import expressions as sql
-from market_series.functions.recurrence import future_bars
+from market_series.functions.recurrence import future_bars, series_end
 from market_series.functions.series import DAILY, Series
-from market_series.operators import indicators, models, next_day, trend
+from market_series.operators import indicators, models, next_day, same_day, trend
 from market_series.parameters import (
     BAR_VALUES,
     DEFAULT_DAYS,
     ENRICHED_VALUES,
     INDICATORS,
-    LONGEST_FRAME,
     PRICE_TOLERANCE,
-    check_days,
 )
 
 # What is shown of a forecast bar besides its date.
@@ -27,41 +25,45 @@ FORECAST_VALUES = ("predicted_close", "bb_upper", "bb_lower", "rsi")
 
 
 def origins(filled: DataFrame, series: Series = DAILY) -> DataFrame:
-    """The last row of each series of filled bars, with its trailing `closes`, oldest first."""
-    tail = indicators.last_rows(filled, LONGEST_FRAME, series)
-    with_closes = tail.selectExpr("*", f"collect_list(close) OVER {series.whole} AS closes")
-    return indicators.last_rows(with_closes, 1, series)
+    """The last bar of each series of filled bars, with its trailing `closes`, oldest first."""
+    return _unpack(filled.groupBy(*series.keys).agg(_origin(filled)))
 
 
 def fitted_origins(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
     """The origin of each series of enriched bars, with the next-day model fitted on it."""
-    return origins(next_day.with_fit(enriched, series), series)
+    return _unpack(next_day.fit(enriched, series, _origin(enriched)))
 
 
-def roll_forward(modelled_origins: DataFrame, days: int | str = DEFAULT_DAYS) -> DataFrame:
+def scored_origins(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
+    """`fitted_origins` with the same-day model's `rmse` and `r2`, still from a single pass."""
+    rows = same_day.split(enriched)
+    fitted = next_day.fit(rows, series, _origin(rows), same_day.scores(rows))
+    return same_day.with_metrics(_unpack(fitted))
+
+
+def roll_forward(modelled_origins: DataFrame, days: int | Column = DEFAULT_DAYS) -> DataFrame:
     """One predicted bar, with indicators, per origin and `step`.
 
     Each origin needs the columns of a well-formed model. `days` is a number, or a column of valid
     horizons. Steps are calendar days, and predictions are not clamped. The origin's date and close
     become `based_on` and `last_close`, and columns that are not part of a bar pass through.
     """
-    if not isinstance(days, str):
-        check_days(days)
     columns = modelled_origins.columns
     values = [name for name in BAR_VALUES if name in columns]
     bar = (f"{name if name in values else '0D'} AS {name}" for name in BAR_VALUES)
-    weights = (f"{models.weight_of(name)} AS {name}" for name in ENRICHED_VALUES)
     path = future_bars(
         bar=F.expr(f"struct({', '.join(bar)})"),
-        closes=F.expr("closes"),
-        weights=F.expr(f"struct(intercept, {', '.join(weights)})"),
-        days=F.expr(f"INT({days})"),
+        closes=F.col("closes"),
+        model=F.struct("features", "coefficients", "intercept"),
+        days=sql.horizon(days),
     )
     consumed = {"date", "closes", *ENRICHED_VALUES, *models.MODEL_COLUMNS}
     kept = [name for name in columns if name not in consumed]
+    # For an inner explode, Spark would compute each path twice: once just to see that it has rows.
+    steps = "posexplode_outer(path) AS (i, bar)"
     return (
         modelled_origins.withColumn("path", path)
-        .selectExpr(*kept, "date AS based_on", "close AS last_close", "posexplode(path) AS (i, bar)")
+        .selectExpr(*kept, "date AS based_on", "close AS last_close", steps)
         .selectExpr(
             *kept,
             "based_on",
@@ -87,13 +89,13 @@ def both_methods(bars: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     return by_model.unionByName(by_line)
 
 
-def extend_series(bars: DataFrame, future: DataFrame, series: Series = DAILY) -> DataFrame:
-    """History and forecast as one series of candles, with the forecast flagged `predicted`.
+def extend_series(filled: DataFrame, future: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Filled bars and their forecast as one series of candles, told apart by `predicted`.
 
     The history's overlays are computed from its filled closes, as the forecast's are, so that the
     lines run on across the join.
     """
-    history = indicators.add_indicators(indicators.fill_missing(bars, series), series)
+    history = indicators.add_indicators(filled, series)
     values = [name for name in ENRICHED_VALUES if name in history.columns]
     past = history.selectExpr(*series.keys, "date", "false AS predicted", *values)
     ahead = future.selectExpr(*series.keys, "date", "true AS predicted", *values)
@@ -110,3 +112,11 @@ def rank_returns(forecasts: DataFrame, places: int) -> DataFrame:
         .selectExpr("method", f"row_number() OVER {ranking} AS place", *shown)
         .where(f"place <= {places}")
     )
+
+
+def _origin(filled: DataFrame) -> Column:
+    return series_end([name for name in BAR_VALUES if name in filled.columns]).alias("origin")
+
+
+def _unpack(aggregated: DataFrame) -> DataFrame:
+    return aggregated.selectExpr("* EXCEPT (origin)", "origin.*")

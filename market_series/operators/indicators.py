@@ -13,6 +13,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from market_series.functions.expressions import quoted
 from market_series.functions.series import DAILY, Series
 from market_series.parameters import (
     AVERAGE_ROWS,
@@ -27,8 +28,6 @@ from market_series.parameters import (
 
 Steps = list[dict[str, str]]
 
-RSI_TERMS = ("delta", "gain", "loss", "avg_gain", "avg_loss")
-
 # Long averages are put together from sums of this many rows. It divides all their lengths.
 TILE_ROWS = 25
 
@@ -74,9 +73,8 @@ def add_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     # A mean turns null when the last close leaves its frame. Just before, it was the mean of that
     # close alone, so carrying the mean forward is the same as taking the filled close.
     means = (*AVERAGE_ROWS, "bb_mid", "bb_upper", "bb_lower")
-    return enriched.selectExpr(
-        *(f"coalesce({c}, close) AS {c}" if c in means else f"`{c}`" for c in _with_indicators(bars))
-    )
+    filled = {name: f"coalesce({name}, close) AS {name}" for name in means}
+    return enriched.selectExpr(*(filled.get(name, quoted(name)) for name in _with_indicators(bars)))
 
 
 def relevant_tail(bars: DataFrame) -> DataFrame:
@@ -134,8 +132,14 @@ def _strength(series: Series, price: str, length: int) -> Steps:
             "delta": f"{price} - lag({price}) OVER {series.ordered}",
             "_row": f"row_number() OVER {series.ordered}",
         },
-        {"gain": gain, "loss": loss, "avg_gain": mean(gain), "avg_loss": mean(loss)},
-        {"rsi": f"coalesce(100 * try_divide(avg_gain, avg_gain + avg_loss), {NEUTRAL_RSI}D)"},
+        {
+            "gain": gain,
+            "loss": loss,
+            "avg_gain": mean(gain),
+            "avg_loss": mean(loss),
+            "_avg_move": mean("abs(delta)"),
+        },
+        {"rsi": f"coalesce(100 * try_divide(avg_gain, _avg_move), {NEUTRAL_RSI}D)"},
     ]
 
 

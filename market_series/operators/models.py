@@ -8,7 +8,7 @@ callers can supply models of their own in the same form.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -30,12 +30,15 @@ def available_features(rows: DataFrame) -> list[str]:
     return [name for name in FEATURES if name in rows.columns]
 
 
-def fit(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """The model table of `label` on the available features, for groups of bounded size."""
+def fit(rows: DataFrame, keys: Sequence[str], label: str, *alongside: Column) -> DataFrame:
+    """The model table of `label` on the available features, for groups of bounded size.
+
+    Further Arrow aggregates can be computed `alongside`, in the same pass.
+    """
     features = available_features(rows)
     model = regression.least_squares(regression.observation(features, label))
-    fitted = rows.groupBy(*keys).agg(model.alias("model"))
-    return fitted.selectExpr(*keys, _feature_list(features), "model.*")
+    fitted = rows.groupBy(*keys).agg(*alongside, model.alias("model"))
+    return fitted.selectExpr("* EXCEPT (model)", f"{_names(features)} AS features", "model.*")
 
 
 def with_fit(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
@@ -46,7 +49,7 @@ def with_fit(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     features = available_features(rows)
     model = regression.least_squares(regression.observation(features, label))
     fitted = rows.withColumn("model", model.over(Window.partitionBy(*keys)))
-    return fitted.selectExpr("*", _feature_list(features), "model.*").drop("model")
+    return fitted.selectExpr("* EXCEPT (model)", f"{_names(features)} AS features", "model.*")
 
 
 def fit_large(rows: DataFrame, key: str, label: str, order: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +59,8 @@ def fit_large(rows: DataFrame, key: str, label: str, order: Sequence[str] = ())
     `order`, the result also has the features of each group's last row, to predict from.
     """
     features = available_features(rows)
-    observed = rows.select(key, *order, regression.observation(features, label).alias("observation"))
+    observation = regression.observation(features, label)
+    observed = rows.select(key, *order, observation.alias("observation"))
     summaries = observed.sortWithinPartitions(key, *order).mapInArrow(
         partial(regression.summarise_runs, key=key),
         StructType([*observed.schema, StructField("summary", regression.SUMMARY_TYPE)]),
@@ -66,7 +70,7 @@ def fit_large(rows: DataFrame, key: str, label: str, order: Sequence[str] = ())
         F.max_by("observation", F.struct(key, *order)).alias("last"),
     )
     last = (f"last[{i}] AS {name}" for i, name in enumerate(features)) if order else ()
-    return fitted.selectExpr(key, _feature_list(features), "model.*", *last)
+    return fitted.selectExpr(key, f"{_names(features)} AS features", "model.*", *last)
 
 
 def fitted_prediction(rows: DataFrame) -> str:
@@ -82,12 +86,6 @@ def prediction(rows: DataFrame) -> str:
     return f"aggregate({terms}, intercept, (total, term) -> total + term)"
 
 
-def weight_of(feature: str) -> str:
-    """SQL for the total coefficient that a row's model gives to `feature`."""
-    terms = f"zip_with(features, coefficients, (name, x) -> IF(name = '{feature}', x, 0D))"
-    return f"aggregate({terms}, 0D, (total, term) -> total + term)"
-
-
 def terms(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A fitted model table with one row per `term`: each feature, and the intercept."""
     by_term = """map_from_arrays(
@@ -95,5 +93,5 @@ def terms(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     return models.selectExpr(*keys, f"explode({by_term}) AS (term, coefficient)", "n_train")
 
 
-def _feature_list(features: Sequence[str]) -> str:
-    return f"array({', '.join(repr(name) for name in features)}) AS features"
+def _names(columns: Sequence[str]) -> str:
+    return f"array({', '.join(map(repr, columns))})"

@@ -3,7 +3,7 @@
 All operators take the result of `indicators.add_indicators`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions import regression
@@ -21,15 +21,9 @@ def training_rows(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
     return _with_target(enriched, series).where("target_date IS NOT NULL")
 
 
-def fit(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
+def fit(enriched: DataFrame, series: Series = DAILY, *alongside: Column) -> DataFrame:
     """The model table. A series of one bar has nothing to learn from and gets the zero model."""
-    return models.fit(_with_target(enriched, series), series.keys, LABEL)
-
-
-def with_fit(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Like `fit`, but put the model on every bar of its series."""
-    fitted = models.with_fit(_with_target(enriched, series), series.keys, LABEL)
-    return fitted.drop("target_date", LABEL)
+    return models.fit(_with_target(enriched, series), series.keys, LABEL, *alongside)
 
 
 def fit_pooled(enriched: DataFrame) -> DataFrame:
@@ -82,14 +76,19 @@ def tune(enriched: DataFrame) -> DataFrame:
     """
     observations = regression.observation(models.available_features(enriched), LABEL)
     is_train = f"row_number() OVER {DAILY.ordered} <= count(*) OVER {DAILY.whole} * 4 DIV 5"
+    penalties = [10.0**exponent for exponent in PENALTY_EXPONENTS]
     errors = (
         training_rows(enriched)
         .selectExpr("*", f"{is_train} AS is_train")
         .groupBy("symbol")
-        .agg(regression.ridge_errors(observations, "is_train", PENALTY_EXPONENTS).alias("trials"))
-        .select("symbol", F.inline("trials"))
-        .where(f"n_train >= {MIN_TRAINING_ROWS}")
-        .selectExpr("symbol", "penalty_exponent", "sqrt(try_divide(sse, n_test)) AS rmse")
+        .agg(regression.holdout_errors(observations, "is_train", penalties).alias("trials"))
+        .selectExpr("symbol", "posexplode(trials) AS (i, trial)")
+        .where(f"trial.n_train >= {MIN_TRAINING_ROWS}")
+        .selectExpr(
+            "symbol",
+            f"array{PENALTY_EXPONENTS}[i] AS penalty_exponent",
+            "sqrt(try_divide(trial.sse, trial.n_test)) AS rmse",
+        )
     )
     return mark_best(errors, preference="-penalty_exponent")
 

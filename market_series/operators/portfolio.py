@@ -9,7 +9,7 @@ from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
 from market_series.functions.series import DAILY
 from market_series.operators.as_of import closes_as_of
-from market_series.operators.skew import HotKeys, distribute
+from market_series.operators.skew import HotKeys
 
 
 def along_forecast(forecast: DataFrame, investment: float | str) -> DataFrame:
@@ -33,7 +33,7 @@ def value_holdings(holdings: DataFrame, bars: DataFrame, popular: HotKeys) -> Da
         "symbol", "struct(date AS bought_on) AS purchase", "close AS purchase_close", "last_close"
     )
     dated = holdings.selectExpr("*", "struct(bought_on) AS purchase")
-    shares = "IF(investment > 0 AND purchase_close > 0, try_divide(investment, purchase_close), NULL)"
+    shares = "IF(investment > 0 AND purchase_close > 0, investment / purchase_close, NULL)"
     return (
         popular.join(dated, prices, ["symbol", "purchase"], ["holding_id"])
         .selectExpr(*holdings.columns, "purchase_close", f"{shares} AS shares", "last_close")
@@ -119,7 +119,7 @@ def _monthly_prices(holdings: DataFrame, bars: DataFrame, last_day: str) -> Data
     market_days = F.broadcast(bars.select("date").distinct())
     until = f"least(date_sub(lead(date) OVER {DAILY.ordered}, 1), {last_day})"
     return (
-        distribute(bars.where("close IS NOT NULL"))
+        bars.where("close IS NOT NULL")
         .selectExpr("symbol", "date", "close", f"{until} AS until")
         .join(held_since, "symbol")
         .where("until >= since AND until >= date")

@@ -1,6 +1,7 @@
 """Checking and summarising what users ask to have analysed."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -50,18 +51,24 @@ def check_parameters(requests: DataFrame) -> DataFrame:
     return distinct.selectExpr("*", f"{status} AS status")
 
 
-def wanted_series(checked: DataFrame) -> DataFrame:
-    """The symbols and periods that accepted requests need, each with its longest horizon."""
-    accepted = checked.where("status = 'ok'")
+def wanted_series(requests: DataFrame) -> DataFrame:
+    """The symbols and periods that valid requests name, each with its longest `horizon`."""
+    accepted = check_parameters(requests).where("status = 'ok'")
     return accepted.groupBy("symbol", "period").agg(*named(horizon="max(forecast_days)"))
 
 
+def look_up(requests: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`check_parameters`, left-joined to `lookup`. Popular symbols go to several tasks."""
+    popular = HotKeys.find(interpret(requests))
+    return popular.join(check_parameters(requests), lookup, on, ["request_id"], "left")
+
+
 def validate(requests: DataFrame, bars: DataFrame, as_of: datetime.date | None) -> DataFrame:
     """`check_parameters`, with 'no_data' for requests whose symbol has no bar in the period."""
     last_dates = bars.groupBy("symbol").agg(*named(last_date="max(date)"))
     status = f"""CASE WHEN status != 'ok' OR {in_period("last_date", "period", as_of)} THEN status
                       ELSE 'no_data' END"""
-    matched = _look_up(requests, last_dates, ["symbol"])
+    matched = look_up(requests, last_dates, ["symbol"])
     return matched.selectExpr(*CHECKED_COLUMNS[:-1], f"{status} AS status")
 
 
@@ -72,7 +79,7 @@ def with_trend_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """
     status = """CASE WHEN status != 'ok' OR n_train > 0 THEN status
                      WHEN n_train = 0 THEN 'no_close' ELSE 'no_data' END"""
-    matched = _look_up(requests, lines, ["symbol", "period"])
+    matched = look_up(requests, lines, ["symbol", "period"])
     return matched.selectExpr("* EXCEPT (status)", f"{status} AS status")
 
 
@@ -97,8 +104,3 @@ def audience(requests: DataFrame) -> DataFrame:
 def _per_symbol(requests: DataFrame, **aggregates: str) -> DataFrame:
     with_symbol = interpret(requests).where("symbol IS NOT NULL")
     return with_symbol.groupBy("symbol").agg(*named(**aggregates))
-
-
-def _look_up(requests: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
-    popular = HotKeys.find(interpret(requests))
-    return popular.join(check_parameters(requests), lookup, on, ["request_id"], "left")

@@ -6,7 +6,7 @@ describe a day, not how good a forecast is. `backtests` measures that.
 All operators take the result of `indicators.add_indicators`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions import regression
@@ -63,6 +63,22 @@ def metrics(predictions: DataFrame, series: Series = DAILY) -> DataFrame:
     )
 
 
+def scores(split_rows: DataFrame) -> Column:
+    """Aggregate over the rows of `split`: what `with_metrics` needs, without making predictions."""
+    observations = regression.observation(models.available_features(split_rows), "label")
+    return regression.holdout_errors(observations, "is_train").alias("holdout")
+
+
+def with_metrics(aggregated: DataFrame) -> DataFrame:
+    """Turn the result of `scores` into `rmse` and `r2`, which are null if either side is empty."""
+    sse = "IF(holdout[0].n_train > 0, holdout[0].sse, NULL)"
+    return aggregated.selectExpr(
+        "* EXCEPT (holdout)",
+        f"sqrt(try_divide({sse}, holdout[0].n_test)) AS rmse",
+        f"1 - try_divide({sse}, holdout[0].sst) AS r2",
+    )
+
+
 def sample(predictions: DataFrame, series: Series = DAILY, size: int = SAMPLE_ROWS) -> DataFrame:
     """The earliest predictions of each series, numbered by `sample_no`, for a reader to inspect."""
     number = f"row_number() OVER {series.ordered} AS sample_no"

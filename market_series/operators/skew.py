@@ -18,6 +18,8 @@ from market_series.functions.series import Series
 # A key with no more rows than this is never divided. The session setting overrides the default.
 MIN_HOT_ROWS_SETTING = "spark.market_series.minHotRows"
 MIN_HOT_ROWS = 100_000
+# Keys are counted in a sample that holds about this many rows of the smallest hot key.
+SAMPLES_PER_HOT_KEY = 1_000
 
 # Sampled positions per slice: enough for even slices, and for lead-ins a tenth of their length.
 MIN_SAMPLES_PER_SLICE = 64
@@ -38,13 +40,24 @@ def distribute(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def distinct_series(rows: DataFrame, series: Series) -> DataFrame:
+    """Distribute rows by series and drop their copies, which then lie side by side.
+
+    This uses the shuffle and the sort that windows need anyway, where `dropDuplicates` would
+    shuffle everything once more. Use `HotKeys.collapse` first unless copies are known to be few.
+    """
+    repeats = (f"{name} <=> lag({name}) OVER {series.ordered}" for name in series.order)
+    marked = distribute(rows, series.keys).selectExpr("*", f"{' AND '.join(repeats)} AS _copy")
+    return marked.where("NOT _copy").drop("_copy")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would overload a task, and into how many parts each should be divided.
 
-    A key is hot if it has more than `part_rows` rows, which is at least half an average shuffle
-    partition. So there are fewer than two hot keys and four parts per partition, whatever the
-    size of the data. Keys are known by their hash.
+    A hot key has more than `part_rows` rows, which is half an average shuffle partition. So there
+    are fewer than two hot keys and four parts per partition, whatever the size of the data. Keys
+    are known by their hash.
     """
 
     keys: tuple[str, ...]
@@ -53,12 +66,22 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> "HotKeys":
-        """Count the keys of `rows`. This runs a job, so pass a plain scan, not a costly result."""
+        """Sample the keys of `rows`. This runs a job, so pass a plain scan, not a costly result."""
         shares = 2 * shuffle_partitions(rows)
         floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-        counts = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS key").rollup("key").count()
-        largest = dict(counts.where(f"count > {floor}").orderBy(F.desc("count")).take(shares + 1))
-        part_rows = max(floor, math.ceil(largest.pop(None, 0) / shares))
+        stride = math.ceil(floor / SAMPLES_PER_HOT_KEY)
+        largest = dict(
+            rows.select(*keys)
+            .sample(1 / stride, seed=0)
+            .selectExpr(f"xxhash64({', '.join(keys)}) AS key")
+            .rollup("key")
+            .agg(*named(n=f"count(*) * {stride}"))
+            .where(f"n > {floor}")
+            .orderBy(F.desc("n"))
+            .take(shares + 1)
+        )
+        grand_total = largest.pop(None, 0)
+        part_rows = math.ceil(grand_total / shares)
         parts = {key: math.ceil(n / part_rows) for key, n in largest.items() if n > part_rows}
         return cls(tuple(keys), part_rows, parts)
 
@@ -77,6 +100,13 @@ class HotKeys:
         )
         return f"CASE {' '.join(cases)} ELSE 1 END" if self else "1"
 
+    def collapse(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Drop the copies among the rows of hot keys, which could swamp a task. Others remain."""
+        if not self:
+            return rows
+        hot = rows.where(f"{self.part_count} > 1").dropDuplicates(list(identity))
+        return rows.where(f"{self.part_count} = 1").unionByName(hot)
+
     def join(
         self,
         facts: DataFrame,
@@ -110,7 +140,7 @@ class Slices:
     """
 
     def __init__(self, rows: DataFrame, series: Series, lead_in: int = 0):
-        """Plan slices for `rows`, which may still hold copies."""
+        """Plan slices for `rows`, which may hold copies."""
         self._rows = rows
         self._whole = series
         self._lead_in = lead_in
@@ -118,18 +148,19 @@ class Slices:
         self._hot = HotKeys.find(rows, series.keys)
         self.series = series.split_by("slice") if self._hot else series
 
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Add `slice` and `borrowed` to the distinct rows, partitioned for `self.series`."""
+    def split(self) -> DataFrame:
+        """The distinct rows with their `slice` and `borrowed`, partitioned for `self.series`."""
         if not self._hot:
-            whole = rows.selectExpr("*", "0 AS slice", "false AS borrowed")
-            return distribute(whole, self.series.keys)
+            whole = self._rows.selectExpr("*", "0 AS slice", "false AS borrowed")
+            return distinct_series(whole, self.series)
+        rows = self._hot.collapse(self._rows, self._whole.identity)
         lent = f"{self._position} >= get(_cuts, _own).lead_in"
         sliced = (
             self._locate(rows)
             .selectExpr("*", f"explode(IF({lent}, array(0, 1), array(0))) AS _ahead")
             .selectExpr(*rows.columns, "_own + _ahead AS slice", "_ahead = 1 AS borrowed")
         )
-        return distribute(sliced, self.series.keys)
+        return distinct_series(sliced, self.series)
 
     def carry(self, sliced: DataFrame, function: str, value: str) -> DataFrame:
         """Add `carried`: the `sum`, `min` or `max` of `value` over the series' earlier slices."""
@@ -158,11 +189,10 @@ class Slices:
         series = self._whole
         per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_LEAD_IN_ROW * self._lead_in)
         stride = math.ceil(self._hot.part_rows / per_slice)
-        identity = (*series.keys, *series.order)
         return (
             self._rows.where(f"{self._hot.part_count} > 1")
-            .where(f"pmod(xxhash64({', '.join(identity)}), {stride}) = 0")
-            .select(*identity)
+            .where(f"pmod(xxhash64({', '.join(series.identity)}), {stride}) = 0")
+            .select(*series.identity)
             .distinct()
             .selectExpr(
                 *series.keys,

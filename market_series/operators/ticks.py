@@ -4,6 +4,8 @@ They take the feed as delivered, ignore unpriced ticks and count copies once. On
 more ticks than a task can sort, so whatever depends on their order runs on `Slices`.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from market_series.operators.requests import interpret
 from market_series.operators.skew import HotKeys, Slices
 from market_series.parameters import LONGEST_FRAME, MIN_TRAINING_ROWS, TICKER_POINTS
 
-TICK_KEY = (*TICKS.keys, *TICKS.order)
+TICK_KEY = TICKS.identity
+MINUTE_KEY = ("symbol", "minute_start")
+IS_PRICED = "price IS NOT NULL AND NOT isnan(price)"
 TICK_FEATURES = ("ma50", "ma200", "rsi", "bb_upper", "bb_lower")
 
 # Quantiles are off by at most the inverse of this, as a share of the rows.
@@ -25,7 +29,7 @@ QUANTILE_ACCURACY = 1_000
 
 def priced(feed: DataFrame) -> DataFrame:
     """The rows of the feed that have a price, copies included."""
-    return feed.where("price IS NOT NULL AND NOT isnan(price)")
+    return feed.where(IS_PRICED)
 
 
 def clean_ticks(feed: DataFrame) -> DataFrame:
@@ -38,10 +42,26 @@ def with_date(ticks: DataFrame) -> DataFrame:
     return ticks.selectExpr("*", f"{sql.utc_date('ts')} AS date")
 
 
+def days_covered(feed: DataFrame) -> list[datetime.date]:
+    """The UTC days that have a tick. This runs a job, whose result the calendar keeps small."""
+    return [row.date for row in with_date(feed).select("date").distinct().collect()]
+
+
+def unseen(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each tick of `feed`, priced or not, that is not among the `stored` ones, once.
+
+    The stored ticks are first narrowed to those that came again. For a small feed Spark does that
+    while scanning them, where a plain anti join would have to shuffle them all.
+    """
+    arrived = feed.dropDuplicates(list(TICK_KEY))
+    repeated = stored.join(arrived, list(TICK_KEY), "left_semi")
+    return arrived.join(repeated, list(TICK_KEY), "left_anti")
+
+
 def direction(feed: DataFrame) -> DataFrame:
     """Each tick with the one before it and the direction of the move between them."""
     slices = Slices(priced(feed), TICKS, lead_in=1)
-    moves = _moves(feed, slices).where("NOT borrowed")
+    moves = _moves(slices).where("NOT borrowed")
     return moves.select(*TICK_KEY, "price", "prev_ts", "prev_price", "direction")
 
 
@@ -50,7 +70,7 @@ def runs(feed: DataFrame) -> DataFrame:
     slices = Slices(priced(feed), TICKS, lead_in=2)
     window = slices.series
     moves = (
-        _moves(feed, slices)
+        _moves(slices)
         .selectExpr(
             "*",
             f"BIGINT(NOT direction <=> lag(direction) OVER {window.ordered}) AS turn",
@@ -75,12 +95,18 @@ def runs(feed: DataFrame) -> DataFrame:
 def recent(feed: DataFrame, points: int = TICKER_POINTS) -> DataFrame:
     """Each symbol's newest ticks, with `recency` 1 for the newest of all.
 
-    Spark applies the limit within every task before it shuffles by symbol, so a busy symbol sends
-    only a few rows from each.
+    Spark applies the limit within every task before it shuffles by symbol, so a symbol sends only a
+    few rows from each. Copies share a rank and are dropped afterwards.
     """
-    recency = f"row_number() OVER {TICKS.newest_first} AS recency"
-    ranked = clean_ticks(feed).selectExpr("symbol", recency, "ts", "seq", "price")
-    return ranked.where(f"recency <= {points}")
+    rows = priced(feed)
+    recency = f"dense_rank() OVER {TICKS.newest_first} AS recency"
+    return (
+        HotKeys.find(rows)
+        .collapse(rows, TICK_KEY)
+        .selectExpr("symbol", recency, "ts", "seq", "price")
+        .where(f"recency <= {points}")
+        .distinct()
+    )
 
 
 def ticker_view(feed: DataFrame, points: int = TICKER_POINTS) -> DataFrame:
@@ -98,23 +124,22 @@ def latest_quotes(feed: DataFrame) -> DataFrame:
     return latest.select("symbol", "quote.*")
 
 
-def roll_up(distinct_ticks: DataFrame, span: str) -> DataFrame:
-    """One bar per symbol and value of the column `span`, from ticks that are already clean."""
-    return distinct_ticks.groupBy("symbol", span).agg(
-        *named(
-            open="min_by(price, struct(ts, seq))",
-            high="max(price)",
-            low="min(price)",
-            close="max_by(price, struct(ts, seq))",
-            volume="coalesce(sum(DOUBLE(quantity)), 0D)",
-            n_ticks="count(*)",
-        )
-    )
-
-
 def daily_bars(feed: DataFrame) -> DataFrame:
     """One bar per symbol and UTC day."""
-    return roll_up(with_date(clean_ticks(feed)), "date")
+    return _roll_up(with_date(clean_ticks(feed)), "date")
+
+
+def minute_candles(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The candles of the minutes that `fresh` ticks fall into, with the `stored` ticks counted in.
+
+    Both must be clean, and have no tick in common.
+    """
+    columns = (*TICK_KEY, "price", "quantity", f"{sql.minute_start('ts')} AS minute_start")
+    new, old = fresh.selectExpr(*columns), stored.selectExpr(*columns)
+    touched = new.select(*MINUTE_KEY).distinct()
+    earlier = HotKeys.find(old, MINUTE_KEY).join(old, touched, MINUTE_KEY, TICKS.order, "left_semi")
+    bars = _roll_up(new.unionByName(earlier), "minute_start")
+    return bars.selectExpr("*", f"{sql.candle()} AS candle")
 
 
 def price_quantiles(feed: DataFrame) -> DataFrame:
@@ -131,7 +156,7 @@ def price_quantiles(feed: DataFrame) -> DataFrame:
 def indicators(feed: DataFrame) -> DataFrame:
     """The moving averages, RSI and bands at every tick, with frames that count ticks."""
     slices = Slices(priced(feed), TICKS, lead_in=LONGEST_FRAME - 1)
-    enriched = price_indicators(slices.split(clean_ticks(feed)), slices.series, "price")
+    enriched = price_indicators(slices.split(), slices.series, "price")
     return enriched.where("NOT borrowed").select(*TICK_KEY, "price", *TICK_FEATURES)
 
 
@@ -141,11 +166,12 @@ def fit_next_tick(feed: DataFrame) -> DataFrame:
     Symbols with too few ticks keep their row, but have neither a model nor a prediction.
     """
     slices = Slices(priced(feed), TICKS, lead_in=LONGEST_FRAME)
-    enriched = price_indicators(slices.split(clean_ticks(feed)), slices.series, "price")
+    enriched = price_indicators(slices.split(), slices.series, "price")
     # A pair belongs to the slice that owns its second tick.
     target = f"lead(IF(borrowed, NULL, price)) OVER {slices.series.ordered} AS next_price"
-    pairs = enriched.selectExpr(*slices.series.keys, *TICKS.order, *TICK_FEATURES, target)
-    fitted = models.fit_large(pairs, "symbol", "next_price", (*slices.series.keys[1:], *TICKS.order))
+    key, *order = slices.series.identity
+    pairs = enriched.selectExpr(key, *order, *TICK_FEATURES, target)
+    fitted = models.fit_large(pairs, key, "next_price", order)
     results = {name: name for name in ("coefficients", "intercept", "train_rmse")}
     results["predicted_price"] = models.fitted_prediction(fitted)
     trusted = (f"IF(n_train >= {MIN_TRAINING_ROWS}, {x}, NULL) AS {c}" for c, x in results.items())
@@ -166,7 +192,7 @@ def quote_requests(requests: DataFrame, feed: DataFrame) -> DataFrame:
     events = asked.unionByName(traded, allowMissingColumns=True)
 
     slices = Slices(events, timeline)
-    sliced = slices.split(events.dropDuplicates([*timeline.keys, *timeline.order]))
+    sliced = slices.split()
     tick = "IF(is_request, NULL, struct(ts, id, price))"
     quote = f"coalesce(last({tick}, true) OVER {slices.series.so_far}, carried)"
     return (
@@ -185,9 +211,7 @@ def quote_requests(requests: DataFrame, feed: DataFrame) -> DataFrame:
 
 def reconcile(feed: DataFrame, bars: DataFrame) -> DataFrame:
     """Compare ticks with stored bars, per symbol, on the days that the feed covers."""
-    # At most one value per calendar day. As constants they limit the scan of the bars.
-    days = [row.date for row in with_date(priced(feed)).select("date").distinct().collect()]
-    covered = bars.where(F.col("date").isin(days))
+    covered = bars.where(F.col("date").isin(days_covered(priced(feed))))
     day = ["symbol", "date"]
     ticks = with_date(clean_ticks(feed))
     traded = (
@@ -214,8 +238,21 @@ def reconcile(feed: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _moves(feed: DataFrame, slices: Slices) -> DataFrame:
-    paired = slices.split(clean_ticks(feed)).selectExpr(
+def _roll_up(distinct_ticks: DataFrame, span: str) -> DataFrame:
+    return distinct_ticks.groupBy("symbol", span).agg(
+        *named(
+            open="min_by(price, struct(ts, seq))",
+            high="max(price)",
+            low="min(price)",
+            close="max_by(price, struct(ts, seq))",
+            volume="coalesce(sum(DOUBLE(quantity)), 0D)",
+            n_ticks="count(*)",
+        )
+    )
+
+
+def _moves(slices: Slices) -> DataFrame:
+    paired = slices.split().selectExpr(
         "*",
         f"lag(ts) OVER {slices.series.ordered} AS prev_ts",
         f"lag(price) OVER {slices.series.ordered} AS prev_price",

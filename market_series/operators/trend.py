@@ -1,11 +1,12 @@
 """The trend forecast: a straight line through the closes, extended into the future."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
 from market_series.functions.series import DAILY, Series
-from market_series.parameters import DEFAULT_DAYS, NEUTRAL_RSI, check_days
+from market_series.parameters import DEFAULT_DAYS, NEUTRAL_RSI
 
 # Quantiles are off by at most the inverse of this, as a share of the rows.
 QUANTILE_ACCURACY = 5_000
@@ -51,12 +52,10 @@ def at_step(lines: DataFrame, step: str) -> DataFrame:
     )
 
 
-def extend(lines: DataFrame, days: int | str = DEFAULT_DAYS) -> DataFrame:
+def extend(lines: DataFrame, days: int | Column = DEFAULT_DAYS) -> DataFrame:
     """One row per usable line and `step`. `days` is a number, or a column of valid horizons."""
-    if not isinstance(days, str):
-        check_days(days)
-    steps = lines.where("n_train > 0").selectExpr("*", f"explode(sequence(1, {days})) AS step")
-    return at_step(steps, "step")
+    steps = F.explode(F.sequence(F.lit(1), sql.horizon(days)))
+    return at_step(lines.where("n_train > 0").withColumn("step", steps), "step")
 
 
 def forecast(bars: DataFrame, days: int = DEFAULT_DAYS, series: Series = DAILY) -> DataFrame:

@@ -4,7 +4,11 @@ However many requests name a symbol and period, its models are fitted and its fo
 once. Requests only pick up the result.
 """
 
+import datetime
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from market_series.execution import cached, together
 from market_series.functions.series import PER_PERIOD
@@ -18,8 +22,8 @@ from market_series.operators import (
     same_day,
     trend,
 )
-from market_series.operators.skew import HotKeys
-from market_series.sources import forecast_csv
+from market_series.parameters import DEFAULT_DAYS, DEFAULT_INVESTMENT, DEFAULT_PERIOD
+from market_series.sources import forecast_csv, schemas
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 
@@ -29,30 +33,11 @@ ANSWER_COLUMNS = ("request_id", "symbol", "period", "step", "date")
 def full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every request with model scores, a recursive forecast and a portfolio path.
 
-    Writes `chart_data` and `sample_predictions` per symbol and period; `portfolio_paths`,
-    `forecast_csv` and `reports` per request; and `refused_requests`. Returns the portfolio paths.
+    Writes `forecasts`, `chart_data` and `sample_predictions` per symbol and period;
+    `portfolio_paths`, `forecast_csv` and `reports` per request; and `refused_requests`. Returns
+    the portfolio paths.
     """
-    market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
-    asked = market.table("analysis_requests")
-    checked = requests.validate(asked, market.table("daily_bars"), market.as_of)
-    wanted = requests.wanted_series(requests.check_parameters(asked))
-    selected = bars.wanted_periods(market.history(), wanted, market.as_of)
-    with (
-        cached(indicators.add_indicators(selected, PER_PERIOD)) as enriched,
-        cached(same_day.score(enriched, PER_PERIOD)) as predictions,
-        cached(
-            forecast.roll_forward(forecast.fitted_origins(enriched, PER_PERIOD), "horizon")
-        ) as future,
-    ):
-        answers = _full_answers(checked, future, same_day.metrics(predictions, PER_PERIOD))
-        paths, *_ = together(
-            spark,
-            lambda: _publish(outputs, answers),
-            lambda: outputs.save("chart_data", forecast.extend_series(enriched, future, PER_PERIOD)),
-            lambda: outputs.save("sample_predictions", same_day.sample(predictions, PER_PERIOD)),
-            lambda: _record_refusals(outputs, checked),
-        )
-    return paths
+    return _all_requests(Market(spark, data_dir), Outputs(spark, output_dir)).recursive()
 
 
 def trend_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,44 +46,102 @@ def trend_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `candles` per symbol and period; `portfolio_paths`, `forecast_csv` and `reports` per
     request; and `refused_requests`. Returns the portfolio paths.
     """
-    market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
-    asked = market.table("analysis_requests")
-    wanted = requests.wanted_series(requests.check_parameters(asked))
-    selected = bars.wanted_periods(market.history(), wanted, market.as_of)
-    with cached(requests.with_trend_lines(asked, trend.fit(selected, PER_PERIOD))) as checked:
-        future = trend.extend(checked.where("status = 'ok'"), "forecast_days")
-        answers = portfolio.along_forecast(future, "investment").select(
-            *ANSWER_COLUMNS, "predicted_close", "rsi", "portfolio_value"
-        )
-        paths, *_ = together(
-            spark,
-            lambda: _publish(outputs, answers),
-            lambda: outputs.save("candles", bars.candles(selected, PER_PERIOD)),
-            lambda: _record_refusals(outputs, checked),
+    return _all_requests(Market(spark, data_dir), Outputs(spark, output_dir)).trend()
+
+
+def analyse_ticker(
+    spark: SparkSession,
+    data_dir: str,
+    ticker: str,
+    output_dir: str | None = None,
+    method: str = "recursive",
+    period: str = DEFAULT_PERIOD,
+    days: int = DEFAULT_DAYS,
+    investment: int = DEFAULT_INVESTMENT,
+) -> DataFrame:
+    """Answer one request, by method 'recursive' or 'trend', without a table of requests.
+
+    The outputs are those of `full_analysis` or `trend_analysis`.
+    """
+    methods = {"recursive": Analysis.recursive, "trend": Analysis.trend}
+    if method not in methods:
+        raise ValueError(f"method must be one of {', '.join(methods)}, not {method!r}")
+    request = (1, None, datetime.datetime.now(datetime.UTC), ticker, period, days, investment)
+    asked = spark.createDataFrame([request], schemas.INPUTS["analysis_requests"])
+    symbol = requests.interpret(asked).first().symbol
+    market = Market(spark, data_dir)
+    its_bars = market.table("daily_bars").where(F.col("symbol") == symbol)
+    return methods[method](Analysis(asked, its_bars, market.as_of, Outputs(spark, output_dir)))
+
+
+@dataclass(frozen=True)
+class Analysis:
+    """Requests and bars as they were delivered, the day that periods end on, and where to write."""
+
+    asked: DataFrame
+    daily_bars: DataFrame
+    as_of: datetime.date | None
+    outputs: Outputs
+
+    def recursive(self) -> DataFrame:
+        """Do the work of `full_analysis`."""
+        spark, save = self.asked.sparkSession, self.outputs.save
+        with cached(indicators.add_indicators(self._wanted_bars(), PER_PERIOD)) as enriched:
+            origins = forecast.scored_origins(enriched, PER_PERIOD)
+            wanted = origins.join(requests.wanted_series(self.asked), list(PER_PERIOD.keys))
+            future, _ = together(
+                spark,
+                lambda: save("forecasts", forecast.roll_forward(wanted, F.col("horizon"))),
+                lambda: self._refuse(requests.validate(self.asked, self.daily_bars, self.as_of)),
+            )
+            predictions = same_day.score(enriched, PER_PERIOD)
+            steps = requests.look_up(self.asked, future, PER_PERIOD.keys)
+            answers = steps.where("status = 'ok' AND step <= forecast_days")
+            paths, *_ = together(
+                spark,
+                lambda: self._answer(answers, forecast.FORECAST_VALUES, metrics=("rmse", "r2")),
+                lambda: save("chart_data", forecast.extend_series(enriched, future, PER_PERIOD)),
+                lambda: save("sample_predictions", same_day.sample(predictions, PER_PERIOD)),
+            )
+        return paths
+
+    def trend(self) -> DataFrame:
+        """Do the work of `trend_analysis`."""
+        wanted = self._wanted_bars()
+        lines = trend.fit(wanted, PER_PERIOD)
+        with cached(requests.with_trend_lines(self.asked, lines)) as checked:
+            answers = trend.extend(checked.where("status = 'ok'"), F.col("forecast_days"))
+            paths, *_ = together(
+                self.asked.sparkSession,
+                lambda: self._answer(answers, ("predicted_close", "rsi")),
+                lambda: self.outputs.save("candles", bars.candles(wanted, PER_PERIOD)),
+                lambda: self._refuse(checked),
+            )
+        return paths
+
+    def _wanted_bars(self) -> DataFrame:
+        pairs = requests.wanted_series(self.asked)
+        return bars.wanted_periods(bars.clean_history(self.daily_bars), pairs, self.as_of)
+
+    def _answer(
+        self, steps: DataFrame, values: tuple[str, ...], metrics: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """Store each request's portfolio path, and derive its downloads from what was stored."""
+        valued = portfolio.along_forecast(steps, "investment")
+        columns = (*ANSWER_COLUMNS, *values, "portfolio_value", *metrics)
+        paths = self.outputs.save("portfolio_paths", valued.select(*columns))
+        together(
+            paths.sparkSession,
+            lambda: forecast_csv.write_per_request(paths, self.outputs.path("forecast_csv")),
+            lambda: self.outputs.save("reports", reports.documents(paths, ANSWER_COLUMNS[:3])),
         )
-    return paths
-
-
-def _full_answers(checked: DataFrame, future: DataFrame, metrics: DataFrame) -> DataFrame:
-    accepted = checked.where("status = 'ok'")
-    scored = future.join(metrics, list(PER_PERIOD.keys), "left")
-    steps = HotKeys.find(accepted).join(accepted, scored, PER_PERIOD.keys, ["request_id"])
-    return portfolio.along_forecast(steps.where("step <= forecast_days"), "investment").select(
-        *ANSWER_COLUMNS, *forecast.FORECAST_VALUES, "portfolio_value", "rmse", "r2"
-    )
+        return paths
 
+    def _refuse(self, checked: DataFrame) -> None:
+        refused = checked.where("status != 'ok'")
+        self.outputs.save("refused_requests", refused.select(*requests.CHECKED_COLUMNS))
 
-def _publish(outputs: Outputs, answers: DataFrame) -> DataFrame:
-    """Store the answers, and derive the downloads from what was stored."""
-    paths = outputs.save("portfolio_paths", answers)
-    together(
-        paths.sparkSession,
-        lambda: forecast_csv.write_per_request(paths, outputs.path("forecast_csv")),
-        lambda: outputs.save("reports", reports.documents(paths, ["request_id", "symbol"])),
-    )
-    return paths
 
-
-def _record_refusals(outputs: Outputs, checked: DataFrame) -> None:
-    refused = checked.where("status != 'ok'")
-    outputs.save("refused_requests", refused.select(*requests.CHECKED_COLUMNS))
+def _all_requests(market: Market, outputs: Outputs) -> Analysis:
+    asked = market.table("analysis_requests")
+    return Analysis(asked, market.table("daily_bars"), market.as_of, outputs)

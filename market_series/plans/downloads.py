@@ -6,6 +6,7 @@ from market_series.execution import cached, together
 from market_series.operators import downloads, versions
 from market_series.parameters import BAR_VALUES
 from market_series.sources import schemas
+from market_series.sources.csv_downloads import read_downloads
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 
@@ -13,16 +14,25 @@ LOADED_BARS = f"{schemas.BARS}, fetched_at timestamp, file_id bigint, line_no in
 REJECTED_LINES = "file_id bigint, line_no int, symbol string, reason string, line_text string"
 
 
-def load_bar_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_bar_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = "table"
+) -> DataFrame:
     """Load downloaded CSV files into one typed bar table, setting bad input aside.
 
+    The `source` is the 'table' `bar_files`, or the data folder's `<symbol>.csv` 'files'.
     Keeps `loaded_bars`, where the latest download of a day wins, and `rejected_lines`. Loading a
     file again, or an older one later, changes nothing.
     """
+    if source == "table":
+        files = Market(spark, data_dir).table("bar_files")
+    elif source == "files":
+        files = read_downloads(spark, str(data_dir))
+    else:
+        raise ValueError(f"source must be table or files, not {source!r}")
     outputs = Outputs(spark, output_dir)
     table = outputs.table("loaded_bars", LOADED_BARS, versions.BAR_KEY)
     quarantine = outputs.table("rejected_lines", REJECTED_LINES, ["file_id", "line_no"])
-    with cached(downloads.parse_files(Market(spark, data_dir).table("bar_files"))) as parsed:
+    with cached(downloads.parse_files(files)) as parsed:
         winners = versions.latest(downloads.accepted_lines(parsed), downloads.LINE_STAMP)
         together(
             spark,

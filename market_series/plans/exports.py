@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.operators import forecast, reports, same_day, trend
+from market_series.operators import forecast, reports, trend
 from market_series.parameters import DEFAULT_DAYS
 from market_series.sources import forecast_csv
 from market_series.sources.market import Market
@@ -22,12 +22,11 @@ def forecast_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """Write each symbol's same-day scores and recursive forecast to `forecast_reports`."""
-    enriched = Market(spark, data_dir).enriched()
-    future = forecast.roll_forward(forecast.fitted_origins(enriched), days)
-    scored = future.join(same_day.metrics(same_day.score(enriched)), "symbol", "left")
-    stored = Outputs(spark, output_dir).save("forecast_reports", reports.documents(scored))
-    values = ("rmse", "r2", *forecast.FORECAST_VALUES)
-    return reports.lines(stored).select("symbol", "date", "title", *values, "metrics_line", "table_line")
+    origins = forecast.scored_origins(Market(spark, data_dir).enriched())
+    future = forecast.roll_forward(origins, days)
+    stored = Outputs(spark, output_dir).save("forecast_reports", reports.documents(future))
+    content = ("title", "rmse", "r2", *forecast.FORECAST_VALUES, "metrics_line", "table_line")
+    return reports.lines(stored).select("symbol", "date", *content)
 
 
 def trend_report(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.functions import expressions as sql
-from market_series.operators import backtests, forecast, supplied
+from market_series.operators import backtests, forecast, indicators, supplied
 from market_series.parameters import BAR_VALUES, DEFAULT_DAYS, MAX_DAYS
 from market_series.sources.market import Market
 
@@ -26,13 +26,15 @@ def supplied_model_forecast(spark: SparkSession, data_dir: str, days: int = MAX_
     """The bars that each caller-supplied model predicts, by default over the longest horizon."""
     market = Market(spark, data_dir)
     bars = supplied.roll_forward(market.table("supplied_models"), market.history(), days)
-    return bars.select("model_id", "symbol", "step", "date", "open", "high", "low", "close", "volume")
+    values = ("open", "high", "low", "close", "volume")
+    return bars.select("model_id", "symbol", "step", "date", *values)
 
 
 def extend_series(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """The data of the full chart: history and forecast as one series of candles with overlays."""
     history = Market(spark, data_dir).history()
-    return forecast.extend_series(history, forecast.recursive(history, days))
+    future = forecast.recursive(history, days)
+    return forecast.extend_series(indicators.fill_missing(history), future)
 
 
 def rank_forecast_returns(

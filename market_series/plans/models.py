@@ -20,8 +20,8 @@ def train_models(
     stored model. Symbols without a bar in the period have status 'no_data'.
     """
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
-    recent = bars.filter_period(market.history(), period, market.as_of)
-    with cached(indicators.add_indicators(recent)) as enriched:
+    recent = bars.filter_period(market.table("daily_bars"), period, market.as_of)
+    with cached(indicators.add_indicators(bars.clean_history(recent))) as enriched:
         _, _, forecasters, predictions = together(
             spark,
             lambda: outputs.save("enriched_bars", enriched),
@@ -30,7 +30,8 @@ def train_models(
             lambda: outputs.save("held_out_predictions", same_day.score(enriched)),
         )
         symbols = market.table("daily_bars").select("symbol").distinct()
-        return outputs.save("metrics", _training_report(symbols, enriched, forecasters, predictions))
+        report = _training_report(symbols, enriched, forecasters, predictions)
+        return outputs.save("metrics", report)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def fit_next_day(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def fit_pooled_next_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit one next-day model on all symbols, for those with little history. Writes `pooled_model`."""
+    """Fit one next-day model on all symbols, to serve short histories. Writes `pooled_model`."""
     fitted = next_day.fit_pooled(Market(spark, data_dir).enriched())
     return models.terms(Outputs(spark, output_dir).save("pooled_model", fitted), [])
 

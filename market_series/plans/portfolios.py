@@ -24,7 +24,7 @@ def value_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved investment at the latest close."""
     market = Market(spark, data_dir)
     holdings = market.table("holdings")
-    valued = portfolio.value_holdings(holdings, market.bars(), HotKeys.find(holdings))
+    valued = portfolio.value_holdings(holdings, market.closes(), HotKeys.find(holdings))
     return valued.drop("bought_on", "investment")
 
 
@@ -32,7 +32,7 @@ def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each user's holdings on every market day since the first purchase."""
     market = Market(spark, data_dir)
     holdings = market.table("holdings")
-    return portfolio.history(holdings, market.bars(), market.as_of, HotKeys.find(holdings))
+    return portfolio.history(holdings, market.closes(), market.as_of, HotKeys.find(holdings))
 
 
 def user_portfolio_forecast(
@@ -41,6 +41,6 @@ def user_portfolio_forecast(
     """The value of each user's holdings along the recursive forecasts of their symbols."""
     market = Market(spark, data_dir)
     holdings = market.table("holdings")
-    popular = HotKeys.find(holdings)
-    held = portfolio.positions(portfolio.value_holdings(holdings, market.bars(), popular))
-    return portfolio.forecast_positions(held, forecast.recursive(market.history(), days), popular)
+    history, popular = market.history(), HotKeys.find(holdings)
+    held = portfolio.positions(portfolio.value_holdings(holdings, history, popular))
+    return portfolio.forecast_positions(held, forecast.recursive(history, days), popular)

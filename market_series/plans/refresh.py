@@ -6,6 +6,7 @@ run that stopped between two tables is completed by running it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from market_series.execution import cached, together
 from market_series.functions.expressions import named
@@ -28,6 +29,9 @@ FORECASTS = (
     f"{schemas.doubles(forecast.FORECAST_VALUES)}, refreshed boolean"
 )
 
+# So few symbols are looked up by name, which lets Parquet skip the rest. More take a join.
+MAX_LISTED_SYMBOLS = 200
+
 
 class BarStore:
     """The unfilled history in `bars`, and the updates that name no bar in `rejected_updates`."""
@@ -52,13 +56,17 @@ class BarStore:
             lambda: self.quarantine.upsert(versions.rejected_updates(updates)),
         )
 
-    def history(self, updates: DataFrame | None = None) -> DataFrame:
-        """The stored series of all symbols, or of those that accepted `updates` name."""
-        if updates is None:
-            stored = self.bars.read()
-        else:
-            stored = self.bars.read_matching(versions.accepted_updates(updates).select("symbol"))
-        return distribute(stored.drop(*versions.UPDATE_STAMP))
+    def history(self) -> DataFrame:
+        """The stored series of all symbols."""
+        return distribute(self.bars.read())
+
+    def touched_history(self, updates: DataFrame) -> DataFrame:
+        """The stored series of the symbols that accepted `updates` name."""
+        touched = versions.accepted_updates(updates).select("symbol").distinct()
+        listed = [row.symbol for row in touched.take(MAX_LISTED_SYMBOLS + 1)]
+        if len(listed) > MAX_LISTED_SYMBOLS:
+            return distribute(self.bars.read_matching(touched))
+        return distribute(self.bars.read().where(F.col("symbol").isin(listed)))
 
 
 class IndicatorStore(BarStore):
@@ -77,7 +85,7 @@ class IndicatorStore(BarStore):
         """Merge the updates, then rewrite each symbol's rows from its earliest update onwards."""
         super().absorb(updates)
         reach = versions.accepted_updates(updates).groupBy("symbol").agg(*named(since="min(date)"))
-        recomputed = indicators.add_indicators(self.history(updates))
+        recomputed = indicators.add_indicators(self.touched_history(updates))
         self.indicators.upsert(recomputed.join(reach, "symbol").where("date >= since"))
 
 
@@ -99,7 +107,7 @@ class ForecastStore(BarStore):
     def absorb(self, updates: DataFrame) -> None:
         """Merge the updates, then retrain their symbols and replace those symbols' forecasts."""
         super().absorb(updates)
-        self._publish(self.history(updates), refreshed=True)
+        self._publish(self.touched_history(updates), refreshed=True)
 
     def _publish(self, history: DataFrame, refreshed: bool) -> None:
         with cached(forecast.fitted_origins(indicators.add_indicators(history))) as origins:
@@ -114,7 +122,7 @@ class ForecastStore(BarStore):
 def upsert_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly fetched and corrected bars into the stored history."""
     market, store = Market(spark, data_dir), BarStore(spark, Outputs(spark, output_dir))
-    store.seed(market.bars())
+    store.seed(market.history())
     store.absorb(market.table("bar_updates"))
     return store.bars.read().drop("fetched_at")
 
@@ -124,7 +132,7 @@ def refresh_indicators(
 ) -> DataFrame:
     """Bring the stored indicators up to date without recomputing untouched symbols."""
     market, store = Market(spark, data_dir), IndicatorStore(spark, Outputs(spark, output_dir))
-    store.seed(market.bars())
+    store.seed(market.history())
     store.absorb(market.table("bar_updates"))
     return store.indicators.read()
 
@@ -134,7 +142,7 @@ def refresh_forecasts(
 ) -> DataFrame:
     """The nightly run: merge the latest bars, then retrain and republish the symbols they touch."""
     market, store = Market(spark, data_dir), ForecastStore(spark, Outputs(spark, output_dir), days)
-    store.seed(market.bars())
+    store.seed(market.history())
     store.publish_all()
     store.absorb(market.table("bar_updates"))
     return store.forecasts.read()

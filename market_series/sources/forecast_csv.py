@@ -57,4 +57,4 @@ def write_per_request(answers: DataFrame, path: str) -> None:
 
 
 def _headed(forecast: DataFrame) -> list[str]:
-    return [f"{name} AS {heading}" for name, heading in HEADINGS.items() if name in forecast.columns]
+    return [f"{name} AS {HEADINGS[name]}" for name in HEADINGS if name in forecast.columns]

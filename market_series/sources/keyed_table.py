@@ -1,6 +1,6 @@
 """Upserts on plain Parquet folders, for results that jobs and streams keep current."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +32,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._live_parts()
-        snapshot = self._folder.read(parts[:1], self._schema)
-        if len(parts) < 2:
-            return snapshot.drop("_version")
-        changes = self._folder.read(parts[1:], self._schema)
-        unchanged = snapshot.join(changes, self._key, "left_anti")
-        if len(parts) > 2:
-            newest = f"max(_version) OVER (PARTITION BY {', '.join(self._key)}) AS _newest"
-            changes = changes.selectExpr("*", newest).where("_version = _newest").drop("_newest")
-        return changes.unionByName(unchanged).drop("_version")
+        return self._read(lambda part: part)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted` in all of its columns."""
-        return self.read().join(wanted.distinct(), wanted.columns, "left_semi")
+        """The current rows that agree with a row of `wanted`, whose columns are all key columns."""
+        keys = wanted.distinct()
+        return self._read(lambda part: part.join(keys, keys.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add the rows of every key in `rows`, and return them as they were stored."""
@@ -63,7 +55,21 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the change sets into a new snapshot."""
-        self.replace_all(self.read().hint("rebalance", *self._key))
+        clustered = self.read().hint("rebalance", self._key[0]).sortWithinPartitions(self._key)
+        self.replace_all(clustered)
+
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lay the changes over the snapshot, after narrowing both so that less is joined."""
+        parts = self._live_parts()
+        snapshot = narrow(self._folder.read(parts[:1], self._schema))
+        if len(parts) < 2:
+            return snapshot.drop("_version")
+        changes = narrow(self._folder.read(parts[1:], self._schema))
+        unchanged = snapshot.join(changes, self._key, "left_anti")
+        if len(parts) > 2:
+            newest = f"max(_version) OVER (PARTITION BY {', '.join(self._key)}) AS _newest"
+            changes = changes.selectExpr("*", newest).where("_version = _newest").drop("_newest")
+        return changes.unionByName(unchanged).drop("_version")
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         begun = (int(name.partition("-")[0]) for name in self._folder.matches("[0-9]*-*"))

@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.operators import bars, indicators
-from market_series.operators.skew import distribute
 from market_series.sources import schemas
 
 
@@ -37,7 +36,7 @@ class Market:
 
     def history(self) -> DataFrame:
         """The clean daily bars, partitioned for work on each symbol's series."""
-        return distribute(self.bars())
+        return bars.clean_history(self.table("daily_bars"))
 
     def closes(self) -> DataFrame:
         """The history with the close as its only value."""

@@ -24,7 +24,9 @@ INPUTS = {
         "request_id bigint, user_id bigint, requested_at timestamp, "
         "ticker string, period string, forecast_days int, investment bigint"
     ),
-    "holdings": "holding_id bigint, user_id bigint, symbol string, bought_on date, investment bigint",
+    "holdings": (
+        "holding_id bigint, user_id bigint, symbol string, bought_on date, investment bigint"
+    ),
     "supplied_models": (
         "model_id bigint, symbol string, "
         "features array<string>, coefficients array<double>, intercept double"

@@ -1,44 +1,42 @@
 """A store that holds every tick exactly once, arranged by day."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.functions.expressions import named
-from market_series.operators.ticks import TICK_KEY, with_date
+from market_series.operators.ticks import IS_PRICED, days_covered, with_date
 from market_series.sources import schemas
 from market_series.sources.folders import Folder
 
+_SCHEMA = f"{schemas.TICKS}, status string, date date"
+_DAY_FOLDERS = "status=*/date=*"
+
 
 class TickArchive:
     """Parquet under `status=archived/date=...`, with unpriced ticks under `status=quarantined`.
 
     A copy can arrive any time after its tick, so no watermark could ever drop a key from streaming
     state. The archive is that memory instead: new ticks are compared with the stored ones of their
-    own days. For the same reason, adding a batch again, or after a partial write, is harmless.
+    own days. For the same reason, a batch can be repeated, even after a partial write.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def add(self, feed: DataFrame) -> list[datetime.date]:
-        """Store the ticks that are not stored yet, and return the days that `feed` covers."""
-        status = "IF(price IS NULL OR isnan(price), 'quarantined', 'archived') AS status"
-        arrived = with_date(feed.dropDuplicates(list(TICK_KEY))).selectExpr("*", status)
-        # At most one value per calendar day.
-        days = [row.date for row in with_date(feed).select("date").distinct().collect()]
-        fresh = arrived.join(self.read(days), list(TICK_KEY), "left_anti")
-        writer = fresh.hint("rebalance", "status", "date").write.partitionBy("status", "date")
+    def read(self) -> DataFrame:
+        """All stored ticks, with their `status` and `date`."""
+        return self._folder.read(self._folder.matches(_DAY_FOLDERS), _SCHEMA)
+
+    def read_days_of(self, feed: DataFrame) -> DataFrame:
+        """The stored ticks of the days that `feed` covers. Other days' files are not listed."""
+        folders = self._folder.matches(_DAY_FOLDERS)
+        days = {day.isoformat() for day in days_covered(feed)} if folders else set()
+        return self._folder.read([f for f in folders if f.rpartition("=")[2] in days], _SCHEMA)
+
+    def append(self, fresh: DataFrame) -> None:
+        """Store ticks that `ticks.unseen` has found to be new."""
+        status = f"IF({IS_PRICED}, 'archived', 'quarantined') AS status"
+        writer = with_date(fresh).selectExpr("*", status).write.partitionBy("status", "date")
         writer.parquet(self._folder.path, mode="append")
-        return days
-
-    def read(self, days: list[datetime.date] | None = None) -> DataFrame:
-        """The stored ticks with their `status` and `date`. Only the given days are even listed."""
-        folders = self._folder.matches("status=*/date=*")
-        if days is not None:
-            wanted = {day.isoformat() for day in days}
-            folders = [name for name in folders if name.rpartition("=")[2] in wanted]
-        return self._folder.read(folders, f"{schemas.TICKS}, status string, date date")
 
     def inventory(self) -> DataFrame:
         """What is stored for each symbol and day."""

@@ -24,7 +24,7 @@ def stream_bar_upserts(
     """Merge bar updates into the stored history as they arrive."""
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
     store = BarStore(spark, outputs)
-    store.seed(market.bars())
+    store.seed(market.history())
     follow("bars", market.stream("bar_updates", pace.files_per_batch), store.absorb, outputs, pace)
     return store.bars.read()
 
@@ -39,7 +39,7 @@ def stream_forecast_refresh(
     """Retrain a symbol and republish its forecast whenever an update for it arrives."""
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
     store = ForecastStore(spark, outputs, days)
-    store.seed(market.bars())
+    store.seed(market.history())
     updates = market.stream("bar_updates", pace.files_per_batch)
     follow("forecasts", updates, store.absorb, outputs, pace)
     return store.forecasts.read().where("refreshed").drop("based_on", "refreshed")

@@ -24,7 +24,7 @@ CATCH_UP = Pace()
 
 
 def follow(
-    name: str, stream: DataFrame, absorb: Callable[[DataFrame], object], outputs: Outputs, pace: Pace
+    name: str, stream: DataFrame, absorb: Callable[[DataFrame], None], outputs: Outputs, pace: Pace
 ) -> None:
     """Hand every micro-batch of `stream` to `absorb`, resuming from the job's checkpoint."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.functions import expressions as sql
+from market_series.execution import cached
 from market_series.operators import alerts, portfolio, ticks
 from market_series.operators.skew import HotKeys
 from market_series.sources.market import Market
@@ -49,8 +49,12 @@ def stream_tick_archive(
     """Store every tick once in `tick_archive`, and count what is there per symbol and day."""
     outputs = Outputs(spark, output_dir)
     archive = TickArchive(spark, outputs.path("tick_archive"))
+
+    def absorb(batch: DataFrame) -> None:
+        archive.append(ticks.unseen(batch, archive.read_days_of(batch)))
+
     feed = Market(spark, data_dir).stream("ticks", pace.files_per_batch)
-    follow("tick_archive", feed, archive.add, outputs, pace)
+    follow("tick_archive", feed, absorb, outputs, pace)
     return archive.inventory()
 
 
@@ -59,21 +63,18 @@ def stream_minute_candles(
 ) -> DataFrame:
     """Keep one-minute candles in `minute_candles`.
 
-    Volumes must count each tick once, so ticks are first stored in `candle_ticks`, and the candles
-    that a batch touches are rebuilt from there.
+    Volumes must count each tick once, so ticks are remembered in `candle_ticks`. They go there only
+    after their candles have been rebuilt, so a batch that stops in between is simply done again.
     """
     outputs = Outputs(spark, output_dir)
-    key = ["symbol", "minute_start"]
     archive = TickArchive(spark, outputs.path("candle_ticks"))
-    candles = outputs.table("minute_candles", MINUTE_CANDLES, key)
-    minute = f"{sql.minute_start('ts')} AS minute_start"
+    candles = outputs.table("minute_candles", MINUTE_CANDLES, ticks.MINUTE_KEY)
 
     def absorb(batch: DataFrame) -> None:
-        days = archive.add(batch)
-        touched = batch.selectExpr("symbol", minute).distinct()
-        rebuilt = ticks.roll_up(archive.read(days).selectExpr("*", minute), "minute_start")
-        changed = rebuilt.join(touched, key, "left_semi")
-        candles.upsert(changed.selectExpr("*", f"{sql.candle()} AS candle"))
+        stored = archive.read_days_of(batch)
+        with cached(ticks.unseen(batch, stored)) as fresh:
+            candles.upsert(ticks.minute_candles(fresh, stored))
+            archive.append(fresh)
 
     feed = Market(spark, data_dir).stream("ticks", pace.files_per_batch)
     follow("minute_candles", ticks.priced(feed), absorb, outputs, pace)
@@ -90,7 +91,8 @@ def stream_band_alerts(
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("band_alerts", ALERTS, alerts.ALERT_KEY)
     # Sorted, so that Parquet statistics let each batch skip the bands that expired before it.
-    bands = outputs.save("bands", alerts.bands_in_force(market.closes()).sortWithinPartitions("until"))
+    by_expiry = alerts.bands_in_force(market.closes()).sortWithinPartitions("until")
+    bands = outputs.save("bands", by_expiry)
 
     def absorb(batch: DataFrame) -> None:
         raised = alerts.breaches(batch, bands)
@@ -115,7 +117,7 @@ def stream_portfolio_value(
 
     holdings = market.table("holdings")
     popular, large = HotKeys.find(holdings), HotKeys.find(holdings, ["user_id"])
-    valued = portfolio.value_holdings(holdings, market.bars(), popular)
+    valued = portfolio.value_holdings(holdings, market.closes(), popular)
     held = outputs.save("positions", portfolio.positions(valued))
     values.replace_all(portfolio.value_live(held, quotes.read(), popular))
 

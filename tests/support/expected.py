@@ -5,7 +5,7 @@ from functools import cache
 from market_series.plans.bars_sql import CLEAN_BARS
 from tests.support import brute_force, tables
 
-# Nearly collinear features magnify the noise of doubles this far in fits and what follows from them.
+# Nearly collinear features magnify the noise of doubles this far in fits and their forecasts.
 FIT_TOLERANCE = {"relative": 1e-7, "absolute": 1e-7}
 COEFFICIENT_TOLERANCE = {"relative": 1e-7, "absolute": 1e-10}
 
@@ -30,7 +30,8 @@ def forecasts(data_dir, sql=CLEAN_BARS):
 
 @cache
 def trend_forecasts(data_dir):
-    return {symbol: brute_force.trend_forecast(bars) for symbol, bars in histories(data_dir).items()}
+    series = histories(data_dir)
+    return {symbol: brute_force.trend_forecast(bars) for symbol, bars in series.items()}
 
 
 def forecast_rows(data_dir, sql=CLEAN_BARS, columns=FORECAST_COLUMNS):

@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from market_series.plans import analysis, analysis_sql, bars_sql, requests_sql
+from market_series.plans import analysis, analysis_sql, bars_sql
+from market_series.plans.requests_sql import REQUESTED_BARS, VALIDATED_REQUESTS
 from market_series.streaming.requests_sql import REQUEST_OUTCOMES
 from tests.support import brute_force as brute
 from tests.support import tables
@@ -13,8 +14,8 @@ from tests.support.expected import FIT_TOLERANCE, FORECAST_COLUMNS
 
 
 def full_answers(data_dir):
-    series = brute.series_by(tables.query(data_dir, requests_sql.REQUESTED_BARS), "symbol", "period")
-    accepted = tables.query(data_dir, f"FROM ({requests_sql.VALIDATED_REQUESTS}) WHERE status = 'ok'")
+    series = brute.series_by(tables.query(data_dir, REQUESTED_BARS), "symbol", "period")
+    accepted = tables.query(data_dir, f"FROM ({VALIDATED_REQUESTS}) WHERE status = 'ok'")
     for pair, bars in series.items():
         asked = [row for row in accepted if (row["symbol"], row["period"]) == pair]
         enriched, close = brute.enrich(bars), brute.last_close(bars)
@@ -22,9 +23,10 @@ def full_answers(data_dir):
         scores = brute.same_day_scores(*brute.split(enriched))
         for request in asked:
             for bar in future[: request["forecast_days"]]:
+                value = request["investment"] * bar["close"] / close if close else None
                 yield {
                     **brute.pick(request | bar, f"request_id symbol period {FORECAST_COLUMNS}"),
-                    "portfolio_value": request["investment"] * bar["close"] / close if close else None,
+                    "portfolio_value": value,
                     **scores,
                 }
 
@@ -38,10 +40,13 @@ def check_downloads(spark, output, answers, header):
     """The CSV files and reports hold exactly the answers, request by request and in date order."""
     lines = [row for rows in tables.csv_files(output / "forecast_csv").values() for row in rows]
     assert {",".join(line) for line in lines} == {f"request_id,symbol,period,{header}"}
-    assert sorted(
+    written = sorted(
         (int(line["request_id"]), line["symbol"], line["Date"], float(line["Predicted_Close"]))
         for line in lines
-    ) == sorted((a["request_id"], a["symbol"], str(a["date"]), a["predicted_close"]) for a in answers)
+    )
+    assert written == sorted(
+        (a["request_id"], a["symbol"], str(a["date"]), a["predicted_close"]) for a in answers
+    )
 
     reports = {row["request_id"]: row for row in rows_of(spark.read.parquet(f"{output}/reports"))}
     steps = Counter(answer["request_id"] for answer in answers)
@@ -57,22 +62,24 @@ def check_downloads(spark, output, answers, header):
 def test_outputs_of_the_full_analysis(spark, awkward_dir, tmp_path):
     answers = rows_of(analysis.full_analysis(spark, awkward_dir, tmp_path))
 
-    assert_same(answers, brute.floats(full_answers(awkward_dir)), "request_id step", **FIT_TOLERANCE)
+    wanted = brute.floats(full_answers(awkward_dir))
+    assert_same(answers, wanted, "request_id step", **FIT_TOLERANCE)
     check_downloads(spark, tmp_path, answers, "Date,Predicted_Close,BB_Upper,BB_Lower,RSI")
-    refused = f"FROM ({requests_sql.VALIDATED_REQUESTS}) WHERE status != 'ok'"
+    refused = f"FROM ({VALIDATED_REQUESTS}) WHERE status != 'ok'"
     stored = spark.read.parquet(f"{tmp_path}/refused_requests")
     assert_same(stored, tables.query(awkward_dir, refused), "request_id")
 
     key = ("symbol", "period", "date")
     chart = spark.read.parquet(f"{tmp_path}/chart_data")
-    history = tables.query(awkward_dir, f"SELECT {', '.join(key)} FROM ({requests_sql.REQUESTED_BARS})")
+    history = tables.query(awkward_dir, f"SELECT {', '.join(key)} FROM ({REQUESTED_BARS})")
     assert_same(chart.where("NOT predicted").select(*key), history, " ".join(key))
     assert {tuple(row) for row in chart.where("predicted").select(*key, "close").collect()} == {
         (*(answer[name] for name in key), answer["predicted_close"]) for answer in answers
     }
 
     samples = spark.read.parquet(f"{tmp_path}/sample_predictions").select("symbol", "period")
-    splits = {p: brute.split(rows) for p, rows in brute.series_by(history, "symbol", "period").items()}
+    series = brute.series_by(history, "symbol", "period")
+    splits = {pair: brute.split(rows) for pair, rows in series.items()}
     assert Counter(map(tuple, samples.collect())) == {
         pair: min(len(test), 20) for pair, (train, test) in splits.items() if train and test
     }
@@ -88,6 +95,6 @@ def test_outputs_of_the_trend_analysis(spark, awkward_dir, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/refused_requests").select("request_id", "status")
     assert_same(stored, tables.query(awkward_dir, refused), "request_id")
     candles = f"""SELECT * EXCLUDE (adj_close, volume), {bars_sql.CANDLE_CLASS} AS candle
-                  FROM ({requests_sql.REQUESTED_BARS})"""
+                  FROM ({REQUESTED_BARS})"""
     stored = spark.read.parquet(f"{tmp_path}/candles")
     assert_same(stored, tables.query(awkward_dir, candles), "symbol period date")

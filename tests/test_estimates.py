@@ -11,12 +11,14 @@ from tests.support.tables import instant
 
 
 def assert_near_quantile(estimate, values, quantile, error):
-    places = [n for n, x in enumerate(sorted(values), start=1) if abs(x - estimate) <= 1e-9 * (1 + x)]
+    ranked = enumerate(sorted(values), start=1)
+    places = [n for n, x in ranked if abs(x - estimate) <= 1e-9 * (1 + x)]
     assert min(abs(n - quantile * len(values)) for n in places) <= error * len(values) + 1
 
 
 def check_price_quantiles(spark, data_dir):
-    groups = f"SELECT symbol, date, list(price) AS prices FROM ({ticks_sql.CLEAN_TICKS}) GROUP BY ALL"
+    groups = f"""SELECT symbol, date, list(price) AS prices
+                 FROM ({ticks_sql.CLEAN_TICKS}) GROUP BY ALL"""
     prices = {(row["symbol"], row["date"]): row["prices"] for row in tables.query(data_dir, groups)}
     estimates = rows_of(ticks.tick_price_quantiles(spark, data_dir))
     assert len(estimates) == len(prices)

@@ -8,7 +8,7 @@ import pytest
 from market_series.operators import models as model_tables
 from market_series.plans import bars_sql, models, ticks, ticks_sql
 from tests.support import brute_force as brute
-from tests.support import expected, tables
+from tests.support import expected
 from tests.support.brute_force import FEATURES, floats
 from tests.support.compare import assert_same, rows_of
 from tests.support.expected import COEFFICIENT_TOLERANCE, FIT_TOLERANCE
@@ -41,7 +41,7 @@ def target_rmse(model, rows):
 
 def test_assemble_features(spark, data_dir):
     unpacked = [
-        {**brute.pick(row, "symbol date label"), **dict(zip(FEATURES, row["features"], strict=True))}
+        brute.pick(row, "symbol date label") | dict(zip(FEATURES, row["features"], strict=True))
         for row in rows_of(models.assemble_features(spark, data_dir))
     ]
     assert_same(unpacked, models.train_test_split(spark, data_dir).drop("is_train"), "symbol date")
@@ -182,7 +182,7 @@ def test_train_models(spark, data_dir, tmp_path):
     assert_same(actual, floats(wanted), "symbol", **FIT_TOLERANCE)
 
 
-def test_retraining_replaces_outputs_that_can_be_used_without_refitting(spark, awkward_dir, tmp_path):
+def test_retraining_replaces_models_that_work_without_refitting(spark, awkward_dir, tmp_path):
     def stored(name):
         return spark.read.parquet(str(tmp_path / name))
 

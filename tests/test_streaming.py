@@ -101,7 +101,7 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
 
     with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "upsert", failing_in_a_stream(KeyedTable.upsert))
-        patch.setattr(TickArchive, "add", failing_in_a_stream(TickArchive.add))
+        patch.setattr(TickArchive, "append", failing_in_a_stream(TickArchive.append))
         with pytest.raises(StreamingQueryException, match="storage went away"):
             job(spark, awkward_dir, tmp_path)
     check(job(spark, awkward_dir, tmp_path), awkward_dir)
