@@ -38,13 +38,17 @@ def observation(features: Sequence[str], label: str) -> Column:
     return F.expr(f"CAST(array({', '.join([*features, label])}) AS ARRAY<DOUBLE>)")
 
 
-def least_squares(observations: Column) -> Column:
-    """Aggregate: the struct of `coefficients`, `intercept`, `n_train` and `train_rmse`."""
+def least_squares(observations: Column, penalty: str | None = None) -> Column:
+    """Aggregate: the struct of `coefficients`, `intercept`, `n_train` and `train_rmse`.
 
-    def fit(group: pa.Array) -> pa.Scalar:
-        return pa.scalar(_model_row(Summary.of(_matrix(group))), _MODEL)
+    `penalty` may name a column that holds the group's ridge penalty.
+    """
+
+    def fit(*group: pa.Array) -> pa.Scalar:
+        strength = group[1][0].as_py() if penalty else 0.0
+        return pa.scalar(_model_row(Summary.of(_matrix(group[0])), strength), _MODEL)
 
-    return F.arrow_udf(fit, MODEL_TYPE)(observations)
+    return F.arrow_udf(fit, MODEL_TYPE)(observations, *([penalty] if penalty else []))
 
 
 def fold_errors(observations: Column, fold: str) -> Column:
@@ -141,8 +145,8 @@ def _matrix(observations: pa.Array) -> np.ndarray:
     return observations.flatten().to_numpy(zero_copy_only=False).reshape(len(observations), -1)
 
 
-def _model_row(summary: Summary) -> dict:
-    model = summary.fit()
+def _model_row(summary: Summary, penalty: float = 0.0) -> dict:
+    model = summary.fit(penalty)
     rmse = (summary.squared_error(model) / summary.n) ** 0.5 if summary.n else None
     return {**model._asdict(), "n_train": summary.n, "train_rmse": rmse}
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
+from market_series.operators.skew import spread_few_files
 from market_series.parameters import BAR_VALUES, PROVIDER_DATE, PROVIDER_FIELDS
 
 LINE_STAMP = ("fetched_at", "file_id", "line_no")
@@ -27,7 +28,8 @@ def parse_files(files: DataFrame) -> DataFrame:
                          WHEN place.date < 0 OR place.close < 0 THEN 'bad_header' END"""
     source = ("file_id", "symbol", "fetched_at")
     lines = (
-        files.selectExpr(*source, r"split(body, '\r?\n') AS lines")
+        spread_few_files(files, "file_id")
+        .selectExpr(*source, r"split(body, '\r?\n') AS lines")
         .selectExpr("*", "get(filter(lines, line -> line != ''), 0) AS header")
         .selectExpr("*", f"{_cells('header')} AS names", "array_position(lines, header) AS skip")
         .selectExpr("*", f"struct({', '.join(places)}) AS place", "array_size(names) AS width")

@@ -41,6 +41,12 @@ def scored_origins(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
     return same_day.with_metrics(_unpack(fitted))
 
 
+def tuned_origins(enriched: DataFrame) -> DataFrame:
+    """`fitted_origins` with each symbol's model shrunk by the penalty that suits it best."""
+    rows = next_day.with_best_penalty(enriched)
+    return _unpack(next_day.fit(rows, DAILY, _origin(rows), penalty="penalty"))
+
+
 def roll_forward(modelled_origins: DataFrame, days: int | Column = DEFAULT_DAYS) -> DataFrame:
     """One predicted bar, with indicators, per origin and `step`.
 

@@ -30,13 +30,16 @@ def available_features(rows: DataFrame) -> list[str]:
     return [name for name in FEATURES if name in rows.columns]
 
 
-def fit(rows: DataFrame, keys: Sequence[str], label: str, *alongside: Column) -> DataFrame:
+def fit(
+    rows: DataFrame, keys: Sequence[str], label: str, *alongside: Column, penalty: str | None = None
+) -> DataFrame:
     """The model table of `label` on the available features, for groups of bounded size.
 
-    Further Arrow aggregates can be computed `alongside`, in the same pass.
+    Further Arrow aggregates can be computed `alongside`, in the same pass. `penalty` may name a
+    column that holds each group's ridge penalty.
     """
     features = available_features(rows)
-    model = regression.least_squares(regression.observation(features, label))
+    model = regression.least_squares(regression.observation(features, label), penalty)
     fitted = rows.groupBy(*keys).agg(*alongside, model.alias("model"))
     return fitted.selectExpr("* EXCEPT (model)", f"{_names(features)} AS features", "model.*")
 

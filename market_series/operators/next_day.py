@@ -21,9 +21,12 @@ def training_rows(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
     return _with_target(enriched, series).where("target_date IS NOT NULL")
 
 
-def fit(enriched: DataFrame, series: Series = DAILY, *alongside: Column) -> DataFrame:
+def fit(
+    enriched: DataFrame, series: Series = DAILY, *alongside: Column, penalty: str | None = None
+) -> DataFrame:
     """The model table. A series of one bar has nothing to learn from and gets the zero model."""
-    return models.fit(_with_target(enriched, series), series.keys, LABEL, *alongside)
+    rows = _with_target(enriched, series)
+    return models.fit(rows, series.keys, LABEL, *alongside, penalty=penalty)
 
 
 def fit_pooled(enriched: DataFrame) -> DataFrame:
@@ -39,6 +42,14 @@ def fit_pooled(enriched: DataFrame) -> DataFrame:
     return models.fit_large(pool, "pool", f"{LABEL} / close").drop("pool")
 
 
+def predict_pooled(enriched: DataFrame, pooled_model: DataFrame) -> DataFrame:
+    """The next close after each bar with a positive one, by the model from `fit_pooled`."""
+    model = pooled_model.select(F.struct("coefficients", "intercept")).scalar()
+    rows = relative_features(enriched).withColumn("model", model).select("*", "model.*")
+    predicted = f"close * {models.fitted_prediction(enriched)} AS predicted_close"
+    return rows.selectExpr("symbol", "date AS based_on", "close AS last_close", predicted)
+
+
 def relative_features(enriched: DataFrame) -> DataFrame:
     """Make bars with a positive close comparable: prices over that close, volume as a logarithm."""
     unpriced = {"volume": "ln(1 + greatest(volume, 0))", "rsi": "rsi"}
@@ -93,6 +104,13 @@ def tune(enriched: DataFrame) -> DataFrame:
     return mark_best(errors, preference="-penalty_exponent")
 
 
+def with_best_penalty(enriched: DataFrame) -> DataFrame:
+    """Add the `penalty` that `tune` picks. A history too short to tune on gets the strongest."""
+    best = tune(enriched).where("is_best").select("symbol", "penalty_exponent")
+    penalty = f"pow(10, coalesce(penalty_exponent, {max(PENALTY_EXPONENTS)})) AS penalty"
+    return enriched.join(best, "symbol", "left").selectExpr(*enriched.columns, penalty)
+
+
 def _with_target(enriched: DataFrame, series: Series) -> DataFrame:
     return enriched.selectExpr(
         "*",

@@ -16,39 +16,48 @@ VALUE_HEADINGS = {
     "bb_lower": "BB Lower",
     "rsi": "RSI",
 }
+METRIC_LABELS = {"rmse": "RMSE", "r2": "R²"}
 CELL_SEPARATOR = "|"
 VALUE_DECIMALS = 2
 METRIC_DECIMALS = 4
 
 
-def documents(forecast: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """One report per key, from forecast rows with a `symbol`.
+def tabulate(forecast: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """One report per forecast series, with its `last_close`.
 
     A report has a `title`, a `heading` and its `lines` in date order, of which the horizon allows
     60 at most. Each line holds the printed `table_line` and the values behind it. Bands are shown
-    if the forecast has them, and a `metrics_line` if it has `rmse` and `r2`. `text` is the whole
-    report, ready to print.
+    if the forecast has them, and a `metrics_line` if it has `rmse` and `r2`.
     """
     shown = [name for name in VALUE_HEADINGS if name in forecast.columns]
-    metrics = [name for name in ("rmse", "r2") if name in forecast.columns]
-    heading = CELL_SEPARATOR.join([DATE_HEADING, *(VALUE_HEADINGS[name] for name in shown)])
+    metrics = [name for name in METRIC_LABELS if name in forecast.columns]
+
     cells = ", ".join(sql.fixed_point(name, VALUE_DECIMALS) for name in shown)
     table_line = f"concat_ws('{CELL_SEPARATOR}', STRING(date), {cells})"
-    line = f"struct(date, {', '.join(shown)}, {table_line} AS table_line)"
+    line = f"struct(step, date, {', '.join(shown)}, {table_line} AS table_line)"
+    per_series = {name: f"first({name})" for name in ("last_close", *metrics)}
+    tables = forecast.groupBy(*keys).agg(
+        *named(**per_series, lines=f"sort_array(collect_list({line}))")
+    )
 
-    header = {"title": f"concat('{TITLE_PREFIX}', symbol)"}
+    heading = CELL_SEPARATOR.join([DATE_HEADING, *(VALUE_HEADINGS[name] for name in shown)])
+    captions = {"title": f"concat('{TITLE_PREFIX}', symbol)", "heading": f"'{heading}'"}
     if metrics:
-        rmse, r2 = (sql.fixed_point(name, METRIC_DECIMALS) for name in metrics)
-        header["metrics_line"] = f"concat('RMSE: ', {rmse}, ', R²: ', {r2})"
-    header["heading"] = f"'{heading}'"
-    return (
-        forecast.groupBy(*keys)
-        .agg(*named(**{name: f"first({name})" for name in metrics}, lines=f"collect_list({line})"))
-        .select(*keys, *metrics, *named(**header, lines="sort_array(lines)"))
-        .selectExpr("*", rf"concat_ws('\n', {', '.join(header)}, lines.table_line) AS text")
-    )
+        scores = (
+            f"concat('{METRIC_LABELS[name]}: ', {sql.fixed_point(name, METRIC_DECIMALS)})"
+            for name in metrics
+        )
+        captions["metrics_line"] = f"concat_ws(', ', {', '.join(scores)})"
+    return tables.select("*", *named(**captions))
+
+
+def with_text(reports: DataFrame) -> DataFrame:
+    """Add `text`, the whole report ready to print."""
+    captions = [name for name in ("title", "metrics_line", "heading") if name in reports.columns]
+    text = rf"concat_ws('\n', {', '.join(captions)}, lines.table_line)"
+    return reports.select("*", *named(text=text))
 
 
 def lines(reports: DataFrame) -> DataFrame:
     """One row per line of each report, beside the report's own columns."""
-    return reports.selectExpr("* EXCEPT (lines, text)", "inline(lines)")
+    return reports.selectExpr("* EXCEPT (lines)", "inline(lines)")

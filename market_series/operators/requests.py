@@ -4,6 +4,7 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
@@ -57,18 +58,12 @@ def wanted_series(requests: DataFrame) -> DataFrame:
     return accepted.groupBy("symbol", "period").agg(*named(horizon="max(forecast_days)"))
 
 
-def look_up(requests: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """`check_parameters`, left-joined to `lookup`. Popular symbols go to several tasks."""
-    popular = HotKeys.find(interpret(requests))
-    return popular.join(check_parameters(requests), lookup, on, ["request_id"], "left")
-
-
 def validate(requests: DataFrame, bars: DataFrame, as_of: datetime.date | None) -> DataFrame:
     """`check_parameters`, with 'no_data' for requests whose symbol has no bar in the period."""
     last_dates = bars.groupBy("symbol").agg(*named(last_date="max(date)"))
     status = f"""CASE WHEN status != 'ok' OR {in_period("last_date", "period", as_of)} THEN status
                       ELSE 'no_data' END"""
-    matched = look_up(requests, last_dates, ["symbol"])
+    matched = _look_up(requests, last_dates, ["symbol"])
     return matched.selectExpr(*CHECKED_COLUMNS[:-1], f"{status} AS status")
 
 
@@ -79,10 +74,17 @@ def with_trend_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """
     status = """CASE WHEN status != 'ok' OR n_train > 0 THEN status
                      WHEN n_train = 0 THEN 'no_close' ELSE 'no_data' END"""
-    matched = look_up(requests, lines, ["symbol", "period"])
+    matched = _look_up(requests, lines, ["symbol", "period"])
     return matched.selectExpr("* EXCEPT (status)", f"{status} AS status")
 
 
+def hand_out(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each valid request with the report of its symbol and period, cut to its own horizon."""
+    matched = _look_up(requests, reports, ["symbol", "period"])
+    answered = matched.where("status = 'ok' AND lines IS NOT NULL")
+    return answered.drop("status").withColumn("lines", F.slice("lines", 1, F.col("forecast_days")))
+
+
 def missing_symbols(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The requested symbols that have no bar at all, and how much they are in demand."""
     demand = _per_symbol(
@@ -104,3 +106,9 @@ def audience(requests: DataFrame) -> DataFrame:
 def _per_symbol(requests: DataFrame, **aggregates: str) -> DataFrame:
     with_symbol = interpret(requests).where("symbol IS NOT NULL")
     return with_symbol.groupBy("symbol").agg(*named(**aggregates))
+
+
+def _look_up(requests: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`check_parameters`, left-joined to `lookup`. Popular symbols go to several tasks."""
+    popular = HotKeys.find(interpret(requests))
+    return popular.join(check_parameters(requests), lookup, on, ["request_id"], "left")

@@ -40,6 +40,12 @@ def distribute(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def spread_few_files(rows: DataFrame, key: str) -> DataFrame:
+    """Distribute rows that are costly to process, unless they already come from many files."""
+    few = len(rows.inputFiles()) < shuffle_partitions(rows)
+    return distribute(rows, [key]) if few else rows
+
+
 def distinct_series(rows: DataFrame, series: Series) -> DataFrame:
     """Distribute rows by series and drop their copies, which then lie side by side.
 
@@ -55,9 +61,9 @@ def distinct_series(rows: DataFrame, series: Series) -> DataFrame:
 class HotKeys:
     """The keys that would overload a task, and into how many parts each should be divided.
 
-    A hot key has more than `part_rows` rows, which is half an average shuffle partition. So there
-    are fewer than two hot keys and four parts per partition, whatever the size of the data. Keys
-    are known by their hash.
+    A key is hot if it would fill half an average shuffle partition, and its parts have `part_rows`
+    rows, a quarter of one. So there are fewer than two hot keys and six parts per partition,
+    whatever the size of the data. Keys are known by their hash.
     """
 
     keys: tuple[str, ...]
@@ -67,7 +73,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> "HotKeys":
         """Sample the keys of `rows`. This runs a job, so pass a plain scan, not a costly result."""
-        shares = 2 * shuffle_partitions(rows)
+        partitions = shuffle_partitions(rows)
         floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
         stride = math.ceil(floor / SAMPLES_PER_HOT_KEY)
         largest = dict(
@@ -78,11 +84,11 @@ class HotKeys:
             .agg(*named(n=f"count(*) * {stride}"))
             .where(f"n > {floor}")
             .orderBy(F.desc("n"))
-            .take(shares + 1)
+            .take(2 * partitions + 1)
         )
         grand_total = largest.pop(None, 0)
-        part_rows = math.ceil(grand_total / shares)
-        parts = {key: math.ceil(n / part_rows) for key, n in largest.items() if n > part_rows}
+        part_rows = math.ceil(grand_total / (4 * partitions))
+        parts = {key: math.ceil(n / part_rows) for key, n in largest.items() if n > 2 * part_rows}
         return cls(tuple(keys), part_rows, parts)
 
     def __bool__(self) -> bool:
@@ -124,8 +130,10 @@ class HotKeys:
             return facts.join(lookup, list(on), how)
         salt = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), {self.part_count})")
         every_salt = F.expr(f"explode(sequence(0L, {self.part_count} - 1L))")
-        copies = lookup.withColumn("_salt", every_salt)
-        return facts.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+        salted_key = [*on, "_salt"]
+        # Distributed here, so that the copies part ways even if Spark broadcasts the facts.
+        copies = distribute(lookup.withColumn("_salt", every_salt), salted_key)
+        return facts.withColumn("_salt", salt).join(copies, salted_key, how).drop("_salt")
 
 
 class Slices:

@@ -69,14 +69,13 @@ def runs(feed: DataFrame) -> DataFrame:
     """Each symbol's unbroken stretches of moves in one direction, numbered from 1."""
     slices = Slices(priced(feed), TICKS, lead_in=2)
     window = slices.series
+    earlier = f"lag(price, 2) OVER {window.ordered} AS earlier_price"
+    place = f"shiftleft(BIGINT(slice), 32) + row_number() OVER {window.ordered} AS place"
+    turn = f"BIGINT(NOT direction <=> {sql.direction('prev_price', 'earlier_price')}) AS turn"
     moves = (
-        _moves(slices)
-        .selectExpr(
-            "*",
-            f"BIGINT(NOT direction <=> lag(direction) OVER {window.ordered}) AS turn",
-            f"shiftleft(BIGINT(slice), 32) + row_number() OVER {window.ordered} AS place",
-        )
-        .where("NOT borrowed AND direction IS NOT NULL")
+        _moves(slices, earlier, place)
+        .where("NOT borrowed AND prev_price IS NOT NULL")
+        .selectExpr("*", turn)
     )
     numbered = slices.carry(moves, "sum", "turn").selectExpr(
         "*", f"coalesce(carried, 0) + sum(turn) OVER {window.so_far} AS run_no"
@@ -251,10 +250,11 @@ def _roll_up(distinct_ticks: DataFrame, span: str) -> DataFrame:
     )
 
 
-def _moves(slices: Slices) -> DataFrame:
+def _moves(slices: Slices, *further_windows: str) -> DataFrame:
     paired = slices.split().selectExpr(
         "*",
         f"lag(ts) OVER {slices.series.ordered} AS prev_ts",
         f"lag(price) OVER {slices.series.ordered} AS prev_price",
+        *further_windows,
     )
     return paired.selectExpr("*", f"{sql.direction('price', 'prev_price')} AS direction")

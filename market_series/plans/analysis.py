@@ -6,6 +6,7 @@ once. Requests only pick up the result.
 
 import datetime
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,19 +88,16 @@ class Analysis:
         """Do the work of `full_analysis`."""
         spark, save = self.asked.sparkSession, self.outputs.save
         with cached(indicators.add_indicators(self._wanted_bars(), PER_PERIOD)) as enriched:
-            origins = forecast.scored_origins(enriched, PER_PERIOD)
-            wanted = origins.join(requests.wanted_series(self.asked), list(PER_PERIOD.keys))
+            origins = self._with_horizon(forecast.scored_origins(enriched, PER_PERIOD))
             future, _ = together(
                 spark,
-                lambda: save("forecasts", forecast.roll_forward(wanted, F.col("horizon"))),
+                lambda: save("forecasts", forecast.roll_forward(origins, F.col("horizon"))),
                 lambda: self._refuse(requests.validate(self.asked, self.daily_bars, self.as_of)),
             )
             predictions = same_day.score(enriched, PER_PERIOD)
-            steps = requests.look_up(self.asked, future, PER_PERIOD.keys)
-            answers = steps.where("status = 'ok' AND step <= forecast_days")
             paths, *_ = together(
                 spark,
-                lambda: self._answer(answers, forecast.FORECAST_VALUES, metrics=("rmse", "r2")),
+                lambda: self._answer(future, forecast.FORECAST_VALUES, metrics=("rmse", "r2")),
                 lambda: save("chart_data", forecast.extend_series(enriched, future, PER_PERIOD)),
                 lambda: save("sample_predictions", same_day.sample(predictions, PER_PERIOD)),
             )
@@ -108,32 +106,38 @@ class Analysis:
     def trend(self) -> DataFrame:
         """Do the work of `trend_analysis`."""
         wanted = self._wanted_bars()
-        lines = trend.fit(wanted, PER_PERIOD)
-        with cached(requests.with_trend_lines(self.asked, lines)) as checked:
-            answers = trend.extend(checked.where("status = 'ok'"), F.col("forecast_days"))
+        with cached(trend.fit(wanted, PER_PERIOD)) as lines:
+            future = trend.extend(self._with_horizon(lines), F.col("horizon"))
             paths, *_ = together(
                 self.asked.sparkSession,
-                lambda: self._answer(answers, ("predicted_close", "rsi")),
+                lambda: self._answer(future, ("predicted_close", "rsi")),
                 lambda: self.outputs.save("candles", bars.candles(wanted, PER_PERIOD)),
-                lambda: self._refuse(checked),
+                lambda: self._refuse(requests.with_trend_lines(self.asked, lines)),
             )
         return paths
 
+    @cached_property
+    def _wanted(self) -> DataFrame:
+        return requests.wanted_series(self.asked)
+
     def _wanted_bars(self) -> DataFrame:
-        pairs = requests.wanted_series(self.asked)
-        return bars.wanted_periods(bars.clean_history(self.daily_bars), pairs, self.as_of)
+        return bars.wanted_periods(bars.clean_history(self.daily_bars), self._wanted, self.as_of)
+
+    def _with_horizon(self, per_series: DataFrame) -> DataFrame:
+        return per_series.join(self._wanted, list(PER_PERIOD.keys))
 
     def _answer(
-        self, steps: DataFrame, values: tuple[str, ...], metrics: tuple[str, ...] = ()
+        self, future: DataFrame, values: tuple[str, ...], metrics: tuple[str, ...] = ()
     ) -> DataFrame:
-        """Store each request's portfolio path, and derive its downloads from what was stored."""
+        """Store each request's report, and derive its path and CSV lines from what was stored."""
+        tables = requests.hand_out(self.asked, reports.tabulate(future, PER_PERIOD.keys))
+        steps = reports.lines(self.outputs.save("reports", reports.with_text(tables)))
         valued = portfolio.along_forecast(steps, "investment")
         columns = (*ANSWER_COLUMNS, *values, "portfolio_value", *metrics)
-        paths = self.outputs.save("portfolio_paths", valued.select(*columns))
-        together(
-            paths.sparkSession,
-            lambda: forecast_csv.write_per_request(paths, self.outputs.path("forecast_csv")),
-            lambda: self.outputs.save("reports", reports.documents(paths, ANSWER_COLUMNS[:3])),
+        paths, _ = together(
+            self.asked.sparkSession,
+            lambda: self.outputs.save("portfolio_paths", valued.select(*columns)),
+            lambda: forecast_csv.write_per_request(steps, self.outputs.path("forecast_csv")),
         )
         return paths
 

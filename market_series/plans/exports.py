@@ -23,8 +23,8 @@ def forecast_report(
 ) -> DataFrame:
     """Write each symbol's same-day scores and recursive forecast to `forecast_reports`."""
     origins = forecast.scored_origins(Market(spark, data_dir).enriched())
-    future = forecast.roll_forward(origins, days)
-    stored = Outputs(spark, output_dir).save("forecast_reports", reports.documents(future))
+    tables = reports.tabulate(forecast.roll_forward(origins, days))
+    stored = Outputs(spark, output_dir).save("forecast_reports", reports.with_text(tables))
     content = ("title", "rmse", "r2", *forecast.FORECAST_VALUES, "metrics_line", "table_line")
     return reports.lines(stored).select("symbol", "date", *content)
 
@@ -33,6 +33,6 @@ def trend_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """Write each symbol's trend forecast to `trend_reports`."""
-    future = trend.forecast(Market(spark, data_dir).closes(), days)
-    stored = Outputs(spark, output_dir).save("trend_reports", reports.documents(future))
+    tables = reports.tabulate(trend.forecast(Market(spark, data_dir).closes(), days))
+    stored = Outputs(spark, output_dir).save("trend_reports", reports.with_text(tables))
     return reports.lines(stored).select("symbol", "date", "title", "predicted_close", "table_line")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.functions import expressions as sql
-from market_series.operators import backtests, forecast, indicators, supplied
+from market_series.operators import backtests, forecast, indicators, next_day, supplied
 from market_series.parameters import BAR_VALUES, DEFAULT_DAYS, MAX_DAYS
 from market_series.sources.market import Market
 
@@ -22,6 +22,19 @@ def recursive_forecast(spark: SparkSession, data_dir: str, days: int = DEFAULT_D
     return bars.select("symbol", "step", "date", *forecast.FORECAST_VALUES)
 
 
+def tuned_forecast(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+    """A steadier `recursive_forecast`, from models refitted with their best ridge penalty."""
+    bars = forecast.roll_forward(forecast.tuned_origins(Market(spark, data_dir).enriched()), days)
+    return bars.select("symbol", "step", "date", *forecast.FORECAST_VALUES)
+
+
+def pooled_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's next close by the market-wide model, which needs only one bar of its own."""
+    history = Market(spark, data_dir).history()
+    model = next_day.fit_pooled(indicators.add_indicators(history))
+    return next_day.predict_pooled(indicators.latest_indicators(history), model)
+
+
 def supplied_model_forecast(spark: SparkSession, data_dir: str, days: int = MAX_DAYS) -> DataFrame:
     """The bars that each caller-supplied model predicts, by default over the longest horizon."""
     market = Market(spark, data_dir)

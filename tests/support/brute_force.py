@@ -134,6 +134,34 @@ def next_day_pairs(enriched):
     return [row | {"target": after["close"], "target_date": after["date"]} for row, after in pairs]
 
 
+def target_rmse(model, pairs):
+    return root_mean_square(predict(model, pair) - pair["target"] for pair in pairs)
+
+
+def tune(pairs):
+    """The validation error of each penalty exponent, and the best exponent."""
+    train, test = pairs[: len(pairs) * 4 // 5], pairs[len(pairs) * 4 // 5 :]
+    errors = {
+        exponent: target_rmse(fit(train, "target", penalty=Decimal(10) ** exponent), test)
+        for exponent in range(-4, 1)
+        if len(train) >= 30
+    }
+    ties = (exponent for exponent, rmse in errors.items() if rmse - min(errors.values()) <= 1e-6)
+    return errors, max(ties, default=0)
+
+
+def relative(row):
+    """A row as the pooled model sees it."""
+    prices = {*FEATURES, "target"}.intersection(row) - {"volume", "rsi"}
+    unpriced = {"volume": (1 + max(row["volume"], ZERO)).ln(), "rsi": row["rsi"]}
+    return {name: row[name] / row["close"] for name in prices} | unpriced
+
+
+def pool(all_enriched):
+    pairs = (pair for enriched in all_enriched for pair in next_day_pairs(enriched))
+    return [relative(pair) for pair in pairs if pair["close"] > 0]
+
+
 def roll_forward(enriched, model, days):
     """The bars that a model appends to a series."""
     closes, bar, future = [row["close"] for row in enriched], enriched[-1], []

@@ -65,11 +65,11 @@ def test_trend_report(spark, data_dir):
 
 
 def test_text_of_a_report(spark):
-    forecast = spark.createDataFrame(
-        [("A", day(1), -0.126, 7.0, 1e-7, None), ("A", day(0), 12345678901.0, 100.0, 1e-7, None)],
-        "symbol string, date date, predicted_close double, rsi double, rmse double, r2 double",
+    steps = [(2, day(1), -0.126, 7.0), (1, day(0), 12345678901.0, 100.0)]
+    forecast = spark.createDataFrame(steps, ["step", "date", "predicted_close", "rsi"]).selectExpr(
+        "*", "'A' AS symbol", "1D AS last_close", "1e-7 AS rmse", "DOUBLE(NULL) AS r2"
     )
-    assert reports.documents(forecast).first().text.splitlines() == [
+    assert reports.with_text(reports.tabulate(forecast)).first().text.splitlines() == [
         "Stock Report - A",
         "RMSE: 0.0000, R²: n/a",
         "Date|Predicted Close|RSI",

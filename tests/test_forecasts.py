@@ -1,6 +1,7 @@
 """The forecast queries, and those that build on them, against brute force."""
 
 from collections import defaultdict
+from decimal import Decimal
 
 from market_series.plans import forecasts, models_sql, portfolios, portfolios_sql
 from tests.support import brute_force as brute
@@ -27,6 +28,33 @@ def test_predict_next_bar(spark, data_dir):
     assert_same(forecasts.predict_next_bar(spark, data_dir), wanted, "symbol", **FIT_TOLERANCE)
 
 
+def test_tuned_forecast(spark, data_dir):
+    wanted = []
+    for symbol, rows in expected.enriched(data_dir).items():
+        pairs = brute.next_day_pairs(rows)
+        model = brute.fit(pairs, "target", penalty=Decimal(10) ** brute.tune(pairs)[1])
+        future = brute.roll_forward(rows, model, 7)
+        wanted += [{"symbol": symbol, **pick(bar, expected.FORECAST_COLUMNS)} for bar in future]
+    actual = forecasts.tuned_forecast(spark, data_dir)
+    assert_same(actual, floats(wanted), "symbol step", **FIT_TOLERANCE)
+
+
+def test_pooled_next_close(spark, data_dir):
+    series = expected.enriched(data_dir).values()
+    model = brute.fit(brute.pool(series), "target")
+    wanted = floats(
+        {
+            "symbol": last["symbol"],
+            "based_on": last["date"],
+            "last_close": last["close"],
+            "predicted_close": last["close"] * brute.predict(model, brute.relative(last)),
+        }
+        for *_, last in series
+        if last["close"] > 0
+    )
+    assert_same(forecasts.pooled_next_close(spark, data_dir), wanted, "symbol", **FIT_TOLERANCE)
+
+
 def test_supplied_model_forecast(spark, data_dir):
     usable = f"""FROM supplied_models SEMI JOIN
                  (FROM ({models_sql.SUPPLIED_MODEL_SCORES}) WHERE status = 'ok') USING (model_id)"""

@@ -1,7 +1,6 @@
 """The model queries against brute force."""
 
 import itertools
-from decimal import Decimal
 
 import pytest
 
@@ -9,7 +8,7 @@ from market_series.operators import models as model_tables
 from market_series.plans import bars_sql, models, ticks, ticks_sql
 from tests.support import brute_force as brute
 from tests.support import expected
-from tests.support.brute_force import FEATURES, floats
+from tests.support.brute_force import FEATURES, floats, target_rmse
 from tests.support.compare import assert_same, rows_of
 from tests.support.expected import COEFFICIENT_TOLERANCE, FIT_TOLERANCE
 
@@ -35,10 +34,6 @@ def held_out_predictions(data_dir):
         ]
 
 
-def target_rmse(model, rows):
-    return brute.root_mean_square(brute.predict(model, row) - row["target"] for row in rows)
-
-
 def test_assemble_features(spark, data_dir):
     unpacked = [
         brute.pick(row, "symbol date label") | dict(zip(FEATURES, row["features"], strict=True))
@@ -130,15 +125,7 @@ def test_walk_forward_next_day(spark, data_dir):
 def test_tune_next_day_model(spark, data_dir):
     wanted = []
     for symbol, rows in expected.enriched(data_dir).items():
-        pairs = brute.next_day_pairs(rows)
-        train, test = pairs[: len(pairs) * 4 // 5], pairs[len(pairs) * 4 // 5 :]
-        if len(train) < 30:
-            continue
-        errors = {
-            exponent: target_rmse(brute.fit(train, "target", penalty=Decimal(10) ** exponent), test)
-            for exponent in range(-4, 1)
-        }
-        best = max(e for e, rmse in errors.items() if rmse - min(errors.values()) <= 1e-6)
+        errors, best = brute.tune(brute.next_day_pairs(rows))
         wanted += [
             {"symbol": symbol, "penalty_exponent": e, "rmse": rmse, "is_best": e == best}
             for e, rmse in errors.items()
@@ -148,14 +135,7 @@ def test_tune_next_day_model(spark, data_dir):
 
 
 def test_fit_pooled_next_day(spark, data_dir):
-    prices = {*FEATURES, "target"} - {"volume", "rsi"}
-    pool = [
-        {name: pair[name] / pair["close"] for name in prices}
-        | {"volume": (1 + max(pair["volume"], brute.ZERO)).ln(), "rsi": pair["rsi"]}
-        for rows in expected.enriched(data_dir).values()
-        for pair in brute.next_day_pairs(rows)
-        if pair["close"] > 0
-    ]
+    pool = brute.pool(expected.enriched(data_dir).values())
     actual = models.fit_pooled_next_day(spark, data_dir)
     assert_same(actual, floats(terms(pool, "target")), "term", **COEFFICIENT_TOLERANCE)
 
