@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from market_series.functions.series import Series
-from market_series.operators.skew import distribute
+from market_series.functions.series import DAILY, Series
+from market_series.operators.bars import conform_bars
+from market_series.operators.partitioning import distribute
+from market_series.operators.skew import HotKeys
 
 # Bars and lookups in one sequence, with a lookup coming after the bar of its own day.
 _TIMELINE = Series(("symbol",), ("date", "is_lookup"))
@@ -12,15 +14,20 @@ _TIMELINE = Series(("symbol",), ("date", "is_lookup"))
 def closes_as_of(days: DataFrame, bars: DataFrame) -> DataFrame:
     """For each distinct `symbol` and `date` in `days`, the latest `close` on or before that date.
 
-    The symbol's `last_close` comes along. The days are sorted in among the bars, which costs the
-    sum of their numbers where a range join would cost the product. A null date finds no close.
+    The symbol's `last_close` comes along, and a null date finds only that. The days are sorted in
+    among the bars, which costs the sum of their numbers where a range join would cost the product.
+    A copy of a bar changes nothing here, so `bars` can be taken as they were delivered.
     """
-    lookups = distribute(days.selectExpr("symbol", "date", "true AS is_lookup").distinct())
-    closes = bars.where("close IS NOT NULL").selectExpr(
-        "symbol", "date", "false AS is_lookup", "close"
+    lookups = days.selectExpr("symbol", "date", "true AS is_lookup").distinct()
+    closes = (
+        conform_bars(bars)
+        .where("close IS NOT NULL")
+        .selectExpr("symbol", "date", "false AS is_lookup", "close")
     )
+    flooded = HotKeys.find(closes)
+    events = flooded.collapse(closes, DAILY.identity).unionByName(lookups, allowMissingColumns=True)
     return (
-        closes.unionByName(lookups, allowMissingColumns=True)
+        distribute(events, n_rows=flooded.n_rows)
         .selectExpr(
             *lookups.columns,
             f"last(close, true) OVER {_TIMELINE.so_far} AS close",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
 from market_series.functions.series import DAILY, Series
-from market_series.operators.skew import HotKeys, distinct_series
+from market_series.operators.partitioning import distinct_series
+from market_series.operators.skew import HotKeys
 from market_series.parameters import (
     BAR_VALUES,
     PERIOD_MONTHS,
@@ -44,8 +45,10 @@ def clean_bars(rows: DataFrame) -> DataFrame:
 
 def clean_history(rows: DataFrame) -> DataFrame:
     """The rows of `clean_bars`, partitioned and sorted for work on each symbol's series."""
-    conformed = conform_bars(rows)
-    return distinct_series(HotKeys.find(conformed).collapse(conformed, DAILY.identity), DAILY)
+    # Joins would infer this filter for some uses only, which then could not share one shuffle.
+    conformed = conform_bars(rows).where("symbol IS NOT NULL")
+    flooded = HotKeys.find(conformed)
+    return distinct_series(flooded.collapse(conformed, DAILY.identity), DAILY, flooded.n_rows)
 
 
 def latest_date(bars: DataFrame) -> datetime.date | None:

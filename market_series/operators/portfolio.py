@@ -9,6 +9,7 @@ from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
 from market_series.functions.series import DAILY
 from market_series.operators.as_of import closes_as_of
+from market_series.operators.bars import clean_history
 from market_series.operators.skew import HotKeys
 
 
@@ -25,7 +26,8 @@ def along_forecast(forecast: DataFrame, investment: float | str) -> DataFrame:
 def value_holdings(holdings: DataFrame, bars: DataFrame, popular: HotKeys) -> DataFrame:
     """Add each holding's `purchase_close`, `shares`, `last_close` and `current_value`.
 
-    `popular` holds the symbols that are hot among the holdings, here and below.
+    Here and below, `bars` are as they were delivered, and `popular` holds the symbols that are hot
+    among the holdings.
     """
     closes = closes_as_of(holdings.selectExpr("symbol", "bought_on AS date"), bars)
     # An undated holding still has a last close. Inside a struct, null dates match each other.
@@ -119,7 +121,8 @@ def _monthly_prices(holdings: DataFrame, bars: DataFrame, last_day: str) -> Data
     market_days = F.broadcast(bars.select("date").distinct())
     until = f"least(date_sub(lead(date) OVER {DAILY.ordered}, 1), {last_day})"
     return (
-        bars.where("close IS NOT NULL")
+        clean_history(bars)
+        .where("close IS NOT NULL")
         .selectExpr("symbol", "date", "close", f"{until} AS until")
         .join(held_since, "symbol")
         .where("until >= since AND until >= date")

@@ -22,6 +22,7 @@ from market_series.parameters import (
 
 CHECKED_COLUMNS = ("request_id", "symbol", "period", "forecast_days", "investment", "status")
 
+# What a user is told about a symbol without bars.
 NO_DATA_MESSAGE = "No data found for ticker: "
 
 # Sketches of 2^14 buckets estimate a distinct count with a standard error of 0.8%.

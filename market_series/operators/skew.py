@@ -1,7 +1,7 @@
 """Spreading work evenly when one key holds a large share of the rows.
 
-`HotKeys` salts joins and `Slices` divides ordered series. Both measure their input once, up front,
-and add nothing to the plan if no key is hot. What they measure affects balance, never results.
+The keys are measured once, up front, and nothing is added to a plan if none is hot. The measurement
+affects only the balance between tasks, never a result.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions.expressions import named
-from market_series.functions.series import Series
+from market_series.operators.partitioning import distribute, shuffle_partitions
 
 # A key with no more rows than this is never divided. The session setting overrides the default.
 MIN_HOT_ROWS_SETTING = "spark.market_series.minHotRows"
@@ -21,41 +21,6 @@ MIN_HOT_ROWS = 100_000
 # Keys are counted in a sample that holds about this many rows of the smallest hot key.
 SAMPLES_PER_HOT_KEY = 1_000
 
-# Sampled positions per slice: enough for even slices, and for lead-ins a tenth of their length.
-MIN_SAMPLES_PER_SLICE = 64
-SAMPLES_PER_LEAD_IN_ROW = 10
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks across which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def distribute(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Shuffle by `keys` once, for all the windows, groupings and joins that follow.
-
-    The count is explicit because adaptive execution sizes partitions by bytes, and would pack
-    these narrow but compute-heavy rows into too few tasks.
-    """
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
-def spread_few_files(rows: DataFrame, key: str) -> DataFrame:
-    """Distribute rows that are costly to process, unless they already come from many files."""
-    few = len(rows.inputFiles()) < shuffle_partitions(rows)
-    return distribute(rows, [key]) if few else rows
-
-
-def distinct_series(rows: DataFrame, series: Series) -> DataFrame:
-    """Distribute rows by series and drop their copies, which then lie side by side.
-
-    This uses the shuffle and the sort that windows need anyway, where `dropDuplicates` would
-    shuffle everything once more. Use `HotKeys.collapse` first unless copies are known to be few.
-    """
-    repeats = (f"{name} <=> lag({name}) OVER {series.ordered}" for name in series.order)
-    marked = distribute(rows, series.keys).selectExpr("*", f"{' AND '.join(repeats)} AS _copy")
-    return marked.where("NOT _copy").drop("_copy")
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -63,10 +28,12 @@ class HotKeys:
 
     A key is hot if it would fill half an average shuffle partition, and its parts have `part_rows`
     rows, a quarter of one. So there are fewer than two hot keys and six parts per partition,
-    whatever the size of the data. Keys are known by their hash.
+    whatever the size of the data. Keys are known by their hash. `n_rows` estimates the size of the
+    whole input, and is 0 if that is too small to hold a hot key.
     """
 
     keys: tuple[str, ...]
+    n_rows: int
     part_rows: int
     parts: dict[int, int]
 
@@ -86,10 +53,11 @@ class HotKeys:
             .orderBy(F.desc("n"))
             .take(2 * partitions + 1)
         )
+        # The rollup puts the count of all rows under a null key, which no hash can be.
         grand_total = largest.pop(None, 0)
         part_rows = math.ceil(grand_total / (4 * partitions))
         parts = {key: math.ceil(n / part_rows) for key, n in largest.items() if n > 2 * part_rows}
-        return cls(tuple(keys), part_rows, parts)
+        return cls(tuple(keys), grand_total, part_rows, parts)
 
     def __bool__(self) -> bool:
         return bool(self.parts)
@@ -106,12 +74,17 @@ class HotKeys:
         )
         return f"CASE {' '.join(cases)} ELSE 1 END" if self else "1"
 
+    @property
+    def is_hot(self) -> str:
+        """SQL for whether a row's key is hot."""
+        return f"({self.part_count} > 1)"
+
     def collapse(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Drop the copies among the rows of hot keys, which could swamp a task. Others remain."""
         if not self:
             return rows
-        hot = rows.where(f"{self.part_count} > 1").dropDuplicates(list(identity))
-        return rows.where(f"{self.part_count} = 1").unionByName(hot)
+        hot = rows.where(self.is_hot).dropDuplicates(list(identity))
+        return rows.where(f"NOT {self.is_hot}").unionByName(hot)
 
     def join(
         self,
@@ -134,92 +107,3 @@ class HotKeys:
         # Distributed here, so that the copies part ways even if Spark broadcasts the facts.
         copies = distribute(lookup.withColumn("_salt", every_salt), salted_key)
         return facts.withColumn("_salt", salt).join(copies, salted_key, how).drop("_salt")
-
-
-class Slices:
-    """Divides overlong series into consecutive slices that windows can process side by side.
-
-    Cuts are drawn from a sample of the rows' positions, so slices are even however the rows bunch
-    up in time. The sample is chosen by hash: a task that is run again sees the same cuts.
-
-    Each slice also borrows at least `lead_in` rows from the end of the one before, for frames
-    that look back. The borrowed stretch starts `lead_in` sampled positions before the cut, so it
-    is certain to hold that many rows.
-    """
-
-    def __init__(self, rows: DataFrame, series: Series, lead_in: int = 0):
-        """Plan slices for `rows`, which may hold copies."""
-        self._rows = rows
-        self._whole = series
-        self._lead_in = lead_in
-        self._position = f"struct({', '.join(series.order)})"
-        self._hot = HotKeys.find(rows, series.keys)
-        self.series = series.split_by("slice") if self._hot else series
-
-    def split(self) -> DataFrame:
-        """The distinct rows with their `slice` and `borrowed`, partitioned for `self.series`."""
-        if not self._hot:
-            whole = self._rows.selectExpr("*", "0 AS slice", "false AS borrowed")
-            return distinct_series(whole, self.series)
-        rows = self._hot.collapse(self._rows, self._whole.identity)
-        lent = f"{self._position} >= get(_cuts, _own).lead_in"
-        sliced = (
-            self._locate(rows)
-            .selectExpr("*", f"explode(IF({lent}, array(0, 1), array(0))) AS _ahead")
-            .selectExpr(*rows.columns, "_own + _ahead AS slice", "_ahead = 1 AS borrowed")
-        )
-        return distinct_series(sliced, self.series)
-
-    def carry(self, sliced: DataFrame, function: str, value: str) -> DataFrame:
-        """Add `carried`: the `sum`, `min` or `max` of `value` over the series' earlier slices."""
-        if not self._hot:
-            return sliced.selectExpr("*", f"IF(false, {value}, NULL) AS carried")
-        earlier = Series(self._whole.keys, ("slice",)).before
-        per_slice = (
-            sliced.where(f"{self._hot.part_count} > 1")
-            .groupBy(*self.series.keys)
-            .agg(*named(own=f"{function}({value}) FILTER (WHERE NOT borrowed)"))
-            .selectExpr(*self.series.keys, f"{function}(own) OVER {earlier} AS carried")
-        )
-        return _attach(sliced, per_slice, self.series.keys)
-
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        """Add `_cuts` and, by binary search, the number `_own` of cuts at or before the row."""
-        located = _attach(rows, self._cuts(), self._whole.keys).withColumn("_own", F.lit(0))
-        for bit in reversed(range(max(self._hot.parts.values()).bit_length())):
-            probe = f"_own + {2**bit}"
-            passed = f"try_element_at(_cuts, {probe}).start <= {self._position}"
-            located = located.withColumn("_own", F.expr(f"IF({passed}, {probe}, _own)"))
-        return located
-
-    def _cuts(self) -> DataFrame:
-        """Per hot key, the sorted array of where its later slices and their lead-ins start."""
-        series = self._whole
-        per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_LEAD_IN_ROW * self._lead_in)
-        stride = math.ceil(self._hot.part_rows / per_slice)
-        return (
-            self._rows.where(f"{self._hot.part_count} > 1")
-            .where(f"pmod(xxhash64({', '.join(series.identity)}), {stride}) = 0")
-            .select(*series.identity)
-            .distinct()
-            .selectExpr(
-                *series.keys,
-                f"row_number() OVER {series.ordered} AS rank",
-                f"{self._position} AS start",
-                f"lag({self._position}, {self._lead_in}) OVER {series.ordered} AS lead_in",
-            )
-            .where(f"rank % {per_slice} = 0 AND rank DIV {per_slice} < {self._hot.part_count}")
-            .groupBy(*series.keys)
-            .agg(*named(_cuts="sort_array(collect_list(struct(start, lead_in)))"))
-        )
-
-
-def _attach(rows: DataFrame, per_part: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table of at most one entry per part of a hot key, matching null keys too.
-
-    `HotKeys` bounds the number of parts by the partition count, so it is safe to broadcast.
-    """
-    aliases = {key: f"_hot_{key}" for key in keys}
-    match = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    lookup = F.broadcast(per_part.withColumnsRenamed(aliases))
-    return rows.join(lookup, match, "left").drop(*aliases.values())

@@ -40,6 +40,8 @@ def latest(versions: DataFrame, stamp: Sequence[str]) -> DataFrame:
 def newer_than(candidates: DataFrame, stored: DataFrame, stamp: Sequence[str]) -> DataFrame:
     """The candidates that beat the stored version of their bar. An unstamped one always loses."""
     rank = f"struct({', '.join(stamp)})"
-    rivals = stored.where(f"{stamp[0]} IS NOT NULL").selectExpr(*BAR_KEY, f"{rank} AS rival")
+    stamped = stored.where(f"{stamp[0]} IS NOT NULL").selectExpr(*BAR_KEY, f"{rank} AS rival")
+    # With few candidates, this narrows the stored bars as they are scanned, before any shuffle.
+    rivals = stamped.join(candidates, list(BAR_KEY), "left_semi")
     compared = candidates.join(rivals, list(BAR_KEY), "left")
     return compared.where(f"rival IS NULL OR {rank} > rival").drop("rival")

@@ -137,7 +137,7 @@ class Analysis:
         paths, _ = together(
             self.asked.sparkSession,
             lambda: self.outputs.save("portfolio_paths", valued.select(*columns)),
-            lambda: forecast_csv.write_per_request(steps, self.outputs.path("forecast_csv")),
+            lambda: forecast_csv.write_per_request(steps, self.outputs),
         )
         return paths
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from market_series.execution import cached, together
 from market_series.operators import downloads, versions
+from market_series.operators.partitioning import occupy_all_cores
 from market_series.parameters import BAR_VALUES
 from market_series.sources import schemas
 from market_series.sources.csv_downloads import read_downloads
@@ -32,7 +33,7 @@ def load_bar_files(
     outputs = Outputs(spark, output_dir)
     table = outputs.table("loaded_bars", LOADED_BARS, versions.BAR_KEY)
     quarantine = outputs.table("rejected_lines", REJECTED_LINES, ["file_id", "line_no"])
-    with cached(downloads.parse_files(files)) as parsed:
+    with cached(_parse(files)) as parsed:
         winners = versions.latest(downloads.accepted_lines(parsed), downloads.LINE_STAMP)
         together(
             spark,
@@ -44,10 +45,13 @@ def load_bar_files(
 
 def rejected_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded file and line that cannot be loaded, with the reason."""
-    files = Market(spark, data_dir).table("bar_files")
-    return downloads.rejected_lines(downloads.parse_files(files))
+    return downloads.rejected_lines(_parse(Market(spark, data_dir).table("bar_files")))
 
 
 def flatten_wide_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Many-symbol downloads as one bar per download, symbol and day."""
     return downloads.flatten_wide(Market(spark, data_dir).table("wide_bars"))
+
+
+def _parse(files: DataFrame) -> DataFrame:
+    return downloads.parse_files(occupy_all_cores(files, "file_id"))

@@ -13,9 +13,10 @@ def write_forecast_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """Export each symbol's recursive forecast as its own file under `forecast_csv`."""
-    path = Outputs(spark, output_dir).path("forecast_csv")
-    forecast_csv.write_per_symbol(forecast.recursive(Market(spark, data_dir).history(), days), path)
-    return forecast_csv.read_per_symbol(spark, path)
+    outputs = Outputs(spark, output_dir)
+    future = forecast.recursive(Market(spark, data_dir).history(), days)
+    forecast_csv.write_per_symbol(future, outputs)
+    return forecast_csv.read_per_symbol(spark, outputs)
 
 
 def forecast_report(

@@ -24,15 +24,15 @@ def value_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved investment at the latest close."""
     market = Market(spark, data_dir)
     holdings = market.table("holdings")
-    valued = portfolio.value_holdings(holdings, market.closes(), HotKeys.find(holdings))
+    valued = portfolio.value_holdings(holdings, market.table("daily_bars"), HotKeys.find(holdings))
     return valued.drop("bought_on", "investment")
 
 
 def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each user's holdings on every market day since the first purchase."""
     market = Market(spark, data_dir)
-    holdings = market.table("holdings")
-    return portfolio.history(holdings, market.closes(), market.as_of, HotKeys.find(holdings))
+    holdings, bars = market.table("holdings"), market.table("daily_bars")
+    return portfolio.history(holdings, bars, market.as_of, HotKeys.find(holdings))
 
 
 def user_portfolio_forecast(
@@ -41,6 +41,8 @@ def user_portfolio_forecast(
     """The value of each user's holdings along the recursive forecasts of their symbols."""
     market = Market(spark, data_dir)
     holdings = market.table("holdings")
-    history, popular = market.history(), HotKeys.find(holdings)
-    held = portfolio.positions(portfolio.value_holdings(holdings, history, popular))
-    return portfolio.forecast_positions(held, forecast.recursive(history, days), popular)
+    popular = HotKeys.find(holdings)
+    valued = portfolio.value_holdings(holdings, market.table("daily_bars"), popular)
+    held_series = market.history().join(holdings.select("symbol").distinct(), "symbol", "left_semi")
+    future = forecast.recursive(held_series, days)
+    return portfolio.forecast_positions(portfolio.positions(valued), future, popular)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from market_series.execution import cached, together
 from market_series.functions.expressions import named
 from market_series.operators import forecast, indicators, models, versions
-from market_series.operators.skew import distribute
+from market_series.operators.partitioning import distribute
 from market_series.parameters import DEFAULT_DAYS, INDICATORS, check_days
 from market_series.sources import schemas
 from market_series.sources.market import Market
@@ -31,6 +31,8 @@ FORECASTS = (
 
 # So few symbols are looked up by name, which lets Parquet skip the rest. More take a join.
 MAX_LISTED_SYMBOLS = 200
+# A low guess, from which the number of stored bars is estimated without counting them.
+STORED_BYTES_PER_BAR = 10
 
 
 class BarStore:
@@ -58,15 +60,18 @@ class BarStore:
 
     def history(self) -> DataFrame:
         """The stored series of all symbols."""
-        return distribute(self.bars.read())
+        return self._by_symbol(self.bars.read())
 
     def touched_history(self, updates: DataFrame) -> DataFrame:
         """The stored series of the symbols that accepted `updates` name."""
         touched = versions.accepted_updates(updates).select("symbol").distinct()
         listed = [row.symbol for row in touched.take(MAX_LISTED_SYMBOLS + 1)]
         if len(listed) > MAX_LISTED_SYMBOLS:
-            return distribute(self.bars.read_matching(touched))
-        return distribute(self.bars.read().where(F.col("symbol").isin(listed)))
+            return self._by_symbol(self.bars.read_matching(touched))
+        return self._by_symbol(self.bars.read().where(F.col("symbol").isin(listed)))
+
+    def _by_symbol(self, stored: DataFrame) -> DataFrame:
+        return distribute(stored, n_rows=self.bars.size() // STORED_BYTES_PER_BAR)
 
 
 class IndicatorStore(BarStore):

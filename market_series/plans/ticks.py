@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.operators import ticks
+from market_series.operators import tick_series, ticks
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 
 
 def tick_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick with the one before it, and whether the price moved up or down."""
-    return ticks.direction(Market(spark, data_dir).table("ticks"))
+    return tick_series.direction(Market(spark, data_dir).table("ticks"))
 
 
 def recent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,12 @@ def recent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's ticks condensed into unbroken rising and falling stretches."""
-    return ticks.runs(Market(spark, data_dir).table("ticks"))
+    return tick_series.runs(Market(spark, data_dir).table("ticks"))
 
 
 def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving averages, RSI and bands, tick by tick."""
-    return ticks.indicators(Market(spark, data_dir).table("ticks"))
+    return tick_series.indicators(Market(spark, data_dir).table("ticks"))
 
 
 def tick_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def ticks_to_daily_bars(
 
 def fit_next_tick(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each symbol's next price on its tick indicators and predict it. Writes `tick_models`."""
-    fitted = ticks.fit_next_tick(Market(spark, data_dir).table("ticks"))
+    fitted = tick_series.fit_next_tick(Market(spark, data_dir).table("ticks"))
     stored = Outputs(spark, output_dir).save("tick_models", fitted)
     return stored.select("symbol", "n_train", "train_rmse", "predicted_price")
 
@@ -54,7 +54,7 @@ def fit_next_tick(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live price at the moment of each request, and the shares it would have bought."""
     market = Market(spark, data_dir)
-    return ticks.quote_requests(market.table("analysis_requests"), market.table("ticks"))
+    return tick_series.quote_requests(market.table("analysis_requests"), market.table("ticks"))
 
 
 def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Listing and reading parts of a folder, on any storage that Spark can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,16 +16,23 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def matches(self, pattern: str) -> list[str]:
-        """The names that match a glob pattern, sorted."""
-        found = self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or ()
+    def matches(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob pattern, from the greatest down."""
         depth = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        for entry in reversed(self._file_system.globStatus(self._child(pattern)) or ()):
+            yield "/".join(entry.getPath().toString().split("/")[-depth:])
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._file_system.exists(self._child(name))
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, unless it is there."""
+        self._file_system.createNewFile(self._child(name))
 
     def size(self, name: str) -> int:
         """The bytes stored under a name."""
-        path = self._hadoop_path(f"{self.path}/{name}")
-        return self._file_system.getContentSummary(path).getLength()
+        return self._file_system.getContentSummary(self._child(name)).getLength()
 
     def read(self, names: Sequence[str], schema: str) -> DataFrame:
         """The Parquet rows under `names`. Without any, a table that Spark knows to be empty."""
@@ -34,3 +42,6 @@ class Folder:
             return self._spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.operators.skew import distribute
+from market_series.operators.partitioning import distribute
+from market_series.sources.outputs import Outputs
 
 # The header of an exported forecast.
 HEADINGS = {
@@ -14,6 +15,7 @@ HEADINGS = {
     "bb_lower": "BB_Lower",
     "rsi": "RSI",
 }
+DATASET = "forecast_csv"
 NAME_SUFFIX = "_forecast"
 
 _OPTIONS = {
@@ -26,34 +28,34 @@ _OPTIONS = {
 }
 
 
-def write_per_symbol(forecast: DataFrame, path: str) -> None:
-    """Write one file per symbol, in date order, to `name=<symbol>_forecast` under `path`.
+def write_per_symbol(forecast: DataFrame, outputs: Outputs) -> None:
+    """Write one file per symbol, in date order, to `forecast_csv/name=<symbol>_forecast`.
 
     The symbol is URL-encoded, so any symbol makes a legal folder name and can be read back.
     """
     name = f"concat(url_encode(symbol), '{NAME_SUFFIX}') AS name"
     files = distribute(forecast).selectExpr(name, *_headed(forecast))
     writer = files.sortWithinPartitions("name", HEADINGS["date"]).write.partitionBy("name")
-    writer.options(**_OPTIONS).csv(path, mode="overwrite")
+    writer.options(**_OPTIONS).csv(outputs.claim(DATASET), mode="overwrite")
 
 
 def read_per_symbol(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(HEADINGS)
+    spark: SparkSession, outputs: Outputs, columns: Sequence[str] = tuple(HEADINGS)
 ) -> DataFrame:
     """Read what `write_per_symbol` wrote of a forecast with `columns`."""
     fields = (f"{HEADINGS[c]} {'date' if c == 'date' else 'double'}" for c in columns)
     reader = spark.read.schema(f"{', '.join(fields)}, name string").options(**_OPTIONS)
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False).selectExpr(
+    return reader.csv(outputs.path(DATASET), mode="FAILFAST", enforceSchema=False).selectExpr(
         f"url_decode(left(name, length(name) - {len(NAME_SUFFIX)})) AS symbol",
         *(f"{HEADINGS[name]} AS {name}" for name in columns),
     )
 
 
-def write_per_request(answers: DataFrame, path: str) -> None:
+def write_per_request(answers: DataFrame, outputs: Outputs) -> None:
     """Write many requests to a file, each as consecutive lines that begin with its id."""
     rows = answers.selectExpr("request_id", "symbol", "period", *_headed(answers))
     writer = rows.sortWithinPartitions("request_id", HEADINGS["date"]).write
-    writer.options(**_OPTIONS).csv(path, mode="overwrite")
+    writer.options(**_OPTIONS).csv(outputs.claim(DATASET), mode="overwrite")
 
 
 def _headed(forecast: DataFrame) -> list[str]:

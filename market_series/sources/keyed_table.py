@@ -12,6 +12,8 @@ from market_series.sources.folders import Folder
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
 
+_PARTS = "[0-9]*-*"
+
 
 class KeyedTable:
     """A snapshot and the numbered change sets after it. A key's rows are those written last.
@@ -30,6 +32,10 @@ class KeyedTable:
         """Whether anything has been written yet."""
         return bool(self._live_parts())
 
+    def size(self) -> int:
+        """The bytes that reading the table takes in."""
+        return sum(map(self._folder.size, self._live_parts()))
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._read(lambda part: part)
@@ -72,15 +78,21 @@ class KeyedTable:
         return changes.unionByName(unchanged).drop("_version")
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        begun = (int(name.partition("-")[0]) for name in self._folder.matches("[0-9]*-*"))
-        version = max(begun, default=0) + 1
+        """Write the table's columns, absent ones as null, under a number that was never begun."""
+        last_begun = next(self._folder.matches(_PARTS), "0")
+        version = int(last_begun.partition("-")[0]) + 1
         stamped = rows.withColumn("_version", F.lit(version)).to(StructType.fromDDL(self._schema))
         name = f"{version:010d}-{kind}"
-        stamped.write.parquet(f"{self._folder.path}/{name}")
+        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self._folder.path}/{name}")
         return name
 
     def _live_parts(self) -> list[str]:
         """The newest complete snapshot, then the complete change sets after it."""
-        complete = [mark.partition("/")[0] for mark in self._folder.matches("[0-9]*/_SUCCESS")]
-        snapshots = [i for i, name in enumerate(complete) if name.endswith("snapshot")]
-        return complete[snapshots[-1] :] if snapshots else []
+        parts = []
+        for name in self._folder.matches(_PARTS):
+            if self._folder.has(f"{name}/_SUCCESS"):
+                parts.append(name)
+                if name.endswith("snapshot"):
+                    return parts[::-1]
+        return []

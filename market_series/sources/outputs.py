@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from market_series.sources.folders import Folder
 from market_series.sources.keyed_table import KeyedTable
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -29,11 +30,20 @@ class Outputs:
         """Without `output_dir`, take a new folder in the session's shared storage."""
         self._spark = spark
         folder = output_dir or f"{shared_folder(spark)}/market-series-{uuid.uuid4().hex}"
-        self._folder = str(folder).rstrip("/")
+        self._folder = Folder(spark, str(folder).rstrip("/"))
 
     def path(self, name: str) -> str:
         """Where the dataset `name` lives."""
-        return f"{self._folder}/{name}"
+        return f"{self._folder.path}/{name}"
+
+    def claim(self, name: str) -> str:
+        """The path of a dataset that reruns overwrite, unless it holds someone else's data."""
+        marker = f"_{name}.claimed"
+        if not self._folder.has(marker):
+            if self._folder.has(name):
+                raise FileExistsError(f"{self.path(name)} was not written by a market-series job")
+            self._folder.touch(marker)
+        return self.path(name)
 
     def save(
         self,
@@ -45,7 +55,7 @@ class Outputs:
         """Write `rows` as Parquet in place of an earlier run's, and return what is then stored."""
         overwrite = "dynamic" if keep_other_partitions else "static"
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.parquet(self.path(name), partitionBy=list(partition_by))
+        writer.parquet(self.claim(name), partitionBy=list(partition_by))
         stored = self._spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*rows.columns) if partition_by else stored
 

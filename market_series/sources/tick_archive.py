@@ -24,11 +24,11 @@ class TickArchive:
 
     def read(self) -> DataFrame:
         """All stored ticks, with their `status` and `date`."""
-        return self._folder.read(self._folder.matches(_DAY_FOLDERS), _SCHEMA)
+        return self._folder.read(list(self._folder.matches(_DAY_FOLDERS)), _SCHEMA)
 
     def read_days_of(self, feed: DataFrame) -> DataFrame:
         """The stored ticks of the days that `feed` covers. Other days' files are not listed."""
-        folders = self._folder.matches(_DAY_FOLDERS)
+        folders = list(self._folder.matches(_DAY_FOLDERS))
         days = {day.isoformat() for day in days_covered(feed)} if folders else set()
         return self._folder.read([f for f in folders if f.rpartition("=")[2] in days], _SCHEMA)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from market_series.functions.series import DAILY
 from market_series.operators import bars, indicators
-from market_series.operators.skew import distribute
 from market_series.parameters import DEFAULT_DAYS, INDICATORS
 from market_series.plans.refresh import BarStore, ForecastStore
 from market_series.sources import schemas
@@ -58,8 +57,8 @@ def stream_latest_indicators(
 
     def absorb(batch: DataFrame) -> None:
         kept = table.read_matching(batch.select("symbol")).selectExpr("symbol", "inline(tail)")
-        merged = bars.clean_bars(kept.unionByName(batch.select(*kept.columns)))
-        table.upsert(_latest_with_tail(distribute(merged)))
+        merged = bars.clean_history(kept.unionByName(batch.select(*kept.columns)))
+        table.upsert(_latest_with_tail(merged))
 
     arriving = Market(spark, data_dir).stream("daily_bars", pace.files_per_batch)
     follow("latest_indicators", arriving, absorb, outputs, pace)

@@ -30,7 +30,8 @@ def stream_analysis_requests(
         checked = requests.with_trend_lines(batch, lines)
         ends = trend.at_step(checked, "IF(status = 'ok', forecast_days, NULL)")
         valued = portfolio.along_forecast(ends, "investment").withColumnRenamed("date", "end_date")
-        answers.upsert(valued.join(answers.read(), "request_id", "left_anti"))
+        answered = answers.read_matching(batch.select("request_id"))
+        answers.upsert(valued.join(answered, "request_id", "left_anti"))
 
     arriving = market.stream("analysis_requests", pace.files_per_batch)
     follow("answers", arriving, absorb, outputs, pace)

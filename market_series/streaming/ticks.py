@@ -117,7 +117,7 @@ def stream_portfolio_value(
 
     holdings = market.table("holdings")
     popular, large = HotKeys.find(holdings), HotKeys.find(holdings, ["user_id"])
-    valued = portfolio.value_holdings(holdings, market.closes(), popular)
+    valued = portfolio.value_holdings(holdings, market.table("daily_bars"), popular)
     held = outputs.save("positions", portfolio.positions(valued))
     values.replace_all(portfolio.value_live(held, quotes.read(), popular))
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from market_series.functions.series import TICKS
-from market_series.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys, Slices
+from market_series.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys
+from market_series.operators.slices import Slices
 
 ROWS = 600_000
 

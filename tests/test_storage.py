@@ -80,6 +80,14 @@ def test_tick_bars_replace_their_own_days_and_feed_the_bar_jobs(spark, tmp_path)
     assert column(bars.candle_series(spark, tmp_path / "bars"), "candle") == ["flat", "up"]
 
 
+def test_a_job_never_overwrites_what_it_did_not_write(spark, tmp_path):
+    bar = {"symbol": "A", "date": tables.day(0), "close": 1.0}
+    tables.write(tmp_path, daily_bars=[bar], ticks=[("A", instant(0), 1, 10.0, 1)])
+    with pytest.raises(FileExistsError, match="daily_bars"):
+        ticks.ticks_to_daily_bars(spark, tmp_path, tmp_path)
+    assert column(tables.read(tmp_path, "daily_bars"), "close") == [1]
+
+
 def refreshed_forecasts(data_dir):
     merged = expected.histories(data_dir, refresh_sql.MERGED_BARS)
     return [
