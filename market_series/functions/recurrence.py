@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from market_series.functions.least_squares import NOISE
 from market_series.parameters import (
     AVERAGE_ROWS,
     BAND_DEVIATIONS,
@@ -69,10 +70,11 @@ def _roll_forward(bar: pa.Array, closes: pa.Array, model: pa.Array, days: pa.Arr
         row = {name: bar.field(name).to_numpy() for name in BAR_VALUES}
         row |= _indicators(prices[:, :LONGEST_FRAME], lengths)
         for step in range(steps):
-            close = intercept + sum(weight[name] * row[name] for name in ENRICHED_VALUES)
-            prices[:, LONGEST_FRAME + step] = close
-            row = _next_bar(row, close)
-            row |= _indicators(prices[:, : LONGEST_FRAME + step + 1], lengths + step + 1)
+            today = LONGEST_FRAME + step
+            predicted = intercept + sum(weight[name] * row[name] for name in ENRICHED_VALUES)
+            prices[:, today] = _without_jitter(predicted, prices[:, today - RSI_ROWS : today])
+            row = _next_bar(row, prices[:, today])
+            row |= _indicators(prices[:, : today + 1], lengths + step + 1)
             for name, values in row.items():
                 path[name][:, step] = values
 
@@ -89,6 +91,16 @@ def _weight(model: pa.Array, feature: str) -> np.ndarray:
     return np.bincount(owners, coefficients.flatten().filter(matches).to_numpy(), len(model))
 
 
+def _without_jitter(predicted: np.ndarray, recent: np.ndarray) -> np.ndarray:
+    """Keep a stale series at its close if the prediction differs from that only by noise.
+
+    The RSI has no scale, so as the only move in its frame such noise would send it to 0 or 100.
+    """
+    last = recent[:, -1]
+    stale = (recent == last[:, None]).all(axis=1)
+    return np.where(stale & (np.abs(predicted - last) <= NOISE * np.abs(last)), last, predicted)
+
+
 def _next_bar(previous: Columns, close: np.ndarray) -> Columns:
     """A bar that opens at the previous close and moves straight to `close` on the same volume."""
     return {

@@ -31,7 +31,7 @@ _OPTIONS = {
 def write_per_symbol(forecast: DataFrame, outputs: Outputs) -> None:
     """Write one file per symbol, in date order, to `forecast_csv/name=<symbol>_forecast`.
 
-    The symbol is URL-encoded, so any symbol makes a legal folder name and can be read back.
+    The symbol is URL-encoded, so that it can hold any characters and still be read back.
     """
     name = f"concat(url_encode(symbol), '{NAME_SUFFIX}') AS name"
     files = distribute(forecast).selectExpr(name, *_headed(forecast))

@@ -78,6 +78,7 @@ def _bars(rng):
         *series("EMPTY", [None, NAN] * 10),
         *series("LATE", [*[None] * 8, 10.0, 11.5]),
         *level("FLAT", [123456.7] * 80),
+        *level("STALE", [25.1, 26.4, 24.9, *[25.3] * 230]),
         *level("RISING", [round(10 + 0.1 * n, 1) for n in range(70)]),
         *level("FALLING", [round(90 - 0.3 * n, 1) for n in range(25)]),
         *gappy,

@@ -46,6 +46,12 @@ def test_predictions_feed_back_and_an_overflow_spoils_only_its_own_model(spark):
     assert column(future, "volume") == [5] * 8
 
 
+def test_noise_does_not_set_a_stale_series_in_motion(spark):
+    blend = tables.arrow("supplied_models", [(1, "A", ["close", "ma200"], [0.3, 0.7], 0)])
+    future = supplied.roll_forward(spark.createDataFrame(blend), closes(spark, A=[25.3] * 150))
+    assert {tuple(row) for row in future.select("close", "rsi").collect()} == {(25.3, 50)}
+
+
 def test_a_shorter_forecast_is_a_prefix_of_a_longer_one(spark, awkward_dir):
     longer = forecasts.recursive_forecast(spark, awkward_dir, days=60)
     shorter = forecasts.recursive_forecast(spark, awkward_dir, days=3)

@@ -40,6 +40,17 @@ def test_slices_are_short_and_lose_nothing(spark, ts):
     assert all(borrowed >= 199 for _, borrowed in lead_ins)
 
 
+def test_slices_are_the_same_when_they_are_computed_again_by_other_tasks(spark, settings):
+    sliced = Slices(feed(spark), TICKS, lead_in=199).split()
+
+    def extents():
+        return sorted(sliced.groupBy("slice", "borrowed").agg(F.min("seq"), F.count("*")).collect())
+
+    first = extents()
+    with settings({"spark.sql.leafNodeDefaultParallelism": "3"}):
+        assert extents() == first
+
+
 def test_a_flood_of_copies_collapses_before_the_shuffle_by_symbol(spark):
     flooded = feed(spark, ts="0", seq="0")
     collapsed = HotKeys.find(flooded).collapse(flooded, TICKS.identity)
