@@ -5,16 +5,15 @@ import datetime
 from pyspark.sql import DataFrame
 
 from market_series.functions.expressions import named
-from market_series.functions.series import DAILY, PER_PERIOD, Series
+from market_series.functions.series import DAILY
 from market_series.operators import forecast, trend
-from market_series.operators.bars import every_period
 from market_series.operators.selection import mark_best
 from market_series.parameters import DEFAULT_DAYS, PERIODS
 
 
 def compare_methods(bars: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """The errors of both forecasts, and of assuming no change, on each symbol's last bars."""
-    known, hidden = _hide_last(bars, days, DAILY)
+    known, hidden = _hide_last(bars, days)
     by_model = forecast.recursive(known, days).selectExpr(
         "symbol", "step", "'recursive' AS method", "predicted_close"
     )
@@ -23,40 +22,40 @@ def compare_methods(bars: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
         "step",
         "stack(2, 'trend', predicted_close, 'no_change', last_close) AS (method, predicted_close)",
     )
-    return _errors(by_model.unionByName(by_line), hidden, DAILY, "method")
+    return _errors(by_model.unionByName(by_line), hidden, "method")
 
 
 def choose_period(
     bars: DataFrame, as_of: datetime.date | None, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """The trend's error on the last bars under each period. Ties go to the shortest period."""
-    known, hidden = _hide_last(every_period(bars, as_of), days, PER_PERIOD)
-    errors = _errors(trend.forecast(known, days, PER_PERIOD), hidden, PER_PERIOD)
+    known, hidden = _hide_last(bars, days)
+    errors = _errors(trend.extend(trend.fit_every_period(known, as_of), days), hidden, "period")
     shortest_first = f"find_in_set(period, '{','.join(PERIODS)}')"
     return mark_best(errors.select("symbol", "period", "rmse"), preference=shortest_first)
 
 
-def _hide_last(bars: DataFrame, count: int, series: Series) -> tuple[DataFrame, DataFrame]:
+def _hide_last(bars: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """Split into the earlier bars, and the `actual` close at each `step` of the last `count`.
 
     A series without an earlier close has nothing to forecast from, and so nothing to score.
     """
-    step = f"row_number() OVER {series.ordered} - count(*) OVER {series.whole} + {count}"
+    step = f"row_number() OVER {DAILY.ordered} - count(*) OVER {DAILY.whole} + {count}"
     stepped = bars.selectExpr(
-        "*", f"INT({step}) AS step", f"count(close) OVER {series.whole} AS n_closes"
+        "*", f"INT({step}) AS step", f"count(close) OVER {DAILY.whole} AS n_closes"
     )
     hidden = (
         stepped.where("step > 0 AND close IS NOT NULL")
-        .selectExpr("*", f"n_closes > count(*) OVER {series.whole} AS has_past")
+        .selectExpr("*", f"n_closes > count(*) OVER {DAILY.whole} AS has_past")
         .where("has_past")
-        .selectExpr(*series.keys, "step", "close AS actual")
+        .selectExpr("symbol", "step", "close AS actual")
     )
     return stepped.where("step <= 0").select(*bars.columns), hidden
 
 
-def _errors(predicted: DataFrame, hidden: DataFrame, series: Series, *per: str) -> DataFrame:
-    scored = predicted.join(hidden, [*series.keys, "step"])
-    return scored.groupBy(*series.keys, *per).agg(
+def _errors(predicted: DataFrame, hidden: DataFrame, per: str) -> DataFrame:
+    scored = predicted.join(hidden, ["symbol", "step"])
+    return scored.groupBy("symbol", per).agg(
         *named(
             n_scored="count(*)",
             rmse="sqrt(avg(pow(predicted_close - actual, 2)))",

@@ -1,44 +1,52 @@
 """The trend forecast: a straight line through the closes, extended into the future."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
-from market_series.functions.series import DAILY, Series
+from market_series.functions.series import DAILY, PER_PERIOD, Series
+from market_series.operators.bars import every_period
 from market_series.parameters import DEFAULT_DAYS, NEUTRAL_RSI
 
 # Quantiles are off by at most the inverse of this, as a share of the rows.
 QUANTILE_ACCURACY = 5_000
 
 
-def time_index(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+def time_index(bars: DataFrame) -> DataFrame:
     """Add `t`, the bar's position from 0. Gaps between dates do not count."""
-    return bars.selectExpr("*", f"row_number() OVER {series.ordered} - 1 AS t")
+    return bars.selectExpr("*", f"row_number() OVER {DAILY.ordered} - 1 AS t")
 
 
-def fit(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+def fit(indexed: DataFrame, series: Series = DAILY) -> DataFrame:
     """One least-squares line of close on `t` per series, and where the series ends.
 
+    The intercept is taken at the series' first bar. So a history can be given its `time_index`
+    once and then be cut into periods, which need no sorting of their own.
+
     A bar without a close keeps its place but is not fitted. A single close gives a level line,
     and none gives `n_train` 0 and a null intercept.
     """
-    return (
-        time_index(bars, series)
-        .groupBy(*series.keys)
-        .agg(
-            *named(
-                n_bars="count(*)",
-                n_train="count(close)",
-                slope="coalesce(regr_slope(close, t), 0D)",
-                intercept="coalesce(regr_intercept(close, t), max(close))",
-                last_date="max(date)",
-                last_close=sql.latest_known("close"),
-            )
+    slope = "regr_slope(close, t)"
+    return indexed.groupBy(*series.keys).agg(
+        *named(
+            n_bars="count(*)",
+            n_train="count(close)",
+            slope=f"coalesce({slope}, 0D)",
+            intercept=f"coalesce(regr_intercept(close, t) + {slope} * min(t), max(close))",
+            last_date="max(date)",
+            last_close=sql.latest_known("close"),
         )
     )
 
 
+def fit_every_period(bars: DataFrame, as_of: datetime.date | None) -> DataFrame:
+    """One line per symbol and history `period`."""
+    return fit(every_period(time_index(bars), as_of), PER_PERIOD)
+
+
 def at_step(lines: DataFrame, step: str) -> DataFrame:
     """Add the `date`, `predicted_close` and `rsi` that lie `step` calendar days past each line.
 
@@ -58,9 +66,9 @@ def extend(lines: DataFrame, days: int | Column = DEFAULT_DAYS) -> DataFrame:
     return at_step(lines.where("n_train > 0").withColumn("step", steps), "step")
 
 
-def forecast(bars: DataFrame, days: int = DEFAULT_DAYS, series: Series = DAILY) -> DataFrame:
-    """Fit and extend the line of each series."""
-    return extend(fit(bars, series), days)
+def forecast(bars: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Fit and extend the line of each symbol."""
+    return extend(fit(time_index(bars)), days)
 
 
 def walk_forward(bars: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ class Analysis:
     def recursive(self) -> DataFrame:
         """Do the work of `full_analysis`."""
         spark, save = self.asked.sparkSession, self.outputs.save
-        with cached(indicators.add_indicators(self._wanted_bars(), PER_PERIOD)) as enriched:
+        wanted = self._cut(bars.clean_history(self.daily_bars))
+        with cached(indicators.add_indicators(wanted, PER_PERIOD)) as enriched:
             origins = self._with_horizon(forecast.scored_origins(enriched, PER_PERIOD))
             future, _ = together(
                 spark,
@@ -105,7 +106,7 @@ class Analysis:
 
     def trend(self) -> DataFrame:
         """Do the work of `trend_analysis`."""
-        wanted = self._wanted_bars()
+        wanted = self._cut(trend.time_index(bars.clean_history(self.daily_bars)))
         with cached(trend.fit(wanted, PER_PERIOD)) as lines:
             future = trend.extend(self._with_horizon(lines), F.col("horizon"))
             paths, *_ = together(
@@ -120,8 +121,8 @@ class Analysis:
     def _wanted(self) -> DataFrame:
         return requests.wanted_series(self.asked)
 
-    def _wanted_bars(self) -> DataFrame:
-        return bars.wanted_periods(bars.clean_history(self.daily_bars), self._wanted, self.as_of)
+    def _cut(self, history: DataFrame) -> DataFrame:
+        return bars.wanted_periods(history, self._wanted, self.as_of)
 
     def _with_horizon(self, per_series: DataFrame) -> DataFrame:
         return per_series.join(self._wanted, list(PER_PERIOD.keys))

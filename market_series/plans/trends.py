@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.functions.series import PER_PERIOD
-from market_series.operators import backtests, bars, trend
+from market_series.operators import backtests, trend
 from market_series.parameters import DEFAULT_DAYS, check_days
 from market_series.sources.market import Market
 
@@ -15,7 +14,7 @@ def time_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of close on bar position, for each symbol that has a close."""
-    lines = trend.fit(Market(spark, data_dir).closes()).where("n_train > 0")
+    lines = trend.fit(time_index(spark, data_dir)).where("n_train > 0")
     return lines.select("symbol", "n_bars", "n_train", "slope", "intercept")
 
 
@@ -29,7 +28,7 @@ def trend_by_period(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS
     """Each symbol's trend, and where it leads in `days`, under every choice of history period."""
     check_days(days)
     market = Market(spark, data_dir)
-    lines = trend.fit(bars.every_period(market.closes(), market.as_of), PER_PERIOD)
+    lines = trend.fit_every_period(market.closes(), market.as_of)
     ends = trend.at_step(lines.where("n_train > 0"), str(days))
     return ends.select("symbol", "period", "n_bars", "slope", "intercept", "predicted_close")
 

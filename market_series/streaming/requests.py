@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.functions.series import PER_PERIOD
-from market_series.operators import bars, portfolio, requests, trend
+from market_series.operators import portfolio, requests, trend
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 from market_series.streaming.runner import CATCH_UP, Pace, follow
@@ -23,8 +22,7 @@ def stream_analysis_requests(
     """
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
     answers = outputs.table("answers", ANSWERS, ["request_id"])
-    periods = bars.every_period(market.closes(), market.as_of)
-    lines = outputs.save("trend_lines", trend.fit(periods, PER_PERIOD))
+    lines = outputs.save("trend_lines", trend.fit_every_period(market.closes(), market.as_of))
 
     def absorb(batch: DataFrame) -> None:
         checked = requests.with_trend_lines(batch, lines)
