@@ -26,10 +26,10 @@ SAMPLES_PER_HOT_KEY = 1_000
 class HotKeys:
     """The keys that would overload a task, and into how many parts each should be divided.
 
-    A key is hot if it would fill half an average shuffle partition, and its parts have `part_rows`
-    rows, a quarter of one. So there are fewer than two hot keys and six parts per partition,
-    whatever the size of the data. Keys are known by their hash. `n_rows` estimates the size of the
-    whole input, and is 0 if that is too small to hold a hot key.
+    A key is hot if it would more than fill an average shuffle partition, and its parts have
+    `part_rows` rows, a quarter of one. So there are at most one hot key and five parts per
+    partition, whatever the size of the data. Keys are known by their hash. `n_rows` estimates the
+    size of the whole input, and is 0 if that is too small to hold a hot key.
     """
 
     keys: tuple[str, ...]
@@ -51,12 +51,13 @@ class HotKeys:
             .agg(*named(n=f"count(*) * {stride}"))
             .where(f"n > {floor}")
             .orderBy(F.desc("n"))
-            .take(2 * partitions + 1)
+            .take(partitions + 1)
         )
         # The rollup puts the count of all rows under a null key, which no hash can be.
         grand_total = largest.pop(None, 0)
-        part_rows = math.ceil(grand_total / (4 * partitions))
-        parts = {key: math.ceil(n / part_rows) for key, n in largest.items() if n > 2 * part_rows}
+        fair_share = grand_total / partitions
+        part_rows = math.ceil(fair_share / 4)
+        parts = {key: math.ceil(n / part_rows) for key, n in largest.items() if n > fair_share}
         return cls(tuple(keys), grand_total, part_rows, parts)
 
     def __bool__(self) -> bool:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from market_series.functions.series import TICKS
 from market_series.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys
 from market_series.operators.slices import Slices
+from market_series.plans import ticks, ticks_sql
+from tests.support import tables
+from tests.support.compare import assert_same
 
 ROWS = 600_000
 
@@ -51,6 +54,18 @@ def test_slices_are_the_same_when_they_are_computed_again_by_other_tasks(spark,
         assert extents() == first
 
 
+@pytest.mark.usefixtures("low_skew_threshold")
+def test_floods_of_blank_tickers_and_of_requests_between_two_ticks_are_quoted(spark, tmp_path):
+    asked = [
+        {"request_id": n, "requested_at": tables.instant(n), "ticker": "a" if n % 2 else None}
+        for n in range(4_000)
+    ]
+    traded = [("A", tables.instant(second), 1, float(second), 1) for second in (500, 3_501)]
+    data_dir = tables.write(tmp_path, analysis_requests=asked, ticks=traded)
+    expected = tables.query(data_dir, ticks_sql.REQUEST_QUOTES)
+    assert_same(ticks.quote_requests(spark, data_dir), expected, "request_id")
+
+
 def test_a_flood_of_copies_collapses_before_the_shuffle_by_symbol(spark):
     flooded = feed(spark, ts="0", seq="0")
     collapsed = HotKeys.find(flooded).collapse(flooded, TICKS.identity)
