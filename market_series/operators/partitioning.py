@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from market_series.functions.series import Series
 
@@ -10,9 +10,9 @@ from market_series.functions.series import Series
 MIN_TASK_ROWS = 100_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks across which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def distribute(
@@ -24,7 +24,7 @@ def distribute(
     pack these narrow but compute-heavy rows into too few tasks. It is the session's, or fewer if
     the estimate `n_rows` shows that one per core will do.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows.sparkSession)
     if n_rows is not None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = min(partitions, max(cores, n_rows // MIN_TASK_ROWS))

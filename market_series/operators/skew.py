@@ -40,7 +40,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> "HotKeys":
         """Sample the keys of `rows`. This runs a job, so pass a plain scan, not a costly result."""
-        partitions = shuffle_partitions(rows)
+        partitions = shuffle_partitions(rows.sparkSession)
         floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
         stride = math.ceil(floor / SAMPLES_PER_HOT_KEY)
         largest = dict(

@@ -125,7 +125,10 @@ class ForecastStore(BarStore):
 
 
 def upsert_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge newly fetched and corrected bars into the stored history."""
+    """Merge newly fetched and corrected bars into the stored history.
+
+    Keeps `bars` and `rejected_updates`.
+    """
     market, store = Market(spark, data_dir), BarStore(spark, Outputs(spark, output_dir))
     store.seed(market.history())
     store.absorb(market.table("bar_updates"))
@@ -135,7 +138,10 @@ def upsert_bars(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def refresh_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored indicators up to date without recomputing untouched symbols."""
+    """Bring the stored indicators up to date without recomputing untouched symbols.
+
+    Keeps `indicators` beside the tables of `upsert_bars`.
+    """
     market, store = Market(spark, data_dir), IndicatorStore(spark, Outputs(spark, output_dir))
     store.seed(market.history())
     store.absorb(market.table("bar_updates"))
@@ -145,7 +151,11 @@ def refresh_indicators(
 def refresh_forecasts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = DEFAULT_DAYS
 ) -> DataFrame:
-    """The nightly run: merge the latest bars, then retrain and republish the symbols they touch."""
+    """The nightly run: merge the latest bars, then retrain and republish the symbols they touch.
+
+    Keeps `next_day_models` and `forecasts` beside the tables of `upsert_bars`. A forecast is marked
+    `refreshed` once its symbol has had an update.
+    """
     market, store = Market(spark, data_dir), ForecastStore(spark, Outputs(spark, output_dir), days)
     store.seed(market.history())
     store.publish_all()

@@ -1,5 +1,8 @@
 """Session settings that suit this library. It also works, more slowly, without them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,3 +15,19 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with `SETTINGS`, which cannot be changed once a session has started."""
     return SparkSession.builder.config(map=SETTINGS)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

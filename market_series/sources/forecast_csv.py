@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.operators.partitioning import distribute
+from market_series.operators.partitioning import distribute, shuffle_partitions
+from market_series.session import changed_settings
 from market_series.sources.outputs import Outputs
 
 # The header of an exported forecast.
@@ -18,6 +19,7 @@ HEADINGS = {
 DATASET = "forecast_csv"
 NAME_SUFFIX = "_forecast"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -45,7 +47,10 @@ def read_per_symbol(
     """Read what `write_per_symbol` wrote of a forecast with `columns`."""
     fields = (f"{HEADINGS[c]} {'date' if c == 'date' else 'double'}" for c in columns)
     reader = spark.read.schema(f"{', '.join(fields)}, name string").options(**_OPTIONS)
-    return reader.csv(outputs.path(DATASET), mode="FAILFAST", enforceSchema=False).selectExpr(
+    # Left to itself, Spark would start a task for every folder just to list its one file.
+    with changed_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
+        files = reader.csv(outputs.path(DATASET), mode="FAILFAST", enforceSchema=False)
+    return files.selectExpr(
         f"url_decode(left(name, length(name) - {len(NAME_SUFFIX)})) AS symbol",
         *(f"{HEADINGS[name]} AS {name}" for name in columns),
     )

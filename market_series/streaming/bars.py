@@ -20,7 +20,10 @@ LATEST_INDICATORS = (
 def stream_bar_upserts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Merge bar updates into the stored history as they arrive."""
+    """Merge bar updates into the stored history as they arrive.
+
+    Keeps `bars` and `rejected_updates`.
+    """
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
     store = BarStore(spark, outputs)
     store.seed(market.history())
@@ -35,7 +38,10 @@ def stream_forecast_refresh(
     pace: Pace = CATCH_UP,
     days: int = DEFAULT_DAYS,
 ) -> DataFrame:
-    """Retrain a symbol and republish its forecast whenever an update for it arrives."""
+    """Retrain a symbol and republish its forecast whenever an update for it arrives.
+
+    Keeps `next_day_models` and `forecasts` beside the tables of `stream_bar_upserts`.
+    """
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
     store = ForecastStore(spark, outputs, days)
     store.seed(market.history())

@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from market_series.operators.skew import MIN_HOT_ROWS_SETTING
-from market_series.session import session_builder
+from market_series.session import changed_settings, session_builder
 from tests.support import awkward_market, tables
 
 
@@ -44,22 +44,7 @@ def data_dir(request):
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
