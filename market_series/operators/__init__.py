@@ -1,7 +1,7 @@
 """Transformations from DataFrames to DataFrames. None of them reads or writes a file.
 
-Operators on daily bars expect one row per symbol and date with null for missing values, as
-`bars.clean_history` leaves them. Such a series has at most 366 rows a year however often its rows
-were delivered, so one task can hold it. Ticks, requests and holdings have no such bound; their
-operators divide busy keys with `skew` and `slices`.
+Unless they say otherwise, operators on daily bars expect one row per symbol and date with null for
+missing values, as `bars.clean_history` leaves them. Such a series has at most 366 rows a year
+however often its rows were delivered, so one task can hold it. Ticks, requests and holdings have no
+such bound; their operators divide busy keys with `skew` and `slices`.
 """

@@ -1,4 +1,8 @@
-"""Valuing buy-and-hold investments. Shares are fractional; there are no fees or exchange rates."""
+"""Valuing buy-and-hold investments. Shares are fractional; there are no fees or exchange rates.
+
+`bars` are taken as they were delivered. `popular` holds the symbols that are hot among the
+holdings, so that a job with several joins measures them only once.
+"""
 
 import datetime
 
@@ -24,11 +28,7 @@ def along_forecast(forecast: DataFrame, investment: float | str) -> DataFrame:
 
 
 def value_holdings(holdings: DataFrame, bars: DataFrame, popular: HotKeys) -> DataFrame:
-    """Add each holding's `purchase_close`, `shares`, `last_close` and `current_value`.
-
-    Here and below, `bars` are as they were delivered, and `popular` holds the symbols that are hot
-    among the holdings.
-    """
+    """Add each holding's `purchase_close`, `shares`, `last_close` and `current_value`."""
     closes = closes_as_of(holdings.selectExpr("symbol", "bought_on AS date"), bars)
     # An undated holding still has a last close. Inside a struct, null dates match each other.
     prices = closes.selectExpr(

@@ -20,7 +20,7 @@ from market_series.parameters import (
     PERIODS,
 )
 
-CHECKED_COLUMNS = ("request_id", "symbol", "period", "forecast_days", "investment", "status")
+REQUEST_COLUMNS = ("request_id", "symbol", "period", "forecast_days", "investment")
 
 # What a user is told about a symbol without bars.
 NO_DATA_MESSAGE = "No data found for ticker: "
@@ -49,7 +49,7 @@ def check_parameters(requests: DataFrame) -> DataFrame:
                       WHEN forecast_days NOT BETWEEN {MIN_DAYS} AND {MAX_DAYS} THEN 'bad_days'
                       WHEN investment < {MIN_INVESTMENT} THEN 'bad_investment'
                       ELSE 'ok' END"""
-    distinct = interpret(requests).select(*CHECKED_COLUMNS[:-1]).distinct()
+    distinct = interpret(requests).select(*REQUEST_COLUMNS).distinct()
     return distinct.selectExpr("*", f"{status} AS status")
 
 
@@ -65,7 +65,7 @@ def validate(requests: DataFrame, bars: DataFrame, as_of: datetime.date | None)
     status = f"""CASE WHEN status != 'ok' OR {in_period("last_date", "period", as_of)} THEN status
                       ELSE 'no_data' END"""
     matched = _look_up(requests, last_dates, ["symbol"])
-    return matched.selectExpr(*CHECKED_COLUMNS[:-1], f"{status} AS status")
+    return matched.selectExpr(*REQUEST_COLUMNS, f"{status} AS status")
 
 
 def with_trend_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ class Analysis:
 
     def _refuse(self, checked: DataFrame) -> None:
         refused = checked.where("status != 'ok'")
-        self.outputs.save("refused_requests", refused.select(*requests.CHECKED_COLUMNS))
+        self.outputs.save("refused_requests", refused.select(*requests.REQUEST_COLUMNS, "status"))
 
 
 def _all_requests(market: Market, outputs: Outputs) -> Analysis:
