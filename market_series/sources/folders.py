@@ -16,6 +16,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its storage."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def matches(self, pattern: str) -> Iterator[str]:
         """The names that match a glob pattern, from the greatest down."""
         depth = pattern.count("/") + 1
@@ -30,6 +35,10 @@ class Folder:
         """Create an empty file, unless it is there."""
         self._file_system.createNewFile(self._child(name))
 
+    def remove(self) -> None:
+        """Remove the folder and all in it. Only for one that the calling code has itself made."""
+        self._file_system.delete(self._hadoop_path(self.path), True)
+
     def size(self, name: str) -> int:
         """The bytes stored under a name."""
         return self._file_system.getContentSummary(self._child(name)).getLength()
