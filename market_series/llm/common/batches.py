@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,33 @@ def map_tuples(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched(function(_tuples(batches)), ROWS_AT_ONCE):
+        for results in batched(function(tuples(batches)), ROWS_AT_ONCE):
             yield pa.record_batch([list(column) for column in zip(*results)], schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of some batches, as Python values."""
     for batch in batches:
         for first in range(0, len(batch), ROWS_AT_ONCE):
             columns = batch.slice(first, ROWS_AT_ONCE).columns
             yield from zip(*(column.to_pylist() for column in columns))
 
 
+def portions(items: Iterable, size: Callable[[Any], int], limit: int) -> Iterator[list]:
+    """Consecutive items in lists, each closed as soon as their sizes add up to `limit`."""
+    portion, held = [], 0
+    for item in items:
+        portion.append(item)
+        held += max(1, size(item))
+        if held >= limit:
+            yield portion
+            portion, held = [], 0
+    if portion:
+        yield portion
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """`arange(start, start + length)` for each start and length, one after another."""
     before = np.cumsum(lengths) - lengths

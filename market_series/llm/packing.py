@@ -5,6 +5,7 @@ make a sequence, so workers need nothing but a count to fill theirs. Plain harmo
 what a piece lacks of its 1/k slot; here documents are cut so that their pieces all but fill them.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions.expressions import named
-from market_series.llm.common.batches import map_tuples
+from market_series.llm.common.batches import map_tuples, portions
 from market_series.llm.common.groups import with_shuffled_offsets
 from market_series.llm.common.inputs import utf8_texts
 from market_series.llm.common.staging import materialise
@@ -21,6 +22,8 @@ from market_series.llm.tokenizing import ID_BYTES, TextEncoder, pack_ids
 
 CAPACITY = 4096
 MAX_PADDING = 0.01
+# How much text a task tokenizes at a time.
+PORTION_BYTES = 8 << 20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACES = "doc_id long, start long, length long, sequence_id long"
@@ -47,11 +50,16 @@ def cut_documents(
         raise ValueError("capacity must be at least 1")
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = None
-        for doc_id, text in rows:
+        for portion in portions(rows, lambda row: sys.getsizeof(row[1]), PORTION_BYTES):
             encoder = encoder or encoder_type(definition.value)
-            ids = encoder.encode(text) + pack_ids([end_id])
+            doc_ids, texts = zip(*portion)
+            yield from zip(doc_ids, encoder.encode(texts))
+
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text_ids in encode(rows):
+            ids = text_ids + pack_ids([end_id])
             start, n_tokens = 0, len(ids) // ID_BYTES
             for length in piece_lengths(n_tokens, capacity, max_padding):
                 end = start + length

@@ -1,15 +1,27 @@
 """Turning texts into token ids, held as little-endian unsigned 32-bit integers."""
 
 import os
+import re
 import struct
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from market_series.llm.common.batches import ROWS_AT_ONCE
+
 ID_BYTES = 4
-# A task forgets the words that it has seen when there are this many, which bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+# A task remembers the ids of at most this many words, which bounds its memory.
+REMEMBERED_WORDS = 300_000
+
+# A plain word is a run of Latin-1 letters, with at most one of these marks after it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{_MARKS}]?)")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -32,27 +44,42 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of one text."""
-        return self._encode_each([text])[0]
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [pack_ids(encoding.ids) for encoding in encodings]
+    def encode(self, texts: Sequence[bytes]) -> Iterable[bytes]:
+        """The ids of each text."""
+        for some in batched(texts, ROWS_AT_ONCE):
+            strings = [text.decode(errors="replace") for text in some]
+            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                yield pack_ids(encoding.ids)
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once. Exact for tokenizers that split at white space and drop it."""
+    """Encodes each distinct word once, and hands plain words straight to the tokenizer's model.
+
+    This is exact for tokenizers that drop white space, prepare text letter by letter, and give
+    their model one run of letters at a time.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = text.split()
-        for unseen in batched(set(words).difference(self._known), 4096):
-            self._known.update(zip(unseen, self._encode_each(unseen)))
-        return b"".join(map(self._known.__getitem__, words))
+        normalize = self._tokenizer.normalizer.normalize_str
+        split, model = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model
+        self._prepared = {ord(c): split(normalize(c))[0][0] for c in _LETTERS + _MARKS}
+        self._ids_of_run = lru_cache(REMEMBERED_WORDS)(
+            lambda run: pack_ids([token.id for token in model.tokenize(run)])
+        )
+
+    def encode(self, texts: Sequence[bytes]) -> Iterable[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        distinct = words.flatten().view(pa.binary()).dictionary_encode()
+        spellings = distinct.dictionary.to_pylist()
+        plain = list(map(self._encode_if_plain, spellings))
+        others = iter(super().encode([word for word, ids in zip(spellings, plain) if ids is None]))
+        known = pa.array([next(others) if ids is None else ids for ids in plain], pa.large_binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, known.take(distinct.indices))
+        return (ids.as_py() for ids in pc.binary_join(by_text, pa.scalar(b"", known.type)))
+
+    def _encode_if_plain(self, word: bytes) -> bytes | None:
+        if not (match := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
+            return None
+        letters, mark = match[1].translate(self._prepared), match[2].translate(self._prepared)
+        return self._ids_of_run(letters) + self._ids_of_run(mark)
