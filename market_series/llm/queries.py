@@ -1,14 +1,60 @@
 """The corpus operators with their production settings, each over a whole table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from market_series.functions.expressions import named
-from market_series.llm import exact_dedup, line_dedup, mixing, packing, pii, settings, warc
+from market_series.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    packing,
+    pii,
+    settings,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from market_series.llm.common.inputs import read_table
 from market_series.llm.common.staging import materialise, new_folder
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes when 50-byte strings of earlier documents are removed from it."""
+    cut = substring_dedup.remove_repeated_substrings(read_table(spark, data_dir, "documents"))
+    return cut.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of texts that share 80% of their five-word shingles."""
+    return jaccard_join.find_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links and its group among the vectors of its label at a cosine of 0.93."""
+    return embedding_dedup.find_near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity and toxic passages. A third of the labels are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = settings.toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score(docs, model).selectExpr(
+        "doc_id",
+        f"{settings.IS_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {toxicity.THRESHOLD}D) AS predicted",
+        "passages",
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of well-formed personal data, and all spans found."""
     docs = read_table(spark, data_dir, "documents")

@@ -4,7 +4,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from market_series.llm import mixing, packing, tokenizing
+from market_series.llm import mixing, packing, tokenizing, toxicity
+
+# The documents whose labels are kept back, so that the toxicity model can be rated on them.
+IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -23,6 +26,11 @@ MIXTURE = mixing.Recipe(
 SINGLE_EPOCH_MIXTURE = replace(MIXTURE, corpus_share=0.8, max_epochs=1)
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The toxicity model, learnt from the labels that are not held out."""
+    return toxicity.fit(docs, labels.where(f"NOT ({IS_HELD_OUT})"))
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents cut for packing with the standard tokenizer, with a checksum of each piece."""
     tokenizer = tokenizing.read_tokenizer(TOKENIZER, tokenizer_dir)

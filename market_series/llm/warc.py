@@ -12,7 +12,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.llm import seekable_zstd, warc_records
-from market_series.llm.common.batches import map_tuples
+from market_series.llm.common.batches import map_tuples, portions
 from market_series.llm.common.groups import with_totals
 from market_series.llm.common.inputs import one_row_per_id
 from market_series.llm.common.staging import Stage, staging
@@ -124,7 +124,7 @@ def _frames(rows: Iterator[tuple], date: str, frame_bytes: int) -> Iterator[tupl
 def _write_bundles(frames: Iterator[tuple], uri: str, bundle_bytes: int) -> Iterator[tuple]:
     """Write the frames to bundles, and yield the index rows of each bundle once it is closed."""
     file_system, folder = _bundle_folder(uri)
-    while bundle := _take_bundle(frames, bundle_bytes):
+    for bundle in portions(frames, lambda frame: len(frame[0]), bundle_bytes):
         name = f"{uuid.uuid4().hex}.warc.zst"
         compressed = [frame for frame, _ in bundle]
         file_system.create_dir(folder)
@@ -135,16 +135,6 @@ def _write_bundles(frames: Iterator[tuple], uri: str, bundle_bytes: int) -> Iter
                 yield warc_records.record_id(page_id), page_id, name, number, offset, length
 
 
-def _take_bundle(frames: Iterator[tuple], bundle_bytes: int) -> list[tuple]:
-    bundle, size = [], 0
-    for frame, places in frames:
-        bundle.append((frame, places))
-        size += len(frame)
-        if size >= bundle_bytes:
-            break
-    return bundle
-
-
 def _scan(bundles: Iterator[tuple], uri: str) -> Iterator[tuple]:
     file_system, folder = _bundle_folder(uri)
     for (name,) in bundles:
