@@ -33,6 +33,15 @@ def date_literal(day: datetime.date | None) -> str:
     return "CAST(NULL AS DATE)" if day is None else f"DATE '{day.isoformat()}'"
 
 
+def literal(value: datetime.date | int | None) -> str:
+    """A constant integer, date or instant. An instant must know its time zone."""
+    if isinstance(value, datetime.datetime):
+        return f"TIMESTAMP '{value.isoformat()}'"
+    if isinstance(value, datetime.date):
+        return date_literal(value)
+    return "NULL" if value is None else f"{value}L"
+
+
 def nan_to_null(value: str) -> str:
     """A double in which NaN is null. Spark would otherwise rank NaN above every price."""
     return f"nanvl(CAST({value} AS DOUBLE), NULL)"

@@ -35,7 +35,7 @@ def fit_pooled(enriched: DataFrame) -> DataFrame:
     It takes the features of `relative_features` and predicts the next close as a multiple of
     today's.
     """
-    rows = relative_features(training_rows(enriched))
+    rows = relative_features(training_rows(enriched).where("close > 0"))
     # An empty row is not fitted, but keeps the model in existence when there are no others.
     empty_row = enriched.sparkSession.range(1, numPartitions=1).select()
     pool = rows.unionByName(empty_row, allowMissingColumns=True).withColumn("pool", F.lit(0))
@@ -43,7 +43,7 @@ def fit_pooled(enriched: DataFrame) -> DataFrame:
 
 
 def predict_pooled(enriched: DataFrame, pooled_model: DataFrame) -> DataFrame:
-    """The next close after each bar with a positive one, by the model from `fit_pooled`."""
+    """Each bar's next close by the model from `fit_pooled`; null unless its own is positive."""
     model = pooled_model.select(F.struct("coefficients", "intercept")).scalar()
     rows = relative_features(enriched).withColumn("model", model).select("*", "model.*")
     predicted = f"close * {models.fitted_prediction(enriched)} AS predicted_close"
@@ -51,13 +51,13 @@ def predict_pooled(enriched: DataFrame, pooled_model: DataFrame) -> DataFrame:
 
 
 def relative_features(enriched: DataFrame) -> DataFrame:
-    """Make bars with a positive close comparable: prices over that close, volume as a logarithm."""
+    """Make bars comparable: prices over the close, if it is positive, and volume as a logarithm."""
     unpriced = {"volume": "ln(1 + greatest(volume, 0))", "rsi": "rsi"}
     scaled = {
-        name: F.expr(unpriced.get(name, f"{name} / close"))
+        name: F.expr(unpriced.get(name, f"{name} / IF(close > 0, close, NULL)"))
         for name in models.available_features(enriched)
     }
-    return enriched.where("close > 0").withColumns(scaled)
+    return enriched.withColumns(scaled)
 
 
 def walk_forward(enriched: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from market_series.operators.partitioning import occupy_all_cores
 from market_series.parameters import BAR_VALUES
 from market_series.sources import schemas
 from market_series.sources.csv_downloads import read_downloads
+from market_series.sources.keyed_table import BY_DATE
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 
@@ -31,13 +32,14 @@ def load_bar_files(
     else:
         raise ValueError(f"source must be table or files, not {source!r}")
     outputs = Outputs(spark, output_dir)
-    table = outputs.table("loaded_bars", LOADED_BARS, versions.BAR_KEY)
+    table = outputs.table("loaded_bars", LOADED_BARS, versions.BAR_KEY, BY_DATE)
     quarantine = outputs.table("rejected_lines", REJECTED_LINES, ["file_id", "line_no"])
     with cached(_parse(files)) as parsed:
-        winners = versions.latest(downloads.accepted_lines(parsed), downloads.LINE_STAMP)
+        accepted = downloads.accepted_lines(parsed)
+        winners, stored = versions.latest(accepted, downloads.LINE_STAMP), table.read_near(accepted)
         together(
             spark,
-            lambda: table.upsert(versions.newer_than(winners, table.read(), downloads.LINE_STAMP)),
+            lambda: table.upsert(versions.newer_than(winners, stored, downloads.LINE_STAMP)),
             lambda: quarantine.upsert(downloads.rejected_lines(parsed)),
         )
     return table.read().select("symbol", "date", *BAR_VALUES, "file_id")

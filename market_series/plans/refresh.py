@@ -6,7 +6,6 @@ run that stopped between two tables is completed by running it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from market_series.execution import cached, together
 from market_series.functions.expressions import named
@@ -14,6 +13,7 @@ from market_series.operators import forecast, indicators, models, versions
 from market_series.operators.partitioning import distribute
 from market_series.parameters import DEFAULT_DAYS, INDICATORS, check_days
 from market_series.sources import schemas
+from market_series.sources.keyed_table import BY_DATE
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 
@@ -29,8 +29,6 @@ FORECASTS = (
     f"{schemas.doubles(forecast.FORECAST_VALUES)}, refreshed boolean"
 )
 
-# So few symbols are looked up by name, which lets Parquet skip the rest. More take a join.
-MAX_LISTED_SYMBOLS = 200
 # A low guess, from which the number of stored bars is estimated without counting them.
 STORED_BYTES_PER_BAR = 10
 
@@ -40,21 +38,21 @@ class BarStore:
 
     def __init__(self, spark: SparkSession, outputs: Outputs):
         self._spark = spark
-        self.bars = outputs.table("bars", STAMPED_BARS, versions.BAR_KEY)
+        self.bars = outputs.table("bars", STAMPED_BARS, versions.BAR_KEY, BY_DATE)
         self.quarantine = outputs.table("rejected_updates", REJECTED_UPDATES, ["update_id"])
 
-    def seed(self, history: DataFrame) -> None:
-        """Store the clean `history`, unless an earlier run has."""
+    def seed(self, market: Market) -> None:
+        """Store the market's history, which is not even read if an earlier run has."""
         if not self.bars.exists():
-            self.bars.upsert(history)
+            self.bars.upsert(market.history())
 
     def absorb(self, updates: DataFrame) -> None:
         """Merge the updates that are newer than what is stored."""
-        stamp = versions.UPDATE_STAMP
-        winners = versions.latest(versions.accepted_updates(updates), stamp)
+        stamp, accepted = versions.UPDATE_STAMP, versions.accepted_updates(updates)
+        winners, stored = versions.latest(accepted, stamp), self.bars.read_near(accepted)
         together(
             self._spark,
-            lambda: self.bars.upsert(versions.newer_than(winners, self.bars.read(), stamp)),
+            lambda: self.bars.upsert(versions.newer_than(winners, stored, stamp)),
             lambda: self.quarantine.upsert(versions.rejected_updates(updates)),
         )
 
@@ -64,11 +62,8 @@ class BarStore:
 
     def touched_history(self, updates: DataFrame) -> DataFrame:
         """The stored series of the symbols that accepted `updates` name."""
-        touched = versions.accepted_updates(updates).select("symbol").distinct()
-        listed = [row.symbol for row in touched.take(MAX_LISTED_SYMBOLS + 1)]
-        if len(listed) > MAX_LISTED_SYMBOLS:
-            return self._by_symbol(self.bars.read_matching(touched))
-        return self._by_symbol(self.bars.read().where(F.col("symbol").isin(listed)))
+        touched = versions.accepted_updates(updates).select("symbol")
+        return self._by_symbol(self.bars.read_matching(touched))
 
     def _by_symbol(self, stored: DataFrame) -> DataFrame:
         return distribute(stored, n_rows=self.bars.size() // STORED_BYTES_PER_BAR)
@@ -79,10 +74,10 @@ class IndicatorStore(BarStore):
 
     def __init__(self, spark: SparkSession, outputs: Outputs):
         super().__init__(spark, outputs)
-        self.indicators = outputs.table("indicators", ENRICHED_BARS, versions.BAR_KEY)
+        self.indicators = outputs.table("indicators", ENRICHED_BARS, versions.BAR_KEY, BY_DATE)
 
-    def seed(self, history: DataFrame) -> None:
-        super().seed(history)
+    def seed(self, market: Market) -> None:
+        super().seed(market)
         if not self.indicators.exists():
             self.indicators.upsert(indicators.add_indicators(self.history()))
 
@@ -130,7 +125,7 @@ def upsert_bars(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Keeps `bars` and `rejected_updates`.
     """
     market, store = Market(spark, data_dir), BarStore(spark, Outputs(spark, output_dir))
-    store.seed(market.history())
+    store.seed(market)
     store.absorb(market.table("bar_updates"))
     return store.bars.read().drop("fetched_at")
 
@@ -143,7 +138,7 @@ def refresh_indicators(
     Keeps `indicators` beside the tables of `upsert_bars`.
     """
     market, store = Market(spark, data_dir), IndicatorStore(spark, Outputs(spark, output_dir))
-    store.seed(market.history())
+    store.seed(market)
     store.absorb(market.table("bar_updates"))
     return store.indicators.read()
 
@@ -157,7 +152,7 @@ def refresh_forecasts(
     `refreshed` once its symbol has had an update.
     """
     market, store = Market(spark, data_dir), ForecastStore(spark, Outputs(spark, output_dir), days)
-    store.seed(market.history())
+    store.seed(market)
     store.publish_all()
     store.absorb(market.table("bar_updates"))
     return store.forecasts.read()

@@ -31,6 +31,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._file_system.exists(self._child(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether there is a plain file of that name."""
+        return self._file_system.isFile(self._child(name))
+
     def touch(self, name: str) -> None:
         """Create an empty file, unless it is there."""
         self._file_system.createNewFile(self._child(name))
@@ -44,12 +48,12 @@ class Folder:
         return self._file_system.getContentSummary(self._child(name)).getLength()
 
     def read(self, names: Sequence[str], schema: str) -> DataFrame:
-        """The Parquet rows under `names`. Without any, a table that Spark knows to be empty."""
+        """The Parquet rows anywhere under `names`. Without any, a table known to be empty."""
         if not names:
             fields = StructType.fromDDL(schema)
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
             return self._spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
     def _child(self, name: str) -> JavaObject:

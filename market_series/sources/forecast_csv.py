@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from market_series.execution import cached, together
 from market_series.operators.partitioning import distribute, shuffle_partitions
 from market_series.session import changed_settings
 from market_series.sources.outputs import Outputs
@@ -17,8 +18,12 @@ HEADINGS = {
     "rsi": "RSI",
 }
 DATASET = "forecast_csv"
-NAME_SUFFIX = "_forecast"
+SYMBOLS = "forecast_csv_symbols"
 
+# A folder is named by the plain beginning of its symbol, for people, and by a digest of all of it.
+_NAME = """concat_ws(
+    '_', regexp_replace(left(symbol, 32), '[^A-Za-z0-9.-]', '-'), left(sha2(symbol, 256), 32),
+    'forecast')"""
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _OPTIONS = {
     "header": True,
@@ -31,14 +36,19 @@ _OPTIONS = {
 
 
 def write_per_symbol(forecast: DataFrame, outputs: Outputs) -> None:
-    """Write one file per symbol, in date order, to `forecast_csv/name=<symbol>_forecast`.
+    """Write one file per symbol, in date order, to `forecast_csv/name=<name>`.
 
-    The symbol is URL-encoded, so that it can hold any characters and still be read back.
+    Names are short whatever the symbol, and `forecast_csv_symbols` maps them to the exact symbols.
     """
-    name = f"concat(url_encode(symbol), '{NAME_SUFFIX}') AS name"
-    files = distribute(forecast).selectExpr(name, *_headed(forecast))
-    writer = files.sortWithinPartitions("name", HEADINGS["date"]).write.partitionBy("name")
-    writer.options(**_OPTIONS).csv(outputs.claim(DATASET), mode="overwrite")
+    lines = distribute(forecast).selectExpr("symbol", f"{_NAME} AS name", *_headed(forecast))
+    with cached(lines):
+        ordered = lines.drop("symbol").sortWithinPartitions("name", HEADINGS["date"])
+        writer = ordered.write.partitionBy("name").options(**_OPTIONS)
+        together(
+            forecast.sparkSession,
+            lambda: writer.csv(outputs.claim(DATASET), mode="overwrite"),
+            lambda: outputs.save(SYMBOLS, lines.select("name", "symbol").distinct()),
+        )
 
 
 def read_per_symbol(
@@ -50,10 +60,9 @@ def read_per_symbol(
     # Left to itself, Spark would start a task for every folder just to list its one file.
     with changed_settings(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
         files = reader.csv(outputs.path(DATASET), mode="FAILFAST", enforceSchema=False)
-    return files.selectExpr(
-        f"url_decode(left(name, length(name) - {len(NAME_SUFFIX)})) AS symbol",
-        *(f"{HEADINGS[name]} AS {name}" for name in columns),
-    )
+    symbols = spark.read.schema("name string, symbol string").parquet(outputs.path(SYMBOLS))
+    values = (f"{HEADINGS[name]} AS {name}" for name in columns)
+    return files.join(symbols, "name").selectExpr("symbol", *values)
 
 
 def write_per_request(answers: DataFrame, outputs: Outputs) -> None:

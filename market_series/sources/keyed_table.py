@@ -1,32 +1,73 @@
 """Upserts on plain Parquet folders, for results that jobs and streams keep current."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from market_series.functions import expressions as sql
 from market_series.sources.folders import Folder
 
-# After every so many change sets, compact if they have grown to this share of the snapshot.
-COMPACTION_INTERVAL = 16
-COMPACTION_SHARE = 0.25
+# With more change sets than this, the newest are merged. An older part joins the merge unless it
+# is this many times their size, so a large snapshot is rewritten only for large changes.
+MAX_CHANGE_SETS = 8
+MERGE_RATIO = 4
+# A superseded part stays readable for this many further writes.
+RETAINED_WRITES = 3
 
-_PARTS = "[0-9]*-*"
+
+class Clustering(NamedTuple):
+    """An ordered key column, and SQL for the coarse span of it that gets a folder of its own."""
+
+    column: str
+    span: str = "0"
+
+
+BY_DATE = Clustering("date", "year(date)")
+
+
+class _Part(NamedTuple):
+    """A numbered folder. It stands in for all parts from number `since` on; 0 is a snapshot."""
+
+    number: int
+    since: int
+
+    @classmethod
+    def parse(cls, name: str) -> "_Part":
+        number, kind, *since = name.split("-")
+        return cls(int(number), 0 if kind == "snapshot" else int(since[0] if since else number))
+
+    @property
+    def name(self) -> str:
+        kinds = {0: "snapshot", self.number: "changes"}
+        return f"{self.number:010d}-{kinds.get(self.since, f'merged-{self.since}')}"
 
 
 class KeyedTable:
-    """A snapshot and the numbered change sets after it. A key's rows are those written last.
+    """A snapshot and a bounded number of change sets after it. A key's rows are those written last.
 
-    An upsert costs what it changes, not what the table holds. Every write goes to a new folder
-    that counts once Spark has marked it `_SUCCESS`, so a write that is cut short leaves the table
-    as it was, and a DataFrame that was read earlier stays valid. One writer at a time is assumed.
+    Every write goes to a new folder that counts once Spark has marked it `_SUCCESS`, so a write
+    that is cut short leaves the table as it was. An instance removes the parts that it wrote itself
+    once they have been superseded for `RETAINED_WRITES` writes, and never those of an earlier run.
+    One writer at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        clustering: Clustering | None = None,
+    ):
+        self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, _version int"
         self._key = list(key)
+        self._clustering = clustering
+        self._written: list[_Part] = []
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -34,65 +75,108 @@ class KeyedTable:
 
     def size(self) -> int:
         """The bytes that reading the table takes in."""
-        return sum(map(self._folder.size, self._live_parts()))
+        return sum(self._folder.size(part.name) for part in self._live_parts())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(lambda part: part)
+        return self._overlay(self._live_parts(), self._scan)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows within the range of the clustering column that `rows` cover.
+
+        Folders of other spans are not even listed. This runs a job over `rows`.
+        """
+        parts = self._live_parts()
+        return self._overlay(parts, self._scan_near(rows) if parts else self._scan)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `wanted`, whose columns are all key columns."""
-        keys = wanted.distinct()
-        return self._read(lambda part: part.join(keys, keys.columns, "left_semi"))
+        keys, parts = wanted.distinct(), self._live_parts()
+        prunable = parts and self._clustering and self._clustering.column in wanted.columns
+        scan = self._scan_near(wanted) if prunable else self._scan
+        return self._overlay(parts, lambda some: scan(some).join(keys, keys.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add the rows of every key in `rows`, and return them as they were stored."""
         parts = self._live_parts()
-        written = self._write(rows, "changes" if parts else "snapshot")
-        if parts and len(parts) % COMPACTION_INTERVAL == 0:
-            snapshot, *changes = map(self._folder.size, self._live_parts())
-            if sum(changes) > COMPACTION_SHARE * snapshot:
-                self.compact()
-        return self._folder.read([written], self._schema).drop("_version")
+        written = self._write(rows, since=None if parts else 0)
+        if len(parts) > MAX_CHANGE_SETS:
+            self._merge(self._due_for_merging([*parts, written]))
+        return self._scan([written]).drop("_version")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Write `rows` as a new snapshot. Folders before it are no longer read."""
-        self._write(rows, "snapshot")
+        self._write(rows, since=0)
 
-    def compact(self) -> None:
-        """Fold the change sets into a new snapshot."""
-        clustered = self.read().hint("rebalance", self._key[0]).sortWithinPartitions(self._key)
-        self.replace_all(clustered)
+    def _due_for_merging(self, parts: list[_Part]) -> list[_Part]:
+        sizes = [self._folder.size(part.name) for part in parts]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= MERGE_RATIO * sum(sizes[first:]):
+            first -= 1
+        return parts[first:]
 
-    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Lay the changes over the snapshot, after narrowing both so that less is joined."""
-        parts = self._live_parts()
-        snapshot = narrow(self._folder.read(parts[:1], self._schema))
+    def _merge(self, parts: list[_Part]) -> None:
+        leading = self._clustering.column if self._clustering else self._key[0]
+        self._write(self._overlay(parts, self._scan).hint("rebalance", leading), parts[0].since)
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self._folder.read([part.name for part in parts], self._schema)
+
+    def _scan_near(self, rows: DataFrame) -> Callable[[list[_Part]], DataFrame]:
+        column, span = self._clustering
+        extent = rows.selectExpr(f"collect_set({span})", f"min({column})", f"max({column})")
+        spans, low, high = (values[0].as_py() for values in extent.toArrow().columns)
+
+        def scan(parts: list[_Part]) -> DataFrame:
+            names = (f"{part.name}/_span={value}" for part in parts for value in spans)
+            stored = self._folder.read(list(filter(self._folder.has, names)), self._schema)
+            return stored.where(f"{column} >= {sql.literal(low)} AND {column} <= {sql.literal(high)}")
+
+        return scan
+
+    def _overlay(self, parts: list[_Part], scan: Callable[[list[_Part]], DataFrame]) -> DataFrame:
+        """Lay the later parts over the first, which is the only one that can be large."""
+        base = scan(parts[:1])
         if len(parts) < 2:
-            return snapshot.drop("_version")
-        changes = narrow(self._folder.read(parts[1:], self._schema))
-        unchanged = snapshot.join(changes, self._key, "left_anti")
+            return base.drop("_version")
+        changes = scan(parts[1:])
+        unchanged = base.join(changes, self._key, "left_anti")
         if len(parts) > 2:
             newest = f"max(_version) OVER (PARTITION BY {', '.join(self._key)}) AS _newest"
             changes = changes.selectExpr("*", newest).where("_version = _newest").drop("_newest")
         return changes.unionByName(unchanged).drop("_version")
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
+    def _write(self, rows: DataFrame, since: int | None) -> _Part:
         """Write the table's columns, absent ones as null, under a number that was never begun."""
-        last_begun = next(self._folder.matches(_PARTS), "0")
-        version = int(last_begun.partition("-")[0]) + 1
-        stamped = rows.withColumn("_version", F.lit(version)).to(StructType.fromDDL(self._schema))
-        name = f"{version:010d}-{kind}"
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._folder.path}/{name}")
-        return name
-
-    def _live_parts(self) -> list[str]:
-        """The newest complete snapshot, then the complete change sets after it."""
-        parts = []
-        for name in self._folder.matches(_PARTS):
-            if self._folder.has(f"{name}/_SUCCESS"):
-                parts.append(name)
-                if name.endswith("snapshot"):
-                    return parts[::-1]
-        return []
+        number = 1 + max((part.number for part in self._all_parts()), default=0)
+        part = _Part(number, number if since is None else since)
+        stamped = rows.withColumn("_version", F.lit(number)).to(StructType.fromDDL(self._schema))
+        writer = stamped.write
+        if self._clustering:
+            spanned = stamped.withColumn("_span", F.expr(self._clustering.span))
+            ordered = spanned.sortWithinPartitions("_span", self._clustering.column)
+            writer = ordered.write.partitionBy("_span")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self._folder.path}/{part.name}")
+        self._written.append(part)
+        self._retire()
+        return part
+
+    def _retire(self) -> None:
+        settled = self._written[:-RETAINED_WRITES]
+        for part in settled:
+            if any(later.since <= part.number < later.number for later in settled):
+                Folder(self._spark, f"{self._folder.path}/{part.name}").remove()
+                self._written.remove(part)
+
+    def _all_parts(self) -> list[_Part]:
+        return [_Part.parse(name) for name in self._folder.matches("[0-9]*-*")]
+
+    def _live_parts(self) -> list[_Part]:
+        """The complete parts that no other stands in for, beginning with a snapshot."""
+        live: list[_Part] = []
+        for part in self._all_parts():
+            superseded = live and part.number >= live[-1].since
+            if not superseded and self._folder.has(f"{part.name}/_SUCCESS"):
+                live.append(part)
+        return live[::-1] if live and not live[-1].since else []

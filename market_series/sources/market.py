@@ -6,13 +6,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.operators import bars, indicators
+from market_series.parameters import WHOLE_HISTORY, check_period
 from market_series.sources import schemas
+from market_series.sources.folders import Folder
+
+# Unless a number of files is given, a micro-batch takes in about this much for each core.
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 class Market:
-    """A folder in which each input is a Parquet file or directory called `<table>.parquet`."""
+    """A folder in which each input is a Parquet file or directory called `<table>.parquet`.
+
+    With a `period`, the history is cut to it before anything is computed from it.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, period: str = WHOLE_HISTORY):
+        check_period(period)
+        self._period = period
         self._spark = spark
         self._folder = str(data_dir).rstrip("/")
 
@@ -27,8 +37,14 @@ class Market:
         reader = self._spark.readStream.schema(schemas.INPUTS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a single file only by way of a pattern, hence the braces.
-        return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
+        else:
+            cores = self._spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        # The file source takes a single file only by way of a pattern, hence the braces. Under a
+        # pattern it would not recognise a directory's partition folders.
+        table = f"{name}.parquet"
+        single = Folder(self._spark, self._folder).has_file(table)
+        return reader.parquet(f"{self._folder}/{{{table}}}" if single else f"{self._folder}/{table}")
 
     def bars(self) -> DataFrame:
         """The clean daily bars."""
@@ -36,7 +52,10 @@ class Market:
 
     def history(self) -> DataFrame:
         """The clean daily bars, partitioned for work on each symbol's series."""
-        return bars.clean_history(self.table("daily_bars"))
+        rows = self.table("daily_bars")
+        if self._period != WHOLE_HISTORY:
+            rows = bars.filter_period(rows, self._period, self.as_of)
+        return bars.clean_history(rows)
 
     def closes(self) -> DataFrame:
         """The history with the close as its only value."""

@@ -3,11 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.sources.folders import Folder
-from market_series.sources.keyed_table import KeyedTable
+from market_series.sources.keyed_table import Clustering, KeyedTable
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,8 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"give an output folder, or set {SHARED_FOLDER_SETTING} to shared storage")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="market-series-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="market-series-")
 
 
 class Outputs:
@@ -59,6 +64,8 @@ class Outputs:
         stored = self._spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*rows.columns) if partition_by else stored
 
-    def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+    def table(
+        self, name: str, schema: str, key: Sequence[str], clustering: Clustering | None = None
+    ) -> KeyedTable:
         """A dataset that is updated by key from run to run."""
-        return KeyedTable(self._spark, self.path(name), schema, key)
+        return KeyedTable(self._spark, self.path(name), schema, key, clustering)

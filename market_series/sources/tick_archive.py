@@ -1,41 +1,56 @@
-"""A store that holds every tick exactly once, arranged by day."""
+"""A store that holds every tick exactly once, arranged by day and hour."""
+
+import math
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.functions.expressions import named
-from market_series.operators.ticks import IS_PRICED, days_covered, with_date
+from market_series.functions.expressions import SECONDS_PER_DAY, named
+from market_series.operators.ticks import IS_PRICED, with_date
 from market_series.sources import schemas
 from market_series.sources.folders import Folder
 
-_SCHEMA = f"{schemas.TICKS}, status string, date date"
-_DAY_FOLDERS = "status=*/date=*"
+# Beyond this many, neighbouring hours share one range in the filter on the stored ticks.
+MAX_RANGES = 32
+
+_STATUSES = ("archived", "quarantined")
+_FOLDERS = ("status", "date", "hour")
+_HOUR = f"INT(pmod(unix_seconds(ts), {SECONDS_PER_DAY}) DIV 3600) AS hour"
 
 
 class TickArchive:
-    """Parquet under `status=archived/date=...`, with unpriced ticks under `status=quarantined`.
+    """Parquet under `status=archived/date=.../hour=...`; unpriced ticks are `status=quarantined`.
 
     A copy can arrive any time after its tick, so no watermark could ever drop a key from streaming
-    state. The archive is that memory instead: new ticks are compared with the stored ones of their
-    own days. For the same reason, a batch can be repeated, even after a partial write.
+    state. The archive is that memory instead. For the same reason, a batch can be repeated, even
+    after a partial write. A lookup lists only the hours that it touches, and files are sorted, so
+    their statistics skip the minutes and running numbers that it does not.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        """All stored ticks, with their `status` and `date`."""
-        return self._folder.read(list(self._folder.matches(_DAY_FOLDERS)), _SCHEMA)
+        """All stored ticks, with the `status` that they are stored under and their `date`."""
+        archived, quarantined = (
+            self._read([f"status={status}"]).selectExpr("*", f"'{status}' AS status")
+            for status in _STATUSES
+        )
+        return with_date(archived.unionByName(quarantined))
+
+    def read_possible_copies(self, feed: DataFrame) -> DataFrame:
+        """Stored ticks, among them all that `feed` holds again. This runs a job."""
+        return self._read_around(feed, "{during} AND seq >= {first_seq}L AND seq <= {last_seq}L")
 
-    def read_days_of(self, feed: DataFrame) -> DataFrame:
-        """The stored ticks of the days that `feed` covers. Other days' files are not listed."""
-        folders = list(self._folder.matches(_DAY_FOLDERS))
-        days = {day.isoformat() for day in days_covered(feed)} if folders else set()
-        return self._folder.read([f for f in folders if f.rpartition("=")[2] in days], _SCHEMA)
+    def read_minutes_of(self, feed: DataFrame) -> DataFrame:
+        """Stored ticks, among them all of the minutes that `feed` has ticks in. This runs a job."""
+        return self._read_around(feed, "{during}")
 
     def append(self, fresh: DataFrame) -> None:
-        """Store ticks that `ticks.unseen` has found to be new."""
+        """Store ticks that `ticks.unseen` has found to be new, in few files for each hour."""
         status = f"IF({IS_PRICED}, 'archived', 'quarantined') AS status"
-        writer = with_date(fresh).selectExpr("*", status).write.partitionBy("status", "date")
+        placed = with_date(fresh).selectExpr("*", status, _HOUR).hint("rebalance", *_FOLDERS)
+        writer = placed.sortWithinPartitions(*_FOLDERS, "ts").write.partitionBy(*_FOLDERS)
         writer.parquet(self._folder.path, mode="append")
 
     def inventory(self) -> DataFrame:
@@ -48,3 +63,29 @@ class TickArchive:
             last_ts=f"max(ts) FILTER (WHERE {archived})",
         )
         return self.read().groupBy("symbol", "date").agg(*counts)
+
+    def _read(self, names: list[str]) -> DataFrame:
+        return self._folder.read(list(filter(self._folder.has, names)), schemas.TICKS)
+
+    def _read_around(self, feed: DataFrame, condition: str) -> DataFrame:
+        minute = "floor(unix_seconds(ts) / 60)"
+        extents = named(
+            start=f"min({minute}) * 60",
+            end=f"max({minute}) * 60 + 60",
+            first_seq="min(seq)",
+            last_seq="max(seq)",
+        )
+        # One row per hour, which the calendar keeps small.
+        by_hour = with_date(feed).selectExpr("*", _HOUR).groupBy("date", "hour").agg(*extents)
+        hours = sorted(by_hour.collect())
+        ranges = [
+            condition.format(
+                during=f"ts >= timestamp_seconds({some[0].start}) "
+                f"AND ts < timestamp_seconds({some[-1].end})",
+                first_seq=min(hour.first_seq for hour in some),
+                last_seq=max(hour.last_seq for hour in some),
+            )
+            for some in batched(hours, math.ceil(len(hours) / MAX_RANGES) or 1)
+        ]
+        names = [f"status={s}/date={h.date}/hour={h.hour}" for h in hours for s in _STATUSES]
+        return self._read(names).where(" OR ".join(ranges) or "false")

@@ -26,7 +26,7 @@ def stream_bar_upserts(
     """
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
     store = BarStore(spark, outputs)
-    store.seed(market.history())
+    store.seed(market)
     follow("bars", market.stream("bar_updates", pace.files_per_batch), store.absorb, outputs, pace)
     return store.bars.read()
 
@@ -44,7 +44,7 @@ def stream_forecast_refresh(
     """
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
     store = ForecastStore(spark, outputs, days)
-    store.seed(market.history())
+    store.seed(market)
     updates = market.stream("bar_updates", pace.files_per_batch)
     follow("forecasts", updates, store.absorb, outputs, pace)
     return store.forecasts.read().where("refreshed").drop("based_on", "refreshed")

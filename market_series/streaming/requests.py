@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.operators import portfolio, requests, trend
+from market_series.sources.keyed_table import Clustering
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 from market_series.streaming.runner import CATCH_UP, Pace, follow
@@ -21,7 +22,7 @@ def stream_analysis_requests(
     All trend lines are fitted at the start, into `trend_lines`, so a request costs one lookup.
     """
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
-    answers = outputs.table("answers", ANSWERS, ["request_id"])
+    answers = outputs.table("answers", ANSWERS, ["request_id"], Clustering("request_id"))
     lines = outputs.save("trend_lines", trend.fit_every_period(market.closes(), market.as_of))
 
     def absorb(batch: DataFrame) -> None:

@@ -5,15 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from market_series.session import changed_settings
 from market_series.sources.outputs import Outputs
 
+# Parquet keeps no usable statistics for Spark's default timestamps, so no file could be skipped.
+_SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is taken in.
 
     By default a job catches up with the files that are there and returns. With `every`, such as
-    '30 seconds', it keeps running until it is stopped. `files_per_batch` bounds a micro-batch.
+    '30 seconds', it keeps running until it is stopped. A micro-batch is bounded by
+    `files_per_batch`, or else by a size that suits the number of cores.
     """
 
     every: str | None = None
@@ -28,14 +33,15 @@ def follow(
 ) -> None:
     """Hand every micro-batch of `stream` to `absorb`, resuming from the job's checkpoint."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
         .foreachBatch(lambda batch, _: absorb(batch))
         .trigger(**trigger)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with changed_settings(stream.sparkSession, _SKIPPABLE_TIMESTAMPS):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.execution import cached
+from market_series.functions import expressions as sql
 from market_series.operators import alerts, portfolio, ticks
 from market_series.operators.skew import HotKeys
+from market_series.sources.keyed_table import BY_DATE, Clustering
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 from market_series.sources.tick_archive import TickArchive
@@ -15,6 +17,7 @@ MINUTE_CANDLES = (
     "symbol string, minute_start timestamp, open double, high double, low double, close double, "
     "volume double, n_ticks bigint, candle string"
 )
+BY_MINUTE = Clustering("minute_start", sql.utc_date("minute_start"))
 ALERTS = "symbol string, date date, side string, first_ts timestamp, extreme_price double"
 QUOTES = "symbol string, ts timestamp, seq bigint, price double"
 PORTFOLIO_VALUES = (
@@ -27,16 +30,16 @@ def stream_ticker(
 ) -> DataFrame:
     """Keep each symbol's latest price, its direction and the last 50 points in `ticker`.
 
-    The published points are all that is remembered: a tick that is not among the newest 50 can
-    never be so again.
+    Every batch publishes a whole new view, and that is all that is remembered: a tick that is not
+    among the newest 50 can never be so again.
     """
     outputs = Outputs(spark, output_dir)
     view = outputs.table("ticker", TICKER, ["symbol"])
 
     def absorb(batch: DataFrame) -> None:
         arrived = batch.select(*ticks.TICK_KEY, "price")
-        shown = view.read_matching(arrived.select("symbol")).select(*arrived.columns)
-        view.upsert(ticks.ticker_view(shown.unionByName(arrived)))
+        shown = view.read().select(*arrived.columns)
+        view.replace_all(ticks.ticker_view(shown.unionByName(arrived)))
 
     feed = Market(spark, data_dir).stream("ticks", pace.files_per_batch)
     follow("ticker", feed, absorb, outputs, pace)
@@ -51,7 +54,7 @@ def stream_tick_archive(
     archive = TickArchive(spark, outputs.path("tick_archive"))
 
     def absorb(batch: DataFrame) -> None:
-        archive.append(ticks.unseen(batch, archive.read_days_of(batch)))
+        archive.append(ticks.unseen(batch, archive.read_possible_copies(batch)))
 
     feed = Market(spark, data_dir).stream("ticks", pace.files_per_batch)
     follow("tick_archive", feed, absorb, outputs, pace)
@@ -68,11 +71,11 @@ def stream_minute_candles(
     """
     outputs = Outputs(spark, output_dir)
     archive = TickArchive(spark, outputs.path("candle_ticks"))
-    candles = outputs.table("minute_candles", MINUTE_CANDLES, ticks.MINUTE_KEY)
+    candles = outputs.table("minute_candles", MINUTE_CANDLES, ticks.MINUTE_KEY, BY_MINUTE)
 
     def absorb(batch: DataFrame) -> None:
-        stored = archive.read_days_of(batch)
-        with cached(ticks.unseen(batch, stored)) as fresh:
+        with cached(ticks.unseen(batch, archive.read_possible_copies(batch))) as fresh:
+            stored = archive.read_minutes_of(fresh)
             candles.upsert(ticks.minute_candles(fresh, stored))
             archive.append(fresh)
 
@@ -89,15 +92,15 @@ def stream_band_alerts(
     The bands are computed once at the start, into `bands`.
     """
     market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("band_alerts", ALERTS, alerts.ALERT_KEY)
+    table = outputs.table("band_alerts", ALERTS, alerts.ALERT_KEY, BY_DATE)
     # Sorted, so that Parquet statistics let each batch skip the bands that expired before it.
     by_expiry = alerts.bands_in_force(market.closes()).sortWithinPartitions("until")
     bands = outputs.save("bands", by_expiry)
 
     def absorb(batch: DataFrame) -> None:
-        raised = alerts.breaches(batch, bands)
-        earlier = table.read_matching(raised.select(*alerts.ALERT_KEY))
-        table.upsert(alerts.combine(earlier.unionByName(raised)))
+        with cached(alerts.breaches(batch, bands)) as raised:
+            earlier = table.read_matching(raised.select(*alerts.ALERT_KEY))
+            table.upsert(alerts.combine(earlier.unionByName(raised)))
 
     follow("band_alerts", market.stream("ticks", pace.files_per_batch), absorb, outputs, pace)
     return table.read()

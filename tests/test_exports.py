@@ -2,7 +2,6 @@
 
 import re
 from decimal import Decimal
-from urllib.parse import unquote, unquote_plus
 
 from market_series.operators import reports
 from market_series.plans import exports, models, trends_sql
@@ -30,13 +29,21 @@ def test_csv_files_hold_the_forecast(spark, data_dir, tmp_path):
     assert_same(read_back, wanted, "symbol date", **FIT_TOLERANCE)
     files = tables.csv_files(tmp_path / "forecast_csv")
     assert len(files) == len(expected.forecasts(data_dir))
+    symbols = dict(spark.read.parquet(f"{tmp_path}/forecast_csv_symbols").collect())
     for path, lines in files.items():
-        name = unquote(path.parent.name).removeprefix("name=").removesuffix("_forecast")
-        future = expected.forecasts(data_dir)[unquote_plus(name)]
+        future = expected.forecasts(data_dir)[symbols[path.parent.name.removeprefix("name=")]]
         assert ",".join(lines[0]) == "Date,Predicted_Close,BB_Upper,BB_Lower,RSI"
         assert [line["Date"] for line in lines] == [str(bar["date"]) for bar in future]
 
 
+def test_any_symbol_gets_a_file_and_is_read_back(spark, tmp_path):
+    symbols = ["株" * 300, "株" * 299 + "式", "", "../a", "A", "a"]
+    bars = [{"symbol": symbol, "date": day(0), "close": 1.0} for symbol in symbols]
+    read_back = exports.write_forecast_csv(spark, tables.write(tmp_path, daily_bars=bars), tmp_path)
+    assert sorted(row.symbol for row in read_back.collect()) == sorted(symbols * 7)
+    assert len(tables.csv_files(tmp_path / "forecast_csv")) == len(symbols)
+
+
 def test_forecast_report(spark, data_dir):
     report = exports.forecast_report(spark, data_dir)
 

@@ -47,10 +47,11 @@ def test_pooled_next_close(spark, data_dir):
             "symbol": last["symbol"],
             "based_on": last["date"],
             "last_close": last["close"],
-            "predicted_close": last["close"] * brute.predict(model, brute.relative(last)),
+            "predicted_close": last["close"] * brute.predict(model, brute.relative(last))
+            if last["close"] > 0
+            else None,
         }
         for *_, last in series
-        if last["close"] > 0
     )
     assert_same(forecasts.pooled_next_close(spark, data_dir), wanted, "symbol", **FIT_TOLERANCE)
 

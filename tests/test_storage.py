@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from market_series.plans import bars, refresh, refresh_sql, ticks
 from market_series.sources import keyed_table
 from market_series.sources.keyed_table import KeyedTable
+from market_series.sources.market import Market
 from market_series.sources.outputs import SHARED_FOLDER_SETTING, Outputs, shared_folder
+from market_series.sources.tick_archive import TickArchive
 from tests.support import expected, tables
 from tests.support.compare import assert_same, column, rows_of
 from tests.support.expected import FIT_TOLERANCE
@@ -54,13 +56,62 @@ def test_a_write_that_is_cut_short_does_not_count(spark, table, tmp_path):
 
 
 def test_change_sets_are_folded_into_a_snapshot(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACTION_INTERVAL", 3)
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
     for number in range(4):
         table.upsert(spark.createDataFrame([("a", number), (str(number), 0)], SCHEMA))
     assert content(table.read()) == [("0", 0), ("1", 0), ("2", 0), ("3", 0), ("a", 3)]
     assert all("5-snapshot" in path for path in table.read().inputFiles())
 
 
+def test_small_changes_merge_with_each_other_and_old_folders_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+    large = spark.range(100_000).selectExpr("string(id) AS key", "-1 AS value")
+    for _ in range(2):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).replace_all(large)
+
+    table, n_folders = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), []
+    for number in range(14):
+        table.upsert(spark.sql(f"SELECT '{number % 5}' AS key, {number} AS value"))
+        n_folders.append(len(list(tmp_path.iterdir())))
+
+    assert content(table.read().where("value >= 0")) == list(zip("01234", (10, 11, 12, 13, 9)))
+    assert table.read().count() == 100_000 and max(n_folders[8:]) <= max(n_folders[:8])
+    snapshots = sorted(path.name for path in tmp_path.glob("*-snapshot"))
+    assert snapshots == ["0000000001-snapshot", "0000000002-snapshot"]
+
+
+def test_merging_a_day_opens_neither_other_years_nor_the_input_history(spark, tmp_path):
+    history = [{"symbol": "A", "date": tables.day(n), "close": 1.0} for n in (-800, -400, 0, 1)]
+    data_dir = tables.write(tmp_path, daily_bars=history, bar_updates=[])
+    refresh.upsert_bars(spark, data_dir, tmp_path)
+    # These files are damaged on purpose, so that opening any of them fails.
+    untouched = [*tmp_path.glob("bars/*/_span=202[12]/*.parquet"), *tmp_path.glob("daily*/*")]
+    assert len(untouched) == 3
+    for path in untouched:
+        path.write_bytes(b"not Parquet")
+
+    update = {"update_id": 1, "fetched_at": instant(0), **history[-1], "close": 2.0}
+    refresh.upsert_bars(spark, tables.write(tmp_path, bar_updates=[update]), tmp_path)
+    stored = refresh.BarStore(spark, Outputs(spark, tmp_path)).bars
+    assert column(stored.read_near(Market(spark, data_dir).table("bar_updates")), "close") == [2]
+
+
+def test_the_archive_reads_as_little_for_a_late_batch_as_for_an_early_one(spark, tmp_path):
+    def feed(first, end):
+        ts = f"timestamp_seconds({instant(0).timestamp()} + id * 7) AS ts"
+        rows = spark.range(first, end, numPartitions=1)
+        return rows.selectExpr("'A' AS symbol", ts, "id AS seq", "1D AS price", "1L AS quantity")
+
+    archive = TickArchive(spark, str(tmp_path))
+    for first in range(0, 2000, 100):
+        if first % 600 == 100:
+            assert archive.read_possible_copies(feed(first, first + 100)).isEmpty()
+            assert 0 < archive.read_minutes_of(feed(first, first + 100)).count() < 9
+        archive.append(feed(first, first + 100))
+    days_later = feed(50_000, 50_100).union(feed(3, 4))
+    assert [row.seq for row in archive.read_possible_copies(days_later).collect()] == [3]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     shared = {SHARED_FOLDER_SETTING: "hdfs:///shared"}
@@ -122,11 +173,7 @@ def test_refreshes_that_stop_after_merging_the_bars_are_completed_by_a_rerun(
     assert_same(enriched, afresh, "symbol date")
 
 
-@pytest.mark.parametrize("listed_symbols", [0, refresh.MAX_LISTED_SYMBOLS])
-def test_only_rows_that_an_update_can_reach_are_rewritten(
-    spark, awkward_dir, tmp_path, monkeypatch, listed_symbols
-):
-    monkeypatch.setattr(refresh, "MAX_LISTED_SYMBOLS", listed_symbols)
+def test_only_rows_that_an_update_can_reach_are_rewritten(spark, awkward_dir, tmp_path):
     refresh.refresh_indicators(spark, awkward_dir, tmp_path)
 
     reachable = f"""SELECT symbol, date FROM ({refresh_sql.MERGED_BARS})

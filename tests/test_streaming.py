@@ -6,10 +6,12 @@ import threading
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from market_series.plans import indicators_sql, refresh_sql
+from market_series.plans import indicators, indicators_sql, refresh_sql
+from market_series.plans.ticks import ticks_to_daily_bars
 from market_series.sources.keyed_table import KeyedTable
 from market_series.sources.outputs import Outputs
 from market_series.sources.tick_archive import TickArchive
@@ -69,6 +71,30 @@ def test_stream_matches_batch(spark, sample_dir, job, streamed, check):
     check(job(spark, sample_dir), sample_dir)
 
 
+@every_stream
+def test_partitioned_input_is_read(spark, awkward_dir, tmp_path, job, streamed, check):
+    data = tmp_path / "data"
+    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{streamed}.parquet"))
+    rows = tables.arrow(streamed, tables.read(awkward_dir, streamed))
+    folder_column = "symbol" if "symbol" in rows.column_names else "forecast_days"
+    pq.write_to_dataset(rows, data / f"{streamed}.parquet", partition_cols=[folder_column])
+    check(job(spark, data), awkward_dir)
+
+
+def test_bars_built_from_ticks_can_be_streamed(spark, awkward_dir, tmp_path):
+    ticks_to_daily_bars(spark, awkward_dir, tmp_path)
+    in_batch = indicators.latest_indicators(spark, tmp_path)
+    assert_same(bars.stream_latest_indicators(spark, tmp_path), in_batch, "symbol")
+
+
+def test_the_ticker_stores_fifty_points_and_few_folders(spark, tmp_path):
+    for first in range(0, 400, 40):
+        tables.write(tmp_path, ticks=[("A", instant(n), n, 1.0, 1) for n in range(first, first + 40)])
+    view = ticks.stream_ticker(spark, tmp_path, tmp_path, Pace(files_per_batch=1))
+    assert column(spark.read.parquet(*view.inputFiles()), "seq", "seq") == list(range(350, 400))
+    assert len(list(Path(tmp_path, "ticker").iterdir())) == 4
+
+
 @every_stream
 @pytest.mark.usefixtures("low_skew_threshold")
 def test_shuffled_batches_and_restarts_change_nothing(
@@ -101,6 +127,7 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
 
     with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "upsert", failing_in_a_stream(KeyedTable.upsert))
+        patch.setattr(KeyedTable, "replace_all", failing_in_a_stream(KeyedTable.replace_all))
         patch.setattr(TickArchive, "append", failing_in_a_stream(TickArchive.append))
         with pytest.raises(StreamingQueryException, match="storage went away"):
             job(spark, awkward_dir, tmp_path)
