@@ -1,32 +1,64 @@
 """Connected components by alternating star operations (Kiveris et al., 2014)."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions.expressions import named
+from market_series.llm.common.batches import portions
 from market_series.llm.common.groups import with_totals
 from market_series.llm.common.staging import Stage
 
+# How many edges a task contracts at a time.
+TASK_EDGES = 1_000_000
+
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """`node, root` for every linked node but the smallest of its component, which is the root.
 
-    `links` has two id columns. The number of passes is polylogarithmic even for long chains, the
-    number of edges never grows, and no task gathers the neighbours of a hub.
+    `links` has two id columns. In each pass, tasks first contract the edges that they hold. The
+    number of passes is polylogarithmic even for long chains, the number of edges never grows, and
+    no task gathers the neighbours of a hub.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = stage(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while not _is_star_forest(edges):
+    edges = stage(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
+    while n_edges := edges.count():
+        shares = edges.coalesce(math.ceil(n_edges / TASK_EDGES))
+        edges = stage(shares.mapInArrow(_contract, "node long, root long"))
+        if _is_star_forest(edges):
+            break
         edges = stage(_small_star(stage(_large_star(edges))))
     return edges
 
 
+def local_roots(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids in two rows of edge ends, and the smallest id that each can reach."""
+    ids, ends = np.unique(edges, return_inverse=True)
+    parents = np.arange(len(ids))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while (parents[parents] != parents).any():
+            parents = parents[parents]
+        ends = parents[ends]
+    return ids, ids[parents]
+
+
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
     """Add as `name` the root of each row's `node`, which is the node itself if it has no link."""
     roots = components.select(F.col("node").alias(node), F.col("root").alias(name))
     return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for portion in portions(batches, len, TASK_EDGES):
+        nodes, roots = local_roots(np.hstack([np.array(b.columns, np.int64) for b in portion]))
+        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (node, other)")
 

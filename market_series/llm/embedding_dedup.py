@@ -7,7 +7,7 @@ many dimensions evenly, no exact method can avoid comparing most blocks of a lab
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from market_series.functions.expressions import named
 from market_series.llm import cover_tree
 from market_series.llm.common.batches import map_tuples, ranges
-from market_series.llm.common.components import connected_components, with_component
+from market_series.llm.common.components import connected_components, local_roots, with_component
 from market_series.llm.common.groups import with_totals
 from market_series.llm.common.inputs import one_row_per_id
 from market_series.llm.common.staging import Stage, materialise, staging
@@ -163,7 +163,7 @@ def _block_pairs(placed: DataFrame, threshold: float, block_vectors: int, stage:
     )
 
 
-def _traverse(block_pairs: DataFrame, threshold: float, report, schema: str) -> DataFrame:
+def _traverse(block_pairs: DataFrame, threshold: float, report: Callable, schema: str) -> DataFrame:
     """Traverse each pair of blocks, and let `report` turn its matches into a batch of rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,11 +218,10 @@ def _summarise(ours: _Block, theirs: _Block, matches: Matches) -> pa.RecordBatch
     np.maximum.at(extents, centres, np.stack([matches.our_sizes, matches.their_sizes]))
     places = np.arange(len(ids))
     edges = np.hstack([centres, [np.repeat(places, extents), ranges(places, extents)]])
-    smallest = ids.copy()
-    while (smallest[edges[0]] != smallest[edges[1]]).any():
-        np.minimum.at(smallest, edges, smallest[edges[::-1]])
+    linked, roots = local_roots(ids[edges])
+    smallest = roots[np.searchsorted(linked, ids[matched])]
     return pa.record_batch(
-        {"class_id": ids[matched], "n_similar": counts[matched], "neighbour": smallest[matched]}
+        {"class_id": ids[matched], "n_similar": counts[matched], "neighbour": smallest}
     )
 
 

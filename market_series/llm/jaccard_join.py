@@ -128,26 +128,22 @@ def _allocate(postings: DataFrame) -> DataFrame:
     chosen to be the costliest. Units that find nothing are free and need no row.
     """
     # A key names its list of whole segments, and its complement names its list of deletions.
-    by_segment = postings.groupBy("doc_id", "band", "n_spare", "segment").agg(
-        *named(
-            exact_cost="sum(IF(whole, n_whole - int(is_home), 0))",
-            near_cost="sum(IF(whole, n_deletions, n_whole))",
-            exact_lists="collect_list(key) FILTER (WHERE whole AND n_whole > int(is_home))",
-            near_lists="collect_list(IF(whole, ~key, key)) "
-            "FILTER (WHERE IF(whole, n_deletions, n_whole) > 0)",
-        )
-    )
-    # The second unit is priced together with the first, so that it is never taken alone.
-    offers = "stack(2, 1, exact_cost, exact_lists, 2, exact_cost + near_cost, near_lists)"
-    units = by_segment.selectExpr("*", f"{offers} AS (unit, price, lists)").where("price > 0")
+    offers = """stack(2,
+        1, key, IF(whole, n_whole - int(is_home), 0),
+        2, IF(whole, ~key, key), IF(whole, n_deletions, n_whole)) AS (unit, list, cost)"""
     of_set = "PARTITION BY doc_id, band"
-    ranked = units.selectExpr(
-        "doc_id",
-        "lists",
-        f"row_number() OVER ({of_set} ORDER BY price DESC, unit DESC, segment) > n_spare AS chosen",
-        f"sum(price) OVER ({of_set}) AS centrality",
+    # The second unit is priced together with the first, so that it is never taken alone.
+    price = f"sum(cost) OVER ({of_set}, segment ORDER BY unit) AS price"
+    rank = f"dense_rank() OVER ({of_set} ORDER BY price DESC, unit DESC, segment) AS rank"
+    return (
+        postings.repartition("doc_id")
+        .selectExpr("doc_id", "band", "n_spare", "segment", offers)
+        .where("cost > 0 OR unit = 2")
+        .selectExpr("*", price)
+        .selectExpr("*", rank, f"sum(cost) OVER ({of_set}) AS centrality")
+        .where("rank > n_spare AND cost > 0")
+        .select("doc_id", "list", "centrality")
     )
-    return ranked.where("chosen").selectExpr("doc_id", "explode(lists) AS list", "centrality")
 
 
 def _central_partners(lookups: DataFrame) -> DataFrame:
@@ -181,33 +177,33 @@ def _pairs_across(
         leader=("max", "struct(centrality, family)"),
         lowest=("min", "family"),
         highest=("max", "family"),
+        n_entries=("sum", "1"),
     )
     mixed = surveyed.where("leader.centrality > 0 AND lowest < highest").selectExpr(
-        "list", "doc_id", "family", "asks", "family = leader.family AS in_core"
-    )
-    counted = with_totals(
-        stage(mixed),
-        ["list"],
+        "list",
         "doc_id",
-        n_core=("sum", "int(in_core AND NOT asks)"),
-        n_others=("sum", "int(NOT in_core AND NOT asks)"),
+        "family",
+        "asks",
+        "family = leader.family AS in_core",
+        f"int(ceil(n_entries / {TILE_SETS})) AS n_tiles",
     )
     sketches = map_tuples(sets, partial(_sketch, scheme), "doc_id long, size long, bits array<long>")
-    # Tiles of the others count up from 0, and those of the core down from -1.
-    tiled = stage(counted).join(stage(sketches), "doc_id").selectExpr(
-        "*", f"ceil(n_core / {TILE_SETS}) AS core_tiles", f"ceil(n_others / {TILE_SETS}) AS tiles"
-    )
-    own_tile = "IF(in_core, -1 - pmod(hash(doc_id), core_tiles), pmod(hash(doc_id), tiles))"
-    to_visit = "array_remove(sequence(IF(in_core, 0, -core_tiles), tiles), tiles)"
-    found = tiled.where("NOT asks").selectExpr("*", f"{own_tile} AS tile").alias("b")
-    asking = tiled.where("asks").selectExpr("*", f"explode({to_visit}) AS tile").alias("a")
+    tiled = stage(mixed.join(sketches, "doc_id"))
+    # Listed sets are dealt over tiles from 0 up, and asking core sets over tiles from -1 down. Only
+    # the sets outside the core visit all tiles of the other side.
+    own = "pmod(hash(doc_id), n_tiles)"
+    listed_in = f"IF(in_core, array({own}), array_append(sequence(-n_tiles, -1), {own}))"
+    asking_in = f"IF(in_core, array(-1 - {own}), sequence(0, n_tiles - 1))"
+    found = tiled.where("NOT asks").selectExpr("*", f"explode({listed_in}) AS tile").alias("b")
+    asking = tiled.where("asks").selectExpr("*", f"explode({asking_in}) AS tile").alias("a")
 
     p, q = scheme.threshold.as_integer_ratio()
     flips = " + ".join(f"bit_count(a.bits[{i}] ^ b.bits[{i}])" for i in range(signatures.SKETCH_WORDS))
     possible = f"""a.list = b.list AND a.tile = b.tile AND a.family != b.family
         AND b.size <= a.size AND {q} * b.size >= {p} * a.size
         AND {q + p}L * ({flips}) <= {q - p} * (a.size + b.size)"""
-    pairs = asking.join(found, F.expr(possible))
+    # The stored sketches compress so well that Spark would take them for small enough to broadcast.
+    pairs = asking.join(found.hint("merge"), F.expr(possible))
     ends = "a.doc_id, b.doc_id"
     return pairs.selectExpr(f"greatest({ends}) AS a", f"least({ends}) AS b").distinct()
 
