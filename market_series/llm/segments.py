@@ -2,6 +2,7 @@
 
 import math
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -32,13 +33,13 @@ class Tail(NamedTuple):
     rate: float
     decay: float
 
-    def surprise(self, score: float, n_words: int) -> float:
-        """Minus the logarithm of that expected number."""
-        return self.decay * score - math.log(self.rate * n_words)
-
     def p_value(self, score: float, n_words: int) -> float:
         """The chance that harmless text of that length has a segment at least as high."""
-        return -math.expm1(-math.exp(-self.surprise(score, n_words)))
+        return -math.expm1(-self.rate * n_words * math.exp(-self.decay * score))
+
+    def surprise(self, score: float, n_words: int) -> float:
+        """Minus the logarithm of that chance, as far as a double can tell."""
+        return -math.log(max(self.p_value(score, n_words), sys.float_info.min))
 
 
 class Words:

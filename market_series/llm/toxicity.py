@@ -2,8 +2,8 @@
 
 Words get log-odds under a Dirichlet prior (Monroe, Colaresi and Quinn, 2008). A linear scan finds
 all maximal segments of a text, an extreme-value tail fitted on harmless text says which of them are
-significant, and their summed surprise is mapped to a probability. Tail and map are fitted on scans
-with lexicons that have not seen the scanned document.
+significant, and their combined p-values are mapped to a probability. Tail and map are fitted on
+scans with lexicons that have not seen the scanned document.
 """
 
 import math
@@ -30,10 +30,10 @@ SIGNIFICANCE = 0.05
 
 N_FOLDS = 4
 # The prior's weight for each feature, in documents. It is split between the classes as text is.
-PRIOR_DOCUMENTS = 8.0
-# A feature needs this much log-odds, and a likelihood-ratio statistic that means p < 0.001.
-MIN_LOG_ODDS = 1.0
-MIN_G_STATISTIC = 10.83
+PRIOR_DOCUMENTS = 2.0
+# A feature needs this much log-odds, and a likelihood-ratio statistic that means p < 0.00001.
+MIN_LOG_ODDS = 2.5
+MIN_G_STATISTIC = 19.5
 # The least that an ordinary word counts against a passage.
 MIN_DRIFT = 0.01
 # How much text a task takes apart at a time.
@@ -221,21 +221,21 @@ def _scan_held_out(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
 
 
 def _fit_tail(clean: list[Row]) -> Tail:
-    """Peaks over a threshold: the rate and mean height of the segments of harmless text.
+    """Peaks over a threshold: the rate and median height of the segments of harmless text.
 
-    One imagined segment with the decay of 1 that true log-odds have keeps both defined.
+    The median ignores the odd text that repeats one word many times. One imagined segment keeps the
+    rate positive, and the decay is at most the 1 that true log-odds have.
     """
     n_words = 1 + sum(scan.weight * scan.n_words for scan in clean)
     n_peaks = 1 + sum(scan.weight * len(scan.scores) for scan in clean)
-    excess = 1 + sum(scan.weight * (s - MIN_LOG_ODDS) for scan in clean for s in scan.scores)
-    decay = min(1.0, n_peaks / excess)
+    excess = np.median([s - MIN_LOG_ODDS for scan in clean for s in scan.scores] or [0])
+    decay = math.log(2) / max(float(excess), math.log(2))
     return Tail(n_peaks / n_words * math.exp(decay * MIN_LOG_ODDS), decay)
 
 
 def _evidence(tail: Tail, scores: Sequence[float], n_words: int) -> float:
-    """The summed surprise of a text's significant segments, on a logarithmic scale."""
-    significant = (s for s in scores if tail.p_value(s, n_words) <= SIGNIFICANCE)
-    return math.log1p(sum(tail.surprise(s, n_words) for s in significant))
+    """Fisher's combination of the p-values of a text's segments, on a logarithmic scale."""
+    return math.log1p(sum(tail.surprise(s, n_words) for s in scores))
 
 
 def _fit_curve(scans: list[Row], tail: Tail) -> tuple[float, float]:
