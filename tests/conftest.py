@@ -49,6 +49,21 @@ def settings(spark):
     return partial(changed_settings, spark)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all Parquet tables that are written during a test."""
+    plans = []
+    writer = type(spark.range(0).write)
+    write = writer.parquet
+
+    def record(self, *arguments, **options):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(writer, "parquet", record)
+    return plans
+
+
 @pytest.fixture
 def low_skew_threshold(settings):
     """Let keys count as hot in inputs as small as those of the tests."""

@@ -1,6 +1,7 @@
-"""Comparing results as sets of keyed rows."""
+"""Comparing results as sets of keyed rows, and checking their plans."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,12 @@ def assert_same(actual, expected, key, relative=1e-9, absolute=1e-9):
     assert not differences, (len(differences), differences[:5])
 
 
+def assert_scalable(plans):
+    """No plan pairs all rows, sends them to one task or calls Python for each."""
+    unscalable = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython"
+    assert not re.findall(unscalable, "".join(plans))
+
+
 def _by_key(result, key):
     rows = rows_of(result)
     keyed = {tuple(row[name] for name in key.split()): row for row in rows}
