@@ -11,7 +11,7 @@ from market_series.sources.outputs import Outputs
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Write the query's result under its own name. Cluster settings come from `spark-submit`."""
-    parser = argparse.ArgumentParser(prog="python -m market_series.llm", description=queries.__doc__)
+    parser = argparse.ArgumentParser("python -m market_series.llm", description=queries.__doc__)
     subcommands = parser.add_subparsers(dest="name", metavar="query", required=True)
     for name, query in inspect.getmembers(queries, inspect.isfunction):
         if query.__module__ == queries.__name__:

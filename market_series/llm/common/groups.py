@@ -24,7 +24,8 @@ def with_totals(
     )
     over = f"OVER (PARTITION BY {', '.join(keys)})"
     combined = (f"{function}({name}) {over} AS {name}" for name, (function, _) in totals.items())
-    return salted.join(partial.selectExpr(*keys, "_salt", *combined), [*keys, "_salt"]).drop("_salt")
+    whole = partial.selectExpr(*keys, "_salt", *combined)
+    return salted.join(whole, [*keys, "_salt"]).drop("_salt")
 
 
 def with_shuffled_offsets(

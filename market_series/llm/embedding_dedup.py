@@ -1,7 +1,7 @@
 """Exact near-duplicate search among embeddings, by dual traversal of cover trees.
 
 Spark holds the top of each label's tree: cells around pivots, cut into blocks of bounded size. It
-prunes pairs of cells by their covering radii, and every remaining pair of blocks is one traversal of
+prunes pairs of cells by their covering radii, and each remaining pair of blocks is one traversal of
 their two `cover_tree`s. How much is pruned depends on how clustered the vectors are. If they fill
 many dimensions evenly, no exact method can avoid comparing most blocks of a label.
 """
@@ -92,10 +92,10 @@ def _prepare(
             "vec_id",
             class_id=("min", "vec_id"),
             copies=("sum", "1"),
-        ).selectExpr("vec_id", "class_id", "copies", "scope", "IF(vec_id = class_id, vector, NULL) v")
+        ).withColumn("vector", F.expr("IF(vec_id = class_id, vector, NULL)"))
     )
     lone = units.where("vector IS NULL").selectExpr("vec_id", "vec_id AS class_id")
-    points = usable.where("vec_id = class_id").selectExpr("scope", "vec_id", "copies", "v AS vector")
+    points = usable.where("vec_id = class_id").select("scope", "vec_id", "copies", "vector")
     placed = stage(_assign_cells(points, block_vectors, stage))
     block_pairs = _block_pairs(placed, threshold, block_vectors, stage)
     return usable.select("vec_id", "class_id").unionByName(lone), block_pairs
@@ -127,7 +127,9 @@ def _assign_cells(points: DataFrame, block_vectors: int, stage: Stage) -> DataFr
     return portions.applyInArrow(nearest, schema)
 
 
-def _block_pairs(placed: DataFrame, threshold: float, block_vectors: int, stage: Stage) -> DataFrame:
+def _block_pairs(
+    placed: DataFrame, threshold: float, block_vectors: int, stage: Stage
+) -> DataFrame:
     """Build a tree for each block, and pair the blocks of cells that are within reach."""
     innermost = "min_by(struct(vector, radius), struct(radius, vec_id))"
     cells = stage(

@@ -17,7 +17,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from market_series.functions.expressions import named
 from market_series.llm import signatures
 from market_series.llm.common.batches import map_tuples
 from market_series.llm.common.collisions import Entries, colliding_entries
@@ -58,7 +57,8 @@ def find_near_copies(
         )
         contenders = stage(_screen(documents, classes, scheme))
         sets = stage(documents.join(contenders, "doc_id", "left_semi"))
-        linked = with_component(classes, _components(sets, scheme, stage), "class_id", "component_id")
+        components = _components(sets, scheme, stage)
+        linked = with_component(classes, components, "class_id", "component_id")
         return materialise(linked.select("doc_id", "n_shingles", "component_id"))
 
 
@@ -187,7 +187,8 @@ def _pairs_across(
         "family = leader.family AS in_core",
         f"int(ceil(n_entries / {TILE_SETS})) AS n_tiles",
     )
-    sketches = map_tuples(sets, partial(_sketch, scheme), "doc_id long, size long, bits array<long>")
+    schema = "doc_id long, size long, bits array<long>"
+    sketches = map_tuples(sets, partial(_sketch, scheme), schema)
     tiled = stage(mixed.join(sketches, "doc_id"))
     # Listed sets are dealt over tiles from 0 up, and asking core sets over tiles from -1 down. Only
     # the sets outside the core visit all tiles of the other side.
@@ -198,7 +199,8 @@ def _pairs_across(
     asking = tiled.where("asks").selectExpr("*", f"explode({asking_in}) AS tile").alias("a")
 
     p, q = scheme.threshold.as_integer_ratio()
-    flips = " + ".join(f"bit_count(a.bits[{i}] ^ b.bits[{i}])" for i in range(signatures.SKETCH_WORDS))
+    words = range(signatures.SKETCH_WORDS)
+    flips = " + ".join(f"bit_count(a.bits[{i}] ^ b.bits[{i}])" for i in words)
     possible = f"""a.list = b.list AND a.tile = b.tile AND a.family != b.family
         AND b.size <= a.size AND {q} * b.size >= {p} * a.size
         AND {q + p}L * ({flips}) <= {q - p} * (a.size + b.size)"""

@@ -108,7 +108,10 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = leaves.groupBy(*parent, level).agg(
             *named(weight=f"max({level}_weight)", capacity=f"sum(available) * {recipe.max_epochs}")
         )
-        funded = nodes.join(granted, parent) if parent else nodes.withColumn("budget", F.lit(wanted))
+        if parent:
+            funded = nodes.join(granted, parent)
+        else:
+            funded = nodes.withColumn("budget", F.lit(wanted))
         granted = _share_among_siblings(funded, parent, level)
     return leaves.join(granted, LEVELS).selectExpr(
         *LEVELS, "available", "bigint(round(budget)) AS budget"

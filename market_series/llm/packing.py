@@ -39,7 +39,7 @@ def cut_documents(
 ) -> DataFrame:
     """Tokenize each document, append `end_id`, and cut it into pieces for `pack`.
 
-    `tokenizer` is a JSON definition. Returns `doc_id, start, length, doc_tokens, ids`, with every id
+    `tokenizer` is a JSON definition. Returns `doc_id, start, length, doc_tokens, ids`, with each id
     in exactly one piece. A document leaves about `max_padding` of its length unused at most, and a
     larger value makes fewer cuts.
 
@@ -99,7 +99,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     regular = ranked.where("rank DIV class < n_full").selectExpr(
         "doc_id", "start", "length", "first_id + rank DIV class AS sequence_id"
     )
-    places = regular.unionByName(_pack_remainders(ranked.where("rank DIV class >= n_full"), capacity))
+    remainders = ranked.where("rank DIV class >= n_full")
+    places = regular.unionByName(_pack_remainders(remainders, capacity))
     before = "PARTITION BY sequence_id ORDER BY doc_id, start ROWS UNBOUNDED PRECEDING"
     layout = places.selectExpr(
         "doc_id", "start", "sequence_id", f"sum(length) OVER ({before}) - length AS offset"
@@ -148,6 +149,7 @@ def _pack_remainders(remainders: DataFrame, capacity: int) -> DataFrame:
             chosen[piece] = np.argmax(room >= length)
             room[chosen[piece]] -= length
         sequence_ids = pa.array(table["next_id"].to_numpy() + chosen)
-        return table.select(["doc_id", "start", "length"]).append_column("sequence_id", sequence_ids)
+        pieces = table.select(["doc_id", "start", "length"])
+        return pieces.append_column("sequence_id", sequence_ids)
 
     return remainders.groupBy("next_id").applyInArrow(first_fit, _PLACES)

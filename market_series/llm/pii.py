@@ -62,7 +62,7 @@ def find_personal_data(
     Positions count code points, and `end` is exclusive. Spans `by_form` are the leftmost
     non-overlapping matches of each of `FORMS` that pass its check: parts of at most 255, 13 to 19
     digits with a Luhn sum, or 9 to 15 digits. The others are all mentions of discovered identifiers
-    that overlap none of those. `seeds` may list more known identifiers as `kind, value`, also of new
+    that overlap none of those. `seeds` may list known identifiers as `kind, value`, also of new
     kinds. A value that fits two kinds takes the likelier, or the later name on a tie.
 
     Null and empty texts have no spans, and long ones are searched whole. Rows without an id are

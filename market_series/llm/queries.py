@@ -59,11 +59,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of well-formed personal data, and all spans found."""
     docs = read_table(spark, data_dir, "documents")
     kinds = ", ".join(f"'{kind}'" for kind in pii.KINDS)
-    entry = f"struct(array_position(array({kinds}), kind), start, concat_ws(':', kind, start, end) s)"
-    listed = "array_join(sort_array(collect_list({}) FILTER (WHERE {})).s, ',')".format
+    order = f"array_position(array({kinds}), kind), start"
+    entry = f"struct({order}, concat_ws(':', kind, start, end) AS span)"
+    listed = "array_join(sort_array(collect_list({}) FILTER (WHERE {})).span, ',')".format
     counts = {f"n_{kind}": f"count_if(by_form AND kind = '{kind}')" for kind in pii.KINDS}
     found = pii.find_personal_data(docs).groupBy("doc_id")
-    summary = found.agg(*named(**counts, base=listed(entry, "by_form"), spans=listed(entry, "true")))
+    lists = named(base=listed(entry, "by_form"), spans=listed(entry, "true"))
+    summary = found.agg(*named(**counts), *lists)
     return (
         docs.select("doc_id")
         .dropna()
@@ -84,7 +86,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, and its ids' checksum."""
     pieces = settings.training_pieces(read_table(spark, data_dir, "documents"))
     return packing.pack(pieces.drop("ids"))
 

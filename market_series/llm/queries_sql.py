@@ -3,7 +3,7 @@
 _LOWER_CASE = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
-_REACH = "reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)"
+_REACH = "reach AS (FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)"
 
 NEAR_COPY_GROUPS = rf"""
 WITH RECURSIVE worded AS (
@@ -63,7 +63,8 @@ SELECT page_id,
        sha1(payload) AS payload_digest,
        if(payload_bytes >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
        if(record_type = 'revisit', last_id, NULL) AS refers_to
-FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS last_id
+FROM (SELECT page_id, coalesce(html, '') AS payload,
+             max(page_id) OVER (PARTITION BY payload) AS last_id
       FROM pages)
 """
 

@@ -37,7 +37,7 @@ class Band(NamedTuple):
 
 @dataclass(frozen=True)
 class Scheme:
-    """Shingles of `n_words` words, and sets that are similar from a Jaccard index of `threshold`."""
+    """Shingles of `n_words` words, in sets that link from a Jaccard index of `threshold`."""
 
     n_words: int
     threshold: Fraction

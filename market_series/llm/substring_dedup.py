@@ -115,7 +115,7 @@ def _fragments(documents: DataFrame, stretches: DataFrame, min_length: int) -> D
 
 
 def _search_shard(fragments: pa.Table, min_length: int, batch_suffixes: int) -> pa.Table:
-    """The stretches that repeat. A part of a shard also returns the others, as `unsettled` bytes."""
+    """The stretches that repeat. A part of a shard also returns the others, as `unsettled`."""
     fragments = fragments.sort_by("doc_id")
     data = b"".join(fragments["bytes"].to_pylist())
     n_windows = fragments["n_windows"].to_numpy()
@@ -185,6 +185,7 @@ def _cut(rows: Iterator[tuple], min_length: int) -> Iterator[tuple]:
             continue
         starts, ends = np.sort(bounds[0::2]), np.sort(bounds[1::2]) + min_length - 1
         apart = starts[1:] > ends[:-1]
-        starts, ends = starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()
+        starts = starts[np.append(True, apart)].tolist()
+        ends = ends[np.append(apart, True)].tolist()
         kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
         yield doc_id, len(text), list(zip(starts, ends)), kept

@@ -64,11 +64,12 @@ class Archive:
         unique = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
         payloads = unique.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
         with staging(self._spark) as stage:
-            records = payloads.join(_revisits(payloads, min_revisit_bytes, stage), "page_id", "left")
+            revisits = _revisits(payloads, min_revisit_bytes, stage)
+            records = payloads.join(revisits, "page_id", "left")
             map_tuples(records, write_bundles, _INDEX).write.parquet(f"{uri}/index")
 
     def index(self) -> DataFrame:
-        """`record_id, page_id, bundle, frame`, and the record's `offset` and `length` in that frame."""
+        """`record_id, page_id, bundle, frame`, and the record's `offset` and `length` there."""
         return self._spark.read.schema(_INDEX).parquet(f"{self._uri}/index")
 
     def read(self) -> DataFrame:
@@ -91,7 +92,7 @@ class Archive:
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """Give revisits their response's `columns`: the payload, or values that are null without one."""
+    """Give revisits their response's `columns`: the payload, or what is null without one."""
     linked = records.selectExpr("*", "coalesce(refers_to, page_id) AS _response")
     inherited = {f"_{name}": ("max", name) for name in columns}
     filled = with_totals(linked, ["_response"], "page_id", **inherited)

@@ -7,18 +7,3 @@ from market_series.session import changed_settings
 def few_partitions(spark):
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         yield
-
-
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of all tables that are written during a test."""
-    plans = []
-    writer = type(spark.range(0).write)
-    write = writer.parquet
-
-    def record(self, *arguments, **options):
-        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
-        write(self, *arguments, **options)
-
-    monkeypatch.setattr(writer, "parquet", record)
-    return plans

@@ -13,7 +13,7 @@ CLASHING = (
 
 
 def frame(spark, rows, columns=DOCUMENTS):
-    """A DataFrame of tuples, in which absent trailing values are null, with the clashing columns."""
+    """A DataFrame of tuples, with null for absent trailing values, and the clashing columns."""
     table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
     for name in CLASHING:
         table = table.append_column(name, pa.array(["clash"] * len(table), pa.string()))

@@ -18,7 +18,8 @@ NO_SHORTCUTS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJ
 
 
 def test_kept_documents_come_once_with_all_their_columns(spark):
-    docs = corpus.frame(spark, [(1, "a", "en"), (1, "b", "de"), (1, "b", "fr"), (2, "c"), (None, "d")])
+    rows = [(1, "a", "en"), (1, "b", "de"), (1, "b", "fr"), (2, "c"), (None, "d")]
+    docs = corpus.frame(spark, rows)
     kept = keep_documents(docs, docs.where("text != 'c'"))
     assert kept.columns == docs.columns
     assert [row[:3] for row in kept.collect()] == [(1, "b", "fr")]
@@ -48,7 +49,7 @@ def test_offsets_are_gapless_and_the_same_for_any_partitioning(spark, settings):
 
 
 @pytest.mark.parametrize("task_edges", [20, components.TASK_EDGES])
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, settings, monkeypatch, task_edges):
+def test_components_of_a_chain_a_hub_and_random_links(spark, settings, monkeypatch, task_edges):
     monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     generator = random.Random(0)
     chain = generator.sample(range(40), 40)

@@ -27,7 +27,7 @@ def links_of(rows, threshold):
     usable = {
         vec_id: (np.array(vector) / math.hypot(*vector), (label, len(vector)))
         for vec_id, vector, label in rows
-        if None not in (vec_id, label, vector, *(vector or ())) and 0 < math.hypot(*vector) < math.inf
+        if vector and None not in (vec_id, label, *vector) and 0 < math.hypot(*vector) < math.inf
     }
     return [
         (a, b)
@@ -53,7 +53,8 @@ def test_links_and_components_with_odd_vectors(spark, monkeypatch, block_vectors
         for n, root in corpus.components(ids, links).items()
     ]
     vectors = corpus.frame(spark, rows, COLUMNS)
-    assert_same(embedding_dedup.find_near_duplicates(vectors, 0.93, block_vectors), expected, "vec_id")
+    found = embedding_dedup.find_near_duplicates(vectors, 0.93, block_vectors)
+    assert_same(found, expected, "vec_id")
 
 
 def test_pairs_are_listed_once_between_classes(spark):

@@ -37,7 +37,7 @@ def test_groups_are_the_same_whichever_digests_are_broadcast(spark, counters):
 def test_only_frequent_digests_are_broadcast_and_their_counts_are_exact(spark):
     digest = "binary(IF(id % 3 = 0, 'hot', string(id DIV 3))) AS digest"
     digests = spark.range(900, numPartitions=4).selectExpr("id AS doc_id", digest)
-    assert list(map(tuple, exact_dedup.heavy_hitters(digests, 10).collect())) == [(b"hot", 897, 300)]
+    assert exact_dedup.heavy_hitters(digests, 10).collect() == [(b"hot", 897, 300)]
 
 
 def test_no_documents(spark):

@@ -41,7 +41,8 @@ def edited(words, generator, n_edits):
 
 
 def test_odd_texts_and_pairs_on_either_side_of_the_threshold(spark):
-    texts = ["One two", "one\tTWO\n", "one two three", "É b", "é b", "a\xa0b", "a b", "x " * 9, "x " * 5]
+    texts = ["One two", "one\tTWO\n", "one two three", "É b", "é b", "a\xa0b", "a b"]
+    texts += ["x " * 9, "x " * 5]
     for size in range(5, 130, 5):
         words = corpus.prose(size, size + 4)
         texts += [" ".join(words), " ".join(words[: size * 4 // 5 + 4 - size % 2])]

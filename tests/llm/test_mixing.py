@@ -43,18 +43,20 @@ def test_draws_are_a_seeded_prefix_of_whole_epochs(spark):
 
     def draws(**changes):
         by_source = defaultdict(list)
-        for row in sorted(mix(docs, replace(recipe, **changes)).collect(), key=lambda r: r.position):
+        for row in mix(docs, replace(recipe, **changes)).orderBy("position").collect():
             by_source[row.source].append(row)
         return by_source
 
     drawn = draws()
     assert drawn.keys() == {"hot", "rare", "unknown"}
     for leaf in drawn.values():
-        assert [*(row.position for row in leaf), 500] == [0, *accumulate(r.tokens_taken for r in leaf)]
+        ends = accumulate(row.tokens_taken for row in leaf)
+        assert [*(row.position for row in leaf), 500] == [0, *ends]
         assert all(row.tokens_taken == row.n_tokens == 1 + row.doc_id % 9 for row in leaf[:-1])
     assert set(Counter(row.doc_id for row in drawn["hot"]).values()) == {1}
     rare = [row.doc_id for row in drawn["rare"]]
-    assert sorted(rare[:40]) == sorted(rare[40:80]) == [*range(0, 400, 10)] != rare[:40] != rare[40:80]
+    first, second = rare[:40], rare[40:80]
+    assert sorted(first) == sorted(second) == [*range(0, 400, 10)] != first != second
 
     hot, more, other = (
         [row.doc_id for row in result["hot"]]

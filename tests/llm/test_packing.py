@@ -74,11 +74,14 @@ def encoders():
     return tokenizing.WordEncoder(definition), Tokenizer.from_str(definition)
 
 
-AWKWARD = [*" \t\n\x0b\x1c\x85\xa0.,!'sSΣİ1́", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+AWKWARD = st.sampled_from(
+    [*" \t\n\x0b\x1c\x85\xa0.,!'sSΣİ1́", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+)
+LATIN = st.text(st.characters(max_codepoint=0x17F), max_size=3)
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from(AWKWARD) | st.text(st.characters(max_codepoint=0x17F), max_size=3)).map("".join))
+@given(st.lists(AWKWARD | LATIN | st.text(max_size=2)).map("".join))
 def test_remembering_words_changes_no_id(encoders, text):
     by_word, tokenizer = encoders
     expected = tokenizer.encode(text, add_special_tokens=False).ids

@@ -26,7 +26,8 @@ PLAIN_RULES = {
 
 def test_forms_match_the_plain_expressions(spark):
     generator = random.Random(0)
-    parts = [*"@.-_+( )\n0😀é", "a@b.c", "10.0.0.1", "0255", "256", "4111 1111 1111 1111", "+1 555 0100"]
+    parts = [*"@.-_+( )\n0😀é", "a@b.c", "10.0.0.1", "0255", "256"]
+    parts += ["4111 1111 1111 1111", "+1 555 0100"]
     texts = ["".join(generator.choices(parts, k=40)) for _ in range(300)]
     rows = corpus.with_odd_rows([*texts, "a@b.c_d@e.f", "999.1.2.3.4", "1.2.3.4.5.6.7.8"])
     expected = [
@@ -45,7 +46,8 @@ def test_very_long_runs_are_searched_to_their_end(spark):
     runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000, "a." * 100_000, "12 ba " * 20_000]
     docs = corpus.frame(spark, [(n, f"{run}, jo@example.org") for n, run in enumerate(runs)])
     found = pii.find_personal_data(docs).collect()
-    assert sorted(row[:3] for row in found) == [(n, "email", len(r) + 2) for n, r in enumerate(runs)]
+    expected = [(n, "email", len(run) + 2) for n, run in enumerate(runs)]
+    assert sorted(row[:3] for row in found) == expected
 
 
 def test_patterns_lead_to_identifiers_and_those_to_further_patterns(spark):

@@ -61,7 +61,8 @@ def test_the_sql_only_operators_run_no_python(spark, sample_dir, tmp_path, writt
 def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.01"))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    rows = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, data_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     hits = sum(row.predicted * row.toxic for row in rows)
     assert 2 * hits / sum(row.predicted + row.toxic for row in rows) >= 0.85
 
@@ -106,5 +107,7 @@ def test_task_code_loads_where_the_package_is_not_installed():
     classes = [segments.Lexicon, signatures.Scheme, suffix_arrays.SuffixArrayFamily]
     functions = [cover_tree.traverse, collisions._blocks, components._contract]
     shipped = cloudpickle.dumps([*classes, *functions, tokenizing.WordEncoder])
-    script = "import pickle, sys; sys.modules['market_series'] = None; pickle.load(sys.stdin.buffer)"
+    script = (
+        "import pickle, sys; sys.modules['market_series'] = None; pickle.load(sys.stdin.buffer)"
+    )
     subprocess.run([sys.executable, "-c", script], input=shipped, check=True)

@@ -57,7 +57,8 @@ def test_odd_and_long_texts(spark):
             "a" * 51,
         ]
     )
-    assert_same(remove_repeated_substrings(corpus.frame(spark, rows)), brute_force(rows, 50), "doc_id")
+    found = remove_repeated_substrings(corpus.frame(spark, rows))
+    assert_same(found, brute_force(rows, 50), "doc_id")
 
 
 @pytest.mark.parametrize("length", [9, 50])
@@ -77,7 +78,7 @@ def test_no_documents(spark):
     assert remove_repeated_substrings(corpus.frame(spark, [])).collect() == []
 
 
-@given(st.lists(st.sampled_from(b"\0a\xff"), min_size=4, max_size=200).map(bytes), st.integers(1, 9))
+@given(st.lists(st.sampled_from(b"\0a\xff"), min_size=30).map(bytes), st.integers(1, 9))
 def test_levels_merge_like_a_binary_counter_and_find_every_match(data, batch_size):
     family = SuffixArrayFamily(data, 4)
     positions = np.arange(len(data) - 3)

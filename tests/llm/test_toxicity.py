@@ -29,14 +29,16 @@ def document(seed, toxic):
 def model(spark):
     rows = [(n, document(n, n % 6 == 0)) for n in range(600)]
     rows += [(n, f"{rows[0][1]} {n}") for n in range(600, 3000, 6)]
-    labels = [(n, int(n % 6 == 0)) for n, _ in rows] + [(1, None), (None, 1), (-9, 1), (6, 0), (2, 0)]
+    labels = [(n, int(n % 6 == 0)) for n, _ in rows]
+    labels += [(1, None), (None, 1), (-9, 1), (6, 0), (2, 0)]
     docs = corpus.frame(spark, [*rows, rows[1], (-1, None)])
     return toxicity.fit(docs, spark.createDataFrame([*labels, (-1, 0)], LABELS))
 
 
 def test_unseen_documents_are_told_apart(spark, model):
     docs = corpus.frame(spark, [(n, document(n, n % 2)) for n in range(5000, 5200)])
-    assert {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()} == {*range(5000, 5200, 2)}
+    kept = toxicity.drop_toxic(docs, model).collect()
+    assert {row.doc_id for row in kept} == set(range(5000, 5200, 2))
 
 
 def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, model):
@@ -47,7 +49,8 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, model):
 def test_every_passage_of_a_long_text_is_located(spark, model):
     filler = " ".join(corpus.prose(0, 15_000))
     text = f"İ😀 Quexol ba vrynth, {filler} ZORBLAXES de quexol"
-    scored = toxicity.score(corpus.frame(spark, corpus.with_odd_rows([text, "ba"])), model).collect()
+    docs = corpus.frame(spark, corpus.with_odd_rows([text, "ba"]))
+    scored = toxicity.score(docs, model).collect()
     by_id = {row.doc_id: row for row in scored}
     assert sorted(row.doc_id for row in scored) == [-3, -2, -1, 0, 1, 1 << 40]
     found = [text[passage.start : passage.end] for passage in by_id[0].passages]
