@@ -130,7 +130,7 @@ class KeyedTable:
         def scan(parts: list[_Part]) -> DataFrame:
             names = (f"{part.name}/_span={value}" for part in parts for value in spans)
             stored = self._folder.read(list(filter(self._folder.has, names)), self._schema)
-            return stored.where(f"{column} >= {sql.literal(low)} AND {column} <= {sql.literal(high)}")
+            return stored.where(f"{column} BETWEEN {sql.literal(low)} AND {sql.literal(high)}")
 
         return scan
 

@@ -4,6 +4,7 @@ import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from market_series.operators import bars, indicators
 from market_series.parameters import WHOLE_HISTORY, check_period
@@ -29,7 +30,7 @@ class Market:
     def table(self, name: str) -> DataFrame:
         """An input as it was delivered, with its copies and NaNs."""
         reader = self._spark.read.schema(schemas.INPUTS[name])
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+        return _declared(reader.parquet(f"{self._folder}/{name}.parquet"), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input as a stream of its files, including those that are added later."""
@@ -43,8 +44,9 @@ class Market:
         # The file source takes a single file only by way of a pattern, hence the braces. Under a
         # pattern it would not recognise a directory's partition folders.
         table = f"{name}.parquet"
-        single = Folder(self._spark, self._folder).has_file(table)
-        return reader.parquet(f"{self._folder}/{{{table}}}" if single else f"{self._folder}/{table}")
+        if Folder(self._spark, self._folder).has_file(table):
+            table = f"{{{table}}}"
+        return _declared(reader.parquet(f"{self._folder}/{table}"), name)
 
     def bars(self) -> DataFrame:
         """The clean daily bars."""
@@ -69,3 +71,8 @@ class Market:
     def as_of(self) -> datetime.date | None:
         """The latest date of any bar."""
         return bars.latest_date(self.table("daily_bars"))
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns in their order. Partition folders would add columns, or move them."""
+    return rows.selectExpr(*StructType.fromDDL(schemas.INPUTS[name]).names)

@@ -6,6 +6,7 @@ import threading
 import time
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from market_series.sources.tick_archive import TickArchive
 from market_series.streaming import bars, requests, requests_sql, ticks, ticks_sql
 from market_series.streaming.runner import Pace
 from tests.support import expected, tables
-from tests.support.compare import assert_same, column, rows_of
+from tests.support.compare import assert_same, assert_scalable, column, rows_of
 from tests.support.expected import FIT_TOLERANCE
 from tests.support.tables import instant
 
@@ -67,8 +68,10 @@ every_stream = pytest.mark.parametrize(
 
 
 @every_stream
-def test_stream_matches_batch(spark, sample_dir, job, streamed, check):
+def test_stream_matches_batch(spark, sample_dir, written_plans, job, streamed, check):
     check(job(spark, sample_dir), sample_dir)
+    assert written_plans
+    assert_scalable(written_plans)
 
 
 @every_stream
@@ -76,8 +79,12 @@ def test_partitioned_input_is_read(spark, awkward_dir, tmp_path, job, streamed,
     data = tmp_path / "data"
     shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{streamed}.parquet"))
     rows = tables.arrow(streamed, tables.read(awkward_dir, streamed))
-    folder_column = "symbol" if "symbol" in rows.column_names else "forecast_days"
-    pq.write_to_dataset(rows, data / f"{streamed}.parquet", partition_cols=[folder_column])
+    if streamed == "ticks":
+        rows = rows.append_column("date", rows["ts"].cast(tables.DAY))
+    elif streamed == "daily_bars":
+        rows = rows.append_column("year", pc.year(rows["date"]))
+    by = next(name for name in ("year", "date", "forecast_days") if name in rows.column_names)
+    pq.write_to_dataset(rows, data / f"{streamed}.parquet", partition_cols=[by])
     check(job(spark, data), awkward_dir)
 
 
@@ -89,7 +96,8 @@ def test_bars_built_from_ticks_can_be_streamed(spark, awkward_dir, tmp_path):
 
 def test_the_ticker_stores_fifty_points_and_few_folders(spark, tmp_path):
     for first in range(0, 400, 40):
-        tables.write(tmp_path, ticks=[("A", instant(n), n, 1.0, 1) for n in range(first, first + 40)])
+        feed = [("A", instant(n), n, 1.0, 1) for n in range(first, first + 40)]
+        tables.write(tmp_path, ticks=feed)
     view = ticks.stream_ticker(spark, tmp_path, tmp_path, Pace(files_per_batch=1))
     assert column(spark.read.parquet(*view.inputFiles()), "seq", "seq") == list(range(350, 400))
     assert len(list(Path(tmp_path, "ticker").iterdir())) == 4
@@ -138,7 +146,8 @@ def test_archive_stores_ticks_unchanged_by_utc_day(spark, tmp_path):
     feed = [("A", instant(-1), 1, 10.0, None), ("A", instant(0), 2, None, 5)]
     ticks.stream_tick_archive(spark, tables.write(tmp_path, ticks=feed * 2), tmp_path)
 
-    for folder, tick in zip(("archived/date=2024-08-29", "quarantined/date=2024-08-30"), feed):
+    folders = ("archived/date=2024-08-29/hour=23", "quarantined/date=2024-08-30/hour=0")
+    for folder, tick in zip(folders, feed):
         stored = spark.read.parquet(str(Path(tmp_path, "tick_archive", f"status={folder}")))
         assert [tuple(row.values()) for row in rows_of(stored)] == [tick]
 
