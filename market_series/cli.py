@@ -21,6 +21,7 @@ from market_series.plans import (
     refresh,
     requests,
     signals,
+    stored_models,
     ticks,
     trends,
 )
@@ -41,6 +42,7 @@ MODULES = (
     models,
     trends,
     forecasts,
+    stored_models,
     portfolios,
     exports,
     refresh,

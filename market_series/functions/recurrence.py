@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from market_series.functions.least_squares import NOISE
 from market_series.parameters import (
     AVERAGE_ROWS,
     BAND_DEVIATIONS,
@@ -27,6 +26,9 @@ from market_series.parameters import (
 
 Columns = dict[str, np.ndarray]
 
+# How far rounding can move a prediction, as a share of the sizes of its terms.
+ROUNDING = 32 * np.finfo(float).eps
+
 
 def series_end(values: Sequence[str]) -> Column:
     """Aggregate: a series' last `date` and `values`, and its trailing `closes`, oldest first.
@@ -71,8 +73,8 @@ def _roll_forward(bar: pa.Array, closes: pa.Array, model: pa.Array, days: pa.Arr
         row |= _indicators(prices[:, :LONGEST_FRAME], lengths)
         for step in range(steps):
             today = LONGEST_FRAME + step
-            predicted = intercept + sum(weight[name] * row[name] for name in ENRICHED_VALUES)
-            prices[:, today] = _without_jitter(predicted, prices[:, today - RSI_ROWS : today])
+            terms = [*(weight[name] * row[name] for name in ENRICHED_VALUES), intercept]
+            prices[:, today] = _sum_without_jitter(terms, prices[:, today - RSI_ROWS : today])
             row = _next_bar(row, prices[:, today])
             row |= _indicators(prices[:, : today + 1], lengths + step + 1)
             for name, values in row.items():
@@ -91,14 +93,15 @@ def _weight(model: pa.Array, feature: str) -> np.ndarray:
     return np.bincount(owners, coefficients.flatten().filter(matches).to_numpy(), len(model))
 
 
-def _without_jitter(predicted: np.ndarray, recent: np.ndarray) -> np.ndarray:
-    """Keep a stale series at its close if the prediction differs from that only by noise.
+def _sum_without_jitter(terms: list[np.ndarray], recent: np.ndarray) -> np.ndarray:
+    """Add up a prediction, but keep a stale series at its close if only rounding would move it.
 
     The RSI has no scale, so as the only move in its frame such noise would send it to 0 or 100.
     """
-    last = recent[:, -1]
+    predicted, last = sum(terms), recent[:, -1]
+    noise = ROUNDING * sum(map(np.abs, terms))
     stale = (recent == last[:, None]).all(axis=1)
-    return np.where(stale & (np.abs(predicted - last) <= NOISE * np.abs(last)), last, predicted)
+    return np.where(stale & (np.abs(predicted - last) < noise), last, predicted)
 
 
 def _next_bar(previous: Columns, close: np.ndarray) -> Columns:

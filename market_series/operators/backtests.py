@@ -5,59 +5,67 @@ import datetime
 from pyspark.sql import DataFrame
 
 from market_series.functions.expressions import named
-from market_series.functions.series import DAILY
+from market_series.functions.series import DAILY, PER_PERIOD
 from market_series.operators import forecast, trend
+from market_series.operators.bars import every_period
 from market_series.operators.selection import mark_best
-from market_series.parameters import DEFAULT_DAYS, PERIODS
+from market_series.parameters import DEFAULT_DAYS, PERIODS, check_days
 
 
 def compare_methods(bars: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """The errors of both forecasts, and of assuming no change, on each symbol's last bars."""
-    known, hidden = _hide_last(bars, days)
-    by_model = forecast.recursive(known, days).selectExpr(
-        "symbol", "step", "'recursive' AS method", "predicted_close"
-    )
-    by_line = trend.forecast(known, days).selectExpr(
-        "symbol",
-        "step",
-        "stack(2, 'trend', predicted_close, 'no_change', last_close) AS (method, predicted_close)",
-    )
-    return _errors(by_model.unionByName(by_line), hidden, "method")
+    predicted = forecast.all_methods(_hide_last(bars, days), days, carried=["hidden"])
+    return _errors(_reveal(predicted), "method")
+
+
+def score_published(bars: DataFrame, arrived: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The errors of all methods' forecasts from `bars`, on the days that have since `arrived`."""
+    actual = arrived.selectExpr("symbol", "date", "close AS actual")
+    predicted = forecast.all_methods(bars, days)
+    return _errors(predicted.join(actual, ["symbol", "date"], "left"), "method")
 
 
 def choose_period(
     bars: DataFrame, as_of: datetime.date | None, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """The trend's error on the last bars under each period. Ties go to the shortest period."""
-    known, hidden = _hide_last(bars, days)
-    errors = _errors(trend.extend(trend.fit_every_period(known, as_of), days), hidden, "period")
+    known = every_period(trend.time_index(_hide_last(bars, days)), as_of)
+    lines = trend.fit(known, PER_PERIOD.split_by("hidden"))
+    errors = _errors(_reveal(trend.extend(lines, days)), "period")
     shortest_first = f"find_in_set(period, '{','.join(PERIODS)}')"
     return mark_best(errors.select("symbol", "period", "rmse"), preference=shortest_first)
 
 
-def _hide_last(bars: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """Split into the earlier bars, and the `actual` close at each `step` of the last `count`.
+def _hide_last(bars: DataFrame, count: int) -> DataFrame:
+    """All but each symbol's last `count` bars, whose closes they carry as the array `hidden`.
 
-    A series without an earlier close has nothing to forecast from, and so nothing to score.
+    A series needs an earlier close to forecast from, and a hidden one to be scored on.
     """
-    step = f"row_number() OVER {DAILY.ordered} - count(*) OVER {DAILY.whole} + {count}"
-    stepped = bars.selectExpr(
-        "*", f"INT({step}) AS step", f"count(close) OVER {DAILY.whole} AS n_closes"
-    )
-    hidden = (
-        stepped.where("step > 0 AND close IS NOT NULL")
-        .selectExpr("*", f"n_closes > count(*) OVER {DAILY.whole} AS has_past")
-        .where("has_past")
-        .selectExpr("symbol", "step", "close AS actual")
+    check_days(count)
+    ahead = ", ".join(f"lead(close, {step + 1}) OVER {DAILY.ordered}" for step in range(count))
+    return (
+        bars.selectExpr(
+            "*", f"array({ahead}) AS ahead", f"lead(date, {count}) OVER {DAILY.ordered} AS later"
+        )
+        .where("later IS NOT NULL")
+        .selectExpr(
+            *bars.columns,
+            f"last(ahead) OVER {DAILY.whole} AS hidden",
+            f"count(close) OVER {DAILY.whole} AS n_closes",
+        )
+        .where("n_closes > 0 AND array_max(hidden) IS NOT NULL")
+        .drop("n_closes")
     )
-    return stepped.where("step <= 0").select(*bars.columns), hidden
 
 
-def _errors(predicted: DataFrame, hidden: DataFrame, per: str) -> DataFrame:
-    scored = predicted.join(hidden, ["symbol", "step"])
+def _reveal(predicted: DataFrame) -> DataFrame:
+    return predicted.selectExpr("*", "hidden[step - 1] AS actual")
+
+
+def _errors(scored: DataFrame, per: str) -> DataFrame:
     return scored.groupBy("symbol", per).agg(
         *named(
-            n_scored="count(*)",
+            n_scored="count(actual)",
             rmse="sqrt(avg(pow(predicted_close - actual, 2)))",
             mae="avg(abs(predicted_close - actual))",
         )

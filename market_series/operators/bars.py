@@ -1,6 +1,7 @@
 """Cleaning, selecting and summarising daily bars."""
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from market_series.parameters import (
     check_period,
 )
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def conform_bars(rows: DataFrame) -> DataFrame:
     """Bring a table with a `symbol` and a provider's or our own column names to the bar schema.
@@ -28,14 +31,15 @@ def conform_bars(rows: DataFrame) -> DataFrame:
     one is an error, and values become doubles with null for NaN. Absent values stay absent.
     """
     renamed = rows.withColumnsRenamed({PROVIDER_DATE: "date", **PROVIDER_FIELDS})
+    # The symbol has no alias, which would keep the sides of a union from sharing one shuffle.
     typed = {
         "symbol": "symbol",
-        "date": "CAST(date AS DATE)",
-        **{name: sql.nan_to_null(name) for name in BAR_VALUES},
+        "date": "CAST(date AS DATE) AS date",
+        **{name: f"{sql.nan_to_null(name)} AS {name}" for name in BAR_VALUES},
     }
     if absent := {"symbol", "date", "close"}.difference(renamed.columns):
         raise ValueError(f"bars need the columns {', '.join(sorted(absent))}")
-    return renamed.selectExpr(*(f"{typed[c]} AS {c}" for c in renamed.columns if c in typed))
+    return renamed.selectExpr(*(typed[c] for c in renamed.columns if c in typed))
 
 
 def clean_bars(rows: DataFrame) -> DataFrame:
@@ -43,12 +47,18 @@ def clean_bars(rows: DataFrame) -> DataFrame:
     return conform_bars(rows).dropDuplicates(["symbol", "date"])
 
 
-def clean_history(rows: DataFrame) -> DataFrame:
-    """The rows of `clean_bars`, partitioned and sorted for work on each symbol's series."""
+def clean_history(
+    rows: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda bars: bars
+) -> DataFrame:
+    """The rows of `clean_bars`, partitioned and sorted for work on each symbol's series.
+
+    `narrow` may drop bars before they are shuffled.
+    """
     # Joins would infer this filter for some uses only, which then could not share one shuffle.
     conformed = conform_bars(rows).where("symbol IS NOT NULL")
     flooded = HotKeys.find(conformed)
-    return distinct_series(flooded.collapse(conformed, DAILY.identity), DAILY, flooded.n_rows)
+    collapsed = flooded.collapse(narrow(conformed), DAILY.identity)
+    return distinct_series(collapsed, DAILY, flooded.n_rows)
 
 
 def latest_date(bars: DataFrame) -> datetime.date | None:
@@ -59,9 +69,13 @@ def latest_date(bars: DataFrame) -> datetime.date | None:
 def in_period(date: str, period: str, as_of: datetime.date | None) -> str:
     """SQL for whether `date` lies in the trailing `period` that ends on `as_of`, ends included."""
     end = sql.date_literal(as_of)
+    return f"({date} <= {end} AND {from_period_start(date, period, end)})"
+
+
+def from_period_start(date: str, period: str, end: str) -> str:
+    """SQL for whether `date` is not before the start of the `period` that ends on `end`."""
     starts = (f"WHEN '{name}' THEN add_months({end}, -{n})" for name, n in PERIOD_MONTHS.items())
-    start = f"CASE {period} {' '.join(starts)} END"
-    return f"({date} <= {end} AND ({period} = '{WHOLE_HISTORY}' OR {date} >= {start}))"
+    return f"({period} = '{WHOLE_HISTORY}' OR {date} >= CASE {period} {' '.join(starts)} END)"
 
 
 def filter_period(bars: DataFrame, period: str, as_of: datetime.date | None) -> DataFrame:
@@ -77,6 +91,22 @@ def every_period(bars: DataFrame, as_of: datetime.date | None) -> DataFrame:
     return candidates.where(in_period("date", "period", as_of))
 
 
+def wanted_history(rows: DataFrame, wanted: DataFrame, as_of: datetime.date | None) -> DataFrame:
+    """At least the `clean_history` that the pairs of `symbol` and `period` in `wanted` need.
+
+    Bars are cut as they are scanned: always to the longest period wanted, and also to each symbol's
+    own if there are few enough symbols to broadcast. This runs a job over `wanted`.
+    """
+    rank = f"find_in_set(period, '{','.join(PERIODS)}')"
+    longest = named(period=f"max_by(period, {rank})")
+    n_bytes, period = wanted.agg(F.expr("sum(octet_length(symbol) + 32)"), *longest).first()
+    needed = filter_period(rows, period or PERIODS[0], as_of)
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        reach = F.broadcast(wanted.groupBy("symbol").agg(*longest))
+        return clean_history(needed, lambda bars: wanted_periods(bars, reach, as_of).drop("period"))
+    return clean_history(needed)
+
+
 def wanted_periods(bars: DataFrame, wanted: DataFrame, as_of: datetime.date | None) -> DataFrame:
     """The bars of each distinct pair of `symbol` and `period` in `wanted`."""
     candidates = bars.join(wanted.select("symbol", "period"), "symbol")

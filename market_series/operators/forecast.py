@@ -5,6 +5,8 @@ origin: one row with its last bar and trailing closes. The cost of a forecast st
 same for any length of history, and the plan is the same for any horizon.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,12 +89,31 @@ def recursive(bars: DataFrame, days: int = DEFAULT_DAYS, series: Series = DAILY)
     return roll_forward(fitted_origins(indicators.add_indicators(bars, series), series), days)
 
 
+def all_methods(
+    bars: DataFrame, days: int = DEFAULT_DAYS, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Every symbol's 'recursive', 'trend' and 'no_change' forecast by `method`, from one pass.
+
+    A symbol without any close has only the first. `carried` is as in `next_day.fit`.
+    """
+    enriched = indicators.add_indicators(trend.with_line(bars))
+    fitted = next_day.fit(enriched, DAILY, _origin(enriched), carried=("line", *carried))
+    by_model = roll_forward(_unpack(fitted), days).selectExpr(
+        "symbol", *carried, "step", "last_close", "based_on AS last_date", "close", "line.*"
+    )
+    methods = "stack(3, 'recursive', close, 'trend', predicted_close, 'no_change', last_close)"
+    shown = ("step", "date", "last_close", "value AS predicted_close", *carried)
+    return (
+        trend.at_step(by_model, "step")
+        .selectExpr("*", f"{methods} AS (method, value)")
+        .where("method = 'recursive' OR intercept IS NOT NULL")
+        .selectExpr("symbol", "method", *shown)
+    )
+
+
 def both_methods(bars: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """The recursive and the trend forecast of every symbol, told apart by `method`."""
-    shared = ("step", "date", "last_close", "predicted_close")
-    by_model = recursive(bars, days).selectExpr("symbol", "'recursive' AS method", *shared)
-    by_line = trend.forecast(bars, days).selectExpr("symbol", "'trend' AS method", *shared)
-    return by_model.unionByName(by_line)
+    return all_methods(bars, days).where("method != 'no_change'")
 
 
 def extend_series(filled: DataFrame, future: DataFrame, series: Series = DAILY) -> DataFrame:

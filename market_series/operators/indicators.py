@@ -90,6 +90,17 @@ def relevant_tail(bars: DataFrame) -> DataFrame:
     return _keep(bars, " OR ".join([_near_end(DAILY, LONGEST_FRAME), *carried]))
 
 
+def relevant_since(bars: DataFrame, since: str) -> DataFrame:
+    """The bars on which a symbol's indicators from the date in column `since` on depend."""
+    carried = (
+        f"date = max(IF({name} IS NULL OR date >= {since}, NULL, date)) OVER {DAILY.whole}"
+        for name in BAR_VALUES
+        if name in bars.columns
+    )
+    in_a_frame = f"coalesce(lead(date, {LONGEST_FRAME}) OVER {DAILY.ordered} >= {since}, true)"
+    return _keep(bars, " OR ".join([in_a_frame, *carried]))
+
+
 def last_rows(rows: DataFrame, count: int, series: Series = DAILY) -> DataFrame:
     """The last `count` rows of each series, found without sorting it again in reverse."""
     return _keep(rows, _near_end(series, count))

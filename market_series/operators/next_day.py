@@ -3,13 +3,15 @@
 All operators take the result of `indicators.add_indicators`.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_series.functions import regression
 from market_series.functions.series import DAILY, Series
 from market_series.operators import models
-from market_series.operators.selection import mark_best
+from market_series.operators.selection import RMSE_TIE, mark_best
 from market_series.parameters import MIN_TRAINING_ROWS
 
 PENALTY_EXPONENTS = (-4, -3, -2, -1, 0)
@@ -22,11 +24,18 @@ def training_rows(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
 
 
 def fit(
-    enriched: DataFrame, series: Series = DAILY, *alongside: Column, penalty: str | None = None
+    enriched: DataFrame,
+    series: Series = DAILY,
+    *alongside: Column,
+    penalty: str | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """The model table. A series of one bar has nothing to learn from and gets the zero model."""
+    """The model table. A series of one bar has nothing to learn from and gets the zero model.
+
+    `carried` names columns that are constant within a series and are to stay with its model.
+    """
     rows = _with_target(enriched, series)
-    return models.fit(rows, series.keys, LABEL, *alongside, penalty=penalty)
+    return models.fit(rows, (*series.keys, *carried), LABEL, *alongside, penalty=penalty)
 
 
 def fit_pooled(enriched: DataFrame) -> DataFrame:
@@ -85,14 +94,10 @@ def tune(enriched: DataFrame) -> DataFrame:
 
     Of equally good penalties the strongest is best.
     """
-    observations = regression.observation(models.available_features(enriched), LABEL)
-    is_train = f"row_number() OVER {DAILY.ordered} <= count(*) OVER {DAILY.whole} * 4 DIV 5"
-    penalties = [10.0**exponent for exponent in PENALTY_EXPONENTS]
     errors = (
-        training_rows(enriched)
-        .selectExpr("*", f"{is_train} AS is_train")
+        _split_for_tuning(enriched)
         .groupBy("symbol")
-        .agg(regression.holdout_errors(observations, "is_train", penalties).alias("trials"))
+        .agg(_trials(enriched).alias("trials"))
         .selectExpr("symbol", "posexplode(trials) AS (i, trial)")
         .where(f"trial.n_train >= {MIN_TRAINING_ROWS}")
         .selectExpr(
@@ -106,9 +111,30 @@ def tune(enriched: DataFrame) -> DataFrame:
 
 def with_best_penalty(enriched: DataFrame) -> DataFrame:
     """Add the `penalty` that `tune` picks. A history too short to tune on gets the strongest."""
-    best = tune(enriched).where("is_best").select("symbol", "penalty_exponent")
-    penalty = f"pow(10, coalesce(penalty_exponent, {max(PENALTY_EXPONENTS)})) AS penalty"
-    return enriched.join(best, "symbol", "left").selectExpr(*enriched.columns, penalty)
+    trials = _trials(enriched).over(Window.partitionBy("symbol"))
+    errors = {
+        exponent: f"sqrt(try_divide(trials[{i}].sse, trials[{i}].n_test))"
+        for i, exponent in enumerate(PENALTY_EXPONENTS)
+    }
+    contenders = (f"IF({rmse} <= lowest + {RMSE_TIE}, {e}, NULL)" for e, rmse in errors.items())
+    best = f"IF(trials[0].n_train >= {MIN_TRAINING_ROWS}, greatest({', '.join(contenders)}), NULL)"
+    return (
+        _split_for_tuning(enriched)
+        .withColumn("trials", trials)
+        .selectExpr("*", f"least({', '.join(errors.values())}) AS lowest")
+        .selectExpr(*enriched.columns, f"pow(10, coalesce({best}, {max(errors)})) AS penalty")
+    )
+
+
+def _split_for_tuning(enriched: DataFrame) -> DataFrame:
+    is_train = f"row_number() OVER {DAILY.ordered} <= (count(*) OVER {DAILY.whole} - 1) * 4 DIV 5"
+    return _with_target(enriched.selectExpr("*", f"{is_train} AS is_train"), DAILY)
+
+
+def _trials(enriched: DataFrame) -> Column:
+    observations = regression.observation(models.available_features(enriched), LABEL)
+    penalties = [10.0**exponent for exponent in PENALTY_EXPONENTS]
+    return regression.holdout_errors(observations, "is_train", penalties)
 
 
 def _with_target(enriched: DataFrame, series: Series) -> DataFrame:

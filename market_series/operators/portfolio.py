@@ -85,12 +85,17 @@ def value_live(held: DataFrame, quotes: DataFrame, popular: HotKeys) -> DataFram
 
 
 def history(
-    holdings: DataFrame, bars: DataFrame, as_of: datetime.date | None, popular: HotKeys
+    holdings: DataFrame,
+    bars: DataFrame,
+    as_of: datetime.date | None,
+    popular: HotKeys,
+    large: HotKeys,
 ) -> DataFrame:
     """The value of each user's holdings on every market day from the first purchase to `as_of`.
 
     Holdings meet their prices a month at a time, so the join moves a twentieth of the rows that a
-    join by day would, and the days only appear as they are being added up.
+    join by day would, and the days only appear in the task that adds them up for their user.
+    `large` holds the hot users.
     """
     last_day = sql.date_literal(as_of)
     months_held = (
@@ -99,8 +104,9 @@ def history(
         .selectExpr("*", f"explode(sequence({_month('bought_on')}, {_month(last_day)})) AS month")
     )
     prices = _monthly_prices(holdings, bars, last_day)
+    priced = popular.join(months_held, prices, ["symbol", "month"], ["holding_id"])
     return (
-        popular.join(months_held, prices, ["symbol", "month"], ["holding_id"])
+        large.spread(priced, ["holding_id"])
         .selectExpr("user_id", "bought_on", "investment", "shares", "inline(days)")
         .where("date >= bought_on")
         .groupBy("user_id", "date")

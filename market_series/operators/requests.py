@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,24 @@ NO_DATA_MESSAGE = "No data found for ticker: "
 # Sketches of 2^14 buckets estimate a distinct count with a standard error of 0.8%.
 AUDIENCE_SKETCH_BITS = 14
 
+PARAMETER_STATUS = f"""CASE
+    WHEN symbol IS NULL THEN 'bad_ticker'
+    WHEN period NOT IN {PERIODS} THEN 'bad_period'
+    WHEN forecast_days NOT BETWEEN {MIN_DAYS} AND {MAX_DAYS} THEN 'bad_days'
+    WHEN investment < {MIN_INVESTMENT} THEN 'bad_investment'
+    ELSE 'ok' END"""
+
+
+class Checked(NamedTuple):
+    """Each request once, with its first bad parameter or 'ok' as `status`, and the hot symbols."""
+
+    rows: DataFrame
+    popular: HotKeys
+
+    def look_up(self, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The requests, left-joined to `lookup`. Popular symbols go to several tasks."""
+        return self.popular.join(self.rows, lookup, on, ["request_id"], "left")
+
 
 def interpret(requests: DataFrame) -> DataFrame:
     """Turn each typed ticker into a `symbol` and apply the defaults. Copies remain."""
@@ -42,46 +61,43 @@ def interpret(requests: DataFrame) -> DataFrame:
     )
 
 
-def check_parameters(requests: DataFrame) -> DataFrame:
-    """Each request once, with a `status` that names its first bad parameter or is 'ok'."""
-    status = f"""CASE WHEN symbol IS NULL THEN 'bad_ticker'
-                      WHEN period NOT IN {PERIODS} THEN 'bad_period'
-                      WHEN forecast_days NOT BETWEEN {MIN_DAYS} AND {MAX_DAYS} THEN 'bad_days'
-                      WHEN investment < {MIN_INVESTMENT} THEN 'bad_investment'
-                      ELSE 'ok' END"""
-    distinct = interpret(requests).select(*REQUEST_COLUMNS).distinct()
-    return distinct.selectExpr("*", f"{status} AS status")
+def check_parameters(requests: DataFrame) -> Checked:
+    """Prepare requests as they were delivered for any number of lookups."""
+    interpreted = interpret(requests)
+    distinct = interpreted.select(*REQUEST_COLUMNS).distinct()
+    rows = distinct.selectExpr("*", f"{PARAMETER_STATUS} AS status")
+    return Checked(rows, HotKeys.find(interpreted))
 
 
-def wanted_series(requests: DataFrame) -> DataFrame:
+def wanted_series(requests: Checked) -> DataFrame:
     """The symbols and periods that valid requests name, each with its longest `horizon`."""
-    accepted = check_parameters(requests).where("status = 'ok'")
+    accepted = requests.rows.where("status = 'ok'")
     return accepted.groupBy("symbol", "period").agg(*named(horizon="max(forecast_days)"))
 
 
-def validate(requests: DataFrame, bars: DataFrame, as_of: datetime.date | None) -> DataFrame:
-    """`check_parameters`, with 'no_data' for requests whose symbol has no bar in the period."""
+def validate(requests: Checked, bars: DataFrame, as_of: datetime.date | None) -> DataFrame:
+    """The requests, with status 'no_data' for those whose symbol has no bar in the period."""
     last_dates = bars.groupBy("symbol").agg(*named(last_date="max(date)"))
     status = f"""CASE WHEN status != 'ok' OR {in_period("last_date", "period", as_of)} THEN status
                       ELSE 'no_data' END"""
-    matched = _look_up(requests, last_dates, ["symbol"])
+    matched = requests.look_up(last_dates, ["symbol"])
     return matched.selectExpr(*REQUEST_COLUMNS, f"{status} AS status")
 
 
-def with_trend_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def with_trend_lines(requests: Checked, lines: DataFrame) -> DataFrame:
     """Each request once, with the line that `trend.fit` gives for its symbol and period.
 
     The `status` is that of `validate`, or 'no_close' where there are bars but no line.
     """
     status = """CASE WHEN status != 'ok' OR n_train > 0 THEN status
                      WHEN n_train = 0 THEN 'no_close' ELSE 'no_data' END"""
-    matched = _look_up(requests, lines, ["symbol", "period"])
+    matched = requests.look_up(lines, ["symbol", "period"])
     return matched.selectExpr("* EXCEPT (status)", f"{status} AS status")
 
 
-def hand_out(requests: DataFrame, reports: DataFrame) -> DataFrame:
+def hand_out(requests: Checked, reports: DataFrame) -> DataFrame:
     """Each valid request with the report of its symbol and period, cut to its own horizon."""
-    matched = _look_up(requests, reports, ["symbol", "period"])
+    matched = requests.look_up(reports, ["symbol", "period"])
     answered = matched.where("status = 'ok' AND lines IS NOT NULL")
     return answered.drop("status").withColumn("lines", F.slice("lines", 1, F.col("forecast_days")))
 
@@ -107,9 +123,3 @@ def audience(requests: DataFrame) -> DataFrame:
 def _per_symbol(requests: DataFrame, **aggregates: str) -> DataFrame:
     with_symbol = interpret(requests).where("symbol IS NOT NULL")
     return with_symbol.groupBy("symbol").agg(*named(**aggregates))
-
-
-def _look_up(requests: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """`check_parameters`, left-joined to `lookup`. Popular symbols go to several tasks."""
-    popular = HotKeys.find(interpret(requests))
-    return popular.join(check_parameters(requests), lookup, on, ["request_id"], "left")

@@ -50,6 +50,13 @@ def score(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
     )
 
 
+def score_with(enriched: DataFrame, fitted: DataFrame) -> DataFrame:
+    """The result of `score`, from the model table that `fit` has already given."""
+    held_out = split(enriched).where("NOT is_train").join(fitted, "symbol")
+    prediction = f"{models.fitted_prediction(enriched)} AS prediction"
+    return held_out.selectExpr("symbol", "date", "label", prediction)
+
+
 def metrics(predictions: DataFrame, series: Series = DAILY) -> DataFrame:
     """RMSE and R² per series. R² can be negative, and is null if the labels are all equal."""
     mean_squared_error = "avg(pow(label - prediction, 2))"

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions.expressions import named
@@ -87,6 +87,12 @@ class HotKeys:
         hot = rows.where(self.is_hot).dropDuplicates(list(identity))
         return rows.where(f"NOT {self.is_hot}").unionByName(hot)
 
+    def spread(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Distribute rows by the keys, dealing those of a hot key out by `spread_by`."""
+        if not self:
+            return distribute(rows, self.keys)
+        return distribute(rows.withColumn("_salt", self._salt(spread_by)), [*self.keys, "_salt"])
+
     def join(
         self,
         facts: DataFrame,
@@ -102,9 +108,12 @@ class HotKeys:
         """
         if not self:
             return facts.join(lookup, list(on), how)
-        salt = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), {self.part_count})")
         every_salt = F.expr(f"explode(sequence(0L, {self.part_count} - 1L))")
         salted_key = [*on, "_salt"]
         # Distributed here, so that the copies part ways even if Spark broadcasts the facts.
         copies = distribute(lookup.withColumn("_salt", every_salt), salted_key)
-        return facts.withColumn("_salt", salt).join(copies, salted_key, how).drop("_salt")
+        salted = facts.withColumn("_salt", self._salt(spread_by))
+        return salted.join(copies, salted_key, how).drop("_salt")
+
+    def _salt(self, spread_by: Sequence[str]) -> Column:
+        return F.expr(f"pmod(xxhash64({', '.join(spread_by)}), {self.part_count})")

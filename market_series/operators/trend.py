@@ -15,9 +15,9 @@ from market_series.parameters import DEFAULT_DAYS, NEUTRAL_RSI
 QUANTILE_ACCURACY = 5_000
 
 
-def time_index(bars: DataFrame) -> DataFrame:
+def time_index(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add `t`, the bar's position from 0. Gaps between dates do not count."""
-    return bars.selectExpr("*", f"row_number() OVER {DAILY.ordered} - 1 AS t")
+    return bars.selectExpr("*", f"row_number() OVER {series.ordered} - 1 AS t")
 
 
 def fit(indexed: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -42,6 +42,16 @@ def fit(indexed: DataFrame, series: Series = DAILY) -> DataFrame:
     )
 
 
+def with_line(bars: DataFrame) -> DataFrame:
+    """Put the `line` of `fit` on every bar of its symbol, to share the pass of another fit."""
+    over = f"OVER {DAILY.whole}"
+    line = f"""struct(
+        count(*) {over} AS n_bars,
+        coalesce(regr_slope(close, t) {over}, 0D) AS slope,
+        coalesce(regr_intercept(close, t) {over}, max(close) {over}) AS intercept) AS line"""
+    return time_index(bars).selectExpr("* EXCEPT (t)", line)
+
+
 def fit_every_period(bars: DataFrame, as_of: datetime.date | None) -> DataFrame:
     """One line per symbol and history `period`."""
     return fit(every_period(time_index(bars), as_of), PER_PERIOD)

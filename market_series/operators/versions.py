@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
+from market_series.operators.bars import conform_bars
+from market_series.operators.partitioning import distribute
 from market_series.parameters import BAR_VALUES
 
 BAR_KEY = ("symbol", "date")
@@ -45,3 +47,33 @@ def newer_than(candidates: DataFrame, stored: DataFrame, stamp: Sequence[str]) -
     rivals = stamped.join(candidates, list(BAR_KEY), "left_semi")
     compared = candidates.join(rivals, list(BAR_KEY), "left")
     return compared.where(f"rival IS NULL OR {rank} > rival").drop("rival")
+
+
+def merged_bars(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Bars and updates, both as they were delivered, as one clean bar per symbol and date."""
+    offered = conform_bars(stored).unionByName(accepted_updates(updates), allowMissingColumns=True)
+    return latest(offered, UPDATE_STAMP).drop(*UPDATE_STAMP)
+
+
+def merged_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of `merged_bars`, partitioned for work on each symbol's series."""
+    return distribute(merged_bars(stored, updates))
+
+
+def consolidate(**sources: DataFrame) -> DataFrame:
+    """Per symbol and date, the whole bar of the first source that has a close there.
+
+    The first source is the base: its bars stay even if no source has a close. Each source has at
+    most one bar per symbol and date. `n_sources`, `min_close` and `max_close` show how far the
+    sources' closes agree.
+    """
+    base, *others = (
+        bars.selectExpr("*", f"{rank} AS rank", f"'{name}' AS source")
+        for rank, (name, bars) in enumerate(sources.items())
+    )
+    for other in others:
+        base = base.unionByName(other.where("close IS NOT NULL"), allowMissingColumns=True)
+    spread = dict(n_sources="INT(count(close))", min_close="min(close)", max_close="max(close)")
+    chosen = f"min_by(struct({', '.join(BAR_VALUES)}, source), struct(close IS NULL, rank))"
+    combined = base.groupBy(*BAR_KEY).agg(*named(bar=chosen, **spread))
+    return combined.select(*BAR_KEY, "bar.*", *spread)

@@ -5,8 +5,8 @@ once. Requests only pick up the result.
 """
 
 import datetime
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = N
     `portfolio_paths`, `forecast_csv` and `reports` per request; and `refused_requests`. Returns
     the portfolio paths.
     """
-    return _all_requests(Market(spark, data_dir), Outputs(spark, output_dir)).recursive()
+    return _analyse_all(Analysis.recursive, Market(spark, data_dir), Outputs(spark, output_dir))
 
 
 def trend_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def trend_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `candles` per symbol and period; `portfolio_paths`, `forecast_csv` and `reports` per
     request; and `refused_requests`. Returns the portfolio paths.
     """
-    return _all_requests(Market(spark, data_dir), Outputs(spark, output_dir)).trend()
+    return _analyse_all(Analysis.trend, Market(spark, data_dir), Outputs(spark, output_dir))
 
 
 def analyse_ticker(
@@ -72,30 +72,34 @@ def analyse_ticker(
     symbol = requests.interpret(asked).first().symbol
     market = Market(spark, data_dir)
     its_bars = market.table("daily_bars").where(F.col("symbol") == symbol)
-    return methods[method](Analysis(asked, its_bars, market.as_of, Outputs(spark, output_dir)))
+    return _analyse(methods[method], asked, its_bars, market, Outputs(spark, output_dir))
 
 
 @dataclass(frozen=True)
 class Analysis:
-    """Requests and bars as they were delivered, the day that periods end on, and where to write."""
+    """Checked requests, the series that they want, all bars as delivered, and where to write."""
 
-    asked: DataFrame
+    asked: requests.Checked
+    wanted: DataFrame
     daily_bars: DataFrame
     as_of: datetime.date | None
     outputs: Outputs
 
     def recursive(self) -> DataFrame:
         """Do the work of `full_analysis`."""
-        spark, save = self.asked.sparkSession, self.outputs.save
-        wanted = self._cut(bars.clean_history(self.daily_bars))
-        with cached(indicators.add_indicators(wanted, PER_PERIOD)) as enriched:
-            origins = self._with_horizon(forecast.scored_origins(enriched, PER_PERIOD))
+        spark, save = self.wanted.sparkSession, self.outputs.save
+        with (
+            cached(indicators.add_indicators(self._cut(self._history()), PER_PERIOD)) as enriched,
+            cached(same_day.score(enriched, PER_PERIOD)) as predictions,
+        ):
+            scores = same_day.metrics(predictions, PER_PERIOD).drop("n_test")
+            fitted = self._with_horizon(forecast.fitted_origins(enriched, PER_PERIOD))
+            origins = fitted.join(scores, list(PER_PERIOD.keys), "left")
             future, _ = together(
                 spark,
                 lambda: save("forecasts", forecast.roll_forward(origins, F.col("horizon"))),
                 lambda: self._refuse(requests.validate(self.asked, self.daily_bars, self.as_of)),
             )
-            predictions = same_day.score(enriched, PER_PERIOD)
             paths, *_ = together(
                 spark,
                 lambda: self._answer(future, forecast.FORECAST_VALUES, metrics=("rmse", "r2")),
@@ -106,26 +110,27 @@ class Analysis:
 
     def trend(self) -> DataFrame:
         """Do the work of `trend_analysis`."""
-        wanted = self._cut(trend.time_index(bars.clean_history(self.daily_bars)))
-        with cached(trend.fit(wanted, PER_PERIOD)) as lines:
+        with (
+            cached(self._cut(trend.time_index(self._history()))) as series,
+            cached(trend.fit(series, PER_PERIOD)) as lines,
+        ):
             future = trend.extend(self._with_horizon(lines), F.col("horizon"))
             paths, *_ = together(
-                self.asked.sparkSession,
+                self.wanted.sparkSession,
                 lambda: self._answer(future, ("predicted_close", "rsi")),
-                lambda: self.outputs.save("candles", bars.candles(wanted, PER_PERIOD)),
+                lambda: self.outputs.save("candles", bars.candles(series, PER_PERIOD)),
                 lambda: self._refuse(requests.with_trend_lines(self.asked, lines)),
             )
         return paths
 
-    @cached_property
-    def _wanted(self) -> DataFrame:
-        return requests.wanted_series(self.asked)
+    def _history(self) -> DataFrame:
+        return bars.wanted_history(self.daily_bars, self.wanted, self.as_of)
 
     def _cut(self, history: DataFrame) -> DataFrame:
-        return bars.wanted_periods(history, self._wanted, self.as_of)
+        return bars.wanted_periods(history, self.wanted, self.as_of)
 
     def _with_horizon(self, per_series: DataFrame) -> DataFrame:
-        return per_series.join(self._wanted, list(PER_PERIOD.keys))
+        return per_series.join(self.wanted, list(PER_PERIOD.keys))
 
     def _answer(
         self, future: DataFrame, values: tuple[str, ...], metrics: tuple[str, ...] = ()
@@ -136,9 +141,9 @@ class Analysis:
         valued = portfolio.along_forecast(steps, "investment")
         columns = (*ANSWER_COLUMNS, *values, "portfolio_value", *metrics)
         paths, _ = together(
-            self.asked.sparkSession,
+            self.wanted.sparkSession,
             lambda: self.outputs.save("portfolio_paths", valued.select(*columns)),
-            lambda: forecast_csv.write_per_request(steps, self.outputs),
+            lambda: forecast_csv.write_keyed(steps, self.outputs, ANSWER_COLUMNS[:3]),
         )
         return paths
 
@@ -147,6 +152,23 @@ class Analysis:
         self.outputs.save("refused_requests", refused.select(*requests.REQUEST_COLUMNS, "status"))
 
 
-def _all_requests(market: Market, outputs: Outputs) -> Analysis:
+def _analyse(
+    method: Callable[[Analysis], DataFrame],
+    asked: DataFrame,
+    daily_bars: DataFrame,
+    market: Market,
+    outputs: Outputs,
+) -> DataFrame:
+    """Check the requests once, for all that `method` does with them."""
+    checked, as_of = together(
+        asked.sparkSession, lambda: requests.check_parameters(asked), lambda: market.as_of
+    )
+    with cached(checked.rows), cached(requests.wanted_series(checked)) as wanted:
+        return method(Analysis(checked, wanted, daily_bars, as_of, outputs))
+
+
+def _analyse_all(
+    method: Callable[[Analysis], DataFrame], market: Market, outputs: Outputs
+) -> DataFrame:
     asked = market.table("analysis_requests")
-    return Analysis(asked, market.table("daily_bars"), market.as_of, outputs)
+    return _analyse(method, asked, market.table("daily_bars"), market, outputs)

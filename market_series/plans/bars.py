@@ -10,8 +10,9 @@ from market_series.sources.market import Market
 def scan_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of every symbol and trailing period that a valid request asks for."""
     market = Market(spark, data_dir)
-    wanted = requests.wanted_series(market.table("analysis_requests"))
-    selected = bars.wanted_periods(market.history(), wanted, market.as_of)
+    wanted = requests.wanted_series(requests.check_parameters(market.table("analysis_requests")))
+    history = bars.wanted_history(market.table("daily_bars"), wanted, market.as_of)
+    selected = bars.wanted_periods(history, wanted, market.as_of)
     return selected.select("symbol", "period", "date", *BAR_VALUES)
 
 

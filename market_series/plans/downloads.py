@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.execution import cached, together
-from market_series.operators import downloads, versions
+from market_series.operators import downloads, ticks, versions
 from market_series.operators.partitioning import occupy_all_cores
 from market_series.parameters import BAR_VALUES
 from market_series.sources import schemas
-from market_series.sources.csv_downloads import read_downloads
+from market_series.sources.csv_downloads import read_downloads, read_wide_download
 from market_series.sources.keyed_table import BY_DATE
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
@@ -55,5 +55,37 @@ def flatten_wide_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.flatten_wide(Market(spark, data_dir).table("wide_bars"))
 
 
+def load_wide_download(spark: SparkSession, data_dir: str, file: str) -> DataFrame:
+    """The bars of one CSV `file` whose header has a line of fields and a line of symbols."""
+    return downloads.flatten_columns(read_wide_download(spark, f"{data_dir}/{file}"))
+
+
+def consolidate_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build one history from the updated bars, then downloads, then ticks, and show disagreements.
+
+    Writes `daily_bars.parquet`, so `output_dir` can be the data folder of the bar jobs, and
+    `rejected_lines` and `rejected_updates`.
+    """
+    market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
+    updates = market.table("bar_updates")
+    wide = downloads.flatten_wide(market.table("wide_bars")).where("close IS NOT NULL")
+    with cached(_parse(market.table("bar_files"))) as parsed:
+        bars = versions.consolidate(
+            history=versions.merged_bars(market.table("daily_bars"), updates),
+            file=versions.latest(downloads.accepted_lines(parsed), downloads.LINE_STAMP),
+            wide=versions.latest(wide, ["download_id"]),
+            ticks=ticks.daily_bars(market.table("ticks")),
+        )
+        stored, *_ = together(
+            spark,
+            lambda: outputs.save("daily_bars.parquet", bars),
+            lambda: outputs.save("rejected_lines", downloads.rejected_lines(parsed)),
+            lambda: outputs.save("rejected_updates", versions.rejected_updates(updates)),
+        )
+    return stored
+
+
 def _parse(files: DataFrame) -> DataFrame:
     return downloads.parse_files(occupy_all_cores(files, "file_id"))

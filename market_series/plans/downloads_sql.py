@@ -1,6 +1,8 @@
 """DuckDB SQL for loading downloads."""
 
 from market_series.plans.bars_sql import NAN_FREE_VALUES
+from market_series.plans.refresh_sql import MERGED_BARS
+from market_series.plans.ticks_sql import DAILY_BARS_OF_TICKS
 
 FIELDS = {
     "open": "Open",
@@ -84,3 +86,23 @@ WITH listed AS (
 SELECT download_id, symbol, date, {NAN_FREE_VALUES}
 FROM (SELECT *, {_CELLS_BY_HEADER} FROM listed WHERE symbol != '')
 """
+
+CONSOLIDATED_BARS = f"""
+WITH offers AS (
+    SELECT *, 'history' AS source, 1 AS rank FROM ({MERGED_BARS})
+    UNION ALL BY NAME SELECT *, 'file' AS source, 2 AS rank FROM ({LOADED_BARS})
+    UNION ALL BY NAME SELECT *, 'wide' AS source, 3 AS rank FROM ({FLATTENED_WIDE_BARS})
+    UNION ALL BY NAME SELECT *, 'ticks' AS source, 4 AS rank FROM ({DAILY_BARS_OF_TICKS})
+),
+usable AS (
+    FROM offers WHERE rank = 1 OR close IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, date, rank ORDER BY download_id DESC) = 1
+)
+SELECT symbol, date, open, high, low, close, adj_close, volume, source,
+       (count(close) OVER bar)::INT AS n_sources,
+       min(close) OVER bar AS min_close,
+       max(close) OVER bar AS max_close
+FROM usable
+WINDOW bar AS (PARTITION BY symbol, date)
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY close IS NULL, rank) = 1
+"""

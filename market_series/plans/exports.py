@@ -3,27 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.operators import forecast, reports, trend
-from market_series.parameters import DEFAULT_DAYS
+from market_series.parameters import DEFAULT_DAYS, WHOLE_HISTORY
 from market_series.sources import forecast_csv
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 
 
 def write_forecast_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = DEFAULT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = DEFAULT_DAYS,
+    period: str = WHOLE_HISTORY,
 ) -> DataFrame:
     """Export each symbol's recursive forecast as its own file under `forecast_csv`."""
     outputs = Outputs(spark, output_dir)
-    future = forecast.recursive(Market(spark, data_dir).history(), days)
+    future = forecast.recursive(Market(spark, data_dir, period).history(), days)
     forecast_csv.write_per_symbol(future, outputs)
     return forecast_csv.read_per_symbol(spark, outputs)
 
 
 def forecast_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = DEFAULT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = DEFAULT_DAYS,
+    period: str = WHOLE_HISTORY,
 ) -> DataFrame:
     """Write each symbol's same-day scores and recursive forecast to `forecast_reports`."""
-    origins = forecast.scored_origins(Market(spark, data_dir).enriched())
+    origins = forecast.scored_origins(Market(spark, data_dir, period).enriched())
     tables = reports.tabulate(forecast.roll_forward(origins, days))
     stored = Outputs(spark, output_dir).save("forecast_reports", reports.with_text(tables))
     content = ("title", "rmse", "r2", *forecast.FORECAST_VALUES, "metrics_line", "table_line")
@@ -31,9 +39,13 @@ def forecast_report(
 
 
 def trend_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = DEFAULT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = DEFAULT_DAYS,
+    period: str = WHOLE_HISTORY,
 ) -> DataFrame:
     """Write each symbol's trend forecast to `trend_reports`."""
-    tables = reports.tabulate(trend.forecast(Market(spark, data_dir).closes(), days))
+    tables = reports.tabulate(trend.forecast(Market(spark, data_dir, period).closes(), days))
     stored = Outputs(spark, output_dir).save("trend_reports", reports.with_text(tables))
     return reports.lines(stored).select("symbol", "date", "title", "predicted_close", "table_line")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.functions import expressions as sql
-from market_series.operators import backtests, forecast, indicators, next_day, supplied
-from market_series.parameters import BAR_VALUES, DEFAULT_DAYS, MAX_DAYS
+from market_series.operators import backtests, forecast, indicators, next_day, supplied, versions
+from market_series.parameters import BAR_VALUES, DEFAULT_DAYS, MAX_DAYS, WHOLE_HISTORY
 from market_series.sources.market import Market
 
 RANKING_PLACES = 20
@@ -16,9 +16,11 @@ def predict_next_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select("symbol", "date", *BAR_VALUES)
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+def recursive_forecast(
+    spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, period: str = WHOLE_HISTORY
+) -> DataFrame:
     """Every symbol's next closes, each prediction feeding the indicators of the next."""
-    bars = forecast.recursive(Market(spark, data_dir).history(), days)
+    bars = forecast.recursive(Market(spark, data_dir, period).history(), days)
     return bars.select("symbol", "step", "date", *forecast.FORECAST_VALUES)
 
 
@@ -43,9 +45,11 @@ def supplied_model_forecast(spark: SparkSession, data_dir: str, days: int = MAX_
     return bars.select("model_id", "symbol", "step", "date", *values)
 
 
-def extend_series(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+def extend_series(
+    spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, period: str = WHOLE_HISTORY
+) -> DataFrame:
     """The data of the full chart: history and forecast as one series of candles with overlays."""
-    history = Market(spark, data_dir).history()
+    history = Market(spark, data_dir, period).history()
     future = forecast.recursive(history, days)
     return forecast.extend_series(indicators.fill_missing(history), future)
 
@@ -61,6 +65,16 @@ def rank_forecast_returns(
     return forecast.rank_returns(ends, places)
 
 
+def published_forecast_accuracy(
+    spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """The forecasts from the stored history, scored on the bars that arrived afterwards."""
+    market = Market(spark, data_dir)
+    accepted = versions.accepted_updates(market.table("bar_updates"))
+    arrived = versions.latest(accepted, versions.UPDATE_STAMP)
+    return backtests.score_published(market.history(), arrived, days)
+
+
 def backtest_forecasts(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Real forecast quality: both methods, and assuming no change, on each symbol's last bars."""
     return backtests.compare_methods(Market(spark, data_dir).history(), days)

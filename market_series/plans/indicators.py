@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from market_series.functions.series import WEEKLY
 from market_series.operators import bars, indicators
+from market_series.parameters import RSI_ROWS, WHOLE_HISTORY
 from market_series.sources.market import Market
 
 
-def add_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_indicators(spark: SparkSession, data_dir: str, period: str = WHOLE_HISTORY) -> DataFrame:
     """Every bar with its moving averages, RSI and Bollinger bands, and with gaps filled."""
-    return Market(spark, data_dir).enriched()
+    return Market(spark, data_dir, period).enriched()
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +18,12 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.moving_averages(Market(spark, data_dir).closes())
 
 
-def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-bar RSI, with the price changes, gains, losses and means behind it."""
-    return indicators.relative_strength(Market(spark, data_dir).closes()).drop("close")
+def relative_strength(spark: SparkSession, data_dir: str, length: int = RSI_ROWS) -> DataFrame:
+    """The RSI over `length` bars, with the price changes, gains, losses and means behind it."""
+    if length < 1:
+        raise ValueError(f"length must be at least 1, not {length!r}")
+    closes = Market(spark, data_dir).closes()
+    return indicators.relative_strength(closes, length=length).drop("close")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:

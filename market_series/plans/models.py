@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from market_series.execution import cached, together
 from market_series.functions.expressions import named
-from market_series.operators import bars, indicators, models, next_day, same_day, supplied
+from market_series.operators import models, next_day, same_day, supplied
 from market_series.parameters import DEFAULT_PERIOD, FEATURES
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
@@ -19,15 +19,18 @@ def train_models(
     `metrics`, and returns the metrics: one row per symbol, with its next close as predicted by the
     stored model. Symbols without a bar in the period have status 'no_data'.
     """
-    market, outputs = Market(spark, data_dir), Outputs(spark, output_dir)
-    recent = bars.filter_period(market.table("daily_bars"), period, market.as_of)
-    with cached(indicators.add_indicators(bars.clean_history(recent))) as enriched:
-        _, _, forecasters, predictions = together(
+    market, outputs = Market(spark, data_dir, period), Outputs(spark, output_dir)
+
+    def fit_and_score(enriched: DataFrame) -> DataFrame:
+        fitted = outputs.save("same_day_models", same_day.fit(enriched))
+        return outputs.save("held_out_predictions", same_day.score_with(enriched, fitted))
+
+    with cached(market.enriched()) as enriched:
+        _, forecasters, predictions = together(
             spark,
             lambda: outputs.save("enriched_bars", enriched),
-            lambda: outputs.save("same_day_models", same_day.fit(enriched)),
             lambda: outputs.save("next_day_models", next_day.fit(enriched)),
-            lambda: outputs.save("held_out_predictions", same_day.score(enriched)),
+            lambda: fit_and_score(enriched),
         )
         symbols = market.table("daily_bars").select("symbol").distinct()
         report = _training_report(symbols, enriched, forecasters, predictions)

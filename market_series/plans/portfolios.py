@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.operators import forecast, portfolio
+from market_series.operators import forecast, portfolio, risk
 from market_series.operators.skew import HotKeys
-from market_series.parameters import DEFAULT_DAYS, DEFAULT_INVESTMENT, check_investment
+from market_series.parameters import (
+    DEFAULT_DAYS,
+    DEFAULT_INVESTMENT,
+    DEFAULT_PERIOD,
+    WHOLE_HISTORY,
+    check_investment,
+)
 from market_series.sources.market import Market
 
 
@@ -13,10 +19,11 @@ def portfolio_path(
     data_dir: str,
     days: int = DEFAULT_DAYS,
     investment: int = DEFAULT_INVESTMENT,
+    period: str = WHOLE_HISTORY,
 ) -> DataFrame:
     """The value of an investment in each symbol along the recursive and the trend forecast."""
     check_investment(investment)
-    forecasts = forecast.both_methods(Market(spark, data_dir).history(), days)
+    forecasts = forecast.both_methods(Market(spark, data_dir, period).history(), days)
     return portfolio.along_forecast(forecasts, investment).drop("last_close")
 
 
@@ -32,7 +39,19 @@ def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each user's holdings on every market day since the first purchase."""
     market = Market(spark, data_dir)
     holdings, bars = market.table("holdings"), market.table("daily_bars")
-    return portfolio.history(holdings, bars, market.as_of, HotKeys.find(holdings))
+    popular, large = HotKeys.find(holdings), HotKeys.find(holdings, ["user_id"])
+    return portfolio.history(holdings, bars, market.as_of, popular, large)
+
+
+def portfolio_risk(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """What each user's holdings could lose in a day, judging by the price moves of one period."""
+    market = Market(spark, data_dir)
+    holdings, bars = market.table("holdings"), market.table("daily_bars")
+    popular, large = HotKeys.find(holdings), HotKeys.find(holdings, ["user_id"])
+    held = portfolio.positions(portfolio.value_holdings(holdings, bars, popular))
+    moves = risk.daily_moves(market.closes(), period, market.as_of)
+    n_days = risk.count_scenarios(bars, period, market.as_of)
+    return risk.one_day_risk(held, moves, n_days, popular, large)
 
 
 def user_portfolio_forecast(

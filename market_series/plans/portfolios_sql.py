@@ -1,6 +1,6 @@
 """DuckDB SQL for valuing holdings."""
 
-from market_series.plans.bars_sql import CLEAN_BARS
+from market_series.plans.bars_sql import BARS_OF_LAST_YEAR, CLEAN_BARS
 
 KNOWN_CLOSES = f"SELECT symbol, date, close FROM ({CLEAN_BARS}) WHERE close IS NOT NULL"
 
@@ -35,3 +35,29 @@ FROM active
 ASOF JOIN ({KNOWN_CLOSES}) AS closes ON active.symbol = closes.symbol AND active.date >= closes.date
 GROUP BY ALL
 """
+
+PORTFOLIO_RISK = f"""
+WITH moves AS (
+    SELECT symbol, date, close / lag(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS change
+    FROM ({KNOWN_CLOSES}) WHERE close > 0
+),
+gains AS (
+    SELECT user_id, date, count(*) AS n_holdings, sum(current_value) AS value,
+           sum(current_value * coalesce(change, 0)) AS gain
+    FROM ({HOLDING_VALUES})
+    JOIN (SELECT DISTINCT date FROM ({BARS_OF_LAST_YEAR})) ON shares IS NOT NULL
+    LEFT JOIN moves USING (symbol, date)
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY gain)
+              <= ceil(count(*) OVER (PARTITION BY user_id) / 20) AS in_tail
+    FROM gains
+)
+SELECT user_id, max(n_holdings) AS n_holdings, max(value) AS current_value, count(*) AS n_days,
+       stddev_samp(gain) AS gain_std,
+       -max(gain) FILTER (in_tail) AS value_at_risk,
+       -avg(gain) FILTER (in_tail) AS expected_shortfall
+FROM ranked
+GROUP BY user_id
+"""

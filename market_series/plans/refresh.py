@@ -20,10 +20,6 @@ from market_series.sources.outputs import Outputs
 STAMPED_BARS = f"{schemas.BARS}, update_id bigint, fetched_at timestamp"
 REJECTED_UPDATES = f"{schemas.BAR_UPDATES}, reason string"
 ENRICHED_BARS = f"{schemas.BARS}, {schemas.doubles(INDICATORS)}"
-MODELS = (
-    "symbol string, features array<string>, coefficients array<double>, intercept double, "
-    "n_train bigint, train_rmse double"
-)
 FORECASTS = (
     "symbol string, step int, based_on date, date date, "
     f"{schemas.doubles(forecast.FORECAST_VALUES)}, refreshed boolean"
@@ -85,8 +81,9 @@ class IndicatorStore(BarStore):
         """Merge the updates, then rewrite each symbol's rows from its earliest update onwards."""
         super().absorb(updates)
         reach = versions.accepted_updates(updates).groupBy("symbol").agg(*named(since="min(date)"))
-        recomputed = indicators.add_indicators(self.touched_history(updates))
-        self.indicators.upsert(recomputed.join(reach, "symbol").where("date >= since"))
+        touched = self.touched_history(updates).join(reach, "symbol")
+        recomputed = indicators.add_indicators(indicators.relevant_since(touched, "since"))
+        self.indicators.upsert(recomputed.where("date >= since"))
 
 
 class ForecastStore(BarStore):
@@ -96,7 +93,7 @@ class ForecastStore(BarStore):
         check_days(days)
         super().__init__(spark, outputs)
         self._days = days
-        self.models = outputs.table("next_day_models", MODELS, ["symbol"])
+        self.models = outputs.table("next_day_models", schemas.MODELS, ["symbol"])
         self.forecasts = outputs.table("forecasts", FORECASTS, ["symbol"])
 
     def publish_all(self) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_series.operators import requests
+from market_series.operators import replay, requests
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
 
@@ -15,13 +15,19 @@ def validate_requests(
     Writes `requests/outcome=accepted` and `requests/outcome=refused`.
     """
     market = Market(spark, data_dir)
-    checked = requests.validate(
-        market.table("analysis_requests"), market.table("daily_bars"), market.as_of
-    )
+    asked = requests.check_parameters(market.table("analysis_requests"))
+    checked = requests.validate(asked, market.table("daily_bars"), market.as_of)
     routed = checked.selectExpr("*", "IF(status = 'ok', 'accepted', 'refused') AS outcome")
     return Outputs(spark, output_dir).save("requests", routed, ["outcome"]).drop("outcome")
 
 
+def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend forecast that each request would have got from the bars known at its moment."""
+    market = Market(spark, data_dir)
+    asked, updates = market.table("analysis_requests"), market.table("bar_updates")
+    return replay.replay(asked, market.bars(), updates)
+
+
 def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested tickers for which there is no data at all."""
     market = Market(spark, data_dir)

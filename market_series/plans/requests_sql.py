@@ -1,6 +1,7 @@
 """DuckDB SQL for the request queries."""
 
 from market_series.plans.bars_sql import BARS_OF_EVERY_PERIOD
+from market_series.plans.trends_sql import trend_lines
 
 REQUESTS_WITH_SYMBOL = """
 SELECT DISTINCT *,
@@ -41,3 +42,29 @@ FROM ({REQUESTS_WITH_SYMBOL})
 WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM daily_bars)
 GROUP BY symbol
 """
+
+_VALID_REQUESTS = f"""
+SELECT checked.*, requested_at, make_timestamp(epoch_us(requested_at))::DATE AS day
+FROM ({VALIDATED_REQUESTS}) AS checked JOIN ({REQUESTS_WITH_SYMBOL}) USING (request_id)
+WHERE status IN ('ok', 'no_data')
+"""
+
+_BARS_KNOWN_TO_REQUESTS = f"""
+SELECT request_id, date, if(isnan(close), NULL, close) AS close
+FROM ({_VALID_REQUESTS}) JOIN (FROM daily_bars UNION ALL BY NAME FROM bar_updates) USING (symbol)
+WHERE coalesce(fetched_at <= requested_at, date < day) AND date >= coalesce(
+    (day - to_months(MAP {{'6mo': 6, '1y': 12, '2y': 24, '5y': 60}}[period]))::DATE, '-infinity')
+QUALIFY row_number() OVER (
+    PARTITION BY request_id, date ORDER BY fetched_at DESC NULLS LAST, update_id DESC) = 1
+"""
+
+REPLAYED_REQUESTS = f"""
+WITH known AS ({_BARS_KNOWN_TO_REQUESTS}),
+extents AS (SELECT request_id, count(*) AS n_known, max(date) AS based_on FROM known GROUP BY ALL)
+SELECT request_id, symbol, coalesce(n_known, 0) AS n_bars, based_on, last_close,
+       intercept + slope * (lines.n_bars - 1 + forecast_days) AS predicted_close,
+       investment * predicted_close / nullif(last_close, 0) AS portfolio_value
+FROM ({_VALID_REQUESTS})
+LEFT JOIN extents USING (request_id)
+LEFT JOIN ({trend_lines("FROM known", "request_id")}) AS lines USING (request_id)
+"""

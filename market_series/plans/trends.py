@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_series.operators import backtests, trend
-from market_series.parameters import DEFAULT_DAYS, check_days
+from market_series.parameters import DEFAULT_DAYS, WHOLE_HISTORY, check_days
 from market_series.sources.market import Market
 
 
@@ -18,9 +18,11 @@ def fit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("symbol", "n_bars", "n_train", "slope", "intercept")
 
 
-def trend_forecast(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
+def trend_forecast(
+    spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, period: str = WHOLE_HISTORY
+) -> DataFrame:
     """Each symbol's trend line over the next calendar days."""
-    forecast = trend.forecast(Market(spark, data_dir).closes(), days)
+    forecast = trend.forecast(Market(spark, data_dir, period).closes(), days)
     return forecast.select("symbol", "step", "date", "predicted_close", "rsi")
 
 

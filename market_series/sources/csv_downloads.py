@@ -1,6 +1,9 @@
-"""Reading a folder of downloaded CSV files, one symbol to a file."""
+"""Reading downloaded CSV files, of one symbol each or of many."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from market_series.parameters import PROVIDER_DATE
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
@@ -18,3 +21,16 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_modification_time AS fetched_at",
         "value AS body",
     )
+
+
+def read_wide_download(spark: SparkSession, path: str) -> DataFrame:
+    """One many-symbol CSV file as a table with `Date` and `<field>_<symbol>` columns of text.
+
+    Its first line names the fields and its second the symbols. Lines without a date are skipped.
+    """
+    cells = spark.read.csv(path)
+    fields, symbols = cells.take(2)
+    names = (f"{field}_{symbol or ''}" for field, symbol in zip(fields[1:], symbols[1:]))
+    table = cells.toDF(PROVIDER_DATE, *names)
+    dated = table.withColumn(PROVIDER_DATE, F.expr(f"try_cast(left({PROVIDER_DATE}, 10) AS DATE)"))
+    return dated.dropna(subset=PROVIDER_DATE)

@@ -65,10 +65,10 @@ def read_per_symbol(
     return files.join(symbols, "name").selectExpr("symbol", *values)
 
 
-def write_per_request(answers: DataFrame, outputs: Outputs) -> None:
-    """Write many requests to a file, each as consecutive lines that begin with its id."""
-    rows = answers.selectExpr("request_id", "symbol", "period", *_headed(answers))
-    writer = rows.sortWithinPartitions("request_id", HEADINGS["date"]).write
+def write_keyed(forecasts: DataFrame, outputs: Outputs, keys: Sequence[str]) -> None:
+    """Write many forecasts to a file, each as consecutive lines that begin with its `keys`."""
+    rows = forecasts.selectExpr(*keys, *_headed(forecasts))
+    writer = rows.sortWithinPartitions(*keys, HEADINGS["date"]).write
     writer.options(**_OPTIONS).csv(outputs.claim(DATASET), mode="overwrite")
 
 

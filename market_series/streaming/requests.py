@@ -26,7 +26,7 @@ def stream_analysis_requests(
     lines = outputs.save("trend_lines", trend.fit_every_period(market.closes(), market.as_of))
 
     def absorb(batch: DataFrame) -> None:
-        checked = requests.with_trend_lines(batch, lines)
+        checked = requests.with_trend_lines(requests.check_parameters(batch), lines)
         ends = trend.at_step(checked, "IF(status = 'ok', forecast_days, NULL)")
         valued = portfolio.along_forecast(ends, "investment").withColumnRenamed("date", "end_date")
         answered = answers.read_matching(batch.select("request_id"))

@@ -27,7 +27,7 @@ from market_series.plans import (
     trends_sql,
 )
 from tests.support import tables
-from tests.support.compare import assert_same
+from tests.support.compare import assert_same, assert_scalable
 
 
 def case(query, sql, key):
@@ -40,6 +40,8 @@ SKEW_AWARE_CASES = [
     case(models.score_supplied_models, models_sql.SUPPLIED_MODEL_SCORES, "model_id"),
     case(portfolios.value_holdings, portfolios_sql.HOLDING_VALUES, "holding_id"),
     case(portfolios.portfolio_history, portfolios_sql.PORTFOLIO_HISTORY, "user_id date"),
+    case(portfolios.portfolio_risk, portfolios_sql.PORTFOLIO_RISK, "user_id"),
+    case(requests.replay_requests, requests_sql.REPLAYED_REQUESTS, "request_id"),
     case(requests.validate_requests, requests_sql.VALIDATED_REQUESTS, "request_id"),
     case(ticks.tick_direction, ticks_sql.TICK_DIRECTIONS, "symbol ts seq"),
     case(ticks.recent_ticks, ticks_sql.RECENT_TICKS, "symbol recency"),
@@ -59,6 +61,7 @@ CASES = [
     case(downloads.load_bar_files, downloads_sql.LOADED_BARS, "symbol date"),
     case(downloads.rejected_bar_lines, downloads_sql.REJECTED_LINES, "file_id line_no"),
     case(downloads.flatten_wide_bars, downloads_sql.FLATTENED_WIDE_BARS, "download_id symbol date"),
+    case(downloads.consolidate_bars, downloads_sql.CONSOLIDATED_BARS, "symbol date"),
     case(indicators.moving_averages, indicators_sql.MOVING_AVERAGES, "symbol date"),
     case(indicators.relative_strength, indicators_sql.RELATIVE_STRENGTH, "symbol date"),
     case(indicators.bollinger_bands, indicators_sql.BOLLINGER_BANDS, "symbol date"),
@@ -86,10 +89,11 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "sql", "key"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, sql, key):
+def test_query_matches_its_sql(spark, data_dir, written_plans, query, sql, key):
     expected = tables.query(data_dir, sql)
     assert expected
     assert_same(query(spark, data_dir), expected, key)
+    assert_scalable(written_plans)
 
 
 @pytest.mark.usefixtures("low_skew_threshold")

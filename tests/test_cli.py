@@ -43,7 +43,20 @@ def test_help_lists_every_command(capsys):
     assert set(cli.commands()) <= set(capsys.readouterr().out.split())
 
 
-@pytest.mark.parametrize("name", sorted(cli.commands().keys() - {"analyse_ticker"}))
+def test_a_download_with_a_two_level_header_is_loaded(spark, tmp_path):
+    lines = ["Price,Close,Close,Volume", "Ticker,A.B,^C_D,A.B", "Date,,,", "2024-01-01,1.5,,7"]
+    (tmp_path / "many.csv").write_text("\n".join(lines))
+    run("load_wide_download", str(tmp_path), tmp_path, "--file", "many.csv")
+    loaded = spark.read.parquet(f"{tmp_path}/load_wide_download")
+    assert sorted(map(tuple, loaded.select("symbol", "date", "close", "volume").collect())) == [
+        ("A.B", tables.day(0), 1.5, 7),
+        ("^C_D", tables.day(0), None, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    "name", sorted(cli.commands().keys() - {"analyse_ticker", "load_wide_download"})
+)
 def test_empty_tables_give_no_rows_or_the_zero_model(spark, tmp_path, name):
     data_dir = tables.write(tmp_path, **dict.fromkeys(tables.SCHEMAS, ()))
     rows = rows_of(cli.commands()[name](spark, data_dir))

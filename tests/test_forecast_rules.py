@@ -52,6 +52,12 @@ def test_noise_does_not_set_a_stale_series_in_motion(spark):
     assert {tuple(row) for row in future.select("close", "rsi").collect()} == {(25.3, 50)}
 
 
+def test_a_tiny_real_move_does_set_it_in_motion(spark):
+    nudge = tables.arrow("supplied_models", [(1, "A", ["close", "rsi"], [1, 1], -50 + 1e-7)])
+    future = supplied.roll_forward(spark.createDataFrame(nudge), closes(spark, A=[5e5] * 30), 2)
+    assert column(future, "close") == approx([500_000, 500_050])
+
+
 def test_a_shorter_forecast_is_a_prefix_of_a_longer_one(spark, awkward_dir):
     longer = forecasts.recursive_forecast(spark, awkward_dir, days=60)
     shorter = forecasts.recursive_forecast(spark, awkward_dir, days=3)

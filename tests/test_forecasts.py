@@ -3,7 +3,7 @@
 from collections import defaultdict
 from decimal import Decimal
 
-from market_series.plans import forecasts, models_sql, portfolios, portfolios_sql
+from market_series.plans import forecasts, models_sql, portfolios, portfolios_sql, refresh_sql
 from tests.support import brute_force as brute
 from tests.support import expected, tables
 from tests.support.brute_force import floats, pick
@@ -39,6 +39,43 @@ def test_tuned_forecast(spark, data_dir):
     assert_same(actual, floats(wanted), "symbol step", **FIT_TOLERANCE)
 
 
+def test_tuning_tames_the_wildest_forecasts(spark, sample_dir):
+    last = {s: float(rows[-1]["close"]) for s, rows in expected.enriched(sample_dir).items()}
+
+    def wild_move(query):
+        ends = query(spark, sample_dir).where("step = 7").collect()
+        moves = [abs(e.predicted_close / last[e.symbol] - 1) for e in ends if last[e.symbol]]
+        return sum(sorted(moves)[-len(moves) // 10 :])
+
+    assert wild_move(forecasts.tuned_forecast) < wild_move(forecasts.recursive_forecast)
+
+
+def test_published_forecast_accuracy(spark, data_dir):
+    updated = f"FROM ({refresh_sql.MERGED_BARS}) WHERE update_id IS NOT NULL AND close IS NOT NULL"
+    actual = {(b["symbol"], b["date"]): b["close"] for b in tables.query(data_dir, updated)}
+    methods = by_method(data_dir)
+    methods["no_change"] = {
+        symbol: [
+            bar | {"predicted_close": brute.last_close(history)} for bar in methods["trend"][symbol]
+        ]
+        for symbol, history in expected.histories(data_dir).items()
+    }
+    wanted = []
+    for method, futures in methods.items():
+        for symbol, future in futures.items():
+            scored = [bar for bar in future if (symbol, bar["date"]) in actual]
+            errors = [
+                abs(bar["predicted_close"] - Decimal(actual[symbol, bar["date"]])) for bar in scored
+            ]
+            if future:
+                wanted.append({"symbol": symbol, "method": method, "n_scored": len(errors)})
+                wanted[-1]["rmse"] = brute.root_mean_square(errors) if errors else None
+                wanted[-1]["mae"] = brute.mean(errors) if errors else None
+    assert any(row["n_scored"] for row in wanted)
+    accuracy = forecasts.published_forecast_accuracy(spark, data_dir)
+    assert_same(accuracy, floats(wanted), "symbol method", relative=1e-7, absolute=1e-6)
+
+
 def test_pooled_next_close(spark, data_dir):
     series = expected.enriched(data_dir).values()
     model = brute.fit(brute.pool(series), "target")

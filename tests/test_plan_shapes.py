@@ -6,13 +6,24 @@ import re
 import pytest
 
 from market_series.cli import commands
-from market_series.plans import bars, forecasts, indicators, models, signals, ticks, trends
+from market_series.plans import (
+    bars,
+    forecasts,
+    indicators,
+    models,
+    portfolios,
+    signals,
+    ticks,
+    trends,
+)
+from tests.support.compare import assert_scalable
 
 QUERIES = {
     name: command
     for name, command in commands().items()
     if "output_dir" not in inspect.signature(command).parameters
 }
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -20,11 +31,7 @@ def plan_of(spark, sample_dir, settings, capsys):
     """The plan that a query gets when no table is small enough to be broadcast unasked."""
 
     def explain(query, **options):
-        large = {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.maxMetadataStringLength": "1000",
-        }
-        with settings(large):
+        with settings(NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "1000"}):
             query(spark, sample_dir, **options).explain()
         return capsys.readouterr().out
 
@@ -33,8 +40,7 @@ def plan_of(spark, sample_dir, settings, capsys):
 
 @pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
 def test_no_query_pairs_all_rows_uses_one_task_or_calls_python_per_row(plan_of, query):
-    unscalable = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython"
-    assert not re.findall(unscalable, plan_of(query))
+    assert_scalable([plan_of(query)])
 
 
 @pytest.mark.parametrize(
@@ -48,14 +54,41 @@ def test_no_query_pairs_all_rows_uses_one_task_or_calls_python_per_row(plan_of,
         models.same_day_metrics,
         models.walk_forward_next_day,
         forecasts.recursive_forecast,
+        forecasts.tuned_forecast,
+        portfolios.portfolio_path,
+        trends.choose_period,
         trends.trend_by_period,
         ticks.tick_indicators,
         ticks.tick_runs,
         ticks.recent_ticks,
     ],
 )
-def test_work_on_one_series_takes_one_shuffle(plan_of, query):
-    assert plan_of(query).count("Exchange ") == 1
+def test_work_on_one_series_takes_one_scan_and_one_shuffle(plan_of, query):
+    plan = plan_of(query)
+    assert (plan.count("FileScan "), plan.count("Exchange ")) == (1, 1)
+
+
+@pytest.mark.parametrize("query", [forecasts.backtest_forecasts, forecasts.extend_series])
+def test_history_and_forecast_come_from_one_scan(plan_of, settings, query):
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        assert plan_of(query).count("FileScan ") == 1
+
+
+@pytest.mark.usefixtures("low_skew_threshold")
+@pytest.mark.parametrize(
+    ("query", "n_scans"),
+    [(ticks.recent_ticks, 2), (ticks.tick_direction, 3), (ticks.tick_indicators, 3)],
+)
+def test_a_hot_key_adds_few_scans(plan_of, settings, query, n_scans):
+    with settings({"spark.sql.shuffle.partitions": "40"}):
+        plan = plan_of(query)
+    assert plan.count("FileScan ") == n_scans
+    assert_scalable([plan])
+
+
+def test_unrequested_bars_are_dropped_before_the_shuffle(plan_of):
+    shuffle_of_bars = r"Exchange hashpartitioning\(symbol.*REPARTITION_BY_NUM.*\n(.*Project.*\n)*"
+    assert re.search(shuffle_of_bars + ".*BroadcastHashJoin", plan_of(bars.scan_bars))
 
 
 @pytest.mark.parametrize("days", [1, 60])

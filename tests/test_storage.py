@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from market_series.plans import bars, refresh, refresh_sql, ticks
+from market_series.plans import bars, refresh, refresh_sql, requests, ticks
 from market_series.sources import keyed_table
 from market_series.sources.keyed_table import KeyedTable
 from market_series.sources.market import Market
@@ -139,6 +139,14 @@ def test_a_job_never_overwrites_what_it_did_not_write(spark, tmp_path):
     assert column(tables.read(tmp_path, "daily_bars"), "close") == [1]
 
 
+def test_accepted_and_refused_requests_are_stored_apart(spark, awkward_dir, tmp_path):
+    checked = requests.validate_requests(spark, awkward_dir, tmp_path)
+    statuses = {row.status for row in checked.collect()}
+    for outcome, wanted in {"accepted": {"ok"}, "refused": statuses - {"ok"}}.items():
+        stored = spark.read.parquet(f"{tmp_path}/requests/outcome={outcome}")
+        assert {row.status for row in stored.collect()} == wanted
+
+
 def refreshed_forecasts(data_dir):
     merged = expected.histories(data_dir, refresh_sql.MERGED_BARS)
     return [
