@@ -128,7 +128,7 @@ class KeyedTable:
         spans, low, high = (values[0].as_py() for values in extent.toArrow().columns)
 
         def scan(parts: list[_Part]) -> DataFrame:
-            names = (f"{part.name}/_span={value}" for part in parts for value in spans)
+            names = (f"{part.name}/span={value}" for part in parts for value in spans)
             stored = self._folder.read(list(filter(self._folder.has, names)), self._schema)
             return stored.where(f"{column} BETWEEN {sql.literal(low)} AND {sql.literal(high)}")
 
@@ -153,9 +153,9 @@ class KeyedTable:
         stamped = rows.withColumn("_version", F.lit(number)).to(StructType.fromDDL(self._schema))
         writer = stamped.write
         if self._clustering:
-            spanned = stamped.withColumn("_span", F.expr(self._clustering.span))
-            ordered = spanned.sortWithinPartitions("_span", self._clustering.column)
-            writer = ordered.write.partitionBy("_span")
+            spanned = stamped.withColumn("span", F.expr(self._clustering.span))
+            ordered = spanned.sortWithinPartitions("span", self._clustering.column)
+            writer = ordered.write.partitionBy("span")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._folder.path}/{part.name}")
         self._written.append(part)

@@ -85,7 +85,7 @@ def test_merging_a_day_opens_neither_other_years_nor_the_input_history(spark, tm
     data_dir = tables.write(tmp_path, daily_bars=history, bar_updates=[])
     refresh.upsert_bars(spark, data_dir, tmp_path)
     # These files are damaged on purpose, so that opening any of them fails.
-    untouched = [*tmp_path.glob("bars/*/_span=202[12]/*.parquet"), *tmp_path.glob("daily*/*")]
+    untouched = [*tmp_path.glob("bars/*/span=202[12]/*.parquet"), *tmp_path.glob("daily*/*")]
     assert len(untouched) == 3
     for path in untouched:
         path.write_bytes(b"not Parquet")
