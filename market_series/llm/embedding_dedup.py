@@ -41,7 +41,8 @@ def find_near_duplicates(
 
     A vector links with nothing if its label is null, or if it is null, empty or zero, or has a null
     or non-finite component. Vectors of different lengths never link. Rows without an id are left
-    out, rows that share one count once, and other columns are ignored.
+    out, rows that share one count once, and other columns are ignored. An empty table gives an
+    empty result.
     """
     with staging(embeddings.sparkSession) as stage:
         classes, block_pairs = _prepare(embeddings, threshold, block_vectors, stage)

@@ -26,7 +26,8 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     the rows. The result does not depend on `counters`.
 
     A null text equals the empty one, and a text of any length is hashed whole. Rows without an id
-    are left out, rows that share one count once, and other columns are ignored.
+    are left out, rows that share one count once, and other columns are ignored. An empty table
+    gives an empty result.
     """
     digests = materialise(map_tuples(utf8_texts(docs), _digests, "doc_id long, digest binary"))
     winners = F.broadcast(materialise(heavy_hitters(digests, counters)))

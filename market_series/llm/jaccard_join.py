@@ -41,7 +41,8 @@ def find_near_copies(
     its smallest id. A text with fewer than `shingle_words` words has one shingle of them all.
 
     A null text, or one without words, has no shingles and no links. Long texts are read whole. Rows
-    without an id are left out, rows that share one count once, and other columns are ignored.
+    without an id are left out, rows that share one count once, and other columns are ignored. An
+    empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")

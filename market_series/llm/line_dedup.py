@@ -24,7 +24,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
 
     A null text is the empty one, which has one blank line. Texts with fewer lines than a window
     stay as they are, and long ones are read whole. Rows without an id are left out, rows that share
-    one count once, and other columns are ignored.
+    one count once, and other columns are ignored. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -58,8 +58,9 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: str = WORD_COUNT) -> DataFram
     a leaf's last draw) and the leaf's `budget`.
 
     A null language or source, and the domain of an unlisted source, are "unknown". Documents with
-    no tokens, such as null texts, are never drawn, and long ones are counted whole. Rows without
-    an id are left out, rows that share one count once, and other columns are ignored.
+    no tokens, such as null texts, are never drawn, and long ones are counted whole. Rows without an
+    id are left out, rows that share one count once, and other columns are ignored. An empty table
+    gives an empty result.
     """
     sizes = materialise(
         one_row_per_id(docs).select(

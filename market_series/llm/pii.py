@@ -66,7 +66,8 @@ def find_personal_data(
     kinds. A value that fits two kinds takes the likelier, or the later name on a tie.
 
     Null and empty texts have no spans, and long ones are searched whole. Rows without an id are
-    left out, rows that share one count once, and other columns are ignored.
+    left out, rows that share one count once, and other columns are ignored. An empty table gives an
+    empty result.
     """
     mentions = materialise(_mentions(texts(docs)))
     formed = mentions.where("kind != 'candidate'")

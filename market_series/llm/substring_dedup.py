@@ -46,7 +46,7 @@ def remove_repeated_substrings(
 
     A null text is empty, texts shorter than `min_length` stay whole, and long ones are searched
     whole. Rows without an id are left out, rows that share one count once, and other columns are
-    ignored.
+    ignored. An empty table gives an empty result.
     """
     if min_length < _WORD:
         raise ValueError(f"min_length must be at least {_WORD}")
