@@ -31,10 +31,10 @@ def conform_bars(rows: DataFrame) -> DataFrame:
     one is an error, and values become doubles with null for NaN. Absent values stay absent.
     """
     renamed = rows.withColumnsRenamed({PROVIDER_DATE: "date", **PROVIDER_FIELDS})
-    # The symbol has no alias, which would keep the sides of a union from sharing one shuffle.
+    # A needless alias would keep the two sides of a union from sharing one shuffle.
     typed = {
         "symbol": "symbol",
-        "date": "CAST(date AS DATE) AS date",
+        "date": "date" if ("date", "date") in renamed.dtypes else "CAST(date AS DATE) AS date",
         **{name: f"{sql.nan_to_null(name)} AS {name}" for name in BAR_VALUES},
     }
     if absent := {"symbol", "date", "close"}.difference(renamed.columns):

@@ -21,7 +21,7 @@ from tests.support.compare import assert_scalable
 QUERIES = {
     name: command
     for name, command in commands().items()
-    if "output_dir" not in inspect.signature(command).parameters
+    if {"output_dir", "file"}.isdisjoint(inspect.signature(command).parameters)
 }
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
