@@ -23,7 +23,7 @@ from market_series.llm.tokenizing import ID_BYTES, TextEncoder, pack_ids
 CAPACITY = 4096
 MAX_PADDING = 0.01
 # How much text a task tokenizes at a time.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 16 << 20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACES = "doc_id long, start long, length long, sequence_id long"
@@ -44,7 +44,8 @@ def cut_documents(
     larger value makes fewer cuts.
 
     A null or empty text is the end id alone, and a long one begins with whole sequences. Rows
-    without an id are left out, rows that share one count once, and other columns are ignored.
+    without an id are left out, rows that share one count once, and other columns are ignored. An
+    empty table gives an empty result.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

@@ -1,10 +1,8 @@
 """Turning texts into token ids, held as little-endian unsigned 32-bit integers."""
 
 import os
-import re
 import struct
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 
@@ -15,13 +13,13 @@ from tokenizers import Tokenizer
 from market_series.llm.common.batches import ROWS_AT_ONCE
 
 ID_BYTES = 4
-# A task remembers the ids of at most this many words, which bounds its memory.
-REMEMBERED_WORDS = 300_000
+# A task forgets the words that it knows once there are this many, which bounds its memory.
+REMEMBERED_WORDS = 400_000
 
-# A plain word is a run of Latin-1 letters, with at most one of these marks after it.
+# A plain word is a run of Latin-1 letters, perhaps with a run of these marks after it.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{_MARKS}]?)")
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -62,24 +60,30 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         normalize = self._tokenizer.normalizer.normalize_str
-        split, model = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._prepared = {ord(c): split(normalize(c))[0][0] for c in _LETTERS + _MARKS}
-        self._ids_of_run = lru_cache(REMEMBERED_WORDS)(
-            lambda run: pack_ids([token.id for token in model.tokenize(run)])
-        )
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> Iterable[bytes]:
         words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        distinct = words.flatten().view(pa.binary()).dictionary_encode()
-        spellings = distinct.dictionary.to_pylist()
-        plain = list(map(self._encode_if_plain, spellings))
-        others = iter(super().encode([word for word, ids in zip(spellings, plain) if ids is None]))
-        known = pa.array([next(others) if ids is None else ids for ids in plain], pa.large_binary())
-        by_text = pa.ListArray.from_arrays(words.offsets, known.take(distinct.indices))
-        return (ids.as_py() for ids in pc.binary_join(by_text, pa.scalar(b"", known.type)))
-
-    def _encode_if_plain(self, word: bytes) -> bytes | None:
-        if not (match := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
-            return None
-        letters, mark = match[1].translate(self._prepared), match[2].translate(self._prepared)
-        return self._ids_of_run(letters) + self._ids_of_run(mark)
+        distinct = words.flatten().dictionary_encode()
+        ids = self._encode_words(distinct.dictionary)
+        for spellings in pa.ListArray.from_arrays(words.offsets, distinct.indices):
+            taken = ids.take(spellings.values)
+            yield taken.buffers()[2][: taken.total_values_length].to_pybytes()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        plain = pc.binary_join_element_wise(*map(self._encode_runs, parts.flatten()), b"")
+        others = super().encode(words.filter(plain.is_null()).view(pa.binary()).to_pylist())
+        return pc.replace_with_mask(plain, plain.is_null(), pa.array(others, pa.binary()))
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        distinct, tokenize = runs.dictionary_encode(), self._tokenizer.model.tokenize
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+        prepared = [run.translate(self._prepared) for run in spellings]
+        for run in set(prepared).difference(self._known):
+            self._known[run] = pack_ids([token.id for token in tokenize(run)])
+        return pa.array([self._known[run] for run in prepared], pa.binary()).take(distinct.indices)
