@@ -10,6 +10,7 @@ from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from market_series.llm import seekable_zstd, warc_records
 from market_series.llm.common.batches import map_tuples, portions
@@ -88,7 +89,8 @@ class Archive:
 
     def _by_bundle(self, rows: DataFrame) -> DataFrame:
         # The count is explicit because these rows are tiny beside the reading that they stand for.
-        return rows.repartition(shuffle_partitions(self._spark), "bundle")
+        # Spark would drop a shuffle by the bare name as redundant, and the count with it.
+        return rows.repartition(shuffle_partitions(self._spark), F.xxhash64("bundle"))
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
