@@ -30,8 +30,9 @@ def conform_bars(rows: DataFrame) -> DataFrame:
     Known columns keep their order and others are dropped. Dates become `date`, where a malformed
     one is an error, and values become doubles with null for NaN. Absent values stay absent.
     """
-    renamed = rows.withColumnsRenamed({PROVIDER_DATE: "date", **PROVIDER_FIELDS})
     # A needless alias would keep the two sides of a union from sharing one shuffle.
+    names = {PROVIDER_DATE: "date", **PROVIDER_FIELDS}.items()
+    renamed = rows.withColumnsRenamed({old: new for old, new in names if new not in rows.columns})
     typed = {
         "symbol": "symbol",
         "date": "date" if ("date", "date") in renamed.dtypes else "CAST(date AS DATE) AS date",

@@ -110,8 +110,9 @@ class Analysis:
 
     def trend(self) -> DataFrame:
         """Do the work of `trend_analysis`."""
+        prices = self._history().drop("adj_close", "volume")
         with (
-            cached(self._cut(trend.time_index(self._history()))) as series,
+            cached(self._cut(trend.time_index(prices))) as series,
             cached(trend.fit(series, PER_PERIOD)) as lines,
         ):
             future = trend.extend(self._with_horizon(lines), F.col("horizon"))
