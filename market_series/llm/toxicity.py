@@ -81,7 +81,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     Passages are the significant segments, as `start, end` in code points, `log_odds, p_value`. A
     null or empty text scores like any text without passages, and long ones are scanned whole. Rows
-    without an id are left out, rows that share one count once, and other columns are ignored.
+    without an id are left out, rows that share one count once, and other columns are ignored. An
+    empty table gives an empty result.
     """
 
     def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -106,14 +107,14 @@ def _weigh(sample: DataFrame, stage: Stage) -> DataFrame:
     """`text, toxic, fold, weight`, where near copies mostly share a fold and a weight of 1.
 
     The size of a text's family is the median number of texts that share one of its min-hashes.
+    What is broadcast here is bounded by the size of the sample.
     """
     schema = "doc_id long, hashes array<long>"
     sketches = map_tuples(sample.select("doc_id", "text"), _min_hashes, schema)
-    shared = sketches.selectExpr("doc_id", "explode(hashes) AS hash").selectExpr(
-        "*", "count(*) OVER (PARTITION BY hash) AS n_texts"
-    )
+    hashes = stage(sketches.selectExpr("doc_id", "explode(hashes) AS hash"))
+    shared = hashes.join(F.broadcast(hashes.groupBy("hash").count()), "hash")
     weights = shared.groupBy("doc_id").agg(
-        *named(fold=f"int(pmod(min(hash), {N_FOLDS}))", weight="1 / median(n_texts)")
+        *named(fold=f"int(pmod(min(hash), {N_FOLDS}))", weight="1 / median(count)")
     )
     weighted = sample.join(F.broadcast(stage(weights)), "doc_id")
     return weighted.select("text", "toxic", "fold", "weight")
@@ -175,8 +176,8 @@ def _lexicons(counts: DataFrame) -> list[Lexicon]:
     toxic, clean = (f"aggregate({name}, 0D, (a, b) -> a + b)" for name in ("toxic", "clean"))
     odds = sum(sizes.toxic) / sum(sizes.clean)
     z_score = F.expr(f"({toxic} - {odds}D * {clean}) / sqrt({toxic} + {clean})")
-    best = counts.where("feature != ''").orderBy(z_score.desc(), "feature").limit(MAX_FEATURES)
-    table = best.toArrow()
+    rated = counts.where("feature != ''").withColumn("z_score", z_score)
+    table = rated.orderBy(F.desc("z_score"), "feature").limit(MAX_FEATURES).toArrow()
     names = table["feature"].to_pylist()
     seen = [np.array(table[c].to_pylist()).reshape(-1, N_FOLDS) for c in ("toxic", "clean")]
     included = np.vstack([np.ones(N_FOLDS), 1 - np.eye(N_FOLDS)])
