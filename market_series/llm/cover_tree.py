@@ -6,6 +6,8 @@ node at level i lie within 2 / 2**i of its centre. At the last level every vecto
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +17,18 @@ LAST_LEVEL = 10
 SLACK = 1e-6
 
 
-class Tree(NamedTuple):
+@dataclass(frozen=True)
+class Tree:
     """Unit vectors in tree order, and the level at which each becomes a centre."""
 
     vectors: np.ndarray
     levels: np.ndarray
 
+    @cached_property
+    def nodes(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The nodes of each level, measured once for all the trees that this one meets."""
+        return [_nodes(self, level) for level in range(LAST_LEVEL + 1)]
+
 
 class Matches(NamedTuple):
     """Pairs of nodes in which every vector of one is similar to every vector of the other."""
@@ -69,23 +77,45 @@ def traverse(ours: Tree, theirs: Tree, threshold: float) -> Iterator[Matches]:
     rows = columns = np.zeros(1, dtype=np.int64)
     undecided = np.ones((1, 1), dtype=bool)
     for level in range(LAST_LEVEL + 1):
-        our_starts, our_sizes, our_radii = (values[rows] for values in _nodes(ours, level))
-        their_starts, their_sizes, their_radii = (v[columns] for v in _nodes(theirs, level))
-        cosines = ours.vectors[our_starts] @ theirs.vectors[their_starts].T
+        our_starts, our_sizes, our_radii = (values[rows] for values in ours.nodes[level])
+        their_starts, their_sizes, their_radii = (values[columns] for values in theirs.nodes[level])
+        our_centres, their_centres = ours.vectors[our_starts], theirs.vectors[their_starts]
         if level == LAST_LEVEL:
-            accepted = undecided & (cosines >= threshold)
+            i, j = _marked(undecided & (our_centres @ their_centres.T >= threshold))
             undecided[:] = False
         else:
-            gaps, spreads = distance(cosines), np.add.outer(our_radii, their_radii) + SLACK
-            accepted = undecided & (gaps + spreads <= reach)
-            undecided &= ~accepted & (gaps - spreads <= reach)
-        i, j = np.nonzero(accepted)
+            overlaps = _overlaps(our_centres, our_radii + reach + SLACK, their_centres, their_radii)
+            undecided &= overlaps >= 0
+            i, j = _marked(undecided)
+            spreads = our_radii[i] + their_radii[j] + SLACK
+            gaps = np.sqrt(np.maximum((reach + spreads) ** 2 - overlaps[i, j], 0))
+            accepted = gaps + spreads <= reach
+            i, j = i[accepted], j[accepted]
+            undecided[i, j] = False
         yield Matches(our_starts[i], our_sizes[i], their_starts[j], their_sizes[j])
         if not undecided.any():
             return
         rows, row_parents = _children(ours, level, rows, undecided.any(axis=1))
         columns, column_parents = _children(theirs, level, columns, undecided.any(axis=0))
-        undecided = undecided[np.ix_(row_parents, column_parents)]
+        undecided = undecided[:, column_parents][row_parents]
+
+
+def _overlaps(
+    our_centres: np.ndarray, ours: np.ndarray, their_centres: np.ndarray, theirs: np.ndarray
+) -> np.ndarray:
+    """For two sets of balls, each pair's squared sum of radii less the squared gap of its centres.
+
+    It is negative where they do not meet. The radii ride along as extra coordinates, so that one
+    matrix product gives the bound for all pairs.
+    """
+    left = np.column_stack([2 * our_centres, ours**2 - 2, 2 * ours, np.ones_like(ours)])
+    right = np.column_stack([their_centres, np.ones_like(theirs), theirs, theirs**2])
+    return left @ right.T
+
+
+def _marked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # The same as `np.nonzero`, which is much slower on a matrix than on a vector.
+    return np.divmod(np.flatnonzero(pairs), pairs.shape[1])
 
 
 def _nodes(tree: Tree, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,13 +1,16 @@
 """Exact near-duplicate search among embeddings, by dual traversal of cover trees.
 
-Spark holds the top of each label's tree: cells around pivots, cut into blocks of bounded size. It
-prunes pairs of cells by their covering radii, and each remaining pair of blocks is one traversal of
-their two `cover_tree`s. How much is pruned depends on how clustered the vectors are. If they fill
-many dimensions evenly, no exact method can avoid comparing most blocks of a label.
+Spark holds the top of each label's tree: cells around pivots, cut into blocks of bounded size, each
+with its own `cover_tree`. Blocks travel in shelves. A tile is a pair of shelves whose cells the
+covering radii do not keep apart, and one task traverses all its pairs of trees. How much is pruned
+depends on how clustered the vectors are. If they fill many dimensions evenly, these bounds cannot
+avoid comparing most blocks of a label.
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +19,22 @@ from pyspark.sql import functions as F
 
 from market_series.functions.expressions import named
 from market_series.llm import cover_tree
-from market_series.llm.common.batches import map_tuples, ranges
+from market_series.llm.common.batches import map_tuples, ranges, tuples
 from market_series.llm.common.components import connected_components, local_roots, with_component
 from market_series.llm.common.groups import with_totals
 from market_series.llm.common.inputs import one_row_per_id
 from market_series.llm.common.staging import Stage, materialise, staging
 from market_series.llm.cover_tree import Matches, Tree
+from market_series.operators.partitioning import distribute
 
 THRESHOLD = 0.93
 BLOCK_VECTORS = 1024
 MAX_CELLS = 256
+# A block is shipped once for each shelf that it meets, and a task holds two shelves at a time.
+SHELF_BYTES = 16 << 20
 
 _BLOCK = "ids binary, copies binary, levels binary, vectors binary"
+_TILE = ["scope", "low_shelf", "high_shelf"]
 
 
 def find_near_duplicates(
@@ -45,9 +52,9 @@ def find_near_duplicates(
     empty result.
     """
     with staging(embeddings.sparkSession) as stage:
-        classes, block_pairs = _prepare(embeddings, threshold, block_vectors, stage)
+        classes, tiles = _prepare(embeddings, threshold, block_vectors, stage)
         schema = "class_id long, n_similar long, neighbour long"
-        met = stage(_traverse(block_pairs, threshold, _summarise, schema))
+        met = stage(_traverse(tiles, threshold, _summarise, schema))
         components = connected_components(met.select("class_id", "neighbour"), stage)
         # Every vector has met itself.
         counts = met.groupBy("class_id").agg(F.expr("sum(n_similar) - 1 AS n_links"))
@@ -71,15 +78,15 @@ def similar_pairs(
     A class holds the identical unit vectors of a label, and is named by its smallest id.
     """
     with staging(embeddings.sparkSession) as stage:
-        classes, block_pairs = _prepare(embeddings, threshold, block_vectors, stage)
-        pairs = _traverse(block_pairs, threshold, _list_pairs, "a long, b long")
+        classes, tiles = _prepare(embeddings, threshold, block_vectors, stage)
+        pairs = _traverse(tiles, threshold, _list_pairs, "a long, b long")
         return materialise(pairs), materialise(classes)
 
 
 def _prepare(
     embeddings: DataFrame, threshold: float, block_vectors: int, stage: Stage
 ) -> tuple[DataFrame, DataFrame]:
-    """Every `vec_id` with its `class_id`, and the pairs of blocks of class representatives."""
+    """Every `vec_id` with its `class_id`, and the tiles of the class representatives."""
     if not -1 <= threshold < 1:
         raise ValueError("threshold must be at least -1 and below 1")
     rows = one_row_per_id(embeddings.select("vec_id", "embedding", "label"), "vec_id", "embedding")
@@ -98,8 +105,9 @@ def _prepare(
     lone = units.where("vector IS NULL").selectExpr("vec_id", "vec_id AS class_id")
     points = usable.where("vec_id = class_id").select("scope", "vec_id", "copies", "vector")
     placed = stage(_assign_cells(points, block_vectors, stage))
-    block_pairs = _block_pairs(placed, threshold, block_vectors, stage)
-    return usable.select("vec_id", "class_id").unionByName(lone), block_pairs
+    cells = stage(_shelve_cells(placed, block_vectors))
+    tiles = _trees(placed, cells).join(stage(_tile_plan(cells, threshold)), ["scope", "shelf"])
+    return usable.select("vec_id", "class_id").unionByName(lone), tiles
 
 
 def _assign_cells(points: DataFrame, block_vectors: int, stage: Stage) -> DataFrame:
@@ -128,55 +136,79 @@ def _assign_cells(points: DataFrame, block_vectors: int, stage: Stage) -> DataFr
     return portions.applyInArrow(nearest, schema)
 
 
-def _block_pairs(
-    placed: DataFrame, threshold: float, block_vectors: int, stage: Stage
-) -> DataFrame:
-    """Build a tree for each block, and pair the blocks of cells that are within reach."""
+def _shelve_cells(placed: DataFrame, block_vectors: int) -> DataFrame:
+    """Each cell's ball, and the numbers of its blocks. A label has at most `MAX_CELLS` cells."""
     innermost = "min_by(struct(vector, radius), struct(radius, vec_id))"
-    cells = stage(
-        placed.groupBy("scope", "cell").agg(
-            *named(
-                centre=f"{innermost}.vector",
-                radius=f"{innermost}.radius + max(radius)",
-                n_blocks=f"greatest(1, bigint(round(count(*) / {block_vectors})))",
-            )
+    cells = placed.groupBy("scope", "cell").agg(
+        *named(
+            centre=f"{innermost}.vector",
+            radius=f"{innermost}.radius + max(radius)",
+            n_blocks=f"greatest(1, bigint(round(count(*) / {block_vectors})))",
         )
     )
-    blocks = placed.join(cells.select("cell", "n_blocks"), "cell").withColumn(
-        "block", F.expr("pmod(xxhash64(vec_id, cell), n_blocks)")
+    return cells.selectExpr(
+        "*",
+        "sum(n_blocks) OVER (PARTITION BY scope ORDER BY cell) - n_blocks AS first_block",
+        f"greatest(1, {SHELF_BYTES // block_vectors} DIV length(centre)) AS per_shelf",
+    )
+
+
+def _trees(placed: DataFrame, cells: DataFrame) -> DataFrame:
+    """The tree of each block, with its `scope` and `shelf`."""
+    blocks = (
+        placed.join(cells.select("cell", "n_blocks", "first_block", "per_shelf"), "cell")
+        .withColumn("block", F.expr("first_block + pmod(xxhash64(vec_id, cell), n_blocks)"))
+        .selectExpr("scope", "block", "block DIV per_shelf AS shelf", "vec_id", "copies", "vector")
     )
-    built = blocks.groupBy("cell", "block").applyInArrow(_build, f"cell long, block long, {_BLOCK}")
-    trees = stage(built.selectExpr("cell", "block", "struct(ids, copies, levels, vectors) AS tree"))
+    spread = distribute(blocks, ["scope", "block"]).groupBy("scope", "block")
+    return spread.applyInArrow(_build, f"scope string, shelf long, {_BLOCK}")
+
+
+def _tile_plan(cells: DataFrame, threshold: float) -> DataFrame:
+    """The tiles that hold cells within reach of each other, once for each `shelf` of theirs."""
 
     def within_reach(of_scope: pa.Table) -> pa.Table:
+        of_scope = of_scope.sort_by("first_block")
         centres, radii = _matrix(of_scope, "centre"), of_scope["radius"].to_numpy()
         gaps = cover_tree.distance(centres @ centres.T) - np.add.outer(radii, radii)
         sides = np.nonzero(np.triu(gaps <= cover_tree.distance(threshold) + cover_tree.SLACK))
-        columns = [of_scope[name].take(side) for side in sides for name in ("cell", "n_blocks")]
-        return pa.table(columns, names=["a", "a_blocks", "b", "b_blocks"])
+        ends = [of_scope[name].take(side) for side in sides for name in ("first", "last")]
+        names = ["scope", "a_first", "a_last", "b_first", "b_last"]
+        return pa.table([of_scope["scope"].take(sides[0]), *ends], names=names)
 
+    shelves = named(
+        first="first_block DIV per_shelf", last="(first_block + n_blocks - 1) DIV per_shelf"
+    )
+    schema = "scope string, a_first long, a_last long, b_first long, b_last long"
     return (
-        cells.groupBy("scope")
-        .applyInArrow(within_reach, "a long, a_blocks long, b long, b_blocks long")
-        .selectExpr("*", "explode(sequence(0, a_blocks - 1)) AS i")
-        .join(trees.toDF("a", "i", "ours"), ["a", "i"])
-        .selectExpr("b", "ours", "explode(sequence(IF(a = b, i, 0), b_blocks - 1)) AS j")
-        .join(trees.toDF("b", "j", "theirs"), ["b", "j"])
-        .select("ours", "theirs")
+        cells.select("*", *shelves)
+        .groupBy("scope")
+        .applyInArrow(within_reach, schema)
+        .selectExpr("scope", "b_first", "b_last", "explode(sequence(a_first, a_last)) AS low_shelf")
+        .transform(distribute, ["scope", "low_shelf"])
+        .withColumn("high_shelf", F.expr("explode(sequence(greatest(low_shelf, b_first), b_last))"))
+        .select(_TILE)
+        .distinct()
+        .selectExpr("*", "explode(array_distinct(array(low_shelf, high_shelf))) AS shelf")
     )
 
 
-def _traverse(block_pairs: DataFrame, threshold: float, report: Callable, schema: str) -> DataFrame:
-    """Traverse each pair of blocks, and let `report` turn its matches into a batch of rows."""
+def _traverse(tiles: DataFrame, threshold: float, report: Callable, schema: str) -> DataFrame:
+    """Traverse each tile's pairs of blocks, and let `report` turn a pair's matches into rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in zip(*batch.columns):
-                ours, theirs = (_Block(**side.as_py()) for side in pair)
-                by_level = cover_tree.traverse(ours.tree, theirs.tree, threshold)
-                yield report(ours, theirs, Matches(*map(np.concatenate, zip(*by_level))))
+        shelves = defaultdict(list)
+        for shelf, *stored in tuples(batch.drop_columns(_TILE) for batch in batches):
+            shelves[shelf].append(_Block(*stored))
+        first, *other = shelves.values()
+        pairs = product(first, *other) if other else combinations_with_replacement(first, 2)
+        for ours, theirs in pairs:
+            by_level = cover_tree.traverse(ours.tree, theirs.tree, threshold)
+            matches = Matches(*map(np.concatenate, zip(*by_level)))
+            if len(matches.our_starts):
+                yield report(ours, theirs, matches)
 
-    return block_pairs.mapInArrow(run, schema)
+    return distribute(tiles, _TILE).groupBy(_TILE).applyInArrow(run, schema)
 
 
 class _Block:
@@ -194,8 +226,8 @@ def _build(points: pa.Table) -> pa.Table:
     order, levels = cover_tree.build(vectors)
     return pa.table(
         {
-            "cell": points["cell"][:1],
-            "block": points["block"][:1],
+            "scope": points["scope"][:1],
+            "shelf": points["shelf"][:1],
             "ids": [points["vec_id"].to_numpy()[order].tobytes()],
             "copies": [points["copies"].to_numpy()[order].tobytes()],
             "levels": [levels.tobytes()],

@@ -36,9 +36,13 @@ def links_of(rows, threshold):
     ]
 
 
-@pytest.mark.parametrize("block_vectors", [20, 1024])
-def test_links_and_components_with_odd_vectors(spark, monkeypatch, block_vectors):
+@pytest.mark.parametrize(
+    ("block_vectors", "shelf_bytes"),
+    [(20, 1), (20, 2000), (20, embedding_dedup.SHELF_BYTES), (1024, embedding_dedup.SHELF_BYTES)],
+)
+def test_links_and_components_with_odd_vectors(spark, monkeypatch, block_vectors, shelf_bytes):
     monkeypatch.setattr(embedding_dedup, "MAX_CELLS", 4)
+    monkeypatch.setattr(embedding_dedup, "SHELF_BYTES", shelf_bytes)
     rows = [(n, vector.tolist(), n % 3 // 2) for n, vector in enumerate(clustered(0, 400, 4))]
     same = rows[0][1]
     odd = [None, [], [0.0] * 4, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], same, same[:3]] * 2
@@ -57,7 +61,9 @@ def test_links_and_components_with_odd_vectors(spark, monkeypatch, block_vectors
     assert_same(found, expected, "vec_id")
 
 
-def test_pairs_are_listed_once_between_classes(spark):
+@pytest.mark.parametrize("shelf_bytes", [4000, embedding_dedup.SHELF_BYTES])
+def test_pairs_are_listed_once_between_classes(spark, monkeypatch, shelf_bytes):
+    monkeypatch.setattr(embedding_dedup, "SHELF_BYTES", shelf_bytes)
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(clustered(1, 150, 6))]
     vectors = corpus.frame(spark, [*rows, (999, rows[5][1], 0)], COLUMNS)
     pairs, classes = embedding_dedup.similar_pairs(vectors, 0.8, block_vectors=40)
