@@ -8,6 +8,7 @@ need before anything else, so other columns never clash with theirs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from market_series.llm.common.staging import materialise
 from market_series.sources.folders import Folder
 
 # A Parquet file of less than this may be a single row group, which only one task can read.
@@ -47,6 +48,18 @@ def utf8_texts(docs: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in `wanted`, once each and with all their columns."""
-    kept = one_row_per_id(docs).alias("docs")
-    ids = wanted.select("doc_id").alias("wanted")
-    return kept.join(ids, F.expr("docs.doc_id = wanted.doc_id"), "left_semi")
+    return _match_ids(one_row_per_id(docs), wanted, "left_semi")
+
+
+def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is not in `unwanted`.
+
+    The ids are written first, so that Spark knows their size. Within its broadcast threshold no
+    text is shuffled, and beyond it the join is by id, which cannot be skewed.
+    """
+    return _match_ids(documents, materialise(unwanted.select("doc_id")), "left_anti")
+
+
+def _match_ids(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    ids = listed.select("doc_id").alias("listed")
+    return documents.alias("docs").join(ids, F.expr("docs.doc_id = listed.doc_id"), how)

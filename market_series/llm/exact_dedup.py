@@ -6,12 +6,13 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions.expressions import named
 from market_series.llm.common.batches import map_tuples
-from market_series.llm.common.inputs import keep_documents, utf8_texts
+from market_series.llm.common.inputs import one_row_per_id, utf8_texts, without_ids
 from market_series.llm.common.staging import materialise
 
 COUNTERS = 10_000
@@ -29,15 +30,9 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     are left out, rows that share one count once, and other columns are ignored. An empty table
     gives an empty result.
     """
-    digests = materialise(map_tuples(utf8_texts(docs), _digests, "doc_id long, digest binary"))
-    winners = F.broadcast(materialise(heavy_hitters(digests, counters)))
+    digests, winners = _digests_and_winners(docs, counters)
     frequent = digests.join(winners, "digest")
-    others = digests.join(winners, "digest", "left_anti").selectExpr(
-        "*",
-        "max(doc_id) OVER (PARTITION BY digest) AS keep_id",
-        "count(*) OVER (PARTITION BY digest) AS group_size",
-    )
-    return frequent.unionByName(others).selectExpr(
+    return frequent.unionByName(_group_others(digests, winners)).selectExpr(
         "doc_id",
         "keep_id",
         "group_size",
@@ -47,8 +42,17 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The documents that `find_copies` keeps, with all their columns."""
-    return keep_documents(docs, find_copies(docs, counters).where("kept"))
+    """The documents that `find_copies` keeps, with all their columns.
+
+    Copies of frequent texts go where they are read, so neither they nor their ids reach a shuffle.
+    """
+    digests, winners = _digests_and_winners(docs, counters)
+    documents = one_row_per_id(docs)
+    if not winners.isEmpty():
+        digest = F.arrow_udf(_digest_each, "binary")(F.expr("binary(coalesce(docs.text, ''))"))
+        is_beaten = (digest == F.col("winners.digest")) & F.expr("docs.doc_id != winners.keep_id")
+        documents = documents.alias("docs").join(winners.alias("winners"), is_beaten, "left_anti")
+    return without_ids(documents, _group_others(digests, winners).where("doc_id != keep_id"))
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
@@ -85,6 +89,20 @@ def misra_gries(items: Iterable, counters: int) -> Counter:
     return counts
 
 
-def _digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _digests_and_winners(docs: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
+    digest = F.arrow_udf(_digest_each, "binary")("text").alias("digest")
+    digests = materialise(utf8_texts(docs).select("doc_id", digest))
+    return digests, F.broadcast(materialise(heavy_hitters(digests, counters)))
+
+
+def _group_others(digests: DataFrame, winners: DataFrame) -> DataFrame:
+    return digests.join(winners, "digest", "left_anti").selectExpr(
+        "*",
+        "max(doc_id) OVER (PARTITION BY digest) AS keep_id",
+        "count(*) OVER (PARTITION BY digest) AS group_size",
+    )
+
+
+def _digest_each(texts: pa.Array) -> pa.Array:
     # On bytes, `lower` changes A-Z only.
-    return ((doc_id, hashlib.sha256(text.lower()).digest()) for doc_id, text in rows)
+    return pa.array([hashlib.sha256(text.as_py().lower()).digest() for text in texts], pa.binary())

@@ -1,6 +1,7 @@
 """Exact deduplication, with and without heavy hitters."""
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -40,6 +41,26 @@ def test_only_frequent_digests_are_broadcast_and_their_counts_are_exact(spark):
     assert exact_dedup.heavy_hitters(digests, 10).collect() == [(b"hot", 897, 300)]
 
 
+@pytest.mark.parametrize("counters", [1, 8, exact_dedup.COUNTERS])
+def test_the_last_of_each_group_stays_with_all_its_columns(spark, counters):
+    rows = corpus.with_odd_rows(["a" * 1_000_000, "b", "B", *["hot", "HOT", None] * 30, "c"])
+    texts = corpus.by_id(rows)
+    last = {text.lower(): doc_id for doc_id, text in texts.items()}
+    docs = corpus.frame(spark, rows).selectExpr("*", "0 AS keep_id")
+    kept = exact_dedup.drop_copies(docs, counters)
+    assert kept.columns == docs.columns
+    found = sorted((row.doc_id, row.text or "") for row in kept.collect())
+    assert found == [(doc_id, texts[doc_id]) for doc_id in sorted(last.values())]
+
+
+def test_frequent_texts_go_before_the_shuffle_of_the_others(spark, settings, capsys):
+    docs = spark.range(900).selectExpr("id AS doc_id", "IF(id % 3 = 0, '', string(id DIV 2)) text")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exact_dedup.drop_copies(docs, 10).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hash.*\n(.*Project.*\n)*.*BroadcastHashJoin", plan)
+
+
 def test_no_documents(spark):
     assert exact_dedup.drop_copies(corpus.frame(spark, [])).collect() == []
 
