@@ -22,7 +22,7 @@ from market_series.llm.common.batches import map_tuples
 from market_series.llm.common.collisions import Entries, colliding_entries
 from market_series.llm.common.components import connected_components, with_component
 from market_series.llm.common.groups import total, with_totals
-from market_series.llm.common.inputs import keep_documents, utf8_texts
+from market_series.llm.common.inputs import one_row_per_id, utf8_texts, without_ids
 from market_series.llm.common.staging import Stage, materialise, staging
 from market_series.llm.signatures import Scheme
 
@@ -68,7 +68,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """The first document of each group of `find_near_copies`, with all its columns."""
     groups = find_near_copies(docs, threshold, shingle_words)
-    return keep_documents(docs, groups.where("doc_id = component_id"))
+    return without_ids(one_row_per_id(docs), groups.where("doc_id != component_id"))
 
 
 def _screen(documents: DataFrame, classes: DataFrame, scheme: Scheme) -> DataFrame:

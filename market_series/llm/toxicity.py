@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from market_series.functions.expressions import named
 from market_series.llm.common.batches import map_tuples, portions, run_heads, scramble, tuples
-from market_series.llm.common.inputs import keep_documents, texts
+from market_series.llm.common.inputs import one_row_per_id, texts
 from market_series.llm.common.staging import Stage, staging
 from market_series.llm.segments import WORD, Lexicon, Tail, Words
 
@@ -99,8 +99,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below `threshold`, with all their columns."""
-    return keep_documents(docs, score(docs, model).where(F.col("score") < threshold))
+    """The documents that score below `threshold`, with all their columns and without a shuffle."""
+
+    @F.arrow_udf("double")
+    def probability(batch: pa.Array) -> pa.Array:
+        scans = _scanned(tuples([pa.record_batch({"text": batch})]), model.lexicon)
+        chances = [model.probability([s.score for s in found], n) for _, (n, found) in scans]
+        return pa.array(chances, pa.float64())
+
+    return one_row_per_id(docs).where(probability(F.expr("coalesce(text, '')")) < threshold)
 
 
 def _weigh(sample: DataFrame, stage: Stage) -> DataFrame:

@@ -41,6 +41,22 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert {row.doc_id for row in kept} == set(range(5000, 5200, 2))
 
 
+def test_filtering_agrees_with_the_scores_on_odd_rows(spark, model):
+    texts = [document(7001, True), document(7002, False), " ".join(corpus.prose(0, 15_000))]
+    docs = corpus.frame(spark, corpus.with_odd_rows(texts))
+    kept = toxicity.drop_toxic(docs, model)
+    harmless = toxicity.score(docs, model).where(f"score < {toxicity.THRESHOLD}")
+    assert kept.columns == docs.columns
+    for found in (kept, harmless):
+        assert sorted(row.doc_id for row in found.collect()) == [-3, -2, -1, 1, 2]
+
+
+def test_filtering_scores_once_and_shuffles_nothing(spark, model, capsys):
+    toxicity.drop_toxic(corpus.frame(spark, [(1, "ba"), (2, "de")]), model).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
+
+
 def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, model):
     harmless = " ".join(word for word in document(0, True).split() if word not in INSULTS)
     assert toxicity.score(corpus.frame(spark, [(1, harmless)]), model).first().score < 0.1
