@@ -5,11 +5,13 @@ more ticks than a task can sort, so they all run on `Slices`.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
 from market_series.functions.series import TICKS, Series
 from market_series.operators import models
+from market_series.operators.bars import MAX_BROADCAST_BYTES
 from market_series.operators.indicators import price_indicators
 from market_series.operators.requests import interpret
 from market_series.operators.slices import Slices
@@ -95,7 +97,7 @@ def quote_requests(requests: DataFrame, feed: DataFrame) -> DataFrame:
         "symbol", "requested_at AS ts", "true AS is_request", "request_id AS id", "investment"
     )
     traded = priced(feed).selectExpr("symbol", "ts", "false AS is_request", "seq AS id", "price")
-    events = asked.unionByName(traded, allowMissingColumns=True)
+    events = asked.unionByName(_quotable(traded, asked), allowMissingColumns=True)
 
     slices = Slices(events, timeline)
     tick = "IF(is_request, NULL, struct(ts, id, price))"
@@ -114,6 +116,21 @@ def quote_requests(requests: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _quotable(traded: DataFrame, asked: DataFrame) -> DataFrame:
+    """At least the ticks that some request could be quoted from. This runs a job over `asked`.
+
+    Ticks are cut as they are scanned: always at the last request of all, and also at each symbol's
+    own if there are few enough symbols to broadcast. Unrequested symbols then go altogether.
+    """
+    reach = asked.groupBy(*named(wanted="symbol")).agg(*named(until="max(ts)"))
+    extent = reach.selectExpr("sum(octet_length(wanted) + 32)", "unix_micros(max(until))")
+    n_bytes, last_micros = (value or 0 for value in extent.first())
+    in_time = traded.where(f"ts <= timestamp_micros({last_micros}L)")
+    if n_bytes > MAX_BROADCAST_BYTES:
+        return in_time
+    return in_time.join(F.broadcast(reach), F.expr("symbol = wanted AND ts <= until"), "left_semi")
+
+
 def _moves(slices: Slices, *further_windows: str) -> DataFrame:
     paired = slices.split().selectExpr(
         "*",

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from market_series.cli import commands
+from market_series.operators import tick_series
 from market_series.plans import (
     bars,
     forecasts,
@@ -91,6 +92,18 @@ def test_unrequested_bars_are_dropped_before_the_shuffle(plan_of):
     assert re.search(shuffle_of_bars + ".*BroadcastHashJoin", plan_of(bars.scan_bars))
 
 
+def test_unrequested_ticks_are_dropped_before_the_shuffle(plan_of):
+    plan = plan_of(ticks.quote_requests)
+    assert re.search(r"REPARTITION_BY_NUM.*\n(.*\n)*.*BroadcastHashJoin .*LeftSemi", plan)
+    assert "LessThanOrEqual(ts," in plan
+
+
+def test_quotes_are_the_same_with_too_many_symbols_to_broadcast(spark, data_dir, monkeypatch):
+    broadcast = sorted(ticks.quote_requests(spark, data_dir).collect())
+    monkeypatch.setattr(tick_series, "MAX_BROADCAST_BYTES", 0)
+    assert sorted(ticks.quote_requests(spark, data_dir).collect()) == broadcast
+
+
 @pytest.mark.parametrize("days", [1, 60])
 def test_a_forecast_sorts_once_and_rolls_forward_once_whatever_its_horizon(plan_of, days):
     plan = plan_of(forecasts.recursive_forecast, days=days)
