@@ -45,8 +45,7 @@ def colliding_entries(
 
 def _blocks(portion: list[Entries], n_shards: int) -> pa.RecordBatch:
     entries = {name: np.concatenate([part[name] for part in portion]) for name in portion[0]}
-    leads, entries["settled"] = _repeats(entries["key"])
-    shards = np.where(leads, entries["key"], entries["key"] + np.arange(len(leads))) % n_shards
+    shards, entries["settled"] = deal_keys(entries["key"], n_shards)
     order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
     starts = np.flatnonzero(run_heads(shards[order]))
     offsets = np.append(starts, len(order)).astype(np.int32)
@@ -57,11 +56,17 @@ def _blocks(portion: list[Entries], n_shards: int) -> pa.RecordBatch:
 def _collide(blocks: pa.Table) -> pa.Table:
     names = blocks.drop_columns("shard").column_names
     entries = pa.table({name: blocks[name].combine_chunks().flatten() for name in names})
-    _, repeated = _repeats(entries["key"].to_numpy())
+    _, repeated = mark_repeats(entries["key"].to_numpy())
     return entries.filter(repeated | entries["settled"].to_numpy()).drop_columns("settled")
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def deal_keys(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each entry of a portion, and a mark on those whose key repeats within it."""
+    leads, settled = mark_repeats(keys)
+    return np.where(leads, keys, keys + np.arange(len(keys))) % n_shards, settled
+
+
+def mark_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A mark on one entry of each key, and a mark on all entries of the keys that repeat."""
     order = np.argsort(keys)
     heads = run_heads(keys[order])

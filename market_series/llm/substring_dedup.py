@@ -1,36 +1,60 @@
 """Removing long byte strings that an earlier document already holds, with sharded suffix arrays.
 
-Every window of `min_length` bytes has a minimizer: the smallest hash of the shorter strings in it.
-Equal windows have equal minimizers, and so do most neighbouring ones. The minimizer therefore
-shards the suffixes exactly, a stretch of them at a time, and a stretch whose minimizer is unique
-in the corpus cannot match and is never shipped. Each shard takes its suffixes in batches, in
-document order, into a `SuffixArrayFamily`, which compares the bytes themselves.
+Equal windows of `min_length` bytes have equal minimizers. The minimizer therefore shards the
+suffixes exactly, a stretch of them at a time, and a stretch whose minimizer is unique in the corpus
+cannot match and is never shipped. Each shard takes its suffixes in batches, in document order, into
+a `SuffixArrayFamily`, which compares the bytes themselves.
+
+A document has hundreds of stretches, so they are shuffled in blocks, and meet their texts in
+buckets of documents. A stretch together with its bytes is a fragment.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from market_series.llm.common.batches import map_tuples, ranges, run_heads, scramble
-from market_series.llm.common.collisions import Entries, colliding_entries
-from market_series.llm.common.groups import total
+from market_series.llm import minimizers
+from market_series.llm.common.batches import portions, ranges, run_heads, scramble, tuples
+from market_series.llm.common.blocks import (
+    BLOCKS,
+    as_records,
+    binaries,
+    by_target,
+    compress,
+    decompress,
+    map_targets,
+    pack,
+    unpack,
+)
+from market_series.llm.common.collisions import PORTION_ENTRIES, deal_keys, mark_repeats
 from market_series.llm.common.inputs import utf8_texts
-from market_series.llm.common.staging import Stage, materialise, staging
+from market_series.llm.common.staging import materialise, staging
 from market_series.llm.suffix_arrays import SuffixArrayFamily
 from market_series.operators.partitioning import shuffle_partitions
 
 MIN_LENGTH = 50
 SHARD_SUFFIXES = 1 << 17
 BATCHES_PER_SHARD = 4
+# Shards travel together, so that their blocks do not get tiny.
+SHARDS_PER_TARGET = 32
+BUCKET_BYTES = 16 << 20
+# A key that is not among this many most frequent ones has too small a share to overload a task.
+MAX_FREQUENT_KEYS = 1 << 16
 
-_WORD = 8
-_WINDOWS_AT_ONCE = 1 << 16
+_SAMPLES_PER_SHARD = 32
+# About what a document takes in a task's memory besides its text.
+_ROW_BYTES = 128
+_DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_bytes", "<i8")])
 # A stretch is `n_windows` consecutive windows of a document, the first of them at byte `start`.
-_STRETCH = "doc_id long, start int, n_windows int"
+_STRETCH = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "<u2")])
+_FINGERPRINTED = np.dtype([("key", "<i8"), *_STRETCH.descr, ("settled", "?")])
+_KEYED = np.dtype([("key", "<u4"), *_STRETCH.descr])
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -48,144 +72,245 @@ def remove_repeated_substrings(
     whole. Rows without an id are left out, rows that share one count once, and other columns are
     ignored. An empty table gives an empty result.
     """
-    if min_length < _WORD:
-        raise ValueError(f"min_length must be at least {_WORD}")
+    if min_length < minimizers.WORD:
+        raise ValueError(f"min_length must be at least {minimizers.WORD}")
     documents = utf8_texts(docs)
-    # Minimizers change about twice in as many windows as a window has anchors.
-    n_expected = 2 * total(documents, "length(text)") // (min_length - _anchor(min_length) + 2)
-    stretches_of = partial(_stretches, min_length=min_length)
+    partitions = shuffle_partitions(docs.sparkSession)
+    n_rows, n_bytes = documents.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
+    n_buckets = max(partitions, (n_bytes + n_rows * _ROW_BYTES) // BUCKET_BYTES)
+    beside_texts = partial(_text_blocks(documents, n_buckets).unionByName, allowMissingColumns=True)
+
     with staging(docs.sparkSession) as stage:
-        shared = colliding_entries(documents, stretches_of, f"key long, {_STRETCH}", n_expected)
-        repeats = _repeated_stretches(documents, stage(shared), min_length, shard_suffixes, stage)
-        by_document = materialise(
-            repeats.groupBy("doc_id").agg(
-                F.expr("flatten(collect_list(array(start, start + n_windows))) AS bounds")
-            )
-        )
-    marked = documents.join(by_document, "doc_id", "left")
-    return map_tuples(marked, partial(_cut, min_length=min_length), _RESULT)
-
-
-def _repeated_stretches(
-    documents: DataFrame, shared: DataFrame, min_length: int, shard_suffixes: int, stage: Stage
+        shared = stage(_shared_stretches(documents, min_length, n_bytes, n_buckets))
+        n_shards, frequent = _measure(shared, shard_suffixes)
+        n_targets = max(partitions, n_shards // SHARDS_PER_TARGET)
+        sizes = {"min_length": min_length, "shard_suffixes": shard_suffixes, "n_targets": n_targets}
+        ship = partial(_ship_bucket, frequent=frequent, **sizes)
+        fragments = map_targets(beside_texts(shared), n_buckets, ship, f"{BLOCKS}, bytes binary")
+        search = partial(_search_shards, n_buckets=n_buckets, **sizes)
+        repeats = materialise(map_targets(fragments, n_targets, search, BLOCKS))
+    cut = partial(_cut_bucket, min_length=min_length)
+    return map_targets(beside_texts(repeats), n_buckets, cut, _RESULT)
+
+
+def _bucket(doc_ids: np.ndarray, n_buckets: int) -> np.ndarray:
+    return scramble(doc_ids.astype(np.uint64)) % n_buckets
+
+
+def _text_blocks(documents: DataFrame, n_buckets: int) -> DataFrame:
+    """The `documents` and their `texts`, in blocks for their buckets."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in portions(tuples(batches), lambda row: len(row[1]) + _ROW_BYTES, BUCKET_BYTES):
+            doc_ids, texts = zip(*rows)
+            listed = as_records(_DOCUMENT, np.array(doc_ids), np.fromiter(map(len, texts), int))
+            targets = _bucket(listed["doc_id"], n_buckets)
+            order, bounds = by_target(targets)
+            blocks = pack(listed, targets).rename_columns(["target", "documents"])
+            yield blocks.append_column("texts", compress([texts[at] for at in order], bounds))
+
+    return documents.mapInArrow(deal, "target long, documents binary, texts binary")
+
+
+def _shared_stretches(
+    documents: DataFrame, min_length: int, n_bytes: int, n_buckets: int
 ) -> DataFrame:
-    """Run the suffix arrays over the shared stretches, and return the parts that repeat.
+    """The stretches whose minimizer occurs more than once, in blocks for their buckets."""
+    n_expected = minimizers.expected_stretches(n_bytes, min_length)
+    n_targets = max(shuffle_partitions(documents.sparkSession), n_expected // PORTION_ENTRIES)
 
-    A shard that a frequent passage crowds is first searched in parts. What is new within its part
-    is then dealt again window by window, by its own bytes, so that no minimizer holds it together.
-    """
-    partitions = shuffle_partitions(documents.sparkSession)
-    n_shards = max(partitions, total(shared, "n_windows") // shard_suffixes)
-    batch_suffixes = max(1, shard_suffixes // BATCHES_PER_SHARD)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = minimizers.stretches(tuples(batches), min_length)
+        for portion in portions(parts, lambda part: len(part[0]), PORTION_ENTRIES):
+            keys, *places = map(np.concatenate, zip(*portion))
+            targets, settled = deal_keys(keys, n_targets)
+            yield pack(as_records(_FINGERPRINTED, keys, *places, settled), targets)
 
-    def search(table: pa.Table) -> pa.Table:
-        return _search_shard(table, min_length, batch_suffixes)
+    def collide(blocks: pa.Table) -> Iterator[pa.RecordBatch]:
+        found = unpack(blocks, _FINGERPRINTED)
+        found = found.compress(mark_repeats(found["key"].copy())[1] | found["settled"])
+        # From here on a key only picks a shard, for which half its bits will do.
+        shared = as_records(_KEYED, *(found[name] for name in _KEYED.names))
+        yield pack(shared, _bucket(shared["doc_id"], n_buckets))
 
-    def judge(fragments: DataFrame) -> DataFrame:
-        parts = fragments.selectExpr("*", "int(pmod(xxhash64(doc_id, start), n_parts)) AS part")
-        return parts.groupBy("shard", "part").applyInArrow(search, f"{_STRETCH}, unsettled binary")
+    return map_targets(documents.mapInArrow(deal, BLOCKS), n_targets, collide, BLOCKS)
 
-    sharded = shared.withColumn("shard", F.expr(f"pmod(key, {n_shards})")).drop("key")
-    loads = sharded.groupBy("shard").agg(
-        F.expr(f"int(sum(n_windows) DIV {shard_suffixes}) AS n_parts")
-    )
-    dealt = sharded.join(stage(loads.where("n_parts > 2")), "shard", "left").fillna({"n_parts": 1})
-    judged = stage(judge(stage(_fragments(documents, dealt, min_length))))
-
-    windows = f"transform(sequence(1, n_windows), i -> substr(unsettled, i, {min_length}))"
-    singles = (
-        judged.where("unsettled IS NOT NULL")
-        .selectExpr("doc_id", "start", f"posexplode({windows}) AS (step, bytes)")
-        .selectExpr("doc_id", "start + step AS start", "1 AS n_windows", "bytes", "1 AS n_parts")
-        .withColumn("shard", F.expr(f"pmod(xxhash64(bytes), {n_shards})"))
-    )
-    return judged.where("unsettled IS NULL").unionByName(judge(singles))
-
-
-def _fragments(documents: DataFrame, stretches: DataFrame, min_length: int) -> DataFrame:
-    """Add its `bytes` to each stretch. A text is joined once, with all its stretches."""
-    fields = [name for name in stretches.columns if name != "doc_id"]
-    wanted = stretches.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("stretches"))
-    content = f"substr(whole, s.start + 1, s.n_windows + {min_length - 1}) AS bytes"
-    cut = f"transform(stretches, s -> struct({', '.join(f's.{f}' for f in fields)}, {content}))"
-    # The outer transform only names the text, so that it is not copied for each stretch.
-    return documents.join(wanted, "doc_id").selectExpr(
-        "doc_id", f"inline(transform(array(text), whole -> {cut})[0])"
+
+def _measure(shared: DataFrame, shard_suffixes: int) -> tuple[int, np.ndarray]:
+    """Estimate how many shards the stretches fill, and which keys would fill one alone.
+
+    This affects only the balance between tasks, never a result.
+    """
+    stride = max(1, shard_suffixes // _SAMPLES_PER_SHARD)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stretches = unpack(pa.table(batch), _KEYED)
+            ends = np.cumsum(stretches["n_windows"], dtype=np.int64)
+            hit = np.searchsorted(ends, np.arange(0, ends.max(initial=0), stride), "right")
+            yield pa.record_batch({"key": stretches["key"][hit].astype(np.int64)})
+
+    largest = dict(
+        shared.mapInArrow(probe, "key long")
+        .rollup("key")
+        .agg(F.expr(f"count(*) * {stride} AS n_windows"))
+        .where(f"n_windows > {shard_suffixes}")
+        .orderBy(F.desc("n_windows"))
+        .take(MAX_FREQUENT_KEYS + 1)
     )
+    n_windows = largest.pop(None, 0)
+    return n_windows // shard_suffixes, np.array(sorted(largest), np.uint32)
+
+
+class _Texts:
+    """The texts of a bucket as one string of bytes, in the order of their ids."""
+
+    def __init__(self, bucket: pa.Table):
+        listed = unpack(bucket, _DOCUMENT, "documents")
+        texts = binaries(decompress(bucket["texts"]), np.append(0, np.cumsum(listed["n_bytes"])))
+        order = np.argsort(listed["doc_id"])
+        self.doc_ids = listed["doc_id"][order]
+        self.offsets = np.append(0, np.cumsum(listed["n_bytes"][order]))
+        self.data = b"".join(texts.take(order).to_pylist())
+
+    def positions(self, stretches: np.ndarray) -> np.ndarray:
+        """Where in `data` each stretch starts."""
+        return self.offsets[np.searchsorted(self.doc_ids, stretches["doc_id"])] + stretches["start"]
+
+    def fragments(self, stretches: np.ndarray, min_length: int) -> list[bytes]:
+        """The bytes that each stretch covers."""
+        data, starts = self.data, self.positions(stretches)
+        ends = starts + _lengths(stretches, min_length)
+        return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _search_shard(fragments: pa.Table, min_length: int, batch_suffixes: int) -> pa.Table:
-    """The stretches that repeat. A part of a shard also returns the others, as `unsettled`."""
-    fragments = fragments.sort_by("doc_id")
-    data = b"".join(fragments["bytes"].to_pylist())
-    n_windows = fragments["n_windows"].to_numpy()
-    lengths = n_windows + min_length - 1
-    positions = ranges(np.cumsum(lengths) - lengths, n_windows)
-    doc_ids = np.repeat(fragments["doc_id"].to_numpy(), n_windows)
+def _ship_bucket(
+    bucket: pa.Table, frequent: np.ndarray, min_length: int, shard_suffixes: int, n_targets: int
+) -> Iterator[pa.RecordBatch]:
+    """Send a bucket's shared stretches to their shards, with their `bytes`.
 
-    family = SuffixArrayFamily(data, min_length)
+    Those of frequent keys are first searched here. What repeats is settled, and travels in a block
+    without bytes. What is new is dealt window by window, by its own bytes, so that no minimizer
+    holds it together.
+    """
+    texts, stretches = _Texts(bucket), unpack(bucket, _KEYED)
+    is_frequent = np.isin(stretches["key"], frequent)
+    rare, crowd = stretches.compress(~is_frequent), stretches.compress(is_frequent)
+    for portion in _portions(rare, 2 * SHARDS_PER_TARGET * shard_suffixes):
+        yield _fragment_blocks(texts, portion, min_length, n_targets)
+
+    for part in _portions(crowd, BATCHES_PER_SHARD * shard_suffixes):
+        fragments = pa.array(texts.fragments(part, min_length), pa.large_binary())
+        repeats, new = _judge(part, fragments, min_length, shard_suffixes)
+        settled = pack(repeats, np.full(len(repeats), bucket["target"][0].as_py() % n_targets))
+        yield settled.append_column("bytes", pa.nulls(len(settled), pa.binary()))
+
+        counts = new["n_windows"].astype(np.int64)
+        places = np.repeat(new["doc_id"], counts), ranges(new["start"], counts), 1
+        windows = texts.fragments(as_records(_STRETCH, *places), min_length)
+        keys = np.fromiter(map(zlib.crc32, windows), np.uint32)
+        yield _fragment_blocks(texts, as_records(_KEYED, keys, *places), min_length, n_targets)
+
+
+def _fragment_blocks(
+    texts: _Texts, stretches: np.ndarray, min_length: int, n_targets: int
+) -> pa.RecordBatch:
+    targets = stretches["key"] % n_targets
+    order, bounds = by_target(targets)
+    fragments = texts.fragments(stretches.take(order), min_length)
+    return pack(stretches, targets).append_column("bytes", compress(fragments, bounds))
+
+
+def _search_shards(
+    blocks: pa.Table, min_length: int, shard_suffixes: int, n_targets: int, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The stretches that repeat in the shards of one target, in blocks for their buckets."""
+    repeats = [unpack(blocks.filter(blocks["bytes"].is_null()), _STRETCH)]
+    blocks = blocks.drop_null()
+    stretches = unpack(blocks, _KEYED)
+    data = decompress(blocks["bytes"])
+    fragments = binaries(data, np.append(0, np.cumsum(_lengths(stretches, min_length))))
+
+    n_shards = 1 + int(stretches["n_windows"].sum()) // shard_suffixes
+    order, bounds = by_target(stretches["key"] // n_targets % n_shards)
+    for first, end in pairwise(bounds):
+        shard = stretches.take(order[first:end]), fragments.take(order[first:end])
+        repeats.append(_judge(*shard, min_length, shard_suffixes)[0])
+    found = np.concatenate(repeats)
+    yield pack(found, _bucket(found["doc_id"], n_buckets))
+
+
+def _judge(
+    stretches: np.ndarray, fragments: pa.Array, min_length: int, shard_suffixes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Divide stretches into the parts that an earlier document among them holds, and the others."""
+    order = np.argsort(stretches["doc_id"])
+    doc_ids, starts, counts = (stretches[name][order].astype(np.int64) for name in _STRETCH.names)
+    batch_suffixes = max(1, shard_suffixes // BATCHES_PER_SHARD)
+    earliest = _earliest_documents(fragments.take(order), doc_ids, min_length, batch_suffixes)
+    repeated = earliest < np.repeat(doc_ids, counts)
+
+    before = np.cumsum(counts) - counts
+    opens = np.zeros(len(repeated), dtype=bool)
+    opens[before] = True
+    firsts = np.flatnonzero(opens | run_heads(repeated))
+    owners = np.cumsum(opens[firsts]) - 1
+    lengths = np.diff(firsts, append=len(repeated))
+    parts = as_records(_STRETCH, doc_ids[owners], firsts + (starts - before)[owners], lengths)
+    return parts.compress(repeated[firsts]), parts.compress(~repeated[firsts])
+
+
+def _earliest_documents(
+    fragments: pa.Array, doc_ids: np.ndarray, min_length: int, batch_suffixes: int
+) -> np.ndarray:
+    """For every window of fragments in document order, the first document that holds it.
+
+    Equal fragments have the same suffixes, so they share their entries in the suffix arrays.
+    """
+    encoded = fragments.dictionary_encode()
+    distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
+    _, offsets, data = distinct.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(distinct) + 1)
+    counts = np.diff(offsets) - min_length + 1
+    # Codes are given out in the order of first appearance.
+    owners = np.repeat(doc_ids[run_heads(np.maximum.accumulate(codes))], counts)
+    positions = ranges(offsets[:-1], counts)
+
+    family = SuffixArrayFamily(data.to_pybytes(), min_length)
     batches = (slice(at, at + batch_suffixes) for at in range(0, len(positions), batch_suffixes))
-    repeated = np.concatenate([family.add(positions[batch], doc_ids[batch]) for batch in batches])
-
-    firsts = np.flatnonzero(run_heads(repeated) | run_heads(positions - np.arange(len(positions))))
-    counts = np.diff(firsts, append=len(positions))
-    if fragments["n_parts"][0].as_py() == 1:
-        firsts, counts = firsts[repeated[firsts]], counts[repeated[firsts]]
-    unsettled = [
-        None if settled else data[at : at + count + min_length - 1]
-        for settled, at, count in zip(repeated[firsts], positions[firsts], counts)
-    ]
-    return pa.table(
+    earliest = np.concatenate([family.index(positions[batch], owners[batch]) for batch in batches])
+    return earliest[ranges((np.cumsum(counts) - counts)[codes], counts[codes])]
+
+
+def _cut_bucket(bucket: pa.Table, min_length: int) -> Iterator[pa.RecordBatch]:
+    texts, repeats = _Texts(bucket), unpack(bucket, _STRETCH)
+    positions = texts.positions(repeats)
+    starts, ends = np.sort(positions), np.sort(positions + _lengths(repeats, min_length))
+    origins = texts.offsets[np.searchsorted(texts.offsets, starts, "right") - 1]
+    heads = run_heads(origins)
+    heads[1:] |= starts[1:] > ends[:-1]
+    origins, starts, ends = origins[heads], starts[heads], ends[np.roll(heads, -1)]
+
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    spans_before = np.searchsorted(starts, texts.offsets).astype(np.int32)
+    removed_before = np.append(0, np.cumsum(ends - starts))[spans_before]
+    gaps = zip([0, *ends.tolist()], [*starts.tolist(), None])
+    kept = b"".join(texts.data[start:end] for start, end in gaps)
+    yield pa.record_batch(
         {
-            "doc_id": doc_ids[firsts],
-            "start": ranges(fragments["start"].to_numpy(), n_windows)[firsts].astype(np.int32),
-            "n_windows": counts.astype(np.int32),
-            "unsettled": pa.array(unsettled, pa.binary()),
+            "doc_id": texts.doc_ids,
+            "n_bytes": np.diff(texts.offsets),
+            "spans": pa.ListArray.from_arrays(spans_before, spans),
+            "kept": binaries(kept, (texts.offsets - removed_before).astype(np.int32)),
         }
     )
 
 
-def _anchor(min_length: int) -> int:
-    """The length of the strings whose hashes are minimized: about half a window, in whole words."""
-    return max(1, min_length // (2 * _WORD)) * _WORD
-
-
-def _stretches(doc_id: int, text: bytes, min_length: int) -> Iterator[Entries]:
-    for first in range(0, len(text) - min_length + 1, _WINDOWS_AT_ONCE):
-        smallest = _minimizers(text[first : first + _WINDOWS_AT_ONCE + min_length - 1], min_length)
-        starts = np.flatnonzero(run_heads(smallest))
-        yield {
-            "key": scramble(smallest[starts]).view(np.int64),
-            "doc_id": np.full(len(starts), doc_id),
-            "start": (first + starts).astype(np.int32),
-            "n_windows": np.diff(starts, append=len(smallest)).astype(np.int32),
-        }
+def _lengths(stretches: np.ndarray, min_length: int) -> np.ndarray:
+    return stretches["n_windows"].astype(np.int64) + min_length - 1
 
 
-def _minimizers(text: bytes, min_length: int) -> np.ndarray:
-    anchor = _anchor(min_length)
-    words = scramble(np.ndarray(len(text) - _WORD + 1, "<u8", text, strides=(1,)).copy())
-    n_anchors = len(text) - anchor + 1
-    hashes = words[:n_anchors]
-    for offset in range(_WORD, anchor, _WORD):
-        hashes = hashes * 0x9E3779B97F4A7C15 + words[offset : offset + n_anchors]
-    # A sliding minimum, by doubling the number of anchors that each value covers.
-    covered, per_window = 1, min_length - anchor + 1
-    while covered < per_window:
-        step = min(covered, per_window - covered)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        covered += step
-    return hashes
-
-
-def _cut(rows: Iterator[tuple], min_length: int) -> Iterator[tuple]:
-    for doc_id, text, bounds in rows:
-        if bounds is None:
-            yield doc_id, len(text), [], text
-            continue
-        starts, ends = np.sort(bounds[0::2]), np.sort(bounds[1::2]) + min_length - 1
-        apart = starts[1:] > ends[:-1]
-        starts = starts[np.append(True, apart)].tolist()
-        ends = ends[np.append(apart, True)].tolist()
-        kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-        yield doc_id, len(text), list(zip(starts, ends)), kept
+def _portions(stretches: np.ndarray, n_windows: int) -> list[np.ndarray]:
+    """Consecutive stretches, with about `n_windows` windows at a time."""
+    numbers = np.cumsum(stretches["n_windows"], dtype=np.int64) // n_windows
+    return np.split(stretches, np.flatnonzero(run_heads(numbers)))[1:]

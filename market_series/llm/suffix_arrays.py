@@ -24,51 +24,66 @@ class SuffixArrayFamily:
     """
 
     def __init__(self, data: bytes, depth: int):
-        self._prefixes = np.ndarray(len(data) - depth + 1, f"S{depth}", data, strides=(1,))
+        n_suffixes = len(data) - depth + 1
+        self._prefixes = np.ndarray(n_suffixes, f"S{depth}", data, strides=(1,))
+        # The first bytes of each suffix as a number, which decides most comparisons.
+        self._words = np.ndarray(n_suffixes, ">u8", data + bytes(8), strides=(1,)).astype(np.uint64)
+        if depth < 8:
+            self._words >>= 8 * (8 - depth)
         self.levels: list[Level] = []
 
     def add(self, positions: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        """Index a batch of suffixes, and tell which match a suffix of a smaller document id.
+        """Like `index`, but tell which suffixes match a suffix of a smaller document id."""
+        return self.index(positions, doc_ids) < doc_ids
+
+    def index(self, positions: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """Index a batch of suffixes, and give for each the first document that holds its match.
 
         Ids must not decrease, within a batch or from one to the next.
         """
-        prefixes = self._prefixes[positions]
-        order = np.argsort(prefixes, kind="stable")
-        heads = run_heads(prefixes[order])
-        firsts = order[heads]
-        earliest, is_new = self._scan(prefixes[firsts], doc_ids[firsts])
+        order, heads = self._sort(positions, "quicksort")
+        firsts = np.minimum.reduceat(order, np.flatnonzero(heads))
+        earliest, is_new = self._scan(positions[firsts], doc_ids[firsts])
         self._push(Level(1, positions[firsts[is_new]], earliest[is_new]))
 
-        repeated = np.empty(len(order), dtype=bool)
-        repeated[order] = earliest[np.cumsum(heads) - 1] < doc_ids[order]
-        return repeated
+        found = np.empty_like(doc_ids)
+        found[order] = earliest[np.cumsum(heads) - 1]
+        return found
 
     def _scan(self, batch: np.ndarray, earliest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge a sorted batch with each level. Neighbours that are then equal are the matches."""
         is_new = np.ones(len(batch), dtype=bool)
         for level in self.levels:
-            known = self._prefixes[level.positions]
-            ranks = _merged_ranks(batch, known)
-            inside = np.flatnonzero(ranks < len(known))
-            matched = inside[known[ranks[inside]] == batch[inside]]
-            earliest[matched] = level.doc_ids[ranks[matched]]
+            order, heads = self._merge(level.positions, batch)
+            seconds = np.flatnonzero(~heads)
+            matched = order[seconds] - len(level.positions)
+            earliest[matched] = level.doc_ids[order[seconds - 1]]
             is_new[matched] = False
         return earliest, is_new
 
     def _push(self, level: Level) -> None:
         while self.levels and self.levels[-1].n_batches == level.n_batches:
             older = self.levels.pop()
-            ranks = _merged_ranks(self._prefixes[level.positions], self._prefixes[older.positions])
+            order, _ = self._merge(older.positions, level.positions)
             level = Level(
                 2 * level.n_batches,
-                np.insert(older.positions, ranks, level.positions),
-                np.insert(older.doc_ids, ranks, level.doc_ids),
+                np.concatenate([older.positions, level.positions])[order],
+                np.concatenate([older.doc_ids, level.doc_ids])[order],
             )
         self.levels.append(level)
 
-
-def _merged_ranks(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """For each of our sorted values, how many of their sorted values are smaller."""
-    # The stable sort recognises the two sorted runs, so this is one linear merge.
-    merged = np.argsort(np.concatenate([ours, theirs]), kind="stable")
-    return np.flatnonzero(merged < len(ours)) - np.arange(len(ours))
+    def _merge(self, older: np.ndarray, newer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # The stable sort recognises the two sorted runs, so it merges their words in one pass.
+        return self._sort(np.concatenate([older, newer]), "stable")
+
+    def _sort(self, positions: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+        """The order of some suffixes, and which of them then differ from the one before."""
+        words = self._words[positions]
+        order = np.argsort(words, kind=kind)
+        heads = run_heads(words[order])
+        tied = np.flatnonzero(~(heads & np.roll(heads, -1)))
+        prefixes = self._prefixes[positions[order[tied]]]
+        refined = np.argsort(prefixes, kind="stable")
+        order[tied] = order[tied[refined]]
+        heads[tied] = run_heads(prefixes.take(refined))
+        return order, heads

@@ -74,6 +74,31 @@ def test_crowded_shards_give_the_same_result(spark, length):
     assert_same(found, brute_force(rows, length), "doc_id")
 
 
+def test_intermediate_tables_hold_blocks_not_a_row_for_each_stretch(spark, monkeypatch):
+    writer, written = type(spark.range(0).write), []
+    write = writer.parquet
+
+    def count_rows(self, path, **options):
+        write(self, path, **options)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(writer, "parquet", count_rows)
+    rows = [(doc_id, text(doc_id % 10, 2_000)) for doc_id in range(30)]
+    found = remove_repeated_substrings(corpus.frame(spark, rows))
+    assert_same(found, brute_force(rows, 50), "doc_id")
+    assert 0 < max(written) <= len(rows)
+
+
+def test_ids_of_any_size_and_a_passage_that_is_everywhere(spark):
+    ids = [-(2**63), -(2**31) + 1, -1, 2**31 - 1, 2**63 - 1, *range(0, 60 << 40, 1 << 40)]
+    rows = [
+        (doc_id, text(n, 5) + text(0, 30) * 2 + text(n % 40, 20) + "-" * 3 * n)
+        for n, doc_id in enumerate(ids)
+    ]
+    found = remove_repeated_substrings(corpus.frame(spark, rows), shard_suffixes=300)
+    assert_same(found, brute_force(rows, 50), "doc_id")
+
+
 def test_no_documents(spark):
     assert remove_repeated_substrings(corpus.frame(spark, [])).collect() == []
 
