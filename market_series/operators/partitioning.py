@@ -1,5 +1,6 @@
 """Choosing how rows are spread over tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from market_series.functions.series import Series
 
 # Fewer rows than this are not worth a task of their own while all cores are busy.
 MIN_TASK_ROWS = 100_000
+# A task that holds all its rows at once, to hash or sort them, should not get more than this.
+MAX_TASK_ROWS = 500_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,6 +34,18 @@ def distribute(
     return rows.repartition(partitions, *keys)
 
 
+def bound_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle by `keys` into as many tasks as `n_rows` need, unless one task could hold them all.
+
+    A grouping by these keys then builds its hash tables after the shuffle only. Before it, they
+    would hold a whole input split, and save nothing where keys seldom repeat.
+    """
+    if n_rows <= MAX_TASK_ROWS:
+        return rows
+    partitions = max(shuffle_partitions(rows.sparkSession), math.ceil(n_rows / MAX_TASK_ROWS))
+    return rows.repartition(partitions, *keys)
+
+
 def occupy_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan whose rows are costly to process, if it has too few splits to do so itself."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

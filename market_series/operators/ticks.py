@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from market_series.functions import expressions as sql
 from market_series.functions.expressions import named
 from market_series.functions.series import TICKS
+from market_series.operators.partitioning import bound_tasks
 from market_series.operators.skew import HotKeys
 from market_series.parameters import TICKER_POINTS
 
@@ -46,9 +47,12 @@ def unseen(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Each tick of `feed`, priced or not, that is not among the `stored` ones, once.
 
     The stored ticks are first narrowed to those that came again. For a small feed Spark does that
-    while scanning them, where a plain anti join would have to shuffle them all.
+    while scanning them, where a plain anti join would have to shuffle them all. A job first
+    measures both sides, so that more ticks make more tasks and not larger ones.
     """
-    arrived = feed.dropDuplicates(list(TICK_KEY))
+    flooded = HotKeys.find(feed.select(*TICK_KEY).union(stored.select(*TICK_KEY)), TICK_KEY)
+    spread = bound_tasks(flooded.collapse(feed, TICK_KEY), TICK_KEY, flooded.n_rows)
+    arrived = spread.dropDuplicates(list(TICK_KEY))
     repeated = stored.join(arrived, list(TICK_KEY), "left_semi")
     return arrived.join(repeated, list(TICK_KEY), "left_anti")
 

@@ -1,11 +1,14 @@
 """Stored tables: upserts, reruns and runs that are cut short."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from market_series.operators import partitioning
+from market_series.operators.ticks import unseen
 from market_series.plans import bars, refresh, refresh_sql, requests, ticks
 from market_series.sources import keyed_table
 from market_series.sources.keyed_table import KeyedTable
@@ -112,6 +115,20 @@ def test_the_archive_reads_as_little_for_a_late_batch_as_for_an_early_one(spark,
     assert [row.seq for row in archive.read_possible_copies(days_later).collect()] == [3]
 
 
+@pytest.mark.usefixtures("low_skew_threshold")
+@pytest.mark.parametrize("n_copies", [10, 5_000])
+def test_a_larger_feed_makes_more_tasks_not_larger_ones(spark, monkeypatch, n_copies):
+    def feed(first, end, seq="id"):
+        rows = spark.range(first, end, numPartitions=1).selectExpr(f"{seq} AS seq")
+        return rows.selectExpr("'A' AS symbol", "timestamp_seconds(seq) AS ts", "seq")
+
+    monkeypatch.setattr(partitioning, "MAX_TASK_ROWS", 200, raising=False)
+    fresh = unseen(feed(0, 4_000).union(feed(0, n_copies, seq="7L")), feed(3_990, 4_100))
+    placed = fresh.selectExpr("seq", "spark_partition_id() AS task").collect()
+    assert sorted(row.seq for row in placed) == list(range(3_990))
+    assert max(Counter(row.task for row in placed).values()) < 300
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     shared = {SHARED_FOLDER_SETTING: "hdfs:///shared"}
