@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from market_series.parameters import (
     AVERAGE_ROWS,
@@ -46,6 +47,21 @@ def series_end(values: Sequence[str]) -> Column:
     return F.arrow_udf(end, from_arrow_type(end_type))(*fields)
 
 
+def series_ends(bars: pa.RecordBatch, bounds: np.ndarray) -> pa.Array:
+    """What `series_end` gives, for each run of bars in date order between two `bounds`."""
+    lengths = np.diff(bounds)
+    trailing = np.repeat(bounds[1:], lengths) - np.arange(len(bars)) <= LONGEST_FRAME
+    offsets = np.append(0, np.minimum(lengths, LONGEST_FRAME).cumsum())
+    closes = pa.ListArray.from_arrays(offsets, bars["close"].filter(trailing))
+    return bars.take(bounds[1:] - 1).append_column("closes", closes).to_struct_array()
+
+
+def series_end_type(values: Sequence[str]) -> StructType:
+    """The type of what `series_end` gives."""
+    fields = ("date date", *(f"{name} double" for name in values), "closes array<double>")
+    return StructType.fromDDL(", ".join(fields))
+
+
 def future_bars(bar: Column, closes: Column, model: Column, days: Column) -> Column:
     """The array of a series' next `days` bars, each a struct of values and indicators.
 

@@ -51,6 +51,12 @@ def least_squares(observations: Column, penalty: str | None = None) -> Column:
     return F.arrow_udf(fit, MODEL_TYPE)(observations, *([penalty] if penalty else []))
 
 
+def fit_each(observations: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The model, as from `least_squares`, of each run of a matrix's rows between two `bounds`."""
+    runs = np.split(observations, bounds[1:-1])
+    return pa.array([_model_row(Summary.of(rows)) for rows in runs], _MODEL)
+
+
 def fold_errors(observations: Column, fold: str) -> Column:
     """Aggregate: for each fold, the squared error of the model fitted on all other folds."""
 

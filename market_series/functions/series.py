@@ -5,10 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that are equal in `keys` form one series; `order` is unique within it."""
+    """Rows that are equal in `keys` form one series; `order` is unique within it.
+
+    `position` names a column that numbers each series' rows from 1. It says that they already lie
+    together and in order, as `series_batches.arrange` leaves them.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    position: str | None = None
 
     @property
     def identity(self) -> tuple[str, ...]:

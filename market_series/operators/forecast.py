@@ -33,7 +33,7 @@ def origins(filled: DataFrame, series: Series = DAILY) -> DataFrame:
 
 def fitted_origins(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
     """The origin of each series of enriched bars, with the next-day model fitted on it."""
-    return _unpack(next_day.fit(enriched, series, _origin(enriched)))
+    return _unpack(next_day.fit_with_origin(enriched, series))
 
 
 def scored_origins(enriched: DataFrame, series: Series = DAILY) -> DataFrame:

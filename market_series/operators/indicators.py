@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_series.functions.expressions import quoted
+from market_series.functions.rolling import enriched_bar
 from market_series.functions.series import DAILY, Series
 from market_series.parameters import (
     AVERAGE_ROWS,
@@ -68,7 +69,15 @@ def add_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
 
     The indicators see the closes unfilled, so a second call, which sees them filled, can give
     other values.
+
+    Series that have been arranged get the same rows from an Arrow function. That is faster if all
+    indicators of all rows are needed, but Spark can then leave out neither a column nor a series.
     """
+    if series.position:
+        values = [name for name in BAR_VALUES if name in bars.columns]
+        computed = {name: f"_bar.{name} AS {name}" for name in (*values, *INDICATORS)}
+        columns = (computed.get(name, quoted(name)) for name in _with_indicators(bars))
+        return bars.withColumn("_bar", enriched_bar(values, series, TILE_ROWS)).selectExpr(*columns)
     enriched = _compute(bars, *_all_indicators(series, "close"), _fill(series, bars.columns))
     # A mean turns null when the last close leaves its frame. Just before, it was the mean of that
     # close alone, so carrying the mean forward is the same as taking the filled close.

@@ -8,11 +8,15 @@ callers can supply models of their own in the same form.
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from market_series.functions import regression
+from market_series.functions.series import Series
+from market_series.functions.series_batches import doubles, matrix, per_row
 from market_series.parameters import ENRICHED_VALUES, FEATURES
 
 MODEL_COLUMNS = ("features", "coefficients", "intercept", "n_train", "train_rmse")
@@ -40,18 +44,31 @@ def fit(
     """
     features = available_features(rows)
     model = regression.least_squares(regression.observation(features, label), penalty)
-    fitted = rows.groupBy(*keys).agg(*alongside, model.alias("model"))
-    return fitted.selectExpr("* EXCEPT (model)", f"{_names(features)} AS features", "model.*")
+    return unpack(rows.groupBy(*keys).agg(*alongside, model.alias("model")), features)
 
 
-def with_fit(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Like `fit`, but put the model on every row of its group.
+def with_fit(rows: DataFrame, series: Series, label: str) -> DataFrame:
+    """Like `fit`, but put the model on every row of its series.
 
     Joining the model table back would compute `rows` a second time.
     """
     features = available_features(rows)
-    model = regression.least_squares(regression.observation(features, label))
-    fitted = rows.withColumn("model", model.over(Window.partitionBy(*keys)))
+
+    def repeat_models(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.Array:
+        fitted = regression.fit_each(matrix(batch, [*features, "label"]), bounds)
+        return fitted.take(np.repeat(np.arange(len(fitted)), np.diff(bounds)))
+
+    if series.position:
+        inputs = doubles(*features) | {"label": F.expr(f"DOUBLE({label})")}
+        model = per_row(repeat_models, regression.MODEL_TYPE, series, **inputs)
+    else:
+        observation = regression.observation(features, label)
+        model = regression.least_squares(observation).over(Window.partitionBy(*series.keys))
+    return unpack(rows.withColumn("model", model), features)
+
+
+def unpack(fitted: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Turn the struct `model`, fitted on `features`, into the columns of a model table."""
     return fitted.selectExpr("* EXCEPT (model)", f"{_names(features)} AS features", "model.*")
 
 

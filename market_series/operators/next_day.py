@@ -5,14 +5,19 @@ All operators take the result of `indicators.add_indicators`.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from market_series.functions import regression
+from market_series.functions.recurrence import series_end_type, series_ends
 from market_series.functions.series import DAILY, Series
+from market_series.functions.series_batches import doubles, matrix, per_series
 from market_series.operators import models
 from market_series.operators.selection import RMSE_TIE, mark_best
-from market_series.parameters import MIN_TRAINING_ROWS
+from market_series.parameters import BAR_VALUES, MIN_TRAINING_ROWS
 
 PENALTY_EXPONENTS = (-4, -3, -2, -1, 0)
 LABEL = "target_next_close"
@@ -38,6 +43,23 @@ def fit(
     return models.fit(rows, (*series.keys, *carried), LABEL, *alongside, penalty=penalty)
 
 
+def fit_with_origin(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
+    """The model table of `fit`, with each series' end as `origin`, fitted many series at a time."""
+    features = models.available_features(enriched)
+    values = [name for name in BAR_VALUES if name in enriched.columns]
+
+    def reduce(bars: pa.RecordBatch, bounds: np.ndarray) -> list[pa.Array]:
+        observations = matrix(bars, [*features, "close"])
+        observations[:-1, -1] = observations[1:, -1]
+        observations[bounds[1:] - 1, -1] = np.nan
+        ends = series_ends(bars.select(["date", *values]), bounds)
+        return [ends, regression.fit_each(observations, bounds)]
+
+    fields = StructType().add("origin", series_end_type(values)).add("model", regression.MODEL_TYPE)
+    inputs = {"date": F.col("date"), **doubles(*values, *features)}
+    return models.unpack(per_series(enriched, reduce, fields, series, **inputs), features)
+
+
 def fit_pooled(enriched: DataFrame) -> DataFrame:
     """One model for the whole market, as a model table of one row.
 

@@ -44,7 +44,7 @@ def fit(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
 
 def score(enriched: DataFrame, series: Series = DAILY) -> DataFrame:
     """Fit each series on its training rows and give the `prediction` for each held-out one."""
-    fitted = models.with_fit(split(enriched), series.keys, "IF(is_train, label, NULL)")
+    fitted = models.with_fit(split(enriched), series, "IF(is_train, label, NULL)")
     return fitted.where("NOT is_train AND n_train > 0").selectExpr(
         *series.keys, "date", "label", f"{models.fitted_prediction(enriched)} AS prediction"
     )

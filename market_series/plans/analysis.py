@@ -7,12 +7,14 @@ once. Requests only pick up the result.
 import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_series.execution import cached, together
 from market_series.functions.series import PER_PERIOD
+from market_series.functions.series_batches import arrange
 from market_series.operators import (
     bars,
     forecast,
@@ -23,7 +25,12 @@ from market_series.operators import (
     same_day,
     trend,
 )
-from market_series.parameters import DEFAULT_DAYS, DEFAULT_INVESTMENT, DEFAULT_PERIOD
+from market_series.parameters import (
+    DEFAULT_DAYS,
+    DEFAULT_INVESTMENT,
+    DEFAULT_PERIOD,
+    ENRICHED_VALUES,
+)
 from market_series.sources import forecast_csv, schemas
 from market_series.sources.market import Market
 from market_series.sources.outputs import Outputs
@@ -87,13 +94,14 @@ class Analysis:
 
     def recursive(self) -> DataFrame:
         """Do the work of `full_analysis`."""
-        spark, save = self.wanted.sparkSession, self.outputs.save
+        spark, save = self.wanted.sparkSession, partial(self.outputs.save, varied=ENRICHED_VALUES)
+        history, series = arrange(self._cut(self._history()), PER_PERIOD)
         with (
-            cached(indicators.add_indicators(self._cut(self._history()), PER_PERIOD)) as enriched,
-            cached(same_day.score(enriched, PER_PERIOD)) as predictions,
+            cached(indicators.add_indicators(history, series)) as enriched,
+            cached(same_day.score(enriched, series)) as predictions,
         ):
             scores = same_day.metrics(predictions, PER_PERIOD).drop("n_test")
-            fitted = self._with_horizon(forecast.fitted_origins(enriched, PER_PERIOD))
+            fitted = self._with_horizon(forecast.fitted_origins(enriched, series))
             origins = fitted.join(scores, list(PER_PERIOD.keys), "left")
             future, _ = together(
                 spark,
@@ -103,7 +111,7 @@ class Analysis:
             paths, *_ = together(
                 spark,
                 lambda: self._answer(future, forecast.FORECAST_VALUES, metrics=("rmse", "r2")),
-                lambda: save("chart_data", forecast.extend_series(enriched, future, PER_PERIOD)),
+                lambda: save("chart_data", forecast.extend_series(enriched, future, series)),
                 lambda: save("sample_predictions", same_day.sample(predictions, PER_PERIOD)),
             )
         return paths

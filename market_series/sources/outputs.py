@@ -56,10 +56,15 @@ class Outputs:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         keep_other_partitions: bool = False,
+        varied: Sequence[str] = (),
     ) -> DataFrame:
-        """Write `rows` as Parquet in place of an earlier run's, and return what is then stored."""
+        """Write `rows` as Parquet in place of an earlier run's, and return what is then stored.
+
+        `varied` names columns whose values seldom repeat, for which a dictionary would cost time.
+        """
         overwrite = "dynamic" if keep_other_partitions else "static"
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        writer = writer.options(**{f"parquet.enable.dictionary#{c}": False for c in varied})
         writer.parquet(self.claim(name), partitionBy=list(partition_by))
         stored = self._spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*rows.columns) if partition_by else stored
